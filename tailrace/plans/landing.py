@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailrace.frames import spread
 from tailrace.jobs.archive import compact_landing, take_inventory
 from tailrace.operators import payloads
-from tailrace.plans.trial import trial_landing, trial_warehouse
+from tailrace.plans.trial import landed_contents, trial_landing, trial_warehouse
 from tailrace.schemas import LANDING_OBJECTS
 from tailrace.sources.dataset import read_table
 
@@ -46,8 +46,3 @@ def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal drift in the feed: which members occur, with which JSON types, and since when."""
     return payloads.field_census(spread(read_table(spark, data_dir, LANDING_OBJECTS)))
-
-
-def landed_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each landed file's key and content straight from the dataset, without a folder tree."""
-    return spread(read_table(spark, data_dir, LANDING_OBJECTS).select("object_key", "content"))

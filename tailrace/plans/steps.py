@@ -12,8 +12,8 @@ from tailrace.operators import horizons, serialise
 from tailrace.operators.collection import REQUEST_KEY, identified
 from tailrace.operators.payloads import admit_files, admitted_readings
 from tailrace.plans.collection import fetch_latest_per_key
-from tailrace.plans.landing import landed_contents, snapshot_admission
-from tailrace.plans.trial import ANALYSIS_DATE, FEATURED_DAM, trial_warehouse
+from tailrace.plans.landing import snapshot_admission
+from tailrace.plans.trial import ANALYSIS_DATE, FEATURED_DAM, landed_contents, trial_warehouse
 from tailrace.schemas import DAM_ANALYSIS, HISTORY, LANDING_OBJECTS, LATEST, REGISTRY
 from tailrace.series import DAM_SERIES, HORIZONS, Horizon
 from tailrace.sources.dataset import read_table

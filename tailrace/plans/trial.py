@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrace.frames import labelled
+from tailrace.frames import labelled, spread
 from tailrace.schemas import COLLECTION_RUNS, LANDING_OBJECTS, TableSpec
 from tailrace.sources.database import Database
 from tailrace.sources.dataset import read_table
@@ -40,6 +40,11 @@ def trial_landing(spark: SparkSession, data_dir: str) -> LandingArea:
     return LandingArea.restore(objects, new_folder(spark, "landing"))
 
 
+def landed_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read each landed file's key and content straight from the dataset, without a folder tree."""
+    return spread(read_table(spark, data_dir, LANDING_OBJECTS).select("object_key", "content"))
+
+
 def trial_run(spark: SparkSession) -> StreamRun:
     """Describe a stream that starts from the beginning and ends with its input."""
     return StreamRun(new_folder(spark, "progress"))
