@@ -52,8 +52,9 @@ def cluster_dams(history: DataFrame, n_clusters: int = 4, seed: int = 0) -> Data
         grouped = profiles.withColumn("cluster", _nearest(centres))
     else:
         features = profiles.select(array_to_vector(F.col("profile")).alias("features"))
-        model = KMeans(k=n_clusters, seed=seed, tol=0.05, maxIter=_MAX_STEPS).fit(features)
-        start = [centre.tolist() for centre in model.clusterCenters()]
+        # The default block solver fails when there are fewer different profiles than groups.
+        k_means = KMeans(k=n_clusters, seed=seed, tol=0.05, maxIter=_MAX_STEPS, solver="row")
+        start = [centre.tolist() for centre in k_means.fit(features).clusterCenters()]
         grouped, centres = _settle(profiles, start, n_clusters)
     distance = F.get(_distances(centres), "cluster")
     return grouped.select("dam_id", "swing", "cluster", distance.alias("distance"))

@@ -16,13 +16,9 @@ _RESPONSE_KEY = ("snapshot_id", "dam_id", "dam_name")
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
     """Turn every decimal column into a double, for consumers that know only floating point."""
-    return rows.select(
-        *(
-            rows[position].cast("double").alias(field.name)
-            if isinstance(field.dataType, DecimalType)
-            else rows[position]
-            for position, field in enumerate(rows.schema)
-        )
+    decimals = (field.name for field in rows.schema if isinstance(field.dataType, DecimalType))
+    return rows.withColumns(
+        {name: F.col(f"`{name.replace('`', '``')}`").cast("double") for name in decimals}
     )
 
 
@@ -35,9 +31,9 @@ def as_documents(rows: DataFrame) -> DataFrame:
 def nest_responses(staged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Nest deliveries in the service's format: one response per snapshot, dam id and name.
 
-    Readings keep their order and values. A dam with more than ``page_size`` readings in one
-    snapshot gets several responses, so that no row can outgrow a task. ``offset`` is the number of
-    its readings in the earlier ones, and 0 for a dam with a single response.
+    Readings keep their order and values. So that no row can outgrow a task, a dam with more than
+    ``page_size`` readings in one snapshot may get several responses, each under twice that size.
+    ``offset`` is the number of its readings in the earlier ones, and 0 for a single response.
     """
     # Reading ids are unique, so a block of them holds at most a page of readings.
     reading_id = F.col("reading_id")

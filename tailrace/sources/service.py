@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import http.client
-import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from time import sleep
 from typing import Protocol
 
 import pandas as pd
@@ -87,7 +87,7 @@ class HttpTransport:
             if attempt > 1:
                 if pending.isEmpty():
                     break
-                time.sleep(policy.delay_seconds)
+                sleep(policy.delay_seconds)
             wave = pending.select(*REQUEST_KEY, F.lit(attempt).alias("attempt"), url)
             replies = wave.repartition(self.concurrency).mapInPandas(self._send, API_REPLIES.ddl)
             waves.append(materialize(mark_final(replies, policy)))

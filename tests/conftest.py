@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tailrace.session import build_session
+from tailrace.sources.database import Database
 from tailrace.sources.parquet import ParquetWarehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_data import awkward_tables
+from tests.support import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,20 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "awkward", "empty"])
+def data_dir(request, spark, data_root, tmp_path_factory):
+    """A dataset folder: the sample tables, odd rows, or no rows."""
+    if request.param.startswith("sf"):
+        return str(data_root / request.param)
+    tables = awkward_tables(seed=1) if request.param == "awkward" else {}
+    return write_dataset(tmp_path_factory.mktemp(request.param), tables)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(params=["parquet", "database"])
+def any_warehouse(request, spark, warehouse):
+    return warehouse if request.param == "parquet" else Database.embedded(spark)

@@ -1,9 +1,11 @@
 """Building small inputs and comparing results."""
 
 import datetime as dt
+import io
 import json
 import math
 import os
+from contextlib import redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 
@@ -102,6 +104,16 @@ def rows_of(result, *columns):
     return ordered(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def volumes(result):
+    return rows_of(result, "dam_id", "date", "storage_volume")
+
+
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def ordered(rows):
     """Sort rows with nulls first, and by floats only where nothing else tells them apart."""
 

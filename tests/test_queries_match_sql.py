@@ -5,8 +5,7 @@ import importlib
 import pytest
 
 from tailrace.plans.catalog import QUERIES
-from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, canonical_json, duck, rows_of, write_dataset
+from tests.support import assert_same_rows, canonical_json, duck, rows_of
 
 JSON_COLUMNS = {"response", "document", "detail"}
 
@@ -17,14 +16,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
-def data_dir(request, spark, data_root, tmp_path_factory):
-    if request.param.startswith("sf"):
-        return str(data_root / request.param)
-    tables = awkward_tables(seed=1) if request.param == "awkward" else {}
-    return write_dataset(tmp_path_factory.mktemp(request.param), tables)
-
-
 def comparable(rows, columns):
     return [
         [canonical_json(v) if name in JSON_COLUMNS else v for name, v in zip(columns, row)]
