@@ -107,7 +107,7 @@ def _export(spark: SparkSession, options: Options) -> None:
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite the Parquet output tables for fast reads, and print the folders they no longer need."""
+    """Rewrite the Parquet output tables for fast reads; print the folders no longer needed."""
     warehouse = ParquetWarehouse(spark, options.folder)
     for table in map(warehouse.table, OUTPUT_TABLES):
         table.compact()
@@ -129,8 +129,8 @@ def _read(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
 
 def _database(spark: SparkSession, url: str) -> Database:
-    login = {key: os.environ[name] for key, name in _DATABASE_VARIABLES.items() if name in os.environ}
-    return Database(spark, url, login)
+    login = {key: os.environ.get(name) for key, name in _DATABASE_VARIABLES.items()}
+    return Database(spark, url, {key: value for key, value in login.items() if value is not None})
 
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:

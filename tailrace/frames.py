@@ -29,7 +29,8 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence[object]], ddl: st
     """Make a frame of a few known rows that the optimizer can see and no Python worker serves."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -50,6 +51,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def share_out(work: DataFrame) -> DataFrame:
+    """Deal out rows that stand for much work, such as paths, which Spark would size by bytes."""
+    spark = work.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return work.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Blocks lost with an executor are recomputed."""

@@ -1,7 +1,7 @@
 """Strict JSON on top of Spark's VARIANT type.
 
 ``from_json`` reads an absent member, a null and a value of the wrong type all as null, and accepts
-single quotes. A VARIANT keeps these apart: an absent member is SQL null, and a JSON null is a value.
+single quotes. A VARIANT keeps these apart: an absent member is SQL null, a JSON null is a value.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tailrace.frames import with_costly_column
 
+# The largest VARIANT that Spark builds.
+MAX_DOCUMENT_BYTES = 128 * 2**20
+
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_VALUE = r'\A\s*(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?|""|\[\s*\]|\{\s*\})\s*\z'
 _TYPE_BY_FIRST_CHARACTER = {

@@ -147,6 +147,7 @@ def _faults(raw: Column, reasons: dict[str, Column]) -> Column:
     checked = F.array(*(fault(field, reason) for field, reason in reasons.items()))
     return (
         F.when(raw.isNull(), F.array(fault(None, F.lit("not_object"))))
+        .when(F.coalesce(*reasons.values()).isNull(), F.array())
         .otherwise(F.filter(checked, lambda found: found["reason"].isNotNull()))
         .alias("faults")
     )

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from tailrace.frames import cached
 from tailrace.jobs.load import load_responses
+from tailrace.operators.files import inventory, of_sound_files
 from tailrace.operators.payloads import split_arrays
 from tailrace.operators.serialise import (
     PAGE_SIZE,
     as_documents,
     decimals_as_doubles,
     nest_responses,
+    page_offsets,
     unnest_responses,
 )
 from tailrace.schemas import TableSpec
-from tailrace.sources.landing import LandingArea, inventory
+from tailrace.sources.landing import LandingArea
+from tailrace.sources.scratch import materialized
 from tailrace.sources.snapshots import ARCHIVED_LINE, SnapshotStore
 from tailrace.sources.warehouse import Warehouse
 
@@ -42,7 +45,7 @@ NON_ARRAY_FILES = TableSpec("non_array_files", {"object_key": "string", "landed_
 def export_documents(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows of any columns to a new folder as JSON Lines, and return them as read back.
 
-    The result has the columns of ``rows``, with doubles for decimals, and each line as ``document``.
+    The result has the same columns, with doubles for decimals, and each line as ``document``.
     """
     as_documents(rows).write.text(folder)
     fields = F.from_json("value", decimals_as_doubles(rows).schema, {"mode": "FAILFAST"})
@@ -56,7 +59,9 @@ def archive_deliveries(staged: DataFrame, folder: str, page_size: int = PAGE_SIZ
     Nothing is validated, merged or dropped. A snapshot that is in the archive already is replaced.
     """
     store = SnapshotStore(staged.sparkSession, folder, ARCHIVED_LINE)
-    store.write(nest_responses(staged, page_size))
+    # Once stored, the offsets have a known size, so the readings need no shuffle to meet them.
+    with materialized(page_offsets(staged, page_size)) as offsets:
+        store.write(nest_responses(staged, offsets, page_size))
     return unnest_responses(store.read())
 
 
@@ -64,9 +69,10 @@ def replay_archive(folder: str, warehouse: Warehouse) -> DataFrame:
     """Load an archive's snapshots as if the service had just sent them; return their verdicts."""
     store = SnapshotStore(warehouse.spark, folder, ARCHIVED_LINE)
     entry = F.col("dams")[0]
+    seq = F.struct(entry["dam_id"].alias("id"), entry["dam_name"].alias("name"), "offset")
     responses = store.read().select(
         "snapshot_id",
-        F.struct(entry["dam_id"].alias("id"), entry["dam_name"].alias("name"), "offset").alias("seq"),
+        seq.alias("seq"),
         F.to_json(F.struct("dams"), {"ignoreNullFields": "false"}).alias("body"),
     )
     return load_responses(responses, list(store.paths()), warehouse)
@@ -77,10 +83,11 @@ def compact_landing(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
 
     Files that are no JSON array are listed in ``non_array_files``.
     """
-    responses = warehouse.table(LANDED_RESPONSES)
-    with cached(split_arrays(landing.read_files())) as parts:
-        responses.replace(parts.where(F.col("seq").isNotNull()))
-        warehouse.table(NON_ARRAY_FILES).replace(parts.where(F.col("seq").isNull()))
+    responses, others = warehouse.table(LANDED_RESPONSES), warehouse.table(NON_ARRAY_FILES)
+    is_element = F.col("seq").isNotNull()
+    with cached(split_arrays(landing.read_pieces())) as parts:
+        others.replace(parts.where(~is_element).select(*NON_ARRAY_FILES.columns).distinct())
+        responses.replace(of_sound_files(parts.where(is_element), others.read()))
     return responses.read()
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.frames import cached, literal_frame
+from tailrace.frames import cached
 from tailrace.operators.collection import (
     DEFAULT_POLICY,
     REQUEST_KEY,
@@ -65,8 +65,7 @@ def collect(
     A response lands once per registry row of its id, unvalidated. A run without a success lands an
     empty snapshot. A run that has landed is not fetched again, so a rerun changes no snapshot.
     """
-    spark = registry.sparkSession
-    store = SnapshotStore(spark, landing_folder, COLLECTED_LINE)
+    store = SnapshotStore(registry.sparkSession, landing_folder, COLLECTED_LINE)
     if pending := sorted(set(run_ids) - set(store.paths())):
         successes = fetch(registry, transport, pending, policy).where("lands")
         lines = successes.join(registry.select("dam_id"), "dam_id").select(
@@ -80,8 +79,9 @@ def collect(
     landed = store.read(run_ids).select(
         F.col("snapshot_id").alias("run_id"), "dam_id", "attempt", "response"
     )
-    runs = literal_frame(spark, [(run_id,) for run_id in set(run_ids)], "run_id bigint")
-    _log_runs(completeness(registry, runs, landed.select(*REQUEST_KEY).distinct()))
+    successes, n_registry = dict(landed.groupBy("run_id").count().collect()), registry.count()
+    for run_id in sorted(set(run_ids)):
+        _log_run(run_id, successes.get(run_id, 0), n_registry)
     return landed
 
 
@@ -96,11 +96,11 @@ def report_completeness(
         warehouse.table(FAILED_DAMS).upsert(settled.where(~F.col("lands")))
         report = completeness(registry, runs, settled.where("lands").select(*REQUEST_KEY))
         stored = warehouse.table(RUN_REPORTS).upsert(report)
-    _log_runs(stored)
+    for run in sorted(stored.select("run_id", "n_succeeded", "n_registry").collect()):
+        _log_run(*run)
     return stored
 
 
-def _log_runs(report: DataFrame) -> None:
-    for run in sorted(report.select("run_id", "n_succeeded", "n_registry", "complete").collect()):
-        level = logging.INFO if run.complete else logging.WARNING
-        logger.log(level, "run %d: %d of %d registry rows succeeded", *run[:3])
+def _log_run(run_id: int, n_succeeded: int, n_registry: int) -> None:
+    level = logging.INFO if n_succeeded == n_registry else logging.WARNING
+    logger.log(level, "run %d: %d of %d registry rows succeeded", run_id, n_succeeded, n_registry)

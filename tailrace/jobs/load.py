@@ -7,7 +7,9 @@ reading of each dam and day wins, so a rerun arrives at the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tailrace.operators.arrivals import (
     handling_outcomes,
     manifest,
 )
+from tailrace.operators.files import file_verdicts, of_sound_files
 from tailrace.operators.merge import last_by
 from tailrace.operators.payloads import (
     ACCEPTED,
@@ -43,6 +46,7 @@ FILE_VERDICTS = TableSpec(
     {
         "landed_at": "timestamp",
         "object_key": "string",
+        "bucket": "string",
         "verdict": "string",
         "n_responses": "bigint",
         "n_readings": "bigint",
@@ -61,30 +65,47 @@ FINISHED_LOADS = TableSpec(
 )
 
 
+class Judged(NamedTuple):
+    """Each file's verdict, and the readings of the accepted files."""
+
+    verdicts: DataFrame
+    readings: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The verdicts of the files that may be loaded."""
+        return self.verdicts.where(F.col("verdict") == ACCEPTED)
+
+
+@contextmanager
+def judging(pieces: DataFrame, warehouse: Warehouse) -> Iterator[Judged]:
+    """Parse files once for the length of the block, and record them in ``file_verdicts``."""
+    with materialized(admit_files(pieces)) as admitted:
+        verdicts = warehouse.table(FILE_VERDICTS).upsert(file_verdicts(admitted))
+        rejected = verdicts.where(F.col("verdict") != ACCEPTED)
+        yield Judged(verdicts, of_sound_files(admitted_readings(admitted), rejected))
+
+
 def load_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Load the landing area's acceptable files in order of landing; return every file's verdict."""
-    with materialized(admit_files(landing.read_files())) as admitted:
-        verdicts = warehouse.table(FILE_VERDICTS).upsert(admitted)
-        accepted = admitted.where(F.col("verdict") == ACCEPTED)
-        _apply(accepted, admitted_readings(accepted), FILE_ORDER, warehouse)
-    return verdicts
+    with judging(landing.read_pieces(), warehouse) as files:
+        _apply(files.accepted, files.readings, FILE_ORDER, warehouse)
+    return files.verdicts
 
 
 def load_announced(notices: DataFrame, landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Load the files that notices name, in the order of the notices; return each record's outcome.
 
-    Other files are not opened, and a file named many times is parsed once. The loaded records are
-    added to ``finished_loads`` last, as the signal that the analysis can start.
+    The area is not listed, and a file named many times is parsed once. The loaded records are added
+    to ``finished_loads`` last, as the signal that the analysis can start.
     """
     records = manifest(notices)
-    named = landing.list_files().join(records.select(*FILE_KEY).distinct(), list(FILE_KEY))
-    with materialized(admit_files(landing.read_files(named))) as admitted:
-        outcomes = materialize(handling_outcomes(records, admitted))
+    with judging(landing.read_pieces(landing.find_files(records)), warehouse) as files:
+        outcomes = materialize(handling_outcomes(records, files.verdicts))
         loaded = outcomes.where(F.col("outcome") == LOADED)
         # Loading a file again overwrites all that its earlier turns wrote.
         turns = last_by(loaded.select(*FILE_KEY, *HANDLING_ORDER), FILE_KEY, HANDLING_ORDER)
-        readings = admitted_readings(admitted.join(turns, list(FILE_KEY)))
-        _apply(loaded, readings, HANDLING_ORDER, warehouse)
+        _apply(loaded, files.readings.join(turns, list(FILE_KEY)), HANDLING_ORDER, warehouse)
     warehouse.table(FINISHED_LOADS).upsert(loaded)
     return outcomes.select("event_id", "record_pos", "object_key", "outcome", "n_readings")
 
@@ -97,7 +118,8 @@ def load_responses(
     ``seq`` orders the responses of a snapshot, which may be spread over any number of tasks. A
     snapshot is ``empty`` without responses and ``malformed`` if any of them is.
     """
-    expected = literal_frame(warehouse.spark, [(n,) for n in set(snapshot_ids)], "snapshot_id bigint")
+    numbers = [(number,) for number in set(snapshot_ids)]
+    expected = literal_frame(warehouse.spark, numbers, "snapshot_id bigint")
     verdict = F.when(F.col("sound"), ACCEPTED).when(~F.col("sound"), "malformed").otherwise("empty")
     with materialized(decode_bodies(responses).drop("kind")) as decoded:
         judged = decoded.groupBy("snapshot_id").agg(
@@ -118,16 +140,24 @@ def last_readings(readings: DataFrame, snapshot_order: Sequence[str]) -> DataFra
     return last_by(readings.select(*READING_KEY, *MEASURES, *order), READING_KEY, order)
 
 
-def last_snapshot(snapshots: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Return the ``order`` columns of the snapshot that comes last; no row if there is none."""
-    return snapshots.select(*order).orderBy(*map(F.desc, order)).limit(1)
+def last_snapshot(snapshots: DataFrame, order: Sequence[str]) -> dict[str, object] | None:
+    """Return the ``order`` values of the snapshot that comes last, or None if there is none."""
+    last = snapshots.select(*order).orderBy(*map(F.desc, order)).limit(1)
+    # Through Arrow a timestamp keeps its zone, so it is the same instant when used in a filter.
+    return next(iter(last.toArrow().to_pylist()), None)
+
+
+def readings_of(readings: DataFrame, snapshot: Mapping[str, object]) -> DataFrame:
+    """Keep the readings of the snapshot that :func:`last_snapshot` describes."""
+    for name, value in snapshot.items():
+        readings = readings.where(F.col(name) == F.lit(value))
+    return readings
 
 
 def _apply(
     accepted: DataFrame, readings: DataFrame, order: Sequence[str], warehouse: Warehouse
 ) -> None:
     """Write both tables. The last accepted snapshot counts even if it has no readings."""
-    if accepted.isEmpty():
-        return
-    warehouse.latest.replace(readings.join(last_snapshot(accepted, order), list(order), "left_semi"))
-    warehouse.history.upsert(last_readings(readings, order))
+    if (last := last_snapshot(accepted, order)) is not None:
+        warehouse.latest.replace(readings_of(readings, last))
+        warehouse.history.upsert(last_readings(readings, order))

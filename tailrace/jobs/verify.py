@@ -23,7 +23,7 @@ _UNREADABLE = (None, None, None, False)
 def verify(warehouse: Warehouse, dam_id: str) -> DataFrame:
     """Report each output table's rows and newest date; of the dam analyses, those of ``dam_id``.
 
-    A table that is empty or cannot be read is logged as a warning, and the others are still checked.
+    A table that is empty or cannot be read is logged as a warning; the others are still checked.
     """
     report = []
     for spec in OUTPUT_TABLES:

@@ -2,15 +2,16 @@
 
 Real water has inertia. After a flood the level stays up, and a real inflow shows in the volume. A
 faulty gauge jumps away and comes straight back. So a value is compared with the median of the five
-readings around it, which follows any lasting change, and the difference is measured in the steps
-that this dam's gauge normally takes.
+values around it, which follows any lasting change, and the difference is measured in the steps
+that this dam's gauge normally takes. Steps are taken to grow with the square root of the days
+between readings, which puts a dam's monthly and daily reporting on one scale.
 
-The windows run per dam over at most one row per calendar day and measure.
+All windows share one shuffle, and hold at most one row per calendar day of one dam.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.functions.numbers import quantile_of
@@ -20,7 +21,7 @@ from tailrace.series import MEASURES, READING_KEY
 FAULT_SCORE = 8.0
 
 _FLOWS = ("storage_inflow", "storage_release")
-_NEIGHBOURS = 2
+_NEIGHBOURS = ("lag({}, 2)", "lag({}, 1)", "lead({}, 1)", "lead({}, 2)")
 # The step that counts as normal. Each fault makes two large steps, so this bears one in twenty.
 _NORMAL_STEP_QUANTILE = 0.9
 # A gauge that hardly ever moves is still allowed this much, relative and absolute.
@@ -35,63 +36,65 @@ def score_readings(history: DataFrame, fault_score: float = FAULT_SCORE) -> Data
     ``fault_score``, else ``spike`` or ``dropout``. A negative value or an overfull dam is
     ``impossible`` and always reaches that score.
     """
-    value, expected = F.col("value"), F.col("expected")
-    # A flow is excused as far as the change in volume bears it out.
-    unexplained = F.when(F.col("measure").isin(*_FLOWS), F.col("imbalance"))
-    deviation = F.least(F.abs(value - expected), unexplained)
-    allowed = F.greatest("normal_step", _MIN_RELATIVE_STEP * F.abs(expected), F.lit(_MIN_STEP))
-    impossible = (value < 0) | ((F.col("measure") == "percentage_full") & (value > MAX_FILL))
-    score = F.greatest(deviation / allowed, F.when(impossible, fault_score))
-    fault = F.when(impossible, "impossible").when(
-        score >= fault_score, F.when(value > expected, "spike").otherwise("dropout")
-    )
-    finding = F.struct(score.alias("score"), "measure", value, expected, fault.alias("fault"))
-    shown = ("measure", "value", "expected", "score", "fault")
+    worst = F.greatest(*(_finding(measure, fault_score) for measure in MEASURES))
+    jump = F.when(F.col("value") > F.col("expected"), "spike").otherwise("dropout")
+    fault = F.when(F.col("impossible"), "impossible").when(F.col("score") >= fault_score, jump)
     return (
-        _with_normal_behaviour(_gauge_values(history))
-        .groupBy(*READING_KEY)
-        .agg(F.max(finding).alias("worst"))
-        .select(*READING_KEY, *(f"worst.{name}" for name in shown))
+        _with_normal_behaviour(history.where(F.coalesce(*MEASURES).isNotNull()))
+        .select(*READING_KEY, F.inline(F.array(worst)))
+        .select(*READING_KEY, "measure", "value", "expected", "score", fault.alias("fault"))
     )
 
 
-def _gauge_values(history: DataFrame) -> DataFrame:
-    """Give one row per non-null value, with how far that day's water balance is off."""
+def _with_normal_behaviour(history: DataFrame) -> DataFrame:
+    """Add each measure's neighbours and normal daily step, and how far the water balance is off."""
     by_date = Window.partitionBy("dam_id").orderBy("date")
-    gain = F.col("storage_volume") - F.lag("storage_volume").over(by_date)
-    daily_gain = F.try_divide(gain, F.datediff("date", F.lag("date").over(by_date)))
+    whole_dam = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days_before = F.datediff("date", F.lag("date").over(by_date))
+    days_after = F.datediff(F.lead("date").over(by_date), "date")
+
+    def change(measure: str) -> Column:
+        return F.col(measure) - F.lag(measure).over(by_date)
+
+    def around(measure: str) -> Column:
+        over = "IGNORE NULLS OVER (PARTITION BY dam_id ORDER BY date)"
+        neighbours = (F.expr(f"{offset.format(measure)} {over}") for offset in _NEIGHBOURS)
+        return F.sort_array(F.array_compact(F.array(measure, *neighbours)))
+
+    def daily_step(measure: str) -> Column:
+        step = F.try_divide(F.abs(f"change_{measure}"), F.sqrt("days_before"))
+        return F.percentile(step, _NORMAL_STEP_QUANTILE).over(whole_dam)
+
+    daily_gain = F.try_divide("change_storage_volume", "days_before")
     imbalance = F.abs(daily_gain - F.col("storage_inflow") + F.col("storage_release"))
     return (
         history.select(*READING_KEY, *(F.col(measure).cast("double") for measure in MEASURES))
+        .select(
+            "*",
+            days_before.alias("days_before"),
+            days_after.alias("days_after"),
+            *(change(measure).alias(f"change_{measure}") for measure in MEASURES),
+            *(around(measure).alias(f"around_{measure}") for measure in MEASURES),
+        )
+        .withColumns({f"step_{measure}": daily_step(measure) for measure in MEASURES})
         .withColumn("imbalance", imbalance)
-        .unpivot([*READING_KEY, "imbalance"], list(MEASURES), "measure", "value")
-        .where(F.col("value").isNotNull())
     )
 
 
-def _with_normal_behaviour(values: DataFrame) -> DataFrame:
-    """Add the ``expected`` value and the ``normal_step`` for the time to the nearer readings.
-
-    Steps are taken to grow with the square root of the days between readings, which puts a dam's
-    monthly and daily reporting on one scale.
-    """
-    gauge = Window.partitionBy("dam_id", "measure").orderBy("date")
-    whole_gauge = gauge.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    around = (F.lag("value", offset).over(gauge) for offset in range(-_NEIGHBOURS, _NEIGHBOURS + 1))
-    days_before = F.datediff("date", F.lag("date").over(gauge))
-    days_after = F.datediff(F.lead("date").over(gauge), "date")
-    step = F.try_divide(F.abs(F.col("value") - F.lag("value").over(gauge)), F.sqrt(days_before))
-    neighbourhood = values.withColumns(
-        {
-            "around": F.sort_array(F.array_compact(F.array(*around))),
-            "step": step,
-            "days_apart": F.greatest(days_before, days_after),
-        }
-    )
-    daily_step = F.percentile("step", _NORMAL_STEP_QUANTILE).over(whole_gauge)
-    return neighbourhood.withColumns(
-        {
-            "expected": quantile_of(F.col("around"), 0.5),
-            "normal_step": daily_step * F.sqrt("days_apart"),
-        }
+def _finding(measure: str, fault_score: float) -> Column:
+    value, expected = F.col(measure), quantile_of(F.col(f"around_{measure}"), 0.5)
+    deviation = F.abs(value - expected)
+    if measure in _FLOWS:
+        # A flow is excused as far as the change in volume bears it out.
+        deviation = F.least(deviation, "imbalance")
+    normal_step = F.col(f"step_{measure}") * F.sqrt(F.greatest("days_before", "days_after"))
+    allowed = F.greatest(normal_step, _MIN_RELATIVE_STEP * F.abs(expected), F.lit(_MIN_STEP))
+    impossible = (value < 0) | (value > MAX_FILL) if measure == "percentage_full" else value < 0
+    finding = F.struct(
+        F.greatest(deviation / allowed, F.when(impossible, fault_score)).alias("score"),
+        F.lit(measure).alias("measure"),
+        value.alias("value"),
+        expected.alias("expected"),
+        impossible.alias("impossible"),
     )
+    return F.when(value.isNotNull(), finding)

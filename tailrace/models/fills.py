@@ -22,7 +22,7 @@ def plausible_fills(history: DataFrame) -> DataFrame:
 
 
 def monthly_fills(history: DataFrame) -> DataFrame:
-    """Give each dam's mean ``fill`` and its ``closing_fill`` for every month in which it has one."""
+    """Give each dam's mean ``fill`` and its ``closing_fill`` for every month with a reading."""
     return (
         plausible_fills(history)
         .groupBy("dam_id", F.trunc("date", "month").alias("month_start"))

@@ -41,7 +41,8 @@ def backtest(history: DataFrame, first_month: dt.date, last_month: dt.date) -> D
     examples = materialize(_signals(known).where(F.col("actual").isNotNull()))
     is_training = F.col("month_start") < F.lit(first_month)
     forecast = _forecast(_learn_weights(examples.where(is_training)))
-    return examples.where(~is_training).select("dam_id", "month_start", "actual", "baseline", forecast)
+    tested = examples.where(~is_training)
+    return tested.select("dam_id", "month_start", "actual", "baseline", forecast)
 
 
 def outlook(history: DataFrame, month: dt.date) -> DataFrame:

@@ -61,7 +61,7 @@ def cluster_dams(history: DataFrame, n_clusters: int = 4, seed: int = 0) -> Data
 
 
 def _settle(profiles: DataFrame, centres: Centres, n_clusters: int) -> tuple[DataFrame, Centres]:
-    """Finish what ``KMeans`` leaves open: it may stop early, or with a centre that has no members."""
+    """Finish what ``KMeans`` leaves open: it may stop early, or with an empty group."""
     mean_profile = F.array(*(F.avg(F.col("profile")[month - 1]) for month in _MONTHS))
     for _ in range(_MAX_STEPS):
         grouped = profiles.withColumn("cluster", _nearest(centres))

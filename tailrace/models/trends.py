@@ -17,7 +17,7 @@ _DAYS_PER_YEAR = 365
 def fill_trends(history: DataFrame, as_of: dt.date, min_values: int = 3) -> DataFrame:
     """Fit a least-squares line to each dam's fill in each horizon, in one aggregation.
 
-    ``slope_per_year`` is in percentage points, and ``fitted_today`` is the line's value on ``as_of``.
+    ``slope_per_year`` is in percentage points; ``fitted_today`` is the line's value on ``as_of``.
     """
 
     def line(horizon: Horizon) -> Column:

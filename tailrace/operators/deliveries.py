@@ -20,7 +20,7 @@ _CURRENT_DAYS = 1
 
 
 def normalize_dates(staged: DataFrame) -> DataFrame:
-    """Read each date text as a day and call it ``plain``, ``truncated``, ``absent`` or ``invalid``."""
+    """Read each date text as a day; call it ``plain``, ``truncated``, ``absent`` or ``invalid``."""
     text = F.col("date_text")
     status = (
         F.when(text.isNull(), "absent")

@@ -27,7 +27,7 @@ class Rule:
     targets: tuple[str, ...]
 
 
-# The events that start a collection and that report a finished analysis, as their senders word them.
+# The events that start a collection and report a finished analysis, as their senders word them.
 START_COLLECTION = Rule(
     "start_collection",
     {"source": ["lambda_trigger"], "detail-type": ["SecretUpdated"]},
@@ -128,29 +128,33 @@ def route_events(events: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Da
     )
 
 
-def success_latency(
+def triggers_and_successes(
     events: DataFrame,
     trigger: Pattern = START_COLLECTION.pattern,
     success: Pattern = ANALYSIS_SUCCEEDED.pattern,
 ) -> DataFrame:
-    """Pair each trigger with the earliest success strictly after it; ties go to the least id.
-
-    This as-of join has no key, so time is the key. Events are reduced to distinct instants, which
-    absorbs bursts. Each instant looks ahead within its hour, and falls back on the first success
-    of any later hour. Only that list of hours is ordered as a whole.
-    """
+    """Keep the events that match either pattern, marked ``is_trigger`` and ``is_success``."""
     marked = with_document(events, F.col("envelope")).select(
         "event_id",
         "emitted_at",
         matches(F.col("document"), trigger).alias("is_trigger"),
         matches(F.col("document"), success).alias("is_success"),
     )
+    return marked.where(F.col("is_trigger") | F.col("is_success"))
+
+
+def success_latency(marked: DataFrame) -> DataFrame:
+    """Pair each marked trigger with the earliest success strictly after it, the least id on ties.
+
+    This as-of join has no key, so time is the key. Events are reduced to distinct instants, which
+    absorbs bursts. Each instant looks ahead within its hour, and falls back on the first success
+    of any later hour. Only that list of hours is ordered as a whole.
+    """
     this_success = F.struct(
         F.col("emitted_at").alias("succeeded_at"), F.col("event_id").alias("success_event_id")
     )
     instants = (
-        marked.where(F.col("is_trigger") | F.col("is_success"))
-        .groupBy("emitted_at")
+        marked.groupBy("emitted_at")
         .agg(F.min(F.when(F.col("is_success"), this_success)).alias("success"))
         .withColumn("hour", F.floor(F.unix_seconds("emitted_at") / _SECONDS_PER_HOUR))
     )

@@ -28,16 +28,19 @@ def overlay(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataF
 def not_superseded(
     updates: DataFrame, applied: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Drop the updates for whose key ``applied`` holds a row that is later in ``order``.
-
-    Only applied rows from the earliest update on can supersede one. That bound reaches the scan,
-    so updates that arrive roughly in order meet a small part of ``applied``.
-    """
-    earliest = updates.select(F.min(order[0])).scalar()
-    rivals = applied.where(F.col(order[0]) >= earliest).select(
+    """Drop the updates for whose key ``applied`` holds a row that is later in ``order``."""
+    rivals = applied.select(
         *(F.col(key).alias(f"_applied_{key}") for key in keys),
         F.struct(*order).alias("_applied_order"),
     )
     same_key = [F.col(key) == F.col(f"_applied_{key}") for key in keys]
     is_later = F.col("_applied_order") > F.struct(*order)
     return updates.join(rivals, [*same_key, is_later], "left_anti")
+
+
+def from_earliest(applied: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """Keep the applied rows that could supersede one of the batch: those not before all of it.
+
+    The bound reaches the scan, so a batch that arrives roughly in order meets few applied rows.
+    """
+    return applied.where(F.col(column) >= batch.select(F.min(column)).scalar())

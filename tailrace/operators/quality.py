@@ -116,27 +116,25 @@ def reconcile(latest: DataFrame, history: DataFrame) -> DataFrame:
     ``status`` is ``no_key``, ``missing`` (from the history), ``match`` (one of its rows equals the
     history's) or ``differs``. After a complete load every key matches.
     """
-    variants = latest.groupBy(*READING_KEY, *MEASURES).count()
-    stored = history.select(*READING_KEY, F.struct(*MEASURES).alias("stored"))
-    n_equal = F.when(F.struct(*MEASURES) == F.col("stored"), F.col("count")).otherwise(0)
+    keys = latest.groupBy(*READING_KEY).agg(F.count("*").alias("n_rows"))
+    reading = F.struct(*READING_KEY, *MEASURES).alias("reading")
+    copies = latest.groupBy(reading).agg(F.count("*").alias("n_equal"))
+    # Every join has unique keys on both sides, and the history is narrowed by the first.
+    stored = (
+        history.join(keys, list(READING_KEY), "left_semi")
+        .select(*READING_KEY, reading)
+        .join(copies, "reading", "left")
+    )
     status = (
         F.when(F.col("dam_id").isNull() | F.col("date").isNull(), "no_key")
-        .when(~F.col("is_stored"), "missing")
+        .when(F.col("reading").isNull(), "missing")
         .when(F.col("n_equal") > 0, "match")
         .otherwise("differs")
     )
-    # Narrowing the history first lets a small snapshot table be broadcast, which the outer join
-    # alone would not allow.
-    relevant = stored.join(variants.select(*READING_KEY).distinct(), list(READING_KEY), "left_semi")
     return (
-        variants.join(relevant, list(READING_KEY), "left")
-        .groupBy(*READING_KEY)
-        .agg(
-            F.sum("count").alias("n_rows"),
-            F.sum(n_equal).alias("n_equal"),
-            F.max(F.col("stored").isNotNull()).alias("is_stored"),
-        )
+        keys.join(stored, list(READING_KEY), "left")
         .select(*READING_KEY, "n_rows", "n_equal", status.alias("status"))
+        .fillna({"n_equal": 0})
     )
 
 

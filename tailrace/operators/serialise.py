@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -28,26 +28,40 @@ def as_documents(rows: DataFrame) -> DataFrame:
     return decimals_as_doubles(rows).select(document.alias("document"))
 
 
-def nest_responses(staged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Nest deliveries in the service's format: one response per snapshot, dam id and name.
+def page_offsets(staged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Plan further responses for dams with more than ``page_size`` readings in one snapshot.
 
-    Readings keep their order and values. So that no row can outgrow a task, a dam with more than
-    ``page_size`` readings in one snapshot may get several responses, each under twice that size.
-    ``offset`` is the number of its readings in the earlier ones, and 0 for a single response.
+    Readings are counted in blocks of neighbouring ids, and the blocks are packed into pages of
+    under twice that size. Each block beyond a first page is listed with its page's ``offset``, the
+    number of readings before it. Usually there is none.
     """
-    # Reading ids are unique, so a block of them holds at most a page of readings.
-    reading_id = F.col("reading_id")
-    blocked = staged.withColumn("block", reading_id - F.pmod(reading_id, F.lit(page_size)))
-    place = F.struct(*_RESPONSE_KEY, "block").alias("place")
-    offsets = _page_offsets(blocked, page_size).select(place, "offset")
-    in_order = F.sort_array(
-        F.collect_list(F.struct(reading_id, F.struct("date", *MEASURES).alias("reading")))
+    per_response = Window.partitionBy(*_RESPONSE_KEY)
+    before = F.sum("count").over(per_response.orderBy("first_id")) - F.col("count")
+    same_page = per_response.orderBy(F.floor(F.col("before") / page_size)).rangeBetween(0, 0)
+    return (
+        staged.groupBy(*_RESPONSE_KEY, _first_id(page_size))
+        .count()
+        .withColumn("before", before)
+        .where(F.col("before") >= page_size)
+        .select(
+            F.struct(*_RESPONSE_KEY, "first_id").alias("block"),
+            F.min("before").over(same_page).alias("offset"),
+        )
     )
+
+
+def nest_responses(staged: DataFrame, offsets: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Nest deliveries in the service's format: one response per snapshot, dam id and name.
+
+    Readings keep their order and values. So that no row can outgrow a task, those that
+    :func:`page_offsets` lists go into further responses, marked by a positive ``offset``.
+    """
+    reading = F.struct("reading_id", F.struct("date", *MEASURES).alias("values"))
     return (
-        blocked.select("*", place)
-        .join(offsets, "place", "left")
+        staged.withColumn("block", F.struct(*_RESPONSE_KEY, _first_id(page_size)))
+        .join(offsets, "block", "left")
         .groupBy(*_RESPONSE_KEY, F.coalesce("offset", F.lit(0)).alias("offset"))
-        .agg(in_order["reading"].alias("resources"))
+        .agg(F.sort_array(F.collect_list(reading))["values"].alias("resources"))
         .select(
             "snapshot_id",
             F.array(F.struct("dam_id", "dam_name", "resources")).alias("dams"),
@@ -69,14 +83,6 @@ def unnest_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def _page_offsets(blocked: DataFrame, page_size: int) -> DataFrame:
-    """Pack blocks into pages by their counts alone, and list the blocks beyond a first page."""
-    per_response = Window.partitionBy(*_RESPONSE_KEY).orderBy("block")
-    per_page = Window.partitionBy(*_RESPONSE_KEY, F.floor(F.col("before") / page_size))
-    return (
-        blocked.groupBy(*_RESPONSE_KEY, "block")
-        .count()
-        .withColumn("before", F.sum("count").over(per_response) - F.col("count"))
-        .where(F.col("before") >= page_size)
-        .withColumn("offset", F.min("before").over(per_page))
-    )
+def _first_id(page_size: int) -> Column:
+    """Name a reading's block. Ids are unique, so a block holds at most ``page_size`` readings."""
+    return (F.col("reading_id") - F.pmod("reading_id", F.lit(page_size))).alias("first_id")

@@ -23,7 +23,7 @@ _HLL_PRECISION = 14
 def horizon_quantiles(
     history: DataFrame, as_of: dt.date, rank_error: float = 0.001, spec: SeriesSpec = DAM_SERIES
 ) -> DataFrame:
-    """Estimate each measure's quantiles over all keys, to within ``rank_error`` of the true rank."""
+    """Estimate each measure's quantiles over all keys, within ``rank_error`` of the true rank."""
     # Merging summaries of very different sizes can double their nominal error.
     accuracy = math.ceil(4 / rank_error)
 

@@ -7,13 +7,14 @@ calendar, however many dams there are.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.frames import union_all
-from tailrace.functions.numbers import count_at_most, mean_of, quantile_of, sorted_values
+from tailrace.functions.numbers import count_at_most, exact_mean, quantile_of, sorted_values
 from tailrace.operators.horizons import averages_per_key, in_horizon
 from tailrace.operators.quality import TOTAL_TYPE
 from tailrace.operators.sketches import QUANTILES
@@ -23,34 +24,22 @@ from tailrace.series import AVERAGES, DAM_SERIES, MEASURES, READING_KEY
 LOW_FILL = Decimal(30)
 
 
-def period_summaries(history: DataFrame) -> DataFrame:
-    """Summarise each dam by month and by year. Years are rolled up from the monthly totals."""
-    volume_date = F.when(F.col("storage_volume").isNotNull(), F.col("date"))
-    months = history.groupBy("dam_id", F.trunc("date", "month").alias("month")).agg(
-        F.count("*").alias("n_rows"),
-        *(F.sum(measure).alias(f"sum_{measure}") for measure in MEASURES),
-        *(F.count(measure).alias(f"n_{measure}") for measure in MEASURES),
-        F.min("storage_volume").alias("min_volume"),
-        F.max("storage_volume").alias("max_volume"),
-        F.max_by("storage_volume", volume_date).alias("closing_volume"),
-        F.max(volume_date).alias("closing_date"),
-    )
+def period_summaries(history: DataFrame, grains: Sequence[str] = ("month", "year")) -> DataFrame:
+    """Summarise each dam per calendar period, for all ``grains`` in one aggregation."""
     periods = (
-        F.struct(F.lit(grain).alias("grain"), F.trunc("month", grain).alias("period_start"))
-        for grain in ("month", "year")
+        F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start"))
+        for grain in grains
     )
+    volume = F.col("storage_volume")
     return (
-        months.select("*", F.inline(F.array(*periods)))
+        history.select("*", F.inline(F.array(*periods)))
         .groupBy("dam_id", "grain", "period_start")
         .agg(
-            F.sum("n_rows").alias("n_rows"),
-            *(
-                mean_of(F.sum(f"sum_{measure}"), F.sum(f"n_{measure}")).alias(f"avg_{measure}")
-                for measure in MEASURES
-            ),
-            F.min("min_volume").alias("min_volume"),
-            F.max("max_volume").alias("max_volume"),
-            F.max_by("closing_volume", "closing_date").alias("closing_volume"),
+            F.count("*").alias("n_rows"),
+            *(exact_mean(measure).alias(f"avg_{measure}") for measure in MEASURES),
+            F.min(volume).alias("min_volume"),
+            F.max(volume).alias("max_volume"),
+            F.max_by(volume, F.when(volume.isNotNull(), F.col("date"))).alias("closing_volume"),
         )
     )
 
@@ -70,7 +59,7 @@ def seasonal_ranges(history: DataFrame, as_of: dt.date) -> DataFrame:
 def daily_totals(
     history: DataFrame, first: dt.date, last: dt.date, max_age_days: int = 45
 ) -> DataFrame:
-    """Total the stored water for every day, carrying each volume forward for up to ``max_age_days``.
+    """Total the stored water per day, carrying each volume forward for up to ``max_age_days``.
 
     No grid of dams and days is built. A reading adds its volume on its own day and takes it away
     on the day it is replaced or expires. These steps are summed per day, and only that one row per

@@ -48,7 +48,8 @@ LATE_ARRIVAL_PROFILE = f"""
     SELECT snapshot_id,
         CASE WHEN age IS NULL THEN 'unusable' WHEN age > 7300 THEN 'older'
             WHEN age > 1825 THEN '20_years' WHEN age > 365 THEN '5_years'
-            WHEN age > 1 THEN '12_months' WHEN age >= 0 THEN 'current' ELSE 'future' END AS age_band,
+            WHEN age > 1 THEN '12_months' WHEN age >= 0 THEN 'current'
+            ELSE 'future' END AS age_band,
         count(*) AS n_rows, count(DISTINCT dam_id) AS n_dams, max(age)::INT AS max_age_days
     FROM (
         SELECT *, if(dam_id IS NULL, NULL, timezone('UTC', received_at)::DATE - {day_of("date")})

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tailrace.frames import spread
 from tailrace.operators import events
 from tailrace.operators.arrivals import manifest
 from tailrace.schemas import BUS_EVENTS, FILE_EVENTS
 from tailrace.sources.dataset import read_table
+from tailrace.sources.scratch import materialize
 
 
 def flatten_file_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,4 +31,5 @@ def filter_event_pattern(
 
 def trigger_to_success_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the time from each collection trigger to the next successful analysis."""
-    return events.success_latency(read_table(spark, data_dir, BUS_EVENTS))
+    marked = events.triggers_and_successes(spread(read_table(spark, data_dir, BUS_EVENTS)))
+    return events.success_latency(materialize(marked))

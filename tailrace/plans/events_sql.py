@@ -17,12 +17,14 @@ NORMALIZE_EVENT_ENVELOPE = f"""
         {_text("document", "source", "Unknown Source")} AS source,
         {_text("document", "detail-type", "Unknown DetailType")} AS detail_type,
         CASE WHEN readable AND NOT json_exists(document, '$.detail') THEN '{{}}'
-            WHEN json_type(document, '$.detail') = 'OBJECT' THEN document ->> 'detail' END AS detail,
+            WHEN json_type(document, '$.detail') = 'OBJECT'
+            THEN document ->> 'detail' END AS detail,
         {_text("detail", "message", "No details provided.")} AS message
     FROM marked_events"""
 
 FILTER_EVENT_PATTERN = f"""
-    WITH {MARKED_EVENTS} SELECT event_id, emitted_at, envelope FROM marked_events WHERE is_success"""
+    WITH {MARKED_EVENTS}
+    SELECT event_id, emitted_at, envelope FROM marked_events WHERE is_success"""
 
 TRIGGER_TO_SUCCESS_LATENCY = f"""
     WITH {MARKED_EVENTS}

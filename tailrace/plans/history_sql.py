@@ -53,12 +53,14 @@ SEASONAL_BANDS = """
         quantile_cont(percentage_full::DOUBLE, 0.1) AS p10,
         quantile_cont(percentage_full::DOUBLE, 0.5) AS p50,
         quantile_cont(percentage_full::DOUBLE, 0.9) AS p90
-    FROM dam_resources WHERE date >= DATE '2004-11-20' AND percentage_full IS NOT NULL GROUP BY ALL"""
+    FROM dam_resources WHERE date >= DATE '2004-11-20' AND percentage_full IS NOT NULL
+    GROUP BY ALL"""
 
 DAILY_TOTAL_STORAGE = """
     WITH contributions AS (
         SELECT date + age::INT AS counted_on, age, storage_volume
-        FROM (SELECT *, unnest(range(46)) AS age FROM dam_resources WHERE storage_volume IS NOT NULL)
+        FROM (SELECT *, unnest(range(46)) AS age FROM dam_resources)
+        WHERE storage_volume IS NOT NULL
         QUALIFY age = min(age) OVER (PARTITION BY dam_id, counted_on))
     SELECT date, count(age) AS n_dams, count(*) FILTER (age > 0) AS n_carried,
         sum(storage_volume) AS total_volume

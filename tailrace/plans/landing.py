@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailrace.frames import spread
 from tailrace.jobs.archive import compact_landing, take_inventory
 from tailrace.operators import payloads
+from tailrace.operators.files import describe_files
 from tailrace.plans.trial import landed_contents, trial_landing, trial_warehouse
 from tailrace.schemas import LANDING_OBJECTS
 from tailrace.sources.dataset import read_table
@@ -19,8 +20,7 @@ def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_content_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every landed file and tell JSON from plain text."""
-    files = trial_landing(spark, data_dir).read_files()
-    return payloads.describe_contents(files.select("object_key", "content"))
+    return describe_files(trial_landing(spark, data_dir).read_pieces())
 
 
 def read_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

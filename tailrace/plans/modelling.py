@@ -47,7 +47,7 @@ def cluster_seasonal_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_fill(
     spark: SparkSession, data_dir: str, as_of: dt.date = ANALYSIS_DATE, n_months: int = 12
 ) -> DataFrame:
-    """Test the one-month fill forecast on the last full months, having learned from those before."""
+    """Test the one-month fill forecast on the last full months, trained on those before."""
     months = [end.replace(day=1) for end in month_ends_before(as_of, n_months)]
     return forecast.backtest(read_table(spark, data_dir, HISTORY), min(months), max(months))
 

@@ -15,7 +15,8 @@ VERIFY_TABLES = """
         FROM overall_dam_analysis)"""
 
 RECENT_ROWS = f"""
-    SELECT table_name, (row_number() OVER newest)::INT AS row_pos, dam_id, dam_name, date, {MEASURES}
+    SELECT table_name, (row_number() OVER newest)::INT AS row_pos,
+        dam_id, dam_name, date, {MEASURES}
     FROM (
         SELECT 'latest_data' AS table_name, * FROM latest_data
         UNION ALL BY NAME SELECT 'dam_resources' AS table_name, * FROM dam_resources)

@@ -10,7 +10,7 @@ from tailrace.frames import labelled, spread
 from tailrace.schemas import COLLECTION_RUNS, LANDING_OBJECTS, TableSpec
 from tailrace.sources.database import Database
 from tailrace.sources.dataset import read_table
-from tailrace.sources.landing import LandingArea
+from tailrace.sources.landing import LandingArea, RestoredLandingArea
 from tailrace.sources.parquet import ParquetWarehouse
 from tailrace.sources.scratch import new_folder
 from tailrace.sources.warehouse import Table
@@ -37,7 +37,7 @@ def trial_database(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Dat
 def trial_landing(spark: SparkSession, data_dir: str) -> LandingArea:
     """Lay the dataset's landed objects out as files in the shared folder."""
     objects = read_table(spark, data_dir, LANDING_OBJECTS)
-    return LandingArea.restore(objects, new_folder(spark, "landing"))
+    return RestoredLandingArea(objects, new_folder(spark, "landing"))
 
 
 def landed_contents(spark: SparkSession, data_dir: str) -> DataFrame:

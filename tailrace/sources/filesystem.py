@@ -66,16 +66,22 @@ class StorePath:
         """Create the folder and its parents, unless they exist."""
         self._store.mkdirs(self._path)
 
-    def new_child(self, label: str) -> StorePath:
-        """Name a child that no other run, past or future, will name."""
-        return self / f"{label}-{uuid.uuid4().hex}"
+    def child_until_exit(self, label: str) -> StorePath:
+        """Make a new folder inside this one; that folder alone is removed as the process ends."""
+        child = self._make_child(label)
+        self._store.deleteOnExit(child._path)
+        return child
 
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[StorePath]:
         """Make a new folder inside this one, and remove that folder alone after the block."""
-        child = self.new_child(label)
-        child.make_folder()
+        child = self._make_child(label)
         try:
             yield child
         finally:
             self._store.delete(child._path, True)
+
+    def _make_child(self, label: str) -> StorePath:
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        child.make_folder()
+        return child

@@ -1,36 +1,37 @@
 """The landing area: a folder tree into which snapshot files are dropped.
 
-Spark's file sources pass over empty files and names that start with ``_`` or ``.``, and they hold
-the whole listing in one process. Here the listing is itself a DataFrame that tasks produce. It is
-complete, and it can be filtered or joined before any content is read.
+Spark's file sources pass over empty files and names that start with ``_`` or ``.``, hold the whole
+listing in one process, and give a JSON array of any size to one task. Here the listing is complete
+and is itself a DataFrame that tasks produce, and a huge array is read in pieces.
 """
 
 from __future__ import annotations
 
 import posixpath
-import uuid
-from collections import deque
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.frames import spread, union_all
+from tailrace.frames import share_out, spread, union_all
+from tailrace.functions.documents import MAX_DOCUMENT_BYTES, is_empty_value
+from tailrace.sources import file_tasks
+from tailrace.sources.array_cuts import element_ranges
 from tailrace.sources.filesystem import StorePath
 from tailrace.sources.scratch import materialize
 
 # A task that has seen this many entries hands its unvisited folders back to be shared out.
 LISTING_BUDGET = 50_000
+PIECE_BYTES = 4 * 2**20
 
-_READ_BATCH_BYTES = 32 * 2**20
-_ENTRY = "path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
+_IDENTITY = ("object_key", "bucket", "landed_at")
 _CATALOG = "path string, object_key string, bucket string, landed_at timestamp"
 
-# A key serves as a path if its parts are short and free of control characters, colons and
-# backslashes, and only the last has a dot, so that no file can take the name of a folder.
+# A key with an empty, "." or ".." part would name another file, possibly outside the folder.
+_STRAYING_KEY = r"(?:\A|/)\.{0,2}(?:/|\z)|\x00"
+
+# A key can be laid out as a path if its parts are short and free of control characters, colons
+# and backslashes, and only the last has a dot, so that no file can take the name of a folder.
 _SAFE_CHARACTER = r"[^/:\\\p{Cntrl}]"
 _SAFE_KEY = (
     rf"\A(?!%)(?:[{_SAFE_CHARACTER}&&[^.]]{{1,60}}/){{0,8}}"
@@ -41,8 +42,7 @@ _SAFE_KEY = (
 class LandingArea:
     """The files below ``folder``, which stands for one ``bucket`` (by default its own name).
 
-    A file's key is its path inside the folder and it landed when it was last modified, unless a
-    ``catalog`` of ``(path, object_key, bucket, landed_at)`` says otherwise.
+    A file's key is its path inside the folder, and it landed when it was last modified.
     """
 
     def __init__(
@@ -50,147 +50,105 @@ class LandingArea:
         spark: SparkSession,
         folder: str,
         bucket: str | None = None,
-        catalog: DataFrame | None = None,
+        piece_bytes: int = PIECE_BYTES,
     ) -> None:
         self._spark = spark
         self._folder = StorePath(spark, folder)
         self._bucket = bucket or posixpath.basename(str(self._folder).rstrip("/"))
-        self._catalog = catalog
-
-    @classmethod
-    def restore(cls, objects: DataFrame, folder: str) -> LandingArea:
-        """Lay a table of objects out as files below ``folder``; null content gives an empty file.
-
-        A catalog keeps what a folder tree cannot: buckets, landing times and those keys that are
-        no safe path, whose files are named by a hash instead.
-        """
-        spark, key = objects.sparkSession, F.col("object_key")
-        hashed = F.concat(F.lit("%unsafe/"), F.sha2(key, 256))
-        placed = spread(objects).select(
-            F.when(key.rlike(_SAFE_KEY), key).otherwise(hashed).alias("path"),
-            "object_key",
-            "bucket",
-            "landed_at",
-            F.coalesce("content", F.lit("")).cast("binary").alias("content"),
-        )
-        write = partial(_write_files, StorePath(spark, folder).uri)
-        placed.mapInArrow(write, _CATALOG).write.parquet(f"{folder}/catalog")
-        catalog = spark.read.schema(_CATALOG).parquet(f"{folder}/catalog")
-        StorePath(spark, f"{folder}/files").make_folder()
-        return cls(spark, f"{folder}/files", catalog=catalog)
+        self._piece_bytes = piece_bytes
 
     def list_files(self, budget: int = LISTING_BUDGET) -> DataFrame:
         """List every file as ``(path, object_key, bucket, landed_at, n_bytes)``."""
-        walk = partial(_walk, self._folder.uri, budget)
+        walk = partial(file_tasks.walk, self._folder.uri, budget)
         folders = self._spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
         passes = []
         while True:
-            passes.append(materialize(folders.mapInArrow(walk, _ENTRY)))
+            passes.append(materialize(folders.mapInArrow(walk, file_tasks.ENTRY)))
             folders = passes[-1].where("is_folder").select("path")
             if folders.isEmpty():
-                break
-            folders = self._share_out(folders)
-
-        found = union_all(passes).where(~F.col("is_folder"))
-        facts = {
-            "object_key": F.col("path"),
-            "bucket": F.lit(self._bucket),
-            "landed_at": F.timestamp_micros("modified_micros"),
-        }
-        if self._catalog is not None:
-            found = found.join(self._catalog, "path", "left")
-            facts = {name: F.coalesce(name, seen) for name, seen in facts.items()}
-        return found.withColumns(facts).select("path", *facts, "n_bytes")
-
-    def read_files(self, files: DataFrame | None = None) -> DataFrame:
-        """Read rows of :meth:`list_files`, or all, as ``(object_key, bucket, landed_at, content)``.
-
-        ``content`` is null for a file that has vanished or is not UTF-8.
+                return self._identify(union_all(passes).where(~F.col("is_folder")))
+            folders = share_out(folders)
+
+    def find_files(self, names: DataFrame) -> DataFrame:
+        """Like :meth:`list_files`, but look up only the given ``(bucket, object_key)`` rows."""
+        paths = share_out(self._locate(names.select("bucket", "object_key").distinct()))
+        found = paths.mapInArrow(partial(file_tasks.look_up, self._folder.uri), file_tasks.ENTRY)
+        return self._identify(materialize(found))
+
+    def read_pieces(self, files: DataFrame | None = None) -> DataFrame:
+        """Read listed files, or all, as ``(object_key, bucket, landed_at, first_seq, content)``.
+
+        Most files come whole, with a null ``first_seq``. A JSON array above ``piece_bytes`` comes
+        as several shorter arrays, each with the position of its first element; the file is valid
+        exactly if all of them are. ``content`` is null if it has vanished, is not UTF-8, or can
+        be neither cut nor parsed whole.
         """
         files = self.list_files() if files is None else files
-        wanted = self._share_out(files.select("path", "object_key", "bucket", "landed_at"))
-        read = wanted.mapInArrow(partial(_read_files, self._folder.uri), f"{_CATALOG}, data binary")
-        content = F.try_validate_utf8(F.col("data").cast("string"))
-        return read.select("object_key", "bucket", "landed_at", content.alias("content"))
-
-    def _share_out(self, paths: DataFrame) -> DataFrame:
-        # A row is tiny next to the work it stands for, so Spark must not size the tasks by bytes.
-        shuffle_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        return paths.repartition(max(shuffle_tasks, self._spark.sparkContext.defaultParallelism))
-
-
-def inventory(files: DataFrame) -> DataFrame:
-    """Show listed files by key, folder, name and size."""
-    key = F.col("object_key")
-    name = F.substring_index(key, "/", -1)
-    folder = F.left(key, F.length(key) - F.length(name) - 1)
-    return files.select(key, folder.alias("folder"), name.alias("file_name"), "n_bytes")
-
-
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    """Open a Hadoop-style location with Arrow's file systems, inside a task."""
-    scheme, _, rest = uri.partition(":")
-    store, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-    return store, root.rstrip("/")
-
-
-def _walk(uri: str, budget: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = _connect(uri)
-
-    def describe(entries: list[fs.FileInfo]) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "path": pa.array([entry.path[len(root) + 1 :] for entry in entries], pa.string()),
-                "is_folder": pa.array([not entry.is_file for entry in entries], pa.bool_()),
-                "n_bytes": pa.array([entry.size for entry in entries], pa.int64()),
-                "modified_micros": pa.array(
-                    [(entry.mtime_ns or 0) // 1000 for entry in entries], pa.int64()
-                ),
-            }
+        is_large = F.col("n_bytes") > self._piece_bytes
+        start, end, size = F.col("start"), F.col("end"), F.col("n_bytes")
+        ranges = files.where(~is_large).withColumns(
+            {"start": F.lit(0), "end": size, "first_seq": F.lit(None).cast("bigint")}
+        )
+        if not (large := files.where(is_large)).isEmpty():
+            cut = element_ranges(self._folder.uri, large, self._piece_bytes)
+            ranges = ranges.unionByName(large.join(cut, "path"))
+
+        wanted = ranges.withColumn("end", F.when(end - start <= MAX_DOCUMENT_BYTES, end))
+        read = share_out(wanted).mapInArrow(
+            partial(file_tasks.read_ranges, self._folder.uri),
+            wanted.withColumn("data", F.lit(None).cast("binary")).schema,
+        )
+        text = F.concat(
+            F.when(start > 0, "[").otherwise(""),
+            F.try_validate_utf8(F.col("data").cast("string")),
+            F.when(end < size, "]").otherwise(""),
+        )
+        # Nothing beside a comma is a syntax error, which the added brackets must not hide.
+        is_hollow = (end - start < size) & is_empty_value(text)
+        content = F.when(is_hollow, F.translate(text, "[]", "  ")).otherwise(text)
+        return read.select(*_IDENTITY, "first_seq", content.alias("content"))
+
+    def _locate(self, names: DataFrame) -> DataFrame:
+        key = F.col("object_key")
+        here = (F.col("bucket") == self._bucket) & ~key.rlike(_STRAYING_KEY)
+        return names.where(here).select(key.alias("path"))
+
+    def _identify(self, entries: DataFrame) -> DataFrame:
+        return entries.select(
+            "path",
+            F.col("path").alias("object_key"),
+            F.lit(self._bucket).alias("bucket"),
+            F.timestamp_micros("modified_micros").alias("landed_at"),
+            "n_bytes",
         )
 
-    for batch in batches:
-        for start in batch["path"].to_pylist():
-            waiting, seen = deque([fs.FileInfo(f"{root}/{start}".rstrip("/"))]), 0
-            while waiting and seen < budget:
-                entries = store.get_file_info(fs.FileSelector(waiting.popleft().path))
-                waiting.extend(entry for entry in entries if entry.type == fs.FileType.Directory)
-                seen += len(entries)
-                yield describe([entry for entry in entries if entry.is_file])
-            yield describe(list(waiting))
-
-
-def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = _connect(uri)
-
-    def read(path: str) -> bytes | None:
-        try:
-            with store.open_input_file(f"{root}/{path}") as file:
-                return file.read()
-        except FileNotFoundError:
-            return None
-
-    for batch in batches:
-        held, n_bytes = [], 0
-        for end, path in enumerate(batch["path"].to_pylist(), start=1):
-            held.append(read(path))
-            n_bytes += len(held[-1] or b"")
-            if n_bytes >= _READ_BATCH_BYTES or end == len(batch):
-                rows = batch.slice(end - len(held), len(held))
-                yield rows.append_column("data", pa.array(held, pa.binary()))
-                held, n_bytes = [], 0
-
-
-def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    store, root = _connect(uri)
-    store.create_dir(f"{root}/drafts")
-    # A file is moved into place when complete, so a repeated task never exposes half of one.
-    draft = f"{root}/drafts/{uuid.uuid4().hex}"
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            target = f"{root}/files/{path}"
-            with store.open_output_stream(draft, compression=None) as file:
-                file.write(content.as_buffer())
-            store.create_dir(posixpath.dirname(target))
-            store.move(draft, target)
-        yield batch.drop_columns(["content"])
+
+class RestoredLandingArea(LandingArea):
+    """A table of landed objects, laid out as files below the new ``folder``.
+
+    Null content gives an empty file. A catalog keeps what a folder tree cannot: buckets, landing
+    times and those keys that are no safe path, whose files are named by a hash instead.
+    """
+
+    def __init__(self, objects: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> None:
+        spark, key = objects.sparkSession, F.col("object_key")
+        super().__init__(spark, f"{folder}/files", piece_bytes=piece_bytes)
+        drafts = StorePath(spark, f"{folder}/drafts")
+        drafts.make_folder()
+        self._folder.make_folder()
+
+        hashed = F.concat(F.lit("%unsafe/"), F.sha2(key, 256))
+        placed = spread(objects).select(
+            F.when(key.rlike(_SAFE_KEY), key).otherwise(hashed).alias("path"),
+            *_IDENTITY,
+            F.coalesce("content", F.lit("")).cast("binary").alias("content"),
+        )
+        write = partial(file_tasks.write_files, self._folder.uri, drafts.uri)
+        placed.mapInArrow(write, _CATALOG).write.parquet(f"{folder}/catalog")
+        self._catalog = spark.read.schema(_CATALOG).parquet(f"{folder}/catalog")
+
+    def _locate(self, names: DataFrame) -> DataFrame:
+        return self._catalog.join(names, ["bucket", "object_key"], "left_semi").select("path")
+
+    def _identify(self, entries: DataFrame) -> DataFrame:
+        return entries.join(self._catalog, "path").select("path", *_IDENTITY, "n_bytes")

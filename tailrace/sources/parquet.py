@@ -5,13 +5,19 @@ table is a manifest that lists *layers*, folders that never change once written.
 new layer. An upsert adds a layer with just its own rows, and a read lets later layers override
 earlier ones by key. A day's load, whose corrections reach into every year of the history, thus
 writes one day's rows instead of rewriting the table.
+
+When layers pile up they are folded into one that is bucketed by dam. From then on a read shuffles
+only the later layers, never the bulk of the table, and each dam's rows lie together, which lets
+per-dam aggregates shrink before their shuffle.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +33,18 @@ from tailrace.sources.warehouse import Table, Warehouse
 MAX_LAYERS = 8
 # A layer is rewritten only once the layers after it have reached this share of its size.
 _REWRITE_SHARE = 0.25
+_BUCKET_BYTES = 256 * 2**20
+_MAX_BUCKETS = 100_000
 _LAYER_PREFIX = "layer-"
 
 
+class _Layer(NamedTuple):
+    """A subfolder's name or a seed's location, and its number of buckets if it has any."""
+
+    path: str
+    buckets: int = 0
+
+
 class ParquetTable(Table):
     """A table under ``folder``. Until its first write it holds the rows of ``seed``, if given.
 
@@ -43,6 +58,7 @@ class ParquetTable(Table):
         self._folder = StorePath(spark, folder)
         self._manifests = Manifests(self._folder / "manifests")
         self._seed = seed
+        self._bucket_by = ["dam_id"] if "dam_id" in spec.keys else list(spec.keys)
 
     def read(self, since: dt.date | None = None, dam_id: str | None = None) -> DataFrame:
         layers = self._layers(self._manifests.newest())
@@ -62,9 +78,9 @@ class ParquetTable(Table):
         return self._scan(added)
 
     def compact(self) -> None:
-        """Rewrite the table as one layer, clustered by date so that date filters skip files."""
+        """Rewrite a keyed table as a single layer. Upserts do so by themselves when it pays."""
         previous = self._manifests.newest()
-        if layers := self._layers(previous):
+        if self.spec.keys and (layers := self._layers(previous)):
             self._manifests.publish(previous, [self._rewrite(layers)])
 
     def unlisted_folders(self) -> list[str]:
@@ -72,30 +88,43 @@ class ParquetTable(Table):
 
         They can be deleted when no reader or writer that started earlier is still running.
         """
-        listed = self._layers(self._manifests.newest())
+        listed = {layer.path for layer in self._layers(self._manifests.newest())}
         names = (name for name in self._folder.child_names() if name.startswith(_LAYER_PREFIX))
-        return [self._locate(name) for name in names if name not in listed]
+        return [f"{self._folder}/{name}" for name in names if name not in listed]
 
-    def _layers(self, manifest: Manifest) -> list[str]:
+    def _layers(self, manifest: Manifest) -> list[_Layer]:
         if manifest.number:
-            return manifest.content
+            return [_Layer(*entry) for entry in manifest.content]
         if self._seed is None:
             return []
         seed = StorePath(self.spark, self._seed)
-        return [str(seed)] if seed.exists() else []
-
-    def _locate(self, layer: str) -> str:
-        return f"{self._folder}/{layer}" if layer.startswith(_LAYER_PREFIX) else layer
-
-    def _scan(self, layer: str) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(self._locate(layer))
-
-    def _write(self, rows: DataFrame) -> str:
-        layer = _LAYER_PREFIX + uuid.uuid4().hex
+        return [_Layer(str(seed))] if seed.exists() else []
+
+    def _locate(self, layer: _Layer) -> str:
+        is_own = layer.path.startswith(_LAYER_PREFIX)
+        return f"{self._folder}/{layer.path}" if is_own else layer.path
+
+    def _n_bytes(self, layer: _Layer) -> int:
+        return StorePath(self.spark, self._locate(layer)).n_bytes()
+
+    def _scan(self, layer: _Layer) -> DataFrame:
+        if not layer.buckets:
+            return self.spark.read.schema(self.spec.ddl).parquet(self._locate(layer))
+        with self._catalog_name() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.spec.ddl}) USING parquet"
+                f" CLUSTERED BY ({', '.join(self._bucket_by)}) INTO {layer.buckets} BUCKETS"
+                " LOCATION {location}",
+                location=self._locate(layer),
+            )
+            return self.spark.table(name)
+
+    def _write(self, rows: DataFrame) -> _Layer:
+        layer = _Layer(_LAYER_PREFIX + uuid.uuid4().hex)
         self.spec.conform(rows).write.parquet(self._locate(layer))
         return layer
 
-    def _merge(self, layers: Sequence[str]) -> DataFrame:
+    def _merge(self, layers: Sequence[_Layer]) -> DataFrame:
         base, *later = map(self._scan, layers)
         if not later:
             return base
@@ -105,20 +134,32 @@ class ParquetTable(Table):
             changes = last_by(union_all(numbered), self.spec.keys, ["_layer"]).drop("_layer")
         return overlay(base, changes, self.spec.keys)
 
-    def _rewrite(self, layers: Sequence[str]) -> str:
-        rows = self._merge(layers)
-        if self.spec.date_column is None:
-            return self._write(rows.hint("rebalance"))
-        order = dict.fromkeys([self.spec.date_column, *self.spec.keys])
-        return self._write(rows.sort(*order))
-
-    def _fold_newest(self, layers: list[str]) -> list[str]:
-        sizes = [StorePath(self.spark, self._locate(layer)).n_bytes() for layer in layers]
+    def _fold_newest(self, layers: list[_Layer]) -> list[_Layer]:
+        sizes = list(map(self._n_bytes, layers))
         kept = len(layers) - 2
         while kept and sum(sizes[kept:]) >= _REWRITE_SHARE * sizes[kept - 1]:
             kept -= 1
         return [*layers[:kept], self._rewrite(layers[kept:])]
 
+    def _rewrite(self, layers: Sequence[_Layer]) -> _Layer:
+        by_size = sum(map(self._n_bytes, layers)) // _BUCKET_BYTES
+        buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+        layer = _Layer(_LAYER_PREFIX + uuid.uuid4().hex, buckets)
+        rows = self._merge(layers).repartition(buckets, *self._bucket_by)
+        writer = rows.write.bucketBy(buckets, self._bucket_by).sortBy(*self.spec.keys)
+        with self._catalog_name() as name:
+            writer.saveAsTable(name, "parquet", path=self._locate(layer))
+        return layer
+
+    @contextmanager
+    def _catalog_name(self) -> Iterator[str]:
+        """Lend a name for an external table, since Spark knows of buckets only from its catalog."""
+        name = f"tailrace_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 class ParquetWarehouse(Warehouse):
     """One :class:`ParquetTable` per subfolder of ``folder``.

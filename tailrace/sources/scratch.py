@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.sources.filesystem import StorePath
 
 _SETTING = "spark.checkpoint.dir"
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> StorePath:
@@ -29,12 +31,17 @@ def shared_folder(spark: SparkSession) -> StorePath:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder inside the shared one."""
-    return str(shared_folder(spark).new_child(f"tailrace-{label}"))
+    """Name an unused folder inside the shared one, which lasts as long as this process."""
+    return str(shared_folder(spark).child_until_exit("tailrace") / label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and return a frame that reads them there."""
+    """Compute ``rows`` once, into the shared folder, and return a frame that reads them there.
+
+    The copy lasts until the enclosing :func:`scratch_scope` ends, or else the process.
+    """
+    if (scope := _open_scope.get()) is not None:
+        return scope.enter_context(materialized(rows))
     return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
 
 
@@ -45,6 +52,14 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_read(rows, f"{folder}/rows")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what the block materializes, so that a long-running job leaves nothing behind."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

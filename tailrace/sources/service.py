@@ -8,6 +8,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 from time import sleep
 from typing import Protocol
 
@@ -20,6 +21,8 @@ from tailrace.operators.collection import REQUEST_KEY, RetryPolicy, mark_final,
 from tailrace.schemas import API_REPLIES
 from tailrace.sources.scratch import materialize
 
+Client = urllib.request.OpenerDirector
+
 _REPLIES_PER_BATCH = 100
 
 
@@ -72,7 +75,7 @@ class HttpTransport:
     credentials: Credentials
     concurrency: int = 8
     timeout_seconds: float = 30.0
-    open_client: Callable[[], urllib.request.OpenerDirector] = urllib.request.build_opener
+    open_client: Callable[[], Client] = urllib.request.build_opener
 
     def exchange(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Ask in waves: all dams once, then after one shared delay those that need it again.
@@ -82,6 +85,7 @@ class HttpTransport:
         """
         path_segment = F.replace(F.url_encode("dam_id"), F.lit("+"), F.lit("%20"))
         url = request_url(self.url_template, path_segment).alias("url")
+        send = partial(_send, self.open_client, self.credentials.headers(), self.timeout_seconds)
         waves, pending = [], requests
         for attempt in range(1, policy.max_attempts + 1):
             if attempt > 1:
@@ -89,32 +93,37 @@ class HttpTransport:
                     break
                 sleep(policy.delay_seconds)
             wave = pending.select(*REQUEST_KEY, F.lit(attempt).alias("attempt"), url)
-            replies = wave.repartition(self.concurrency).mapInPandas(self._send, API_REPLIES.ddl)
+            replies = wave.repartition(self.concurrency).mapInPandas(send, API_REPLIES.ddl)
             waves.append(materialize(mark_final(replies, policy)))
             pending = waves[-1].where(~F.col("final"))
         return union_all(waves).drop("final")
 
-    def _send(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = self.open_client()
-        for batch in batches:
-            for start in range(0, len(batch), _REPLIES_PER_BATCH):
-                asked = batch.iloc[start : start + _REPLIES_PER_BATCH]
-                answers = [(*self._get(client, url), dt.datetime.now(dt.UTC)) for url in asked.url]
-                replies = pd.DataFrame(answers, asked.index, ["status_code", "body", "replied_at"])
-                yield asked.drop(columns="url").join(replies.astype({"status_code": "Int32"}))
-
-    def _get(
-        self, client: urllib.request.OpenerDirector, url: str
-    ) -> tuple[int | None, str | None]:
+
+def _send(
+    open_client: Callable[[], Client],
+    headers: dict[str, str],
+    timeout: float,
+    batches: Iterator[pd.DataFrame],
+) -> Iterator[pd.DataFrame]:
+    client = open_client()
+
+    def get(url: str) -> tuple[int | None, str | None]:
         request = urllib.request.Request(url)
-        for name, value in self.credentials.headers().items():
+        for name, value in headers.items():
             # Unlike ordinary headers these do not follow a redirect to another host.
             request.add_unredirected_header(name, value)
         try:
-            with client.open(request, timeout=self.timeout_seconds) as reply:
+            with client.open(request, timeout=timeout) as reply:
                 return reply.status, reply.read().decode("utf-8-sig", errors="replace")
         except urllib.error.HTTPError as refusal:
             refusal.close()
             return refusal.code, None
         except (OSError, http.client.HTTPException):
             return None, None
+
+    for batch in batches:
+        for start in range(0, len(batch), _REPLIES_PER_BATCH):
+            asked = batch.iloc[start : start + _REPLIES_PER_BATCH]
+            answers = [(*get(url), dt.datetime.now(dt.UTC)) for url in asked.url]
+            replies = pd.DataFrame(answers, asked.index, ["status_code", "body", "replied_at"])
+            yield asked.drop(columns="url").join(replies.astype({"status_code": "Int32"}))

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.frames import spread
-from tailrace.jobs.load import FILE_ORDER, FILE_VERDICTS, last_readings, last_snapshot
-from tailrace.operators.merge import not_superseded
-from tailrace.operators.payloads import ACCEPTED, admit_files, admitted_readings
+from tailrace.jobs.load import (
+    FILE_ORDER,
+    FILE_VERDICTS,
+    judging,
+    last_readings,
+    last_snapshot,
+    readings_of,
+)
+from tailrace.operators.arrivals import notice_records
+from tailrace.operators.files import as_pieces
+from tailrace.operators.merge import from_earliest, not_superseded
+from tailrace.operators.payloads import ACCEPTED
 from tailrace.schemas import HISTORY, TableSpec
 from tailrace.series import READING_KEY
-from tailrace.sources.scratch import materialized
+from tailrace.sources.landing import LandingArea
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.runner import StreamRun
 
@@ -25,28 +36,46 @@ READING_ORIGINS = TableSpec(
 )
 
 
-def load_batch(files: DataFrame, warehouse: Warehouse) -> None:
-    """Load rows of ``(object_key, landed_at, content)`` without undoing any newer file.
+def load_batch(pieces: DataFrame, warehouse: Warehouse) -> None:
+    """Load files without undoing any newer one. Loading a batch again changes nothing.
 
-    Every file's verdict goes to ``file_verdicts``. Loading a batch again changes nothing.
+    Every file's verdict goes to ``file_verdicts``.
     """
-    is_accepted = F.col("verdict") == ACCEPTED
-    verdicts, origins = warehouse.table(FILE_VERDICTS), warehouse.table(READING_ORIGINS)
-    with materialized(admit_files(spread(files))) as admitted:
-        verdicts.upsert(admitted)
-        accepted = admitted.where(is_accepted)
-
-        newest_ever = last_snapshot(verdicts.read().where(is_accepted), FILE_ORDER)
-        newest = accepted.join(newest_ever, list(FILE_ORDER), "left_semi")
-        if not newest.isEmpty():
-            warehouse.latest.replace(admitted_readings(newest))
-
-        readings = last_readings(admitted_readings(accepted), FILE_ORDER)
-        applied = origins.upsert(not_superseded(readings, origins.read(), READING_KEY, FILE_ORDER))
+    with judging(pieces, warehouse) as files:
+        last = last_snapshot(files.accepted, FILE_ORDER)
+        if last is None:
+            return
+        rivals = warehouse.table(FILE_VERDICTS).read().where(F.col("verdict") == ACCEPTED)
+        if last == last_snapshot(rivals.where(F.col("landed_at") >= last["landed_at"]), FILE_ORDER):
+            warehouse.latest.replace(readings_of(files.readings, last))
+
+        origins = warehouse.table(READING_ORIGINS)
+        recent = from_earliest(origins.read(), files.accepted, "landed_at")
+        readings = last_readings(files.readings, FILE_ORDER)
+        applied = origins.upsert(not_superseded(readings, recent, READING_KEY, FILE_ORDER))
     warehouse.history.upsert(applied)
 
 
 def start_load(files: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
-    """Keep the snapshot table and the history current as files arrive, in whatever order."""
-    needed = files.select(*FILE_ORDER, "content")
-    return run.each_batch(needed, lambda batch: load_batch(batch, warehouse))
+    """Keep the snapshot table and the history current from a stream of files with their content."""
+    return run.each_batch(as_pieces(files), lambda batch: load_batch(spread(batch), warehouse))
+
+
+def start_announced_load(
+    notices: DataFrame,
+    landing: LandingArea,
+    warehouse: Warehouse,
+    run: StreamRun,
+    after_each: Callable[[], object] | None = None,
+) -> StreamingQuery:
+    """Do as :func:`start_load` for the files of a landing area, as a stream of notices names them.
+
+    ``after_each`` is called when a batch has been loaded, for example to publish the analyses.
+    """
+
+    def load_named(batch: DataFrame) -> None:
+        load_batch(landing.read_pieces(landing.find_files(batch)), warehouse)
+        if after_each is not None:
+            after_each()
+
+    return run.each_batch(notice_records(notices), load_named)

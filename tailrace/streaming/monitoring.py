@@ -1,4 +1,4 @@
-"""Streams that watch the system itself: the service's replies, arrival notices and the event bus."""
+"""Streams that watch the system itself: the service's replies, arrival notices and bus events."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tailrace.jobs.analyse import Published, publish_totals
 from tailrace.operators.deliveries import DELIVERY_ORDER, newest_readings, winners
 from tailrace.operators.horizons import horizon_totals, total_columns
-from tailrace.operators.merge import not_superseded, overlay
+from tailrace.operators.merge import from_earliest, not_superseded, overlay
 from tailrace.operators.storage import LOW_FILL, falls_below
 from tailrace.schemas import MEASURE_COLUMNS, TableSpec
 from tailrace.series import DAM_SERIES, MEASURE_TYPE, READING_KEY, today
@@ -80,7 +80,8 @@ DAM_TOTALS = TableSpec(
 def apply_corrections(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Bring ``current_readings`` up to date with a batch, and return the rows that it wrote."""
     table = warehouse.table(CURRENT_READINGS)
-    return table.upsert(not_superseded(winners(batch), table.read(), READING_KEY, DELIVERY_ORDER))
+    recent = from_earliest(table.read(), batch, "snapshot_id")
+    return table.upsert(not_superseded(winners(batch), recent, READING_KEY, DELIVERY_ORDER))
 
 
 def start_corrections(staged: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
@@ -118,7 +119,7 @@ def update_alerts(batch: DataFrame, warehouse: Warehouse, threshold: Decimal = L
 def start_alerts(
     staged: DataFrame, warehouse: Warehouse, run: StreamRun, threshold: Decimal = LOW_FILL
 ) -> StreamingQuery:
-    """Keep ``low_storage_alerts`` current. An alert that a correction undoes is marked withdrawn."""
+    """Keep ``low_storage_alerts`` current. An alert that a correction undoes is withdrawn."""
     return run.each_batch(staged, lambda batch: update_alerts(batch, warehouse, threshold))
 
 
@@ -152,7 +153,9 @@ def start_analysis_refresh(
     staged: DataFrame, warehouse: Warehouse, run: StreamRun, as_of: dt.date | None = None
 ) -> StreamingQuery:
     """Keep the history and both analyses current, as of ``as_of`` or else of each batch's day."""
-    return run.each_batch(staged, lambda batch: refresh_analyses(batch, warehouse, as_of or today()))
+    return run.each_batch(
+        staged, lambda batch: refresh_analyses(batch, warehouse, as_of or today())
+    )
 
 
 def refreshed_analyses(warehouse: Warehouse, as_of: dt.date) -> Published:

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tailrace.sources.scratch import scratch_scope
+
 # No row is dropped for lateness, so state can outgrow the heap. RocksDB keeps it on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,12 +32,17 @@ class StreamRun:
 
     def each_batch(self, rows: DataFrame, handle: Callable[[DataFrame], object]) -> StreamingQuery:
         """Hand each batch's new or changed rows to ``handle``, which may see a batch twice."""
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch))
+
+        def handle_and_tidy(batch: DataFrame, _number: int) -> None:
+            with scratch_scope():
+                handle(batch)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
         return self.start(rows.sparkSession, writer)
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a prepared writer. State settings that the session has made itself are kept."""
-        pace = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
+        pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
             spark.conf.set(name, _STATE_SETTINGS[name])

@@ -13,8 +13,9 @@ NAMES = ["Plain", 'Quo"te\\', "Line\nbreak\r", "Såtë 𝄞", "", "pad "]
 AGES = [-900, -1, 364, 365, 366, 1824, 1825, 1826, 7299, 7300, 7301, 7345, 7346, 9000, *range(40)]
 VALUES = [None, None, 0, 0, 29.9999, 30, 30, 12.5, 55, 110, 110.0001, -9999, 1234567.8901]
 BAD_DAYS = [None, "", "n/a", "2024-02-30", "0000-01-01", "15/11/2024", " 2024-11-15", "2024-1-5"]
-ODD_KEYS = ["", "/", "a", "a/b", "a/b/", "../up.json", "/root.json", "x//y.json", "_a/.b", "c:d.txt"]
-ODD_KEYS += ["%unsafe/a.json", "a%20b.json", "a b.json", "n" * 400, "new\nline.json", "z.gz", ".."]
+ODD_KEYS = ["", "/", "a", "a/b", "a/b/", "../up.json", "/root.json", "x//y.json", "_a/.b"]
+ODD_KEYS += ["c:d.txt", "%unsafe/a.json", "a%20b.json", "a b.json"]
+ODD_KEYS += ["n" * 400, "new\nline.json", "z.gz", ".."]
 # Deliberately corrupted or meaningless bodies.
 ODD_TEXTS = [None, "", " ", "{}", "[ ]\n", "null", "false", "true", "0", "0.0", '""', '"x"', "7"]
 ODD_TEXTS += ["[1] [2]", '{"dams": []} x', '{"dams": []}]', "{'dams': []}", '[{"dams": [', "<html>"]
@@ -72,7 +73,8 @@ class Inventor(random.Random):
             return self.choice(ODD_TEXTS)
         spoiled = self.choice([0, 0, 0.02, 0.15])
         responses = [self.response(spoiled) for _ in range(self.randrange(1, 4))]
-        return json.dumps(responses, indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5)
+        indent = self.choice([None, 1])
+        return json.dumps(responses, indent=indent, ensure_ascii=self.random() < 0.5)
 
     def body(self, run_id):
         if self.random() < 0.25:

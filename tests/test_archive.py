@@ -25,7 +25,8 @@ def stored_responses(spark, folder, snapshot_id):
 
 def test_an_export_takes_any_columns(spark, tmp_path):
     rows = [("007", Decimal("1.250"), TODAY, 'a\n"é"'), (None, None, None, None)]
-    table = literal_frame(spark, rows, "id string, `max.depth` decimal(9,3), built date, value string")
+    columns = "id string, `max.depth` decimal(9,3), built date, value string"
+    table = literal_frame(spark, rows, columns)
     exported = archive.export_documents(table, str(tmp_path / "out"))
     assert rows_of(exported.drop("document")) == rows[::-1]
     assert [json.loads(text) for _, text in rows_of(exported, "id", "document")] == [

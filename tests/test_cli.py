@@ -36,7 +36,8 @@ def test_a_day_of_work(spark, data_root, tmp_path, capsys):
 
 def test_a_seeded_warehouse_gives_the_ready_made_result(spark, data_root, tmp_path):
     data = data_root / "sf0.001"
-    run(f"analyse --warehouse {tmp_path} --seed {data} --registry {data}/dams.parquet --as-of {TODAY}")
+    tables = f"--warehouse {tmp_path} --seed {data}"
+    run(f"analyse {tables} --registry {data}/dams.parquet --as-of {TODAY}")
     stored = ParquetWarehouse(spark, str(tmp_path)).dam_analysis.read()
     assert rows_of(stored) == rows_of(analysis.upsert_dam_analysis(spark, str(data)))
 
@@ -46,11 +47,12 @@ def test_queries_and_exports_write_new_folders(spark, data_root, tmp_path):
     run(f"query scan_registry {data} --output {tmp_path}/table")
     run(f"export --registry {tmp_path}/table --output {tmp_path}/json")
     exported = spark.read.json(f"{tmp_path}/json")
-    assert rows_of(exported, "dam_id") == rows_of(spark.read.parquet(f"{data}/dams.parquet"), "dam_id")
+    registry = spark.read.parquet(f"{data}/dams.parquet")
+    assert rows_of(exported, "dam_id") == rows_of(registry, "dam_id")
 
 
 def test_the_live_service_needs_credentials(spark, data_root, tmp_path, monkeypatch):
     monkeypatch.delenv("TAILRACE_API_KEY", raising=False)
-    registry = data_root / "sf0.001/dams.parquet"
+    service = f"--registry {data_root}/sf0.001/dams.parquet --url https://host.invalid"
     with pytest.raises(SystemExit, match="TAILRACE_API_KEY"):
-        run(f"collect --registry {registry} --snapshots {tmp_path} --runs 1 --url https://h.invalid")
+        run(f"collect {service} --snapshots {tmp_path} --runs 1")

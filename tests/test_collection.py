@@ -149,7 +149,8 @@ def test_the_report_names_the_failed_dams(spark, registry, any_warehouse):
     outcomes = collect.fetch(registry, recording(spark, {1: SCRIPT}), [1])
     runs = frame(spark, COLLECTION_RUNS, [(1, NOON)])
     collect.report_completeness(registry, runs, outcomes, any_warehouse)
-    assert rows_of(any_warehouse.table(collect.RUN_REPORTS).read()) == [(1, NOON, 11, 5, 5, 1, False)]
+    report = any_warehouse.table(collect.RUN_REPORTS).read()
+    assert rows_of(report) == [(1, NOON, 11, 5, 5, 1, False)]
     failed = rows_of(any_warehouse.table(collect.FAILED_DAMS).read(), "dam_id")
     assert failed == [(dam_id,) for dam_id, *_, lands in OUTCOMES if not lands]
 

@@ -42,7 +42,8 @@ def test_quantiles_are_real_values_near_their_rank(spark, data_dir):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     statement = f"""
         WITH {DELIVERIES}
-        SELECT coalesce(month, 'all'), count(*), count(DISTINCT dam_id), count(DISTINCT (dam_id, date))
+        SELECT coalesce(month, 'all'), count(*),
+            count(DISTINCT dam_id), count(DISTINCT (dam_id, date))
         FROM (SELECT *, strftime(received_at, '%Y-%m') AS month FROM usable)
         GROUP BY ROLLUP (month) ORDER BY 1"""
     found = rows_of(deliveries.approx_delivery_counts(spark, data_dir))

@@ -1,17 +1,24 @@
 """The landing area as a real folder tree, and the jobs that load from it."""
 
+import json
 import os
 from decimal import Decimal
 
 import pytest
 
 from tailrace.jobs import archive, load
+from tailrace.operators.files import describe_files
 from tailrace.schemas import FILE_EVENTS, HISTORY, LANDING_OBJECTS, LATEST
-from tailrace.sources.landing import LandingArea
-from tests.awkward_data import ODD_KEYS
+from tailrace.sources.dataset import stream_table
+from tailrace.sources.landing import LandingArea, RestoredLandingArea
+from tailrace.sources.parquet import ParquetWarehouse
+from tailrace.streaming.files import start_announced_load
+from tailrace.streaming.runner import StreamRun
+from tests.awkward_data import ODD_KEYS, awkward_tables
 from tests.support import (
     NOON,
     TODAY,
+    add_file,
     days_ago,
     frame,
     minutes,
@@ -55,7 +62,7 @@ def test_hidden_empty_and_undecodable_files_are_seen(land):
         ("_retry.json", "", "_retry.json", 2),
         ("a b/.x", "a b", ".x", 0),
     ]
-    assert rows_of(landing.read_files()) == [
+    assert rows_of(landing.read_pieces().drop("first_seq")) == [
         ("_hidden/år/z.gz", "landing", minutes(2), None),
         ("_retry.json", "landing", minutes(0), "é"),
         ("a b/.x", "landing", minutes(1), ""),
@@ -70,8 +77,8 @@ def test_a_large_tree_is_listed_by_many_tasks_without_loss(land):
 
 def test_restoring_stays_inside_its_folder(spark, tmp_path):
     objects = [(key, "bucket", minutes(n), key) for n, key in enumerate(ODD_KEYS)]
-    landing = LandingArea.restore(frame(spark, LANDING_OBJECTS, objects), str(tmp_path / "area"))
-    assert rows_of(landing.read_files()) == sorted(objects)
+    landing = RestoredLandingArea(frame(spark, LANDING_OBJECTS, objects), str(tmp_path / "area"))
+    assert rows_of(landing.read_pieces().drop("first_seq")) == sorted(objects)
     assert sum(path.is_file() for path in (tmp_path / "area/files").rglob("*")) == len(objects)
     assert (tmp_path / "area/files/_a/.b").read_text() == "_a/.b"
 
@@ -142,3 +149,65 @@ def test_compaction_lists_the_files_that_are_no_arrays(land, warehouse):
     ]
     others = warehouse.table(archive.NON_ARRAY_FILES).read()
     assert rows_of(others, "object_key") == [("bare.json",), ("blank.json",)]
+
+
+def test_a_notice_cannot_reach_outside_the_landing_area(spark, land):
+    landing = land({"in/a.json": "[]", "../secret.json": "[]"})
+    keys = ["in/a.json", "../secret.json", "in/../in/a.json", "/in/a.json", "in", "n" * 400, "\0"]
+    keys += ["in/a.json/b", None]
+    names = frame(spark, LANDING_OBJECTS, [(key, "landing") for key in keys])
+    assert rows_of(landing.find_files(names), "object_key") == [("in/a.json",)]
+
+
+def test_a_stream_of_notices_loads_from_the_folder(spark, tmp_path, land, stocked):
+    landing = land({f"_{n}.json": snapshot(response("a", reading(DAY, n))) for n in (1, 2)})
+    for event_id, key in enumerate(["_2.json", "_1.json"]):
+        add_file(tmp_path, FILE_EVENTS, [(event_id, NOON, [record(key)])])
+    seen = []
+    start_announced_load(
+        stream_table(spark, str(tmp_path), FILE_EVENTS, files_per_batch=1),
+        landing,
+        stocked,
+        StreamRun(str(tmp_path / "progress")),
+        after_each=lambda: seen.extend(volumes(stocked.history.read(since=TODAY))),
+    ).awaitTermination()
+    assert seen == [("a", TODAY, 2)] * 2
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 64])
+def test_arrays_are_cut_between_elements_only(spark, tmp_path, piece_bytes):
+    tricky = ["\\", '\\"', '"', "],[", '",{"', "\\" * 9 + '"],', "é𝄞,", ""]
+    items = [value for text in tricky for value in (text, {text: [text, [1, {}]]}, None, [[2, 3]])]
+    contents = {"tight": json.dumps(items, separators=(",", ":"), ensure_ascii=False)}
+    contents["loose"] = json.dumps(items, indent=2) + "\n"
+    for key, content in contents.items():
+        (tmp_path / key).write_text(content)
+
+    pieces = LandingArea(spark, str(tmp_path), piece_bytes=piece_bytes).read_pieces()
+    found = rows_of(pieces, "object_key", "first_seq", "content")
+    joined = {key: [] for key in contents}
+    for key, first_seq, content in found:
+        assert first_seq == len(joined[key])
+        joined[key] += json.loads(content)
+    assert joined == dict.fromkeys(contents, items)
+    assert len(found) == 2 * len(items) if piece_bytes == 1 else len(found) > 10
+
+
+@pytest.mark.parametrize("piece_bytes", [2, 300])
+def test_reading_in_pieces_changes_no_result(spark, tmp_path, piece_bytes):
+    # Deliberately corrupted arrays whose pieces look sound, and large values that are no arrays.
+    traps = ["[{},]", "[,{}]", "[{}, ,{}]", "[{},{}", "[{},{}] [{},{}]"]
+    traps += ['{"a": 1, "b": 2}', '"[a,b]"']
+    rows = awkward_tables(seed=5)["landing_objects"][:40]
+    rows += [(text, "landing", NOON, text) for text in traps]
+    objects = frame(spark, LANDING_OBJECTS, rows)
+
+    def results(name, **options):
+        landing = RestoredLandingArea(objects, str(tmp_path / name), **options)
+        tables = ParquetWarehouse(spark, str(tmp_path / name / "tables"))
+        verdicts = load.load_files(landing, tables)
+        outputs = [verdicts, tables.latest.read(), tables.history.read()]
+        outputs += [describe_files(landing.read_pieces()), archive.compact_landing(landing, tables)]
+        return list(map(rows_of, outputs))
+
+    assert results("cut", piece_bytes=piece_bytes) == results("whole")

@@ -64,7 +64,7 @@ def test_clipping_equals_brute_force(history):
 
 def test_clipping_keeps_a_value_on_the_limit_and_peels_in_layers(spark):
     samples = {"limit": [0.3] * 17 + [0.2, 0.4], "layers": [1] * 30 + [10**2, 10**7, 10**13]}
-    rows = [(name, days_ago(n), v) for name, values in samples.items() for n, v in enumerate(values)]
+    rows = [(dam, days_ago(n), v) for dam, values in samples.items() for n, v in enumerate(values)]
     clipped = clipping.clipped_averages(frame(spark, HISTORY, rows), TODAY)
     found = rows_of(clipped.where("horizon = '5_years'").drop("horizon", "measure"))
     assert found == [("layers", 33, 30, 3, 1.0), ("limit", 19, 19, 0, 0.3)]
@@ -188,7 +188,8 @@ def test_faults_planted_in_real_series_are_found(spark, data_root):
     volume = F.col("storage_volume")
     marked = history.withColumn("planted", (F.xxhash64("dam_id", "date") % 100 == 0) & (volume > 0))
     # One volume in a hundred is multiplied by ten for the test.
-    spoiled = marked.withColumn("storage_volume", volume * F.when(F.col("planted"), 10).otherwise(1))
+    factor = F.when(F.col("planted"), 10).otherwise(1)
+    spoiled = marked.withColumn("storage_volume", volume * factor)
     flagged = F.coalesce(F.col("fault").isin("spike", "dropout"), F.lit(False))
     shares = dict(
         rows_of(

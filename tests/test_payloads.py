@@ -1,4 +1,4 @@
-"""Strict JSON and the rules for a well-formed response. Corrupted texts are made up for the tests."""
+"""Strict JSON and the rules for a response. The corrupted texts are made up for the tests."""
 
 import json
 from decimal import Decimal
@@ -39,7 +39,8 @@ def test_verdicts(files):
         **dict.fromkeys(["[]", " { } ", "null", "false", "0", "-0.00e7", '""'], "empty"),
         **dict.fromkeys(["true", "0.01", '" "', "[null]", "[[]]", json.dumps(GOOD)], "malformed"),
         **dict.fromkeys([snapshot(GOOD, {"dams": None}), snapshot({"dams": "[]"})], "malformed"),
-        **dict.fromkeys(["[{}]", '[{"dams": []}]', '[{"Dams": 1}]', '[{"dams": [{}]}]'], "accepted"),
+        **dict.fromkeys(["[{}]", '[{"Dams": 1}]'], "accepted"),
+        **dict.fromkeys(['[{"dams": []}]', '[{"dams": [{}]}]'], "accepted"),
     }
     assert dict(rows_of(payloads.admit_files(files(expected)), "key", "verdict")) == expected
 

@@ -1,6 +1,6 @@
 """Every ready-made query that SQL can state gives the same rows as DuckDB."""
 
-import importlib
+from importlib import import_module
 
 import pytest
 
@@ -12,7 +12,7 @@ JSON_COLUMNS = {"response", "document", "detail"}
 STATEMENTS = {
     name: statement
     for name, query in QUERIES.items()
-    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 

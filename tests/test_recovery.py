@@ -7,8 +7,9 @@ import pytest
 
 from tailrace import schemas
 from tailrace.jobs import analyse, chain, load, merge
+from tailrace.operators.files import as_pieces
 from tailrace.sources.dataset import read_table
-from tailrace.sources.landing import LandingArea
+from tailrace.sources.landing import RestoredLandingArea
 from tailrace.sources.manifests import Manifests
 from tailrace.sources.parquet import ParquetWarehouse
 from tailrace.sources.service import RecordedTransport
@@ -34,7 +35,7 @@ class Inputs:
                 schemas.STAGED_READINGS,
             )
         )
-        self.landing = LandingArea.restore(self.objects, str(folder / "landing"))
+        self.landing = RestoredLandingArea(self.objects, str(folder / "landing"))
 
 
 JOBS = {
@@ -42,11 +43,15 @@ JOBS = {
         given.registry, RecordedTransport(given.replies), tables.folder, tables, [2, 3, 9], TODAY
     ),
     "load_files": lambda given, tables: load.load_files(given.landing, tables),
-    "load_announced": lambda given, tables: load.load_announced(given.notices, given.landing, tables),
+    "load_announced": lambda given, tables: load.load_announced(
+        given.notices, given.landing, tables
+    ),
     "load_newest": lambda given, tables: merge.load_newest(given.staged, tables),
     "refresh_touched": lambda given, tables: analyse.refresh_touched(given.staged, tables, TODAY),
-    "load_batch": lambda given, tables: files.load_batch(given.objects, tables),
-    "refresh_analyses": lambda given, tables: readings.refresh_analyses(given.staged, tables, TODAY),
+    "load_batch": lambda given, tables: files.load_batch(as_pieces(given.objects), tables),
+    "refresh_analyses": lambda given, tables: readings.refresh_analyses(
+        given.staged, tables, TODAY
+    ),
 }
 
 

@@ -13,7 +13,7 @@ from tailrace.sources.dialects import MySql, dialect_for
 from tailrace.sources.filesystem import StorePath
 from tailrace.sources.manifests import ConcurrentWriteError, Manifests
 from tailrace.sources.parquet import MAX_LAYERS, ParquetWarehouse
-from tailrace.sources.scratch import materialized
+from tailrace.sources.scratch import materialize, materialized, scratch_scope
 from tests.support import TODAY, add_file, days_ago, frame, plan_of, rows_of, volumes
 
 
@@ -103,8 +103,9 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
 
 def test_a_step_removes_its_own_copy_only(spark):
     with materialized(spark.range(3)) as outer:
-        with materialized(spark.range(2)) as inner:
-            file = StorePath(spark, inner.inputFiles()[0])
+        with scratch_scope():
+            file = StorePath(spark, materialize(spark.range(2)).inputFiles()[0])
+            assert file.exists()
         assert not file.exists()
         assert outer.count() == 3
 
