@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
-import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -14,10 +13,13 @@ from pyspark.sql import functions as F
 
 from tailrace.jobs import analyse, archive, chain, collect, load, merge, verify
 from tailrace.operators.collection import DEFAULT_POLICY, RetryPolicy
+from tailrace.operators.files import describe_files
 from tailrace.plans.catalog import QUERIES
 from tailrace.schemas import (
     API_REPLIES,
+    BUS_EVENTS,
     FILE_EVENTS,
+    LANDING_OBJECTS,
     OUTPUT_TABLES,
     REGISTRY,
     STAGED_READINGS,
@@ -26,10 +28,14 @@ from tailrace.schemas import (
 from tailrace.series import today
 from tailrace.session import build_session
 from tailrace.sources.database import Database
+from tailrace.sources.dataset import stream_table
 from tailrace.sources.landing import LandingArea
 from tailrace.sources.parquet import ParquetWarehouse
 from tailrace.sources.service import Credentials, HttpTransport, RecordedTransport, Transport
 from tailrace.sources.warehouse import Warehouse
+from tailrace.streaming import monitoring, readings
+from tailrace.streaming.files import start_load
+from tailrace.streaming.runner import StreamRun
 
 Options = argparse.Namespace
 Command = Callable[[SparkSession, Options], int | None]
@@ -37,6 +43,17 @@ Command = Callable[[SparkSession, Options], int | None]
 _DATABASE_VARIABLES = {"user": "TAILRACE_DB_USER", "password": "TAILRACE_DB_PASSWORD"}
 _SERVICE_VARIABLES = ("TAILRACE_API_KEY", "TAILRACE_ACCESS_TOKEN")
 
+# Each streaming job with the tables that it follows.
+_STREAMS = {
+    "load": (start_load, [LANDING_OBJECTS]),
+    "corrections": (readings.start_corrections, [STAGED_READINGS]),
+    "analysis": (readings.start_analysis_refresh, [STAGED_READINGS]),
+    "newest": (readings.start_newest_readings, [STAGED_READINGS]),
+    "alerts": (readings.start_alerts, [STAGED_READINGS]),
+    "health": (monitoring.start_reply_health, [API_REPLIES]),
+    "arrivals": (monitoring.start_arrival_matching, [LANDING_OBJECTS, FILE_EVENTS]),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and return the process's exit status."""
@@ -101,11 +118,32 @@ def _verify(spark: SparkSession, options: Options) -> int:
     return 0 if report.where(~F.col("ok")).isEmpty() else 1
 
 
+def _inspect(spark: SparkSession, options: Options) -> None:
+    """Count a landing area's files by kind: JSON of each type, plain text or without content."""
+    files = describe_files(LandingArea(spark, options.landing).read_pieces())
+    files.groupBy("kind", "json_type").count().show()
+
+
 def _export(spark: SparkSession, options: Options) -> None:
     """Write the registry to a new folder as JSON Lines."""
     archive.export_documents(_registry(spark, options), options.output)
 
 
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Run a streaming job on the files that appear in a dataset folder's tables."""
+    start, inputs = _STREAMS[options.job]
+    sources = (stream_table(spark, options.dataset, spec) for spec in inputs)
+    run = StreamRun(options.checkpoint, options.interval)
+    start(*sources, _warehouse(spark, options), run).awaitTermination()
+
+
+def _route(spark: SparkSession, options: Options) -> None:
+    """Route the stream of bus events to one folder per target."""
+    events = stream_table(spark, options.dataset, BUS_EVENTS)
+    run = StreamRun(options.checkpoint, options.interval)
+    monitoring.start_routing(events, options.output, run).awaitTermination()
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite the Parquet output tables for fast reads; print the folders no longer needed."""
     warehouse = ParquetWarehouse(spark, options.folder)
@@ -178,11 +216,16 @@ def _parser() -> argparse.ArgumentParser:
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--as-of", type=dt.date.fromisoformat, default=today(), metavar="YYYY-MM-DD")
 
+    streamed = argparse.ArgumentParser(add_help=False)
+    streamed.add_argument("--dataset", required=True, help="the folder with the input tables")
+    streamed.add_argument("--checkpoint", required=True, help="the folder for saved progress")
+    streamed.add_argument("--interval", help='such as "1 minute"; else stop at the end of input')
+
     parser = argparse.ArgumentParser(prog="tailrace", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        name, summary = command.__name__.lstrip("_"), inspect.getdoc(command)
+        name, summary = command.__name__.lstrip("_"), command.__doc__
         subparser = commands.add_parser(name, parents=parents, help=summary, description=summary)
         subparser.set_defaults(command=command)
         return subparser
@@ -197,6 +240,9 @@ def _parser() -> argparse.ArgumentParser:
     analysing.add_argument("--registry", help=registry_help)
     analysing.add_argument("--dam", help="analyse this dam alone, also for the overall row")
     add(_verify, tables).add_argument("--dam", required=True, help="a dam that must be analysed")
+    add(_inspect).add_argument("landing", help="the landing area's folder")
+    add(_stream, streamed, tables).add_argument("job", choices=_STREAMS)
+    add(_route, streamed).add_argument("--output", required=True)
     exporting = add(_export)
     exporting.add_argument("--registry", required=True, help=registry_help)
     exporting.add_argument("--output", required=True)

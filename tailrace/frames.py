@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_TASK_BYTES = 256 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -51,11 +53,10 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def share_out(work: DataFrame) -> DataFrame:
-    """Deal out rows that stand for much work, such as paths, which Spark would size by bytes."""
-    spark = work.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return work.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism))
+def share_out(work: DataFrame, n_bytes: int = 0) -> DataFrame:
+    """Deal out rows such as paths by the ``n_bytes`` they stand for, and to every core at least."""
+    cores = work.sparkSession.sparkContext.defaultParallelism
+    return work.repartition(max(cores, n_bytes // _TASK_BYTES))
 
 
 @contextmanager

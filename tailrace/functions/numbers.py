@@ -12,9 +12,6 @@ _PLAIN_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?\z"
 _SCIENTIFIC_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?[eE][+-]?[0-9]+\z"
 _ROUNDS_TO_ZERO = 1e-5
 
-# Halving steps that can reach any position in an array with one element per calendar day.
-_SEARCH_STEPS = [1 << bit for bit in reversed(range(22))]
-
 
 def measure_of(text: Column) -> Column:
     """Read a JSON number as a measure, rounded half away from zero; null if it does not fit."""
@@ -54,12 +51,3 @@ def quantile_of(ascending: Column, share: float) -> Column:
     below = F.get(ascending, F.floor(position).cast("int"))
     above = F.get(ascending, F.ceil(position).cast("int"))
     return below + (above - below) * (position - F.floor(position))
-
-
-def count_at_most(ascending: Column, limit: Column) -> Column:
-    """Count the elements of an ascending array that do not exceed ``limit``, by bisection."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= limit, count + step).otherwise(count)
-
-    return F.aggregate(F.lit(_SEARCH_STEPS), F.lit(0), advance)

@@ -19,6 +19,7 @@ Other members are ignored.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,17 +35,19 @@ _RAW_READINGS = "array<map<string,string>>"
 _ENTRY_FIELDS = ("dam_id", "dam_name")
 
 
-def decode_response(value: Column) -> Column:
-    """Decode a VARIANT of any shape into the struct described above."""
+@cache
+def decode_response(column: str) -> Column:
+    """Decode a VARIANT column of any shape into the struct described above.
 
-    def describe(raw: Column, entries: Column) -> Column:
-        faults = _faults(raw, {"dams": _list_fault(raw["dams"], entries)})
-        return F.struct(faults, _each(entries, _decode_entry).alias("entries"))
+    The expression is slow to build and a stream needs it for every batch, so it is kept.
+    """
+    return bind(F.col(column).try_cast(_RAW_RESPONSE), _decode_response)
 
-    return bind(
-        value.try_cast(_RAW_RESPONSE),
-        lambda raw: bind(raw["dams"].try_cast(_RAW_ENTRIES), lambda found: describe(raw, found)),
-    )
+
+@cache
+def decode_responses(column: str) -> Column:
+    """Decode each element of a VARIANT column; null if the value is no array."""
+    return F.transform(F.col(column).try_cast(f"array<{_RAW_RESPONSE}>"), _decode_response)
 
 
 def is_well_formed(response: Column) -> Column:
@@ -87,6 +90,14 @@ def defects(response: Column) -> Column:
     )
 
 
+def _decode_response(raw: Column) -> Column:
+    def describe(entries: Column) -> Column:
+        faults = _faults(raw, {"dams": _list_fault(raw["dams"], entries)})
+        return F.struct(faults, _each(entries, _decode_entry).alias("entries"))
+
+    return bind(raw["dams"].try_cast(_RAW_ENTRIES), describe)
+
+
 def _decode_entry(raw: Column) -> Column:
     def describe(parts: Column) -> Column:
         reasons = {

@@ -30,7 +30,7 @@ def verify(warehouse: Warehouse, dam_id: str) -> DataFrame:
         checked = F.col("dam_id") == dam_id if spec == DAM_ANALYSIS else F.lit(True)
         try:
             status = table_status(warehouse.table(spec).read(), spec.date_column, checked).first()
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, FileNotFoundError) as error:
             logger.warning("table %s cannot be read: %s", spec.name, error)
             status = _UNREADABLE
         else:

@@ -11,6 +11,8 @@ All windows share one shuffle, and hold at most one row per calendar day of one
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +38,13 @@ def score_readings(history: DataFrame, fault_score: float = FAULT_SCORE) -> Data
     ``fault_score``, else ``spike`` or ``dropout``. A negative value or an overfull dam is
     ``impossible`` and always reaches that score.
     """
-    worst = F.greatest(*(_finding(measure, fault_score) for measure in MEASURES))
+    findings = F.transform(F.array(*map(_gauge, MEASURES)), lambda g: _finding(g, fault_score))
     jump = F.when(F.col("value") > F.col("expected"), "spike").otherwise("dropout")
     fault = F.when(F.col("impossible"), "impossible").when(F.col("score") >= fault_score, jump)
     return (
         _with_normal_behaviour(history.where(F.coalesce(*MEASURES).isNotNull()))
-        .select(*READING_KEY, F.inline(F.array(worst)))
+        .withColumn("worst", F.array_max(findings))
+        .select(*READING_KEY, "worst.*")
         .select(*READING_KEY, "measure", "value", "expected", "score", fault.alias("fault"))
     )
 
@@ -81,20 +84,29 @@ def _with_normal_behaviour(history: DataFrame) -> DataFrame:
     )
 
 
-def _finding(measure: str, fault_score: float) -> Column:
-    value, expected = F.col(measure), quantile_of(F.col(f"around_{measure}"), 0.5)
-    deviation = F.abs(value - expected)
-    if measure in _FLOWS:
+def _gauge(measure: str) -> Column:
+    """Gather what is known about one measure of a reading."""
+    days_apart = F.greatest("days_before", "days_after")
+    return F.struct(
+        F.lit(measure).alias("measure"),
+        F.col(measure).alias("value"),
+        quantile_of(F.col(f"around_{measure}"), 0.5).alias("expected"),
+        (F.col(f"step_{measure}") * F.sqrt(days_apart)).alias("normal_step"),
         # A flow is excused as far as the change in volume bears it out.
-        deviation = F.least(deviation, "imbalance")
-    normal_step = F.col(f"step_{measure}") * F.sqrt(F.greatest("days_before", "days_after"))
-    allowed = F.greatest(normal_step, _MIN_RELATIVE_STEP * F.abs(expected), F.lit(_MIN_STEP))
-    impossible = (value < 0) | (value > MAX_FILL) if measure == "percentage_full" else value < 0
+        F.when(F.lit(measure in _FLOWS), F.col("imbalance")).alias("unexplained"),
+        F.lit(float(MAX_FILL) if measure == "percentage_full" else math.inf).alias("ceiling"),
+    )
+
+
+def _finding(gauge: Column, fault_score: float) -> Column:
+    value, expected = gauge["value"], gauge["expected"]
+    deviation = F.least(F.abs(value - expected), gauge["unexplained"])
+    least_step = F.greatest(_MIN_RELATIVE_STEP * F.abs(expected), F.lit(_MIN_STEP))
+    score = deviation / F.greatest(gauge["normal_step"], least_step)
+    impossible = ~value.between(0, gauge["ceiling"])
     finding = F.struct(
-        F.greatest(deviation / allowed, F.when(impossible, fault_score)).alias("score"),
-        F.lit(measure).alias("measure"),
-        value.alias("value"),
-        expected.alias("expected"),
+        F.greatest(score, F.when(impossible, fault_score)).alias("score"),
+        *(gauge[name].alias(name) for name in ("measure", "value", "expected")),
         impossible.alias("impossible"),
     )
     return F.when(value.isNotNull(), finding)

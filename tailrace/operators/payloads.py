@@ -18,7 +18,13 @@ from tailrace.functions.documents import (
     members,
     with_document,
 )
-from tailrace.functions.responses import decode_response, defects, is_well_formed, reading_days
+from tailrace.functions.responses import (
+    decode_response,
+    decode_responses,
+    defects,
+    is_well_formed,
+    reading_days,
+)
 
 ACCEPTED = "accepted"
 # The positions of a response in its file, an entry in its response and a reading in its entry.
@@ -62,11 +68,8 @@ def admit_files(files: DataFrame) -> DataFrame:
     One bad response condemns the whole file. Accepted files keep their decoded ``responses``, so
     that loading them needs no second parse.
     """
-    decoded = with_costly_column(
-        with_document(files, F.col("content")),
-        "responses",
-        F.transform(elements(F.col("document")), decode_response),
-    )
+    parsed = with_document(files, F.col("content"))
+    decoded = with_costly_column(parsed, "responses", decode_responses("document"))
     verdict = (
         F.when(F.col("document").isNull(), "unreadable")
         .when(is_empty_value(F.col("content")), "empty")
@@ -107,7 +110,7 @@ def decode_bodies(rows: DataFrame, body: str = "body") -> DataFrame:
     The kind is ``invalid`` (not JSON), ``empty``, ``malformed`` or ``usable``.
     """
     parsed = with_document(rows.withColumnRenamed(body, "_body"), F.col("_body"))
-    decoded = with_costly_column(parsed, "response", decode_response(F.col("document")))
+    decoded = with_costly_column(parsed, "response", decode_response("document"))
     kind = (
         F.when(F.col("document").isNull(), "invalid")
         .when(is_empty_value(F.col("_body")), "empty")
@@ -180,4 +183,4 @@ def _decode_elements(files: DataFrame) -> DataFrame:
     split = with_document(files, F.col("content")).select(
         *_carried(files), F.posexplode(elements(F.col("document"))).alias("seq", "element")
     )
-    return with_costly_column(split, "response", decode_response(F.col("element"))).drop("element")
+    return with_costly_column(split, "response", decode_response("element")).drop("element")

@@ -42,7 +42,7 @@ def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_response_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the body of every successful reply into invalid, empty, malformed or usable."""
     successful = read_table(spark, data_dir, API_REPLIES).where(F.col("status_code") == OK)
-    return summarise_bodies(successful.select(*REPLY_KEY, "body")).distinct()
+    return summarise_bodies(successful.select(*REPLY_KEY, "body").distinct())
 
 
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tailrace.operators.collection import REQUEST_KEY, identified
 from tailrace.operators.payloads import admit_files, admitted_readings
 from tailrace.plans.collection import fetch_latest_per_key
 from tailrace.plans.landing import snapshot_admission
-from tailrace.plans.trial import ANALYSIS_DATE, FEATURED_DAM, landed_contents, trial_warehouse
+from tailrace.plans.trial import ANALYSIS_DATE, landed_contents
 from tailrace.schemas import DAM_ANALYSIS, HISTORY, LANDING_OBJECTS, LATEST, REGISTRY
 from tailrace.series import DAM_SERIES, HORIZONS, Horizon
 from tailrace.sources.dataset import read_table
@@ -60,9 +60,13 @@ def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return HISTORY.conform(project_latest(spark, data_dir))
 
 
-def filter_by_key(spark: SparkSession, data_dir: str, dam_id: str = FEATURED_DAM) -> DataFrame:
-    """Look up one dam's whole history."""
-    return trial_warehouse(spark, data_dir).history.read(dam_id=dam_id)
+def filter_by_key(spark: SparkSession, data_dir: str, dam_id: str | None = None) -> DataFrame:
+    """Look up the history of one dam, or by default of every registered dam."""
+    history = read_table(spark, data_dir, HISTORY)
+    if dam_id is not None:
+        return history.where(F.col("dam_id") == dam_id)
+    registered = scan_registry(spark, data_dir).select("dam_id").distinct()
+    return history.join(registered, "dam_id", "left_semi")
 
 
 def filter_horizon(

@@ -25,7 +25,7 @@ PROJECT_LATEST = f"""
 
 PROJECT_HISTORY = f"WITH {LANDED_FILES} SELECT dam_id, date, {MEASURES} FROM accepted_readings"
 
-FILTER_BY_KEY = "SELECT * FROM dam_resources WHERE dam_id = '203042'"
+FILTER_BY_KEY = "SELECT * FROM dam_resources WHERE dam_id IN (SELECT dam_id FROM dams)"
 
 FILTER_HORIZON = f"SELECT * FROM dam_resources WHERE date >= {TODAY} - 7300"
 

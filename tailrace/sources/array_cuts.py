@@ -32,14 +32,14 @@ _SUMMARY = pa.schema(
 )
 
 
-def element_ranges(uri: str, files: DataFrame, chunk_bytes: int) -> DataFrame:
+def element_ranges(uri: str, files: DataFrame, total_bytes: int, chunk_bytes: int) -> DataFrame:
     """Divide rows of ``(path, n_bytes)`` into byte ranges ``(path, start, end, first_seq)``.
 
     A range holds whole elements, the first of which has the position ``first_seq`` in the array.
     Exactly one comma lies between two ranges. A file that is no array stays in one range.
     """
     offsets = F.explode(F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(chunk_bytes)))
-    chunks = share_out(files.select("path", "n_bytes", offsets.alias("offset")))
+    chunks = share_out(files.select("path", "n_bytes", offsets.alias("offset")), total_bytes)
     summarise = partial(_summarise, uri, chunk_bytes)
     summaries = chunks.mapInArrow(summarise, from_arrow_schema(_SUMMARY))
 

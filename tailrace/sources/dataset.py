@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.schemas import TableSpec
+from tailrace.sources.filesystem import StorePath
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
@@ -26,6 +27,7 @@ def stream_table(
 
     A backlog is worked off in batches sized to the cluster, unless ``files_per_batch`` is given.
     """
+    StorePath(spark, table_path(data_dir, spec)).existing()
     reader = spark.readStream.schema(spec.ddl)
     if files_per_batch is None:
         budget = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

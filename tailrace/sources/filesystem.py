@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,8 +14,7 @@ class StorePath:
     """A file or folder, reached through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._store = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._store.makeQualified(path)
 
@@ -22,7 +22,9 @@ class StorePath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> StorePath:
-        return StorePath(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     @property
     def uri(self) -> str:
@@ -33,6 +35,12 @@ class StorePath:
         """Tell whether anything is stored here."""
         return self._store.exists(self._path)
 
+    def existing(self) -> StorePath:
+        """Return this path, or raise if nothing is stored here."""
+        if not self.exists():
+            raise FileNotFoundError(str(self))
+        return self
+
     def n_bytes(self) -> int:
         """Return the size of the file, or of everything in the folder."""
         return self._store.getContentSummary(self._path).getLength()

@@ -59,7 +59,7 @@ class LandingArea:
 
     def list_files(self, budget: int = LISTING_BUDGET) -> DataFrame:
         """List every file as ``(path, object_key, bucket, landed_at, n_bytes)``."""
-        walk = partial(file_tasks.walk, self._folder.uri, budget)
+        walk = partial(file_tasks.walk, self._folder.existing().uri, budget)
         folders = self._spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
         passes = []
         while True:
@@ -72,8 +72,8 @@ class LandingArea:
     def find_files(self, names: DataFrame) -> DataFrame:
         """Like :meth:`list_files`, but look up only the given ``(bucket, object_key)`` rows."""
         paths = share_out(self._locate(names.select("bucket", "object_key").distinct()))
-        found = paths.mapInArrow(partial(file_tasks.look_up, self._folder.uri), file_tasks.ENTRY)
-        return self._identify(materialize(found))
+        look_up = partial(file_tasks.look_up, self._folder.existing().uri)
+        return self._identify(materialize(paths.mapInArrow(look_up, file_tasks.ENTRY)))
 
     def read_pieces(self, files: DataFrame | None = None) -> DataFrame:
         """Read listed files, or all, as ``(object_key, bucket, landed_at, first_seq, content)``.
@@ -89,12 +89,14 @@ class LandingArea:
         ranges = files.where(~is_large).withColumns(
             {"start": F.lit(0), "end": size, "first_seq": F.lit(None).cast("bigint")}
         )
-        if not (large := files.where(is_large)).isEmpty():
-            cut = element_ranges(self._folder.uri, large, self._piece_bytes)
+        all_bytes, large_bytes = files.agg(F.sum(size), F.sum(F.when(is_large, size))).first()
+        if large_bytes:
+            large = files.where(is_large)
+            cut = element_ranges(self._folder.uri, large, large_bytes, self._piece_bytes)
             ranges = ranges.unionByName(large.join(cut, "path"))
 
         wanted = ranges.withColumn("end", F.when(end - start <= MAX_DOCUMENT_BYTES, end))
-        read = share_out(wanted).mapInArrow(
+        read = share_out(wanted, all_bytes or 0).mapInArrow(
             partial(file_tasks.read_ranges, self._folder.uri),
             wanted.withColumn("data", F.lit(None).cast("binary")).schema,
         )

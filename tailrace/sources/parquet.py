@@ -97,8 +97,7 @@ class ParquetTable(Table):
             return [_Layer(*entry) for entry in manifest.content]
         if self._seed is None:
             return []
-        seed = StorePath(self.spark, self._seed)
-        return [_Layer(str(seed))] if seed.exists() else []
+        return [_Layer(str(StorePath(self.spark, self._seed).existing()))]
 
     def _locate(self, layer: _Layer) -> str:
         is_own = layer.path.startswith(_LAYER_PREFIX)
@@ -164,13 +163,12 @@ class ParquetTable(Table):
 class ParquetWarehouse(Warehouse):
     """One :class:`ParquetTable` per subfolder of ``folder``.
 
-    With ``seed_dir`` the four output tables start from that dataset folder's rows.
+    With ``seed_dir`` the four output tables start from that dataset folder's rows. Reading or
+    upserting one that the folder lacks is an error, so a wrong path cannot pass for an empty table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None) -> None:
         super().__init__(spark)
-        if seed_dir is not None and not StorePath(spark, seed_dir).exists():
-            raise FileNotFoundError(seed_dir)
         self.folder = folder
         self._seed_dir = seed_dir
 

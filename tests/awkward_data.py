@@ -43,7 +43,8 @@ class Inventor(random.Random):
 
     def day_text(self):
         suffix = self.choice(["", "", "T23:59:59-11:00", " noon"])
-        return days_ago(self.choice(AGES[:20])).isoformat() + suffix
+        days = [*map(days_ago, AGES[:20]), dt.date.min, dt.date.max]
+        return self.choice(days).isoformat() + suffix
 
     def spoil(self, value, rate):
         """Now and then drop a member or swap a value for an odd one, at any depth."""
@@ -104,6 +105,7 @@ def awkward_tables(seed):
         for age in draw.some([*AGES, *monthly], 0.8)
     ]
     history += [("long gone", days_ago(9000), 1, 2, 3, 4), ("blank", days_ago(3))]
+    history += [("a", dt.date.min, 1, 2, 3, 4), ("a", dt.date.max, 1, 2, 3, 4)]
     records = [None, {"s3": None}, record(None), record(keys[20], "other"), record("gone.json")]
     records += map(record, keys)
     return {

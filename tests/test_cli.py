@@ -4,6 +4,9 @@ import pytest
 
 from tailrace.cli import main
 from tailrace.plans import analysis
+from tailrace.schemas import REGISTRY
+from tailrace.sources.database import Database
+from tailrace.sources.dataset import read_table
 from tailrace.sources.parquet import ParquetWarehouse
 from tests.support import TODAY, rows_of
 
@@ -56,3 +59,28 @@ def test_the_live_service_needs_credentials(spark, data_root, tmp_path, monkeypa
     service = f"--registry {data_root}/sf0.001/dams.parquet --url https://host.invalid"
     with pytest.raises(SystemExit, match="TAILRACE_API_KEY"):
         run(f"collect {service} --snapshots {tmp_path} --runs 1")
+
+
+def test_streams_work_off_their_input(spark, data_root, tmp_path):
+    streamed = f"--dataset {data_root}/sf0.001 --checkpoint {tmp_path}/progress"
+    run(f"stream load {streamed}/load --warehouse {tmp_path}/tables")
+    assert not ParquetWarehouse(spark, f"{tmp_path}/tables").history.read().isEmpty()
+    run(f"route {streamed}/route --output {tmp_path}/routed")
+    targets = sorted(path.name for path in (tmp_path / "routed").glob("target=*"))
+    assert targets == ["target=collect", "target=notify"]
+
+
+def test_inspection_counts_files_by_kind(spark, tmp_path, capsys):
+    (tmp_path / "_hidden.txt").write_text("[]")
+    run(f"inspect {tmp_path}")
+    assert "|json|    array|    1|" in capsys.readouterr().out
+
+
+def test_registry_and_tables_in_a_database(spark, data_root, tmp_path):
+    data, database = str(data_root / "sf0.001"), Database.embedded(spark)
+    registry = read_table(spark, data, REGISTRY)
+    database.table(REGISTRY).replace(registry)
+    service = f"--registry {database.url} --replies {data}/api_replies.parquet --runs 701"
+    run(f"run {service} --snapshots {tmp_path} --warehouse {database.url}")
+    analysed = rows_of(database.dam_analysis.read(), "dam_id")
+    assert set(analysed) >= set(rows_of(registry.select("dam_id").dropna()))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tailrace.jobs.verify import verify
-from tailrace.schemas import DAM_ANALYSIS, HISTORY, LATEST
+from tailrace.schemas import DAM_ANALYSIS, HISTORY, LATEST, OVERALL_ANALYSIS
 from tailrace.sources.database import Database, balanced_cuts
+from tailrace.sources.dataset import stream_table
 from tailrace.sources.dialects import MySql, dialect_for
 from tailrace.sources.filesystem import StorePath
 from tailrace.sources.manifests import ConcurrentWriteError, Manifests
@@ -78,6 +79,13 @@ def test_small_upserts_never_rewrite_a_large_parquet_table(spark, tmp_path):
     assert volumes(reopened.read()) == sorted((*key, volume) for key, volume in expected.items())
 
 
+def test_a_missing_input_does_not_pass_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="dam_resources.parquet"):
+        ParquetWarehouse(spark, str(tmp_path / "tables"), seed_dir=str(tmp_path)).history.read()
+    with pytest.raises(FileNotFoundError, match="dam_resources.parquet"):
+        stream_table(spark, str(tmp_path), HISTORY)
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, warehouse):
     table = warehouse.history
     for volume in (1, 2):
@@ -150,7 +158,7 @@ def test_a_crowded_day_gets_a_range_to_itself():
 def test_mysql_statements():
     dialect = dialect_for("jdbc:mysql://host.invalid/water")
     assert isinstance(dialect, MySql)
-    assert "`dam_id` VARCHAR(512) COLLATE utf8mb4_0900_bin NOT NULL" in dialect.create_table(
+    assert "`dam_id` VARCHAR(380) COLLATE utf8mb4_0900_bin NOT NULL" in dialect.create_table(
         "t", HISTORY
     )
     insert, updates = dialect.merge_rows("s", HISTORY).split(" ON DUPLICATE KEY UPDATE ")
@@ -164,6 +172,7 @@ def test_verification_warns_and_goes_on(spark, tmp_path, caplog):
     (tmp_path / "latest_data.parquet").write_text("damaged")
     add_file(tmp_path, HISTORY, [("d", TODAY)])
     add_file(tmp_path, DAM_ANALYSIS, [("other", TODAY)])
+    add_file(tmp_path, OVERALL_ANALYSIS, [])
     report = verify(ParquetWarehouse(spark, str(tmp_path / "tables"), str(tmp_path)), "d")
     assert rows_of(report) == [
         ("dam_resources", 1, 1, TODAY, True),
