@@ -1,6 +1,6 @@
 """Loading JSON snapshots: the last one replaces the snapshot table, and all update the history.
 
-A snapshot loads whole or not at all. Every job first parses and judges its input once, into the
+A snapshot loads whole or not at all. Every job first parses and validates its input once, into the
 shared folder, and only then writes. Loading many snapshots is a single upsert in which the last
 reading of each dam and day wins, so a rerun arrives at the same tables.
 """
@@ -65,7 +65,7 @@ FINISHED_LOADS = TableSpec(
 )
 
 
-class Judged(NamedTuple):
+class Validated(NamedTuple):
     """Each file's verdict, and the readings of the accepted files."""
 
     verdicts: DataFrame
@@ -78,17 +78,17 @@ class Judged(NamedTuple):
 
 
 @contextmanager
-def judging(pieces: DataFrame, warehouse: Warehouse) -> Iterator[Judged]:
+def validating(pieces: DataFrame, warehouse: Warehouse) -> Iterator[Validated]:
     """Parse files once for the length of the block, and record them in ``file_verdicts``."""
     with materialized(admit_files(pieces)) as admitted:
         verdicts = warehouse.table(FILE_VERDICTS).upsert(file_verdicts(admitted))
         rejected = verdicts.where(F.col("verdict") != ACCEPTED)
-        yield Judged(verdicts, of_sound_files(admitted_readings(admitted), rejected))
+        yield Validated(verdicts, of_sound_files(admitted_readings(admitted), rejected))
 
 
 def load_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Load the landing area's acceptable files in order of landing; return every file's verdict."""
-    with judging(landing.read_pieces(), warehouse) as files:
+    with validating(landing.read_pieces(), warehouse) as files:
         _apply(files.accepted, files.readings, FILE_ORDER, warehouse)
     return files.verdicts
 
@@ -100,7 +100,7 @@ def load_announced(notices: DataFrame, landing: LandingArea, warehouse: Warehous
     to ``finished_loads`` last, as the signal that the analysis can start.
     """
     records = manifest(notices)
-    with judging(landing.read_pieces(landing.find_files(records)), warehouse) as files:
+    with validating(landing.read_pieces(landing.find_files(records)), warehouse) as files:
         outcomes = materialize(handling_outcomes(records, files.verdicts))
         loaded = outcomes.where(F.col("outcome") == LOADED)
         # Loading a file again overwrites all that its earlier turns wrote.
@@ -118,19 +118,18 @@ def load_responses(
     ``seq`` orders the responses of a snapshot, which may be spread over any number of tasks. A
     snapshot is ``empty`` without responses and ``malformed`` if any of them is.
     """
-    numbers = [(number,) for number in set(snapshot_ids)]
-    expected = literal_frame(warehouse.spark, numbers, "snapshot_id bigint")
-    verdict = F.when(F.col("sound"), ACCEPTED).when(~F.col("sound"), "malformed").otherwise("empty")
     with materialized(decode_bodies(responses).drop("kind")) as decoded:
-        judged = decoded.groupBy("snapshot_id").agg(
-            F.every(is_well_formed(F.col("response"))).alias("sound")
-        )
+        sound = F.every(is_well_formed(F.col("response")))
+        found = decoded.groupBy("snapshot_id").agg(F.when(sound, ACCEPTED).otherwise("malformed"))
+        verdict_of = dict.fromkeys(snapshot_ids, "empty") | dict(found.collect())
         verdicts = warehouse.table(SNAPSHOT_VERDICTS).upsert(
-            expected.join(judged, "snapshot_id", "left").withColumn("verdict", verdict)
+            literal_frame(warehouse.spark, verdict_of.items(), SNAPSHOT_VERDICTS.ddl)
         )
-        accepted = verdicts.where(F.col("verdict") == ACCEPTED)
-        readings = unnest_readings(decoded.join(accepted, "snapshot_id", "left_semi"))
-        _apply(accepted, readings, ["snapshot_id"], warehouse)
+        # A filter, since a join would send each snapshot's responses to one task.
+        accepted = [number for number, verdict in verdict_of.items() if verdict == ACCEPTED]
+        is_accepted = F.col("snapshot_id").isin(accepted)
+        readings = unnest_readings(decoded.where(is_accepted))
+        _apply(verdicts.where(is_accepted), readings, ["snapshot_id"], warehouse)
     return verdicts
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tailrace.schemas import DAM_ANALYSIS, HISTORY, LATEST, OVERALL_ANALYSIS, TableSpec
 
+MAX_FILTER_IDS = 500
+
 
 class Table(ABC):
     """A stored table. Each write takes effect completely or not at all."""
@@ -28,7 +30,19 @@ class Table(ABC):
 
     @abstractmethod
     def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or overwrite ``rows``, which must be unique by key, and return them as stored."""
+        """Insert or overwrite ``rows``, which must be unique by key, and return a fixed copy."""
+
+    def read_dams(self, rows: DataFrame) -> DataFrame:
+        """Read all stored rows of the dams that occur in ``rows``.
+
+        A few ids also go to the source as a filter, which skips buckets or uses an index. A small
+        batch then does not cost a scan of the table.
+        """
+        dam_ids, stored = rows.select("dam_id").distinct(), self.read()
+        some = [row.dam_id for row in dam_ids.take(MAX_FILTER_IDS + 1)]
+        if len(some) <= MAX_FILTER_IDS:
+            stored = stored.where(F.col("dam_id").isin(some))
+        return stored.join(dam_ids, "dam_id", "left_semi")
 
     def _no_rows(self) -> DataFrame:
         columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())

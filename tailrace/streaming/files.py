@@ -12,10 +12,10 @@ from tailrace.frames import spread
 from tailrace.jobs.load import (
     FILE_ORDER,
     FILE_VERDICTS,
-    judging,
     last_readings,
     last_snapshot,
     readings_of,
+    validating,
 )
 from tailrace.operators.arrivals import notice_records
 from tailrace.operators.files import as_pieces
@@ -41,7 +41,7 @@ def load_batch(pieces: DataFrame, warehouse: Warehouse) -> None:
 
     Every file's verdict goes to ``file_verdicts``.
     """
-    with judging(pieces, warehouse) as files:
+    with validating(pieces, warehouse) as files:
         last = last_snapshot(files.accepted, FILE_ORDER)
         if last is None:
             return

@@ -98,22 +98,19 @@ def start_newest_readings(
 
 def update_alerts(batch: DataFrame, warehouse: Warehouse, threshold: Decimal = LOW_FILL) -> None:
     """Apply a batch, then raise, amend and withdraw the alerts of the dams that it touched."""
-    touched = apply_corrections(batch, warehouse).select("dam_id").distinct()
-    readings = warehouse.table(CURRENT_READINGS).read().join(touched, "dam_id", "left_semi")
+    applied, alerts = apply_corrections(batch, warehouse), warehouse.table(LOW_STORAGE_ALERTS)
+    falls = falls_below(warehouse.table(CURRENT_READINGS).read_dams(applied), threshold)
+    standing = alerts.read_dams(applied).where(~F.col("withdrawn"))
     details = F.struct("percentage_full", "previous_date", "previous_percentage_full")
-    now = falls_below(readings, threshold).select(*READING_KEY, details.alias("now"))
-    before = (
-        standing_alerts(warehouse)
-        .join(touched, "dam_id", "left_semi")
-        .select(*READING_KEY, details.alias("before"))
-    )
+    now = falls.select(*READING_KEY, details.alias("now"))
+    before = standing.select(*READING_KEY, details.alias("before"))
     changes = (
         now.join(before, list(READING_KEY), "full")
         .where(~F.col("now").eqNullSafe(F.col("before")))
         .withColumn("details", F.coalesce("now", "before"))
         .select(*READING_KEY, "details.*", F.col("now").isNull().alias("withdrawn"))
     )
-    warehouse.table(LOW_STORAGE_ALERTS).upsert(changes)
+    alerts.upsert(changes)
 
 
 def start_alerts(
@@ -140,9 +137,7 @@ def refresh_analyses(batch: DataFrame, warehouse: Warehouse, as_of: dt.date) ->
 
     totals = warehouse.table(DAM_TOTALS)
     known = totals.read().where(F.col("analysis_date") == F.lit(as_of))
-    history = warehouse.history.read()
-    if not known.isEmpty():
-        history = history.join(applied.select("dam_id").distinct(), "dam_id", "left_semi")
+    history = warehouse.history.read() if known.isEmpty() else warehouse.history.read_dams(applied)
     fresh = horizon_totals(history, as_of, ["dam_id"]).withColumn("analysis_date", F.lit(as_of))
     with materialized(fresh) as changed:
         publish_totals(warehouse, as_of, changed, overlay(known, changed, DAM_TOTALS.keys))

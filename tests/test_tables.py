@@ -15,6 +15,7 @@ from tailrace.sources.filesystem import StorePath
 from tailrace.sources.manifests import ConcurrentWriteError, Manifests
 from tailrace.sources.parquet import MAX_LAYERS, ParquetWarehouse
 from tailrace.sources.scratch import materialize, materialized, scratch_scope
+from tailrace.sources.warehouse import MAX_FILTER_IDS
 from tests.support import TODAY, add_file, days_ago, frame, plan_of, rows_of, volumes
 
 
@@ -34,6 +35,16 @@ def test_upsert_compares_ids_exactly_and_overwrites_with_null(spark, any_warehou
     assert volumes(table.read(dam_id="a ")) == [("a ", TODAY, 1)]
 
 
+@pytest.mark.parametrize("n_unknown", [0, MAX_FILTER_IDS])
+def test_reading_few_or_many_dams(spark, any_warehouse, n_unknown):
+    rows = [(dam_id, days_ago(age), 1) for dam_id in ("a", "a ", "o'k", "z") for age in (1, 0)]
+    any_warehouse.history.replace(frame(spark, HISTORY, rows))
+    wanted = [(dam_id,) for dam_id in ["a", "a", "o'k", *map(str, range(n_unknown))]]
+    found = any_warehouse.history.read_dams(frame(spark, HISTORY, wanted))
+    assert volumes(found) == rows[:2] + rows[4:6]
+    assert ("In(dam_id" in plan_of(found)) == (n_unknown == 0)
+
+
 def test_replace_keeps_repeats_and_nulls(spark, any_warehouse):
     table = any_warehouse.latest
     table.replace(frame(spark, LATEST, [("old", "Old", TODAY)]))
