@@ -1,5 +1,6 @@
 """Every ready-made query that SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -23,8 +24,7 @@ def comparable(rows, columns):
     ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
+def compare(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     with duck(data_dir) as connection:
         stated = connection.sql(STATEMENTS[name])
@@ -35,6 +35,20 @@ def test_query_matches_its_sql(spark, data_dir, name):
     )
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """Start the selected comparisons side by side, since one alone leaves most cores idle."""
+    cases = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(case.callspec.params["name"] for case in cases)
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
 def test_only_estimates_and_fitted_models_lack_sql():
     assert set(QUERIES) - set(STATEMENTS) == {
         "approx_delivery_counts",

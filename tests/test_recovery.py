@@ -1,6 +1,7 @@
 """Each job that writes several tables is stopped before each of its writes and then run again."""
 
-import itertools
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -64,38 +65,42 @@ def contents(warehouse):
     return [rows_of(warehouse.table(spec).read()) for spec in schemas.OUTPUT_TABLES]
 
 
-def stop_before_write(patch, number):
-    publish, writes = Manifests.publish, itertools.count()
+class Fuse(threading.local):
+    """Counts a thread's writes, and stops the job instead of making the one numbered ``limit``."""
 
-    def publish_or_stop(*arguments):
-        if next(writes) == number:
-            raise Stopped
-        publish(*arguments)
+    writes, limit = 0, None
 
-    patch.setattr(Manifests, "publish", publish_or_stop)
+    def guard(self, publish):
+        def guarded(*arguments):
+            self.writes += 1
+            if self.writes == self.limit:
+                raise Stopped
+            publish(*arguments)
+
+        return guarded
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_a_rerun_completes_a_stopped_job(spark, given, tmp_path, job):
-    before = contents(ParquetWarehouse(spark, str(tmp_path / "unused"), given.data_dir))
-    halfway, recovered = [], []
-    for number in itertools.count():
-        warehouse = ParquetWarehouse(spark, str(tmp_path / str(number)), given.data_dir)
-        try:
-            with pytest.MonkeyPatch.context() as patch:
-                stop_before_write(patch, number)
-                JOBS[job](given, warehouse)
-            break
-        except Stopped:
-            halfway.append(contents(warehouse))
+def test_a_rerun_completes_a_stopped_job(spark, given, tmp_path, monkeypatch, job):
+    fuse = Fuse()
+    monkeypatch.setattr(Manifests, "publish", fuse.guard(Manifests.publish))
+    undisturbed = ParquetWarehouse(spark, str(tmp_path / "undisturbed"), given.data_dir)
+    before = contents(undisturbed)
+    JOBS[job](given, undisturbed)
+    after = contents(undisturbed)
+    assert after != before and fuse.writes >= 2
+
+    def stop_and_rerun(limit):
+        warehouse = ParquetWarehouse(spark, str(tmp_path / str(limit)), given.data_dir)
+        fuse.writes, fuse.limit = 0, limit
+        with pytest.raises(Stopped):
             JOBS[job](given, warehouse)
-            recovered.append(contents(warehouse))
+        assert all(table in whole for table, *whole in zip(contents(warehouse), before, after))
+        JOBS[job](given, warehouse)
+        assert contents(warehouse) == after
 
-    after = contents(warehouse)
-    assert after != before and len(recovered) >= 2
-    assert all(tables == after for tables in recovered)
-    for tables in halfway:
-        assert all(table in versions for table, *versions in zip(tables, before, after))
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(stop_and_rerun, range(1, fuse.writes + 1)))
 
 
 def test_unusable_rows_are_set_aside_and_the_dataset_is_untouched(spark, given, tmp_path):
