@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.jobs import analyse, archive, chain, collect, load, merge, verify
+from tailrace.jobs import analyse, archive, chain, collect, incremental, load, merge, verify
 from tailrace.operators.collection import DEFAULT_POLICY, RetryPolicy
 from tailrace.operators.files import describe_files
 from tailrace.plans.catalog import QUERIES
@@ -84,10 +84,11 @@ def _run(spark: SparkSession, options: Options) -> None:
 
 
 def _load(spark: SparkSession, options: Options) -> None:
-    """Load the JSON array files of a landing area, or only those that notices name."""
+    """Load the JSON array files of a landing area: all, the new or the announced ones."""
     landing, warehouse = LandingArea(spark, options.landing), _warehouse(spark, options)
     if options.notices is None:
-        load.load_files(landing, warehouse).groupBy("verdict").count().show()
+        job = incremental.load_new_files if options.new else load.load_files
+        job(landing, warehouse).groupBy("verdict").count().show()
     else:
         notices = _read(spark, options.notices, FILE_EVENTS)
         load.load_announced(notices, landing, warehouse).groupBy("outcome").count().show()
@@ -234,7 +235,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_collect, service)
     loading = add(_load, tables)
     loading.add_argument("--landing", required=True, help="the folder, named like its bucket")
-    loading.add_argument("--notices", help="a Parquet table of arrival notices")
+    which = loading.add_mutually_exclusive_group()
+    which.add_argument("--new", action="store_true", help="skip what an earlier --new has handled")
+    which.add_argument("--notices", help="a Parquet table of arrival notices")
     add(_merge, tables).add_argument("--staged", required=True, help="a Parquet table of readings")
     analysing = add(_analyse, tables, dated).add_mutually_exclusive_group()
     analysing.add_argument("--registry", help=registry_help)

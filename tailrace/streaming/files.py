@@ -1,60 +1,24 @@
-"""The continuous load of landed snapshot files."""
+"""The continuous load of landed snapshot files.
+
+Each file is validated before any write and listed in ``file_verdicts``. A late older file never
+overrides a newer one, and a repeated batch changes nothing.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tailrace.frames import spread
-from tailrace.jobs.load import (
-    FILE_ORDER,
-    FILE_VERDICTS,
-    last_readings,
-    last_snapshot,
-    readings_of,
-    validating,
-)
+from tailrace.jobs.incremental import load_batch
 from tailrace.operators.arrivals import notice_records
 from tailrace.operators.files import as_pieces
-from tailrace.operators.merge import from_earliest, not_superseded
-from tailrace.operators.payloads import ACCEPTED
-from tailrace.schemas import HISTORY, TableSpec
-from tailrace.series import READING_KEY
 from tailrace.sources.landing import LandingArea
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.runner import StreamRun
 
-# Which file each streamed reading came from, so that the history itself needs no extra columns.
-READING_ORIGINS = TableSpec(
-    "reading_origins",
-    {**HISTORY.columns, "landed_at": "timestamp", "object_key": "string"},
-    keys=READING_KEY,
-    date_column="date",
-)
-
-
-def load_batch(pieces: DataFrame, warehouse: Warehouse) -> None:
-    """Load files without undoing any newer one. Loading a batch again changes nothing.
-
-    Every file's verdict goes to ``file_verdicts``.
-    """
-    with validating(pieces, warehouse) as files:
-        last = last_snapshot(files.accepted, FILE_ORDER)
-        if last is None:
-            return
-        rivals = warehouse.table(FILE_VERDICTS).read().where(F.col("verdict") == ACCEPTED)
-        if last == last_snapshot(rivals.where(F.col("landed_at") >= last["landed_at"]), FILE_ORDER):
-            warehouse.latest.replace(readings_of(files.readings, last))
-
-        origins = warehouse.table(READING_ORIGINS)
-        recent = from_earliest(origins.read(), files.accepted, "landed_at")
-        readings = last_readings(files.readings, FILE_ORDER)
-        applied = origins.upsert(not_superseded(readings, recent, READING_KEY, FILE_ORDER))
-    warehouse.history.upsert(applied)
-
 
 def start_load(files: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep the snapshot table and the history current from a stream of files with their content."""

@@ -16,7 +16,8 @@ from tests.support import write_dataset
 def spark(tmp_path_factory):
     session = build_session(
         "tailrace-tests",
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from tailrace.jobs import archive, load
+from tailrace.jobs import archive, incremental, load
 from tailrace.operators.files import describe_files
 from tailrace.schemas import FILE_EVENTS, HISTORY, LANDING_OBJECTS, LATEST
 from tailrace.sources.dataset import stream_table
@@ -114,6 +114,21 @@ def test_only_an_accepted_file_can_empty_the_snapshot_table(land, stocked, conte
     assert (stocked.latest.read().count(), stocked.history.read().count()) == (n_latest, 2)
 
 
+def test_only_new_and_changed_files_are_read_again(land, any_warehouse):
+    def keys_loaded(landing):
+        verdicts = incremental.load_new_files(landing, any_warehouse)
+        return [key for (key,) in rows_of(verdicts, "object_key")]
+
+    first, second = (snapshot(response("a", reading(DAY, volume))) for volume in (1, 2))
+    assert keys_loaded(land({"fixed-name.json": first})) == ["fixed-name.json"]
+    landing = land({"bad.json": "[", "fixed-name.json": second})
+    assert keys_loaded(landing) == ["bad.json", "fixed-name.json"]
+    assert keys_loaded(landing) == []
+    assert keys_loaded(land({"late-and-older.json": first})) == ["late-and-older.json"]
+    for table in (any_warehouse.latest, any_warehouse.history):
+        assert volumes(table.read()) == [("a", TODAY, 2)]
+
+
 def test_notices_decide_what_is_loaded_and_in_which_order(spark, land, stocked):
     landing = land(
         {

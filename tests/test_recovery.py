@@ -5,18 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tailrace import schemas
-from tailrace.jobs import analyse, chain, load, merge
-from tailrace.operators.files import as_pieces
+from tailrace.jobs import analyse, archive, chain, incremental, load, merge
 from tailrace.sources.dataset import read_table
 from tailrace.sources.landing import RestoredLandingArea
 from tailrace.sources.manifests import Manifests
 from tailrace.sources.parquet import ParquetWarehouse
 from tailrace.sources.service import RecordedTransport
-from tailrace.streaming import files, readings
+from tailrace.streaming import readings
 from tests.awkward_data import awkward_tables
-from tests.support import TODAY, rows_of, write_dataset
+from tests.support import TODAY, frame, rows_of, write_dataset
 
 
 class Stopped(Exception):
@@ -49,7 +49,7 @@ JOBS = {
     ),
     "load_newest": lambda given, tables: merge.load_newest(given.staged, tables),
     "refresh_touched": lambda given, tables: analyse.refresh_touched(given.staged, tables, TODAY),
-    "load_batch": lambda given, tables: files.load_batch(as_pieces(given.objects), tables),
+    "load_new_files": lambda given, tables: incremental.load_new_files(given.landing, tables),
     "refresh_analyses": lambda given, tables: readings.refresh_analyses(
         given.staged, tables, TODAY
     ),
@@ -114,3 +114,26 @@ def test_unusable_rows_are_set_aside_and_the_dataset_is_untouched(spark, given,
     assert (None, None, "no_dam_id") in aside
     assert {"2024-02-30", None, ""} <= {text for _, text, reason in aside if reason == "no_day"}
     assert dataset_files() == before
+
+
+def losing_first_attempts(rows):
+    """Make every task fail once, after it has passed on all of its rows."""
+
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores).mapInArrow(pass_on_then_fail, rows.schema)
+
+
+def test_repeated_tasks_neither_lose_nor_double_rows(spark, given, tmp_path, warehouse):
+    landing = RestoredLandingArea(losing_first_attempts(given.objects), str(tmp_path / "landing"))
+    assert rows_of(landing.read_pieces()) == rows_of(given.landing.read_pieces())
+
+    repeats = frame(spark, schemas.LATEST, [("d", "Same", TODAY)] * 50)
+    warehouse.latest.replace(losing_first_attempts(repeats))
+    assert warehouse.latest.read().count() == 50
+    exported = archive.export_documents(losing_first_attempts(repeats), str(tmp_path / "export"))
+    assert exported.count() == 50

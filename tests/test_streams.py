@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tailrace import schemas
+from tailrace.jobs.incremental import load_batch
 from tailrace.operators.events import Rule, route_events
 from tailrace.operators.files import as_pieces
 from tailrace.plans import streams_sql
@@ -120,7 +121,7 @@ def delivery(spark, snapshot_id, dam_id, fills_by_age):
 def test_a_late_older_file_undoes_nothing(spark, any_warehouse):
     def arrive(minute, *responses):
         row = (f"{minute}.json", "landing", minutes(minute), snapshot(*responses))
-        files.load_batch(as_pieces(frame(spark, schemas.LANDING_OBJECTS, [row])), any_warehouse)
+        load_batch(as_pieces(frame(spark, schemas.LANDING_OBJECTS, [row])), any_warehouse)
 
     arrive(2, response("a", reading("2024-11-15", None)))
     arrive(3, {"dams": []})
