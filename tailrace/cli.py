@@ -114,8 +114,13 @@ def _analyse(spark: SparkSession, options: Options) -> None:
 
 def _verify(spark: SparkSession, options: Options) -> int:
     """Check that the four output tables hold rows; exit with 1 if one does not."""
-    report = verify.verify(_warehouse(spark, options), options.dam)
+    warehouse = _warehouse(spark, options)
+    report = verify.verify(warehouse, options.dam)
     report.show(truncate=False)
+    if options.rows:
+        for name, rows in verify.newest_contents(warehouse, options.dam, options.rows).items():
+            print(name)
+            rows.show(options.rows, truncate=False)
     return 0 if report.where(~F.col("ok")).isEmpty() else 1
 
 
@@ -200,7 +205,7 @@ def _policy(options: Options) -> RetryPolicy:
 def _parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--warehouse", required=True, help="a folder, or a jdbc: address")
-    tables.add_argument("--seed", help="a dataset folder whose rows new Parquet tables start with")
+    tables.add_argument("--seed", help="another folder whose tables new Parquet tables start as")
 
     registry_help = "a Parquet table, or the jdbc: address of a database with a dams table"
     service = argparse.ArgumentParser(add_help=False)
@@ -242,7 +247,9 @@ def _parser() -> argparse.ArgumentParser:
     analysing = add(_analyse, tables, dated).add_mutually_exclusive_group()
     analysing.add_argument("--registry", help=registry_help)
     analysing.add_argument("--dam", help="analyse this dam alone, also for the overall row")
-    add(_verify, tables).add_argument("--dam", required=True, help="a dam that must be analysed")
+    verifying = add(_verify, tables)
+    verifying.add_argument("--dam", required=True, help="a dam that must be analysed")
+    verifying.add_argument("--rows", type=int, help="also show this many of the newest rows")
     add(_inspect).add_argument("landing", help="the landing area's folder")
     add(_stream, streamed, tables).add_argument("job", choices=_STREAMS)
     add(_route, streamed).add_argument("--output", required=True)

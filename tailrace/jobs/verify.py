@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.frames import literal_frame
-from tailrace.operators.readback import table_status
-from tailrace.schemas import DAM_ANALYSIS, OUTPUT_TABLES
+from tailrace.operators.readback import newest_overall, newest_per_dam, newest_rows, table_status
+from tailrace.schemas import DAM_ANALYSIS, HISTORY, LATEST, OUTPUT_TABLES, OVERALL_ANALYSIS
 from tailrace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -38,3 +38,13 @@ def verify(warehouse: Warehouse, dam_id: str) -> DataFrame:
                 logger.warning("table %s has none of the expected rows", spec.name)
         report.append((spec.name, *status))
     return literal_frame(warehouse.spark, report, _REPORT)
+
+
+def newest_contents(warehouse: Warehouse, dam_id: str, limit: int = 10) -> dict[str, DataFrame]:
+    """Pick the rows of each output table to check by eye: the newest readings and analyses."""
+    return {
+        LATEST.name: newest_rows(warehouse.latest.read(), LATEST.date_column, limit),
+        HISTORY.name: newest_rows(warehouse.history.read(), HISTORY.date_column, limit),
+        DAM_ANALYSIS.name: newest_per_dam(warehouse.dam_analysis.read(dam_id=dam_id)),
+        OVERALL_ANALYSIS.name: newest_overall(warehouse.overall_analysis.read()),
+    }

@@ -15,7 +15,8 @@ from tailrace.functions.documents import member, members, string_of, with_docume
 # Allowed strings per member name; a nested mapping describes a nested object.
 Pattern = Mapping[str, "Sequence[str] | Pattern"]
 
-_SECONDS_PER_HOUR = 3600
+# Microseconds per second, then seconds per day.
+_TICKS_PER_SPAN = (1_000_000, 86_400)
 
 
 @dataclass(frozen=True)
@@ -146,35 +147,40 @@ def triggers_and_successes(
 def success_latency(marked: DataFrame) -> DataFrame:
     """Pair each marked trigger with the earliest success strictly after it, the least id on ties.
 
-    This as-of join has no key, so time is the key. Events are reduced to distinct instants, which
-    absorbs bursts. Each instant looks ahead within its hour, and falls back on the first success
-    of any later hour. Only that list of hours is ordered as a whole.
+    This as-of join has no key, so time is the key. Events are first reduced to distinct instants,
+    which absorbs any burst.
     """
     this_success = F.struct(
         F.col("emitted_at").alias("succeeded_at"), F.col("event_id").alias("success_event_id")
     )
-    instants = (
-        marked.groupBy("emitted_at")
-        .agg(F.min(F.when(F.col("is_success"), this_success)).alias("success"))
-        .withColumn("hour", F.floor(F.unix_seconds("emitted_at") / _SECONDS_PER_HOUR))
+    timed = marked.withColumn("tick", F.unix_micros("emitted_at"))
+    instants = timed.groupBy("tick").agg(
+        F.min(F.when(F.col("is_success"), this_success)).alias("success")
     )
-    ahead = Window.rowsBetween(Window.unboundedPreceding, -1)
-    in_later_hours = F.min("success").over(ahead.orderBy(F.desc("hour")))
-    in_this_hour = F.min("success").over(ahead.partitionBy("hour").orderBy(F.desc("emitted_at")))
-    hours = (
-        instants.groupBy("hour")
-        .agg(F.min("success").alias("success"))
-        .select("hour", in_later_hours.alias("fallback"))
-    )
-    answers = instants.join(hours, "hour").select(
-        "emitted_at", F.coalesce(in_this_hour, "fallback").alias("next")
-    )
-    triggers = marked.where("is_trigger").select("event_id", "emitted_at").distinct()
-    microseconds = F.unix_micros("next.succeeded_at") - F.unix_micros("emitted_at")
-    return triggers.join(answers, "emitted_at", "left").select(
+    triggers = timed.where("is_trigger").select("event_id", "emitted_at", "tick").distinct()
+    waited = F.unix_micros("next.succeeded_at") - F.col("tick")
+    return triggers.join(_next_success(instants, _TICKS_PER_SPAN), "tick", "left").select(
         "event_id",
         F.col("emitted_at").alias("triggered_at"),
         "next.success_event_id",
         "next.succeeded_at",
-        (microseconds / 1e6).alias("latency_seconds"),
+        (waited / 1e6).alias("latency_seconds"),
+    )
+
+
+def _next_success(ticks: DataFrame, ticks_per_span: Sequence[int]) -> DataFrame:
+    """Give each distinct ``tick`` the least ``success`` of all later ticks, as ``next``.
+
+    A tick looks ahead within its span, and else takes the answer to the same question among the
+    spans. No window holds more than one span, and only the coarsest spans are ordered as a whole.
+    """
+    later = Window.orderBy(F.desc("tick")).rowsBetween(Window.unboundedPreceding, -1)
+    if not ticks_per_span:
+        return ticks.select("tick", F.min("success").over(later).alias("next"))
+    spanned = ticks.withColumn("span", F.expr(f"tick DIV {ticks_per_span[0]}"))
+    spans = spanned.groupBy(F.col("span").alias("tick")).agg(F.min("success").alias("success"))
+    beyond = _next_success(spans, ticks_per_span[1:]).toDF("span", "beyond")
+    within = F.min("success").over(later.partitionBy("span"))
+    return spanned.join(beyond, "span", "left").select(
+        "tick", F.coalesce(within, "beyond").alias("next")
     )

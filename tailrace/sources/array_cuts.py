@@ -26,8 +26,14 @@ _SUMMARY = pa.schema(
         ("offset", pa.int64()),
         ("opens_array", pa.bool_()),
         ("n_quotes", pa.int64()),
+        # The guess under which the following fields were counted.
         ("starts_in_string", pa.bool_()),
-        *((name, pa.int64()) for name in ("climb", "comma_depth", "n_commas", "first_comma")),
+        # Brackets opened less brackets closed.
+        ("climb", pa.int64()),
+        # The least deep commas: their depth from the chunk's start, their number, the first's byte.
+        ("comma_depth", pa.int64()),
+        ("n_commas", pa.int64()),
+        ("first_comma", pa.int64()),
     ]
 )
 
@@ -49,6 +55,7 @@ def element_ranges(uri: str, files: DataFrame, total_bytes: int, chunk_bytes: in
     def total_before(value: Column) -> Column:
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
+    # Both rows of a chunk carry its quotes, so only one of them is counted.
     quotes_before = total_before(F.when(F.col("starts_in_string"), F.col("n_quotes")))
     between_elements = total_before(F.col("climb")) + F.col("comma_depth") == 1
     starts = F.array(
@@ -71,6 +78,7 @@ def _start(byte: Column, position: Column) -> Column:
 
 
 def _summarise(uri: str, chunk_bytes: int, chunks: Batches) -> Batches:
+    """Give two rows per chunk, one for each guess at whether it starts inside a string."""
     store, root = connect(uri)
     for batch in chunks:
         for chunk in batch.to_pylist():

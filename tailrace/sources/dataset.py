@@ -1,4 +1,7 @@
-"""Input tables in a dataset folder: one ``<table>.parquet`` each, be it a file or a folder."""
+"""Input tables in a dataset folder: one ``<table>.parquet`` each, be it a file or a folder.
+
+The same folder can serve as a warehouse. Its tables are then read as the jobs have left them.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.schemas import TableSpec
 from tailrace.sources.filesystem import StorePath
+from tailrace.sources.parquet import ParquetWarehouse
 
 _BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
-    """Locate a table in a dataset folder."""
+    """Locate the plain Parquet of a table in a dataset folder."""
     return f"{data_dir}/{spec.name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
+    return ParquetWarehouse(spark, data_dir).table(spec).existing().read()
 
 
 def stream_table(

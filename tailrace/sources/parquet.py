@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tailrace.frames import union_all
 from tailrace.operators.merge import last_by, overlay
 from tailrace.schemas import OUTPUT_TABLES, TableSpec
-from tailrace.sources.dataset import table_path
 from tailrace.sources.filesystem import StorePath
 from tailrace.sources.manifests import Manifest, Manifests
 from tailrace.sources.warehouse import Table, Warehouse
@@ -45,14 +44,18 @@ class _Layer(NamedTuple):
     buckets: int = 0
 
 
+_PLAIN = _Layer("plain")
+
+
 class ParquetTable(Table):
-    """A table under ``folder``. Until its first write it holds the rows of ``seed``, if given.
+    """A table under ``folder``.
 
-    The seed is plain Parquet. It is read in place, and neither copied nor changed.
+    Until its first write it holds the rows of the table ``seed`` or, without one, of the plain
+    Parquet at ``<folder>.parquet`` if there is any. Those files are neither copied nor changed.
     """
 
     def __init__(
-        self, spark: SparkSession, spec: TableSpec, folder: str, seed: str | None = None
+        self, spark: SparkSession, spec: TableSpec, folder: str, seed: ParquetTable | None = None
     ) -> None:
         super().__init__(spark, spec)
         self._folder = StorePath(spark, folder)
@@ -61,7 +64,7 @@ class ParquetTable(Table):
         self._bucket_by = ["dam_id"] if "dam_id" in spec.keys else list(spec.keys)
 
     def read(self, since: dt.date | None = None, dam_id: str | None = None) -> DataFrame:
-        layers = self._layers(self._manifests.newest())
+        layers = self._current_layers()
         return self._narrow(self._merge(layers) if layers else self._no_rows(), since, dam_id)
 
     def replace(self, rows: DataFrame) -> None:
@@ -77,6 +80,12 @@ class ParquetTable(Table):
         self._manifests.publish(previous, layers)
         return self._scan(added)
 
+    def existing(self) -> ParquetTable:
+        """Return this table, or raise if it has never been written."""
+        if not self._current_layers():
+            raise FileNotFoundError(self._locate(_PLAIN))
+        return self
+
     def compact(self) -> None:
         """Rewrite a keyed table as a single layer. Upserts do so by themselves when it pays."""
         previous = self._manifests.newest()
@@ -88,18 +97,24 @@ class ParquetTable(Table):
 
         They can be deleted when no reader or writer that started earlier is still running.
         """
-        listed = {layer.path for layer in self._layers(self._manifests.newest())}
+        listed = {layer.path for layer in self._current_layers()}
         names = (name for name in self._folder.child_names() if name.startswith(_LAYER_PREFIX))
         return [f"{self._folder}/{name}" for name in names if name not in listed]
 
     def _layers(self, manifest: Manifest) -> list[_Layer]:
         if manifest.number:
             return [_Layer(*entry) for entry in manifest.content]
-        if self._seed is None:
-            return []
-        return [_Layer(str(StorePath(self.spark, self._seed).existing()))]
+        if self._seed is not None:
+            inherited = self._seed.existing()._current_layers()
+            return [layer._replace(path=self._seed._locate(layer)) for layer in inherited]
+        return [_PLAIN] if StorePath(self.spark, self._locate(_PLAIN)).exists() else []
+
+    def _current_layers(self) -> list[_Layer]:
+        return self._layers(self._manifests.newest())
 
     def _locate(self, layer: _Layer) -> str:
+        if layer == _PLAIN:
+            return f"{self._folder}.parquet"
         is_own = layer.path.startswith(_LAYER_PREFIX)
         return f"{self._folder}/{layer.path}" if is_own else layer.path
 
@@ -163,16 +178,15 @@ class ParquetTable(Table):
 class ParquetWarehouse(Warehouse):
     """One :class:`ParquetTable` per subfolder of ``folder``.
 
-    With ``seed_dir`` the four output tables start from that dataset folder's rows. Reading or
-    upserting one that the folder lacks is an error, so a wrong path cannot pass for an empty table.
+    With ``seed_dir`` the four output tables start from those of another folder. Reading or
+    upserting one that it lacks is an error, so a wrong path cannot pass for an empty table.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed_dir: str | None = None) -> None:
         super().__init__(spark)
         self.folder = folder
-        self._seed_dir = seed_dir
+        self._seeds = None if seed_dir is None else ParquetWarehouse(spark, seed_dir)
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        seeded = self._seed_dir is not None and spec in OUTPUT_TABLES
-        seed = table_path(self._seed_dir, spec) if seeded else None
+        seed = self._seeds.table(spec) if self._seeds and spec in OUTPUT_TABLES else None
         return ParquetTable(self.spark, spec, f"{self.folder}/{spec.name}", seed)

@@ -23,7 +23,8 @@ def test_a_day_of_work(spark, data_root, tmp_path, capsys):
     assert run(f"verify {tables} --dam 203042") == 1
     assert run(f"collect {service} --runs 701") == 0
     assert run(f"run {service} {tables} --runs 701 702 --as-of 2024-11-02") == 0
-    assert run(f"verify {tables} --dam 203042") == 0
+    assert run(f"verify {tables} --dam 203042 --rows 3") == 0
+    assert "|203042|2024-11-02   |" in capsys.readouterr().out
     assert run(f"merge {tables} --staged {data}/staged_readings.parquet") == 0
 
     (tmp_path / "landing").mkdir()

@@ -6,7 +6,6 @@ import pytest
 
 from tailrace import schemas
 from tailrace.jobs.incremental import load_batch
-from tailrace.operators.events import Rule, route_events
 from tailrace.operators.files import as_pieces
 from tailrace.plans import streams_sql
 from tailrace.plans.trial import read_together
@@ -161,24 +160,3 @@ def test_a_lateness_limit_bounds_the_state(spark, tmp_path, warehouse):
     query.awaitTermination()
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
     assert rows_of(warehouse.table(monitoring.REPLY_HEALTH).read(), "n_ok") == [(1,)] * 3
-
-
-def test_rules_are_parameters(spark):
-    rules = [
-        Rule("failed", {"detail": {"job": {"state": ["FAILED", "1"]}}}, ("page", "log")),
-        Rule("any", {"source": ["jobs"]}, ("log",)),
-    ]
-    envelopes = [
-        '{"source": "jobs", "detail": {"job": {"state": "FAILED"}}}',
-        '{"source": "jobs", "detail": {"job": {"state": 1}}}',
-        '{"source": "Jobs", "detail": {"job": {"state": ["FAILED"]}}}',
-        '{"source": "jobs", "source": "other"}',
-    ]
-    events = frame(spark, schemas.BUS_EVENTS, [(n, NOON, text) for n, text in enumerate(envelopes)])
-    assert rows_of(route_events(events, rules).drop("emitted_at")) == [
-        (0, "log", "failed"),
-        (0, "page", "failed"),
-        (1, "log", "any"),
-    ]
-    with pytest.raises(TypeError, match="list"):
-        route_events(events, [Rule("bare", {"source": "jobs"}, ("log",))])

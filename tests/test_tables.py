@@ -7,16 +7,17 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tailrace.jobs.verify import verify
-from tailrace.schemas import DAM_ANALYSIS, HISTORY, LATEST, OVERALL_ANALYSIS
+from tailrace.plans.loading import upsert_history
+from tailrace.schemas import DAM_ANALYSIS, HISTORY, LATEST, OVERALL_ANALYSIS, STAGED_READINGS
 from tailrace.sources.database import Database, balanced_cuts
-from tailrace.sources.dataset import stream_table
+from tailrace.sources.dataset import read_table, stream_table
 from tailrace.sources.dialects import MySql, dialect_for
 from tailrace.sources.filesystem import StorePath
 from tailrace.sources.manifests import ConcurrentWriteError, Manifests
 from tailrace.sources.parquet import MAX_LAYERS, ParquetWarehouse
 from tailrace.sources.scratch import materialize, materialized, scratch_scope
 from tailrace.sources.warehouse import MAX_FILTER_IDS
-from tests.support import TODAY, add_file, days_ago, frame, plan_of, rows_of, volumes
+from tests.support import NOON, TODAY, add_file, days_ago, frame, plan_of, rows_of, volumes
 
 
 def test_a_table_that_was_never_written_is_empty(any_warehouse):
@@ -90,6 +91,17 @@ def test_small_upserts_never_rewrite_a_large_parquet_table(spark, tmp_path):
     assert volumes(reopened.read()) == sorted((*key, volume) for key, volume in expected.items())
 
 
+def test_queries_see_a_live_warehouse_and_trials_leave_it_alone(spark, tmp_path):
+    add_file(tmp_path, HISTORY, [("a", TODAY, 1), ("b", TODAY, 1)])
+    add_file(tmp_path, STAGED_READINGS, [(1, 1, NOON, "c", "C", "2024-11-15", 3)])
+    live = ParquetWarehouse(spark, str(tmp_path))
+    live.history.compact()
+    live.history.upsert(frame(spark, HISTORY, [("b", TODAY, 2)]))
+    current = [("a", TODAY, 1), ("b", TODAY, 2)]
+    assert volumes(upsert_history(spark, str(tmp_path))) == [*current, ("c", TODAY, 3)]
+    assert volumes(read_table(spark, str(tmp_path), HISTORY)) == current
+
+
 def test_a_missing_input_does_not_pass_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="dam_resources.parquet"):
         ParquetWarehouse(spark, str(tmp_path / "tables"), seed_dir=str(tmp_path)).history.read()
