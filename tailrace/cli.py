@@ -195,7 +195,7 @@ def _transport(spark: SparkSession, options: Options) -> Transport:
     if missing := [name for name in _SERVICE_VARIABLES if not os.environ.get(name)]:
         raise SystemExit(f"set {' and '.join(missing)} to use --url")
     credentials = Credentials(*(os.environ[name] for name in _SERVICE_VARIABLES))
-    return HttpTransport(options.url, credentials, options.concurrency)
+    return HttpTransport(options.url, credentials, options.concurrency, record_to=options.record)
 
 
 def _policy(options: Options) -> RetryPolicy:
@@ -215,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     source = service.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help="the service's address, with {dam_id} for the id")
     source.add_argument("--replies", help="a Parquet table of recorded replies to use instead")
+    service.add_argument("--record", help="a Parquet folder to append the replies from --url to")
     service.add_argument("--attempts", type=int, default=DEFAULT_POLICY.max_attempts)
     service.add_argument("--delay", type=float, default=DEFAULT_POLICY.delay_seconds)
     service.add_argument("--concurrency", type=int, default=HttpTransport.concurrency)

@@ -45,12 +45,12 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than the cluster has cores.
+    """Give every core a share of a small scan, whose few splits may be uneven or even empty.
 
     Worth doing ahead of heavy work per row. A large input is returned as it is, unshuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def share_out(work: DataFrame, n_bytes: int = 0) -> DataFrame:

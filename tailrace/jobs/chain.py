@@ -27,11 +27,12 @@ def run_chain(
 ) -> Published:
     """Land the runs' snapshots, load the acceptable ones from those files, publish both analyses.
 
-    Within a run, responses count in the order of the ids asked for. Rejected runs are listed in
-    ``snapshot_verdicts``. Every stage can be repeated, so after a stop the chain is simply rerun.
+    Within a run, responses count in the order of the ids asked for. Failures are listed in
+    ``failed_dams`` and rejected runs in ``snapshot_verdicts``. Every stage can be repeated, so
+    after a stop the chain is simply rerun.
     """
     dam_ids = registry.select("dam_id").distinct()
-    responses = collect(dam_ids, transport, landing_folder, run_ids, policy).select(
+    responses = collect(dam_ids, transport, landing_folder, run_ids, policy, warehouse).select(
         F.col("run_id").alias("snapshot_id"),
         F.col("dam_id").alias("seq"),
         F.col("response").alias("body"),

@@ -59,15 +59,20 @@ def collect(
     landing_folder: str,
     run_ids: Sequence[int],
     policy: RetryPolicy = DEFAULT_POLICY,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Land one snapshot per run, and return ``(run_id, dam_id, attempt, response)`` as landed.
 
     A response lands once per registry row of its id, unvalidated. A run without a success lands an
     empty snapshot. A run that has landed is not fetched again, so a rerun changes no snapshot.
+    Each run's successes are logged; with a ``warehouse`` its failures go to ``failed_dams``.
     """
     store = SnapshotStore(registry.sparkSession, landing_folder, COLLECTED_LINE)
     if pending := sorted(set(run_ids) - set(store.paths())):
-        successes = fetch(registry, transport, pending, policy).where("lands")
+        outcomes = fetch(registry, transport, pending, policy)
+        if warehouse is not None:
+            warehouse.table(FAILED_DAMS).upsert(outcomes.where(~F.col("lands")))
+        successes = outcomes.where("lands")
         lines = successes.join(registry.select("dam_id"), "dam_id").select(
             F.col("run_id").alias("snapshot_id"),
             "dam_id",

@@ -68,7 +68,8 @@ class Credentials:
 class HttpTransport:
     """Sends one GET per dam and attempt from the executors, ``concurrency`` at a time.
 
-    ``open_client`` builds each task's HTTP client; supply one to add a proxy or certificates.
+    ``open_client`` builds each task's HTTP client; supply one to add a proxy or certificates. With
+    ``record_to`` all replies are appended to that Parquet folder, to be monitored or replayed.
     """
 
     url_template: str
@@ -76,6 +77,7 @@ class HttpTransport:
     concurrency: int = 8
     timeout_seconds: float = 30.0
     open_client: Callable[[], Client] = urllib.request.build_opener
+    record_to: str | None = None
 
     def exchange(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Ask in waves: all dams once, then after one shared delay those that need it again.
@@ -96,7 +98,10 @@ class HttpTransport:
             replies = wave.repartition(self.concurrency).mapInPandas(send, API_REPLIES.ddl)
             waves.append(materialize(mark_final(replies, policy)))
             pending = waves[-1].where(~F.col("final"))
-        return union_all(waves).drop("final")
+        received = union_all(waves).drop("final")
+        if self.record_to is not None:
+            received.write.mode("append").parquet(self.record_to)
+        return received
 
 
 def _send(

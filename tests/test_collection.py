@@ -4,6 +4,7 @@ import io
 import json
 import time
 import urllib.request
+from dataclasses import replace
 from email.message import Message
 from functools import partial
 from urllib.parse import unquote
@@ -103,12 +104,20 @@ def test_http_retries_in_waves_and_asks_nothing_twice(registry, tmp_path, monkey
     assert waits == [5, 5]
 
 
-def test_a_recording_gives_the_same_outcomes_without_waiting(spark, registry):
+def test_a_recording_gives_the_same_outcomes_without_waiting(spark, registry, monkeypatch):
     unasked = {dam_id: [*replies, (200, BODY)] for dam_id, replies in SCRIPT.items()}
-    started = time.monotonic()
-    outcomes = collect.fetch(registry, recording(spark, {1: unasked}), [1], RetryPolicy(3, 600))
+    monkeypatch.setattr("tailrace.sources.service.sleep", lambda _: pytest.fail("it waited"))
+    outcomes = collect.fetch(registry, recording(spark, {1: unasked}), [1])
     assert rows_of(outcomes.drop("run_id", "body")) == OUTCOMES
-    assert time.monotonic() - started < 600
+
+
+def test_live_replies_can_be_recorded_and_replayed(spark, registry, tmp_path):
+    live = replace(scripted_service(tmp_path / "journal"), record_to=str(tmp_path / "replies"))
+    outcomes = collect.fetch(registry, live, [1], NO_DELAY)
+    recorded = spark.read.parquet(str(tmp_path / "replies"))
+    assert recorded.dtypes == list(API_REPLIES.columns.items())
+    assert all(abs(at.timestamp() - time.time()) < 600 for (at,) in rows_of(recorded, "replied_at"))
+    assert rows_of(collect.fetch(registry, RecordedTransport(recorded), [1])) == rows_of(outcomes)
 
 
 def test_the_retry_rules_are_parameters(spark, registry):
@@ -170,6 +179,8 @@ def test_the_chain_loads_only_sound_runs(spark, any_warehouse, tmp_path):
     )
     verdicts = dict(rows_of(any_warehouse.table(SNAPSHOT_VERDICTS).read()))
     assert verdicts == {1: "accepted", 2: "accepted", 3: "malformed", 4: "empty"}
+    failed = any_warehouse.table(collect.FAILED_DAMS).read().where("run_id < 4")
+    assert rows_of(failed, "dam_id", "outcome") == [("silent", "exhausted")] * 3
     assert volumes(any_warehouse.latest.read()) == [("a", TODAY, 3), ("a", TODAY, 4)]
     assert volumes(any_warehouse.history.read()) == [("a", TODAY, 4), ("b", TODAY, 2)]
     averages = dict(rows_of(published.by_scope(), "dam_id", AVERAGES[0]))

@@ -125,7 +125,7 @@ def losing_first_attempts(rows):
             raise ConnectionError("executor lost")
 
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores).mapInArrow(pass_on_then_fail, rows.schema)
+    return rows.repartition(2 * cores).mapInArrow(pass_on_then_fail, rows.schema)
 
 
 def test_repeated_tasks_neither_lose_nor_double_rows(spark, given, tmp_path, warehouse):
