@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.schemas import DAM_ANALYSIS, HISTORY, LATEST, OVERALL_ANALYSIS, TableSpec
+from tailrace.sources.scratch import materialize
 
 MAX_FILTER_IDS = 500
 
@@ -32,17 +34,21 @@ class Table(ABC):
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or overwrite ``rows``, which must be unique by key, and return a fixed copy."""
 
-    def read_dams(self, rows: DataFrame) -> DataFrame:
-        """Read all stored rows of the dams that occur in ``rows``.
+    def read_dams(
+        self, rows: DataFrame, per_dam: Callable[[DataFrame], DataFrame] = lambda stored: stored
+    ) -> DataFrame:
+        """Read the dams that occur in ``rows``, through a step that treats each dam on its own.
 
-        A few ids also go to the source as a filter, which skips buckets or uses an index. A small
-        batch then does not cost a scan of the table.
+        A few ids go to the source as a filter, which skips buckets or uses an index, so that a
+        small batch costs no scan of the table. Many ids are joined after ``per_dam``, so that the
+        join shuffles its result and not the table.
         """
-        dam_ids, stored = rows.select("dam_id").distinct(), self.read()
+        # Stored, the ids have a known size, by which Spark decides once whether to broadcast them.
+        dam_ids, stored = materialize(rows.select("dam_id").distinct()), self.read()
         some = [row.dam_id for row in dam_ids.take(MAX_FILTER_IDS + 1)]
         if len(some) <= MAX_FILTER_IDS:
             stored = stored.where(F.col("dam_id").isin(some))
-        return stored.join(dam_ids, "dam_id", "left_semi")
+        return per_dam(stored).join(dam_ids, "dam_id", "left_semi")
 
     def _no_rows(self) -> DataFrame:
         columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())

@@ -99,7 +99,8 @@ def start_newest_readings(
 def update_alerts(batch: DataFrame, warehouse: Warehouse, threshold: Decimal = LOW_FILL) -> None:
     """Apply a batch, then raise, amend and withdraw the alerts of the dams that it touched."""
     applied, alerts = apply_corrections(batch, warehouse), warehouse.table(LOW_STORAGE_ALERTS)
-    falls = falls_below(warehouse.table(CURRENT_READINGS).read_dams(applied), threshold)
+    current = warehouse.table(CURRENT_READINGS)
+    falls = current.read_dams(applied, lambda rows: falls_below(rows, threshold))
     standing = alerts.read_dams(applied).where(~F.col("withdrawn"))
     details = F.struct("percentage_full", "previous_date", "previous_percentage_full")
     now = falls.select(*READING_KEY, details.alias("now"))
@@ -132,13 +133,17 @@ def refresh_analyses(batch: DataFrame, warehouse: Warehouse, as_of: dt.date) ->
     and take the rest from ``dam_totals``. That table is written last: until then, a repeated batch
     starts from the same place.
     """
+
+    def total(rows: DataFrame) -> DataFrame:
+        return horizon_totals(rows, as_of, ["dam_id"]).withColumn("analysis_date", F.lit(as_of))
+
     applied = apply_corrections(batch, warehouse)
     warehouse.history.upsert(applied)
 
     totals = warehouse.table(DAM_TOTALS)
     known = totals.read().where(F.col("analysis_date") == F.lit(as_of))
-    history = warehouse.history.read() if known.isEmpty() else warehouse.history.read_dams(applied)
-    fresh = horizon_totals(history, as_of, ["dam_id"]).withColumn("analysis_date", F.lit(as_of))
+    history = warehouse.history
+    fresh = total(history.read()) if known.isEmpty() else history.read_dams(applied, total)
     with materialized(fresh) as changed:
         publish_totals(warehouse, as_of, changed, overlay(known, changed, DAM_TOTALS.keys))
         totals.upsert(changed)
