@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tailrace.frames import cached
 from tailrace.jobs.load import load_responses
-from tailrace.operators.files import inventory, of_sound_files
+from tailrace.operators.files import inventory, renumbered, without_cut_files
 from tailrace.operators.payloads import split_arrays
 from tailrace.operators.serialise import (
     PAGE_SIZE,
@@ -87,7 +87,7 @@ def compact_landing(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     is_element = F.col("seq").isNotNull()
     with cached(split_arrays(landing.read_pieces())) as parts:
         others.replace(parts.where(~is_element).select(*NON_ARRAY_FILES.columns).distinct())
-        responses.replace(of_sound_files(parts.where(is_element), others.read()))
+        responses.replace(renumbered(without_cut_files(parts.where(is_element), others.read())))
     return responses.read()
 
 

@@ -23,13 +23,12 @@ from tailrace.operators.arrivals import (
     handling_outcomes,
     manifest,
 )
-from tailrace.operators.files import file_verdicts, of_sound_files
+from tailrace.operators.files import accepted_readings, file_verdicts
 from tailrace.operators.merge import last_by
 from tailrace.operators.payloads import (
     ACCEPTED,
     WRITTEN_ORDER,
     admit_files,
-    admitted_readings,
     decode_bodies,
     unnest_readings,
 )
@@ -82,8 +81,7 @@ def validating(pieces: DataFrame, warehouse: Warehouse) -> Iterator[Validated]:
     """Parse files once for the length of the block, and record them in ``file_verdicts``."""
     with materialized(admit_files(pieces)) as admitted:
         verdicts = warehouse.table(FILE_VERDICTS).upsert(file_verdicts(admitted))
-        rejected = verdicts.where(F.col("verdict") != ACCEPTED)
-        yield Validated(verdicts, of_sound_files(admitted_readings(admitted), rejected))
+        yield Validated(verdicts, accepted_readings(admitted))
 
 
 def load_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.operators.payloads import ACCEPTED, describe_contents
+from tailrace.functions.documents import with_document
+from tailrace.operators.payloads import ACCEPTED, admitted_readings, describe_contents
 
 _WORST_FIRST = ("unreadable", "empty", "malformed", ACCEPTED)
 
@@ -52,12 +53,30 @@ def file_verdicts(admitted: DataFrame) -> DataFrame:
     )
 
 
-def of_sound_files(rows: DataFrame, spoiled: DataFrame) -> DataFrame:
-    """Drop the rows from good pieces of ``spoiled`` files, and count ``seq`` from the file's start.
+def without_cut_files(rows: DataFrame, spoiled: DataFrame) -> DataFrame:
+    """Drop the rows that come from pieces of ``spoiled`` files. Whole files bypass the join."""
+    file = ["object_key", "landed_at"]
+    cut = _cut(rows).join(spoiled.select(*file).distinct(), file, "left_anti")
+    return rows.where(F.col("first_seq").isNull()).unionByName(cut)
 
-    Rows of whole files need no such check and bypass the join.
-    """
-    is_whole = F.col("first_seq").isNull()
-    cut = rows.where(~is_whole).join(spoiled, ["object_key", "landed_at"], "left_anti")
-    renumbered = cut.withColumn("seq", F.col("seq") + F.col("first_seq"))
-    return rows.where(is_whole).unionByName(renumbered).drop("first_seq")
+
+def without_broken_arrays(pieces: DataFrame) -> DataFrame:
+    """Drop all pieces of a cut file if any one shows that the file is not valid JSON."""
+    parsed = with_document(_cut(pieces), F.col("content"))
+    return without_cut_files(pieces, parsed.where(F.col("document").isNull()))
+
+
+def renumbered(rows: DataFrame) -> DataFrame:
+    """Count ``seq`` from the start of each file instead of each piece."""
+    seq = F.col("seq") + F.coalesce("first_seq", F.lit(0))
+    return rows.withColumn("seq", seq).drop("first_seq")
+
+
+def accepted_readings(admitted: DataFrame) -> DataFrame:
+    """Flatten to readings the files of which every piece is accepted."""
+    spoiled = _cut(admitted).where(F.col("verdict") != ACCEPTED)
+    return renumbered(admitted_readings(without_cut_files(admitted, spoiled)))
+
+
+def _cut(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("first_seq").isNotNull())

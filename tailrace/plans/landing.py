@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailrace.frames import spread
 from tailrace.jobs.archive import compact_landing, take_inventory
 from tailrace.operators import payloads
-from tailrace.operators.files import describe_files
-from tailrace.plans.trial import landed_contents, trial_landing, trial_warehouse
-from tailrace.schemas import LANDING_OBJECTS
-from tailrace.sources.dataset import read_table
+from tailrace.operators.files import (
+    describe_files,
+    file_verdicts,
+    renumbered,
+    without_broken_arrays,
+)
+from tailrace.plans.trial import landed_pieces, trial_landing, trial_warehouse
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,19 +33,28 @@ def read_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each landed file whether it may be loaded."""
-    return payloads.admit_files(landed_contents(spark, data_dir)).drop("responses")
+    admitted = payloads.admit_files(landed_pieces(spark, data_dir))
+    return file_verdicts(admitted).drop("bucket", "landed_at")
 
 
 def validate_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every defect that keeps a file from loading, with its place and reason."""
-    return payloads.list_defects(landed_contents(spark, data_dir))
+    return _by_place(payloads.list_defects(_arrays(spark, data_dir)))
 
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one typed row per reading of each well-formed response, also in rejected files."""
-    return payloads.salvage_readings(landed_contents(spark, data_dir))
+    return _by_place(payloads.salvage_readings(_arrays(spark, data_dir)))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal drift in the feed: which members occur, with which JSON types, and since when."""
-    return payloads.field_census(spread(read_table(spark, data_dir, LANDING_OBJECTS)))
+    return payloads.field_census(_arrays(spark, data_dir))
+
+
+def _arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return without_broken_arrays(landed_pieces(spark, data_dir))
+
+
+def _by_place(rows: DataFrame) -> DataFrame:
+    return renumbered(rows).withColumn("seq", F.col("seq").cast("int")).drop("bucket", "landed_at")

@@ -38,8 +38,10 @@ def day_of(text: str) -> str:
 
 
 def parsed(text: str) -> str:
-    """Parse a text as JSON, or give null."""
-    return f"CASE WHEN json_valid({text}) THEN {text}::JSON END"
+    """Parse a text as strict JSON, or give null. DuckDB alone allows NaN and trailing commas."""
+    without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    is_lax = rf"regexp_matches({without_strings}, ',\s*[\]}}]|nan|inf', 'i')"
+    return f"CASE WHEN json_valid({text}) AND NOT {is_lax} THEN {text}::JSON END"
 
 
 def is_empty(value: str) -> str:

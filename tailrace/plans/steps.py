@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tailrace.frames import labelled
 from tailrace.operators import horizons, serialise
 from tailrace.operators.collection import REQUEST_KEY, identified
-from tailrace.operators.payloads import admit_files, admitted_readings
+from tailrace.operators.files import accepted_readings
+from tailrace.operators.payloads import admit_files
 from tailrace.plans.collection import fetch_latest_per_key
 from tailrace.plans.landing import snapshot_admission
-from tailrace.plans.trial import ANALYSIS_DATE, landed_contents
+from tailrace.plans.trial import ANALYSIS_DATE, landed_pieces
 from tailrace.schemas import DAM_ANALYSIS, HISTORY, LANDING_OBJECTS, LATEST, REGISTRY
 from tailrace.series import DAM_SERIES, HORIZONS, Horizon
 from tailrace.sources.dataset import read_table
@@ -52,7 +53,7 @@ def reject_empty_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the readings of all accepted files in the columns of the snapshot table."""
-    return LATEST.conform(admitted_readings(admit_files(landed_contents(spark, data_dir))))
+    return LATEST.conform(accepted_readings(admit_files(landed_pieces(spark, data_dir))))
 
 
 def project_history(spark: SparkSession, data_dir: str) -> DataFrame:

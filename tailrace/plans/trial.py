@@ -6,11 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrace.frames import labelled, spread
+from tailrace.frames import labelled
 from tailrace.schemas import COLLECTION_RUNS, LANDING_OBJECTS, TableSpec
 from tailrace.sources.database import Database
 from tailrace.sources.dataset import read_table
-from tailrace.sources.landing import LandingArea, RestoredLandingArea
+from tailrace.sources.landing import LandingArea, RestoredLandingArea, pieces_of
 from tailrace.sources.parquet import ParquetWarehouse
 from tailrace.sources.scratch import new_folder
 from tailrace.sources.warehouse import Table
@@ -40,9 +40,9 @@ def trial_landing(spark: SparkSession, data_dir: str) -> LandingArea:
     return RestoredLandingArea(objects, new_folder(spark, "landing"))
 
 
-def landed_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each landed file's key and content straight from the dataset, without a folder tree."""
-    return spread(read_table(spark, data_dir, LANDING_OBJECTS).select("object_key", "content"))
+def landed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed files straight from the dataset's table, large arrays in pieces."""
+    return pieces_of(read_table(spark, data_dir, LANDING_OBJECTS))
 
 
 def trial_run(spark: SparkSession) -> StreamRun:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tailrace.frames import share_out, spread, union_all
 from tailrace.functions.documents import MAX_DOCUMENT_BYTES, is_empty_value
+from tailrace.operators.files import as_pieces
 from tailrace.sources import file_tasks
 from tailrace.sources.array_cuts import element_ranges
 from tailrace.sources.filesystem import StorePath
-from tailrace.sources.scratch import materialize
+from tailrace.sources.scratch import materialize, new_folder
 
 # A task that has seen this many entries hands its unvisited folders back to be shared out.
 LISTING_BUDGET = 50_000
@@ -154,3 +155,16 @@ class RestoredLandingArea(LandingArea):
 
     def _identify(self, entries: DataFrame) -> DataFrame:
         return entries.join(self._catalog, "path").select("path", *_IDENTITY, "n_bytes")
+
+
+def pieces_of(objects: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Give the rows of :meth:`LandingArea.read_pieces` for a table that holds each file's content.
+
+    Files of ordinary size stay as they are. Any larger ones are written out to be cut.
+    """
+    is_large = F.coalesce(F.octet_length("content") > piece_bytes, F.lit(False))
+    if not objects.agg(F.max(is_large)).first()[0]:
+        return as_pieces(spread(objects))
+    folder = new_folder(objects.sparkSession, "large-files")
+    cut = RestoredLandingArea(objects.where(is_large), folder, piece_bytes).read_pieces()
+    return as_pieces(spread(objects.where(~is_large))).unionByName(cut)

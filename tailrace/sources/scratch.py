@@ -31,17 +31,18 @@ def shared_folder(spark: SparkSession) -> StorePath:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder inside the shared one, which lasts as long as this process."""
-    return str(shared_folder(spark).child_until_exit("tailrace") / label)
+    """Name an unused folder inside the shared one.
 
+    It lasts until the enclosing :func:`scratch_scope` ends, or else until the process does.
+    """
+    shared, scope = shared_folder(spark), _open_scope.get()
+    if scope is None:
+        return str(shared.child_until_exit("tailrace") / label)
+    return str(scope.enter_context(shared.temporary_child("tailrace")) / label)
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into the shared folder, and return a frame that reads them there.
 
-    The copy lasts until the enclosing :func:`scratch_scope` ends, or else the process.
-    """
-    if (scope := _open_scope.get()) is not None:
-        return scope.enter_context(materialized(rows))
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a :func:`new_folder`, and read them back from there."""
     return _write_and_read(rows, new_folder(rows.sparkSession, "rows"))
 
 

@@ -11,18 +11,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tailrace.frames import spread
 from tailrace.jobs.incremental import load_batch
 from tailrace.operators.arrivals import notice_records
-from tailrace.operators.files import as_pieces
-from tailrace.sources.landing import LandingArea
+from tailrace.sources.landing import LandingArea, pieces_of
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.runner import StreamRun
 
 
 def start_load(files: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep the snapshot table and the history current from a stream of files with their content."""
-    return run.each_batch(as_pieces(files), lambda batch: load_batch(spread(batch), warehouse))
+    return run.each_batch(files, lambda batch: load_batch(pieces_of(batch), warehouse))
 
 
 def start_announced_load(

@@ -19,6 +19,7 @@ ODD_KEYS += ["n" * 400, "new\nline.json", "z.gz", ".."]
 # Deliberately corrupted or meaningless bodies.
 ODD_TEXTS = [None, "", " ", "{}", "[ ]\n", "null", "false", "true", "0", "0.0", '""', '"x"', "7"]
 ODD_TEXTS += ["[1] [2]", '{"dams": []} x', '{"dams": []}]', "{'dams': []}", '[{"dams": [', "<html>"]
+ODD_TEXTS += ["[{},]", '{"a": NaN}', "[-Infinity]"]
 ODD_VALUES = [None, True, 5, "x", "", " 1", "1,5", "NaN", "+1", "01", [], {}, [None], 1e14, "1e2"]
 
 TRIGGER = {"source": "lambda_trigger", "detail-type": "SecretUpdated", "detail": {"message": "é\n"}}

@@ -3,6 +3,7 @@
 import json
 import os
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -10,11 +11,12 @@ from tailrace.jobs import archive, incremental, load
 from tailrace.operators.files import describe_files
 from tailrace.schemas import FILE_EVENTS, HISTORY, LANDING_OBJECTS, LATEST
 from tailrace.sources.dataset import stream_table
-from tailrace.sources.landing import LandingArea, RestoredLandingArea
+from tailrace.sources.landing import LandingArea, RestoredLandingArea, pieces_of
 from tailrace.sources.parquet import ParquetWarehouse
 from tailrace.streaming.files import start_announced_load
 from tailrace.streaming.runner import StreamRun
 from tests.awkward_data import ODD_KEYS, awkward_tables
+from tests.sql_check import compare
 from tests.support import (
     NOON,
     TODAY,
@@ -28,6 +30,7 @@ from tests.support import (
     rows_of,
     snapshot,
     volumes,
+    write_dataset,
 )
 
 DAY = TODAY.isoformat()
@@ -208,14 +211,19 @@ def test_arrays_are_cut_between_elements_only(spark, tmp_path, piece_bytes):
     assert len(found) == 2 * len(items) if piece_bytes == 1 else len(found) > 10
 
 
-@pytest.mark.parametrize("piece_bytes", [2, 300])
-def test_reading_in_pieces_changes_no_result(spark, tmp_path, piece_bytes):
+def files_hard_to_cut():
     # Deliberately corrupted arrays whose pieces look sound, and large values that are no arrays.
     traps = ["[{},]", "[,{}]", "[{}, ,{}]", "[{},{}", "[{},{}] [{},{}]"]
     traps += ['{"a": 1, "b": 2}', '"[a,b]"']
+    good = snapshot(*[response("a", reading(DAY))] * 4)
+    traps += [good[:-9], good[:-1] + ", 7]"]
     rows = awkward_tables(seed=5)["landing_objects"][:40]
-    rows += [(text, "landing", NOON, text) for text in traps]
-    objects = frame(spark, LANDING_OBJECTS, rows)
+    return rows + [(text, "landing", NOON, text) for text in traps]
+
+
+@pytest.mark.parametrize("piece_bytes", [2, 300])
+def test_reading_in_pieces_changes_no_result(spark, tmp_path, piece_bytes):
+    objects = frame(spark, LANDING_OBJECTS, files_hard_to_cut())
 
     def results(name, **options):
         landing = RestoredLandingArea(objects, str(tmp_path / name), **options)
@@ -226,3 +234,20 @@ def test_reading_in_pieces_changes_no_result(spark, tmp_path, piece_bytes):
         return list(map(rows_of, outputs))
 
     assert results("cut", piece_bytes=piece_bytes) == results("whole")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "snapshot_admission",
+        "validate_payload",
+        "flatten_payload",
+        "payload_field_census",
+        "project_latest",
+        "stream_load",
+    ],
+)
+def test_large_files_in_a_table_are_cut_too(spark, tmp_path, monkeypatch, query):
+    for module in ("tailrace.plans.trial", "tailrace.streaming.files"):
+        monkeypatch.setattr(f"{module}.pieces_of", partial(pieces_of, piece_bytes=200))
+    compare(spark, write_dataset(tmp_path, {"landing_objects": files_hard_to_cut()}), query)
