@@ -42,6 +42,7 @@ Command = Callable[[SparkSession, Options], int | None]
 
 _DATABASE_VARIABLES = {"user": "TAILRACE_DB_USER", "password": "TAILRACE_DB_PASSWORD"}
 _SERVICE_VARIABLES = ("TAILRACE_API_KEY", "TAILRACE_ACCESS_TOKEN")
+_REGISTRY_HELP = "a Parquet table, or the jdbc: address of a database with a dams table"
 
 # Each streaming job with the tables that it follows.
 _STREAMS = {
@@ -202,14 +203,16 @@ def _policy(options: Options) -> RetryPolicy:
     return RetryPolicy(options.attempts, options.delay)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _table_options() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--warehouse", required=True, help="a folder, or a jdbc: address")
     tables.add_argument("--seed", help="another folder whose tables new Parquet tables start as")
+    return tables
+
 
-    registry_help = "a Parquet table, or the jdbc: address of a database with a dams table"
+def _service_options() -> argparse.ArgumentParser:
     service = argparse.ArgumentParser(add_help=False)
-    service.add_argument("--registry", required=True, help=registry_help)
+    service.add_argument("--registry", required=True, help=_REGISTRY_HELP)
     service.add_argument("--snapshots", required=True, help="the folder in which runs land")
     service.add_argument("--runs", required=True, type=int, nargs="+", help="greater is later")
     source = service.add_mutually_exclusive_group(required=True)
@@ -219,14 +222,21 @@ def _parser() -> argparse.ArgumentParser:
     service.add_argument("--attempts", type=int, default=DEFAULT_POLICY.max_attempts)
     service.add_argument("--delay", type=float, default=DEFAULT_POLICY.delay_seconds)
     service.add_argument("--concurrency", type=int, default=HttpTransport.concurrency)
+    return service
 
-    dated = argparse.ArgumentParser(add_help=False)
-    dated.add_argument("--as-of", type=dt.date.fromisoformat, default=today(), metavar="YYYY-MM-DD")
 
+def _stream_options() -> argparse.ArgumentParser:
     streamed = argparse.ArgumentParser(add_help=False)
     streamed.add_argument("--dataset", required=True, help="the folder with the input tables")
     streamed.add_argument("--checkpoint", required=True, help="the folder for saved progress")
     streamed.add_argument("--interval", help='such as "1 minute"; else stop at the end of input')
+    return streamed
+
+
+def _parser() -> argparse.ArgumentParser:
+    tables, service, streamed = _table_options(), _service_options(), _stream_options()
+    dated = argparse.ArgumentParser(add_help=False)
+    dated.add_argument("--as-of", type=dt.date.fromisoformat, default=today(), metavar="YYYY-MM-DD")
 
     parser = argparse.ArgumentParser(prog="tailrace", description=__doc__)
     commands = parser.add_subparsers(dest="name", required=True)
@@ -246,7 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     which.add_argument("--notices", help="a Parquet table of arrival notices")
     add(_merge, tables).add_argument("--staged", required=True, help="a Parquet table of readings")
     analysing = add(_analyse, tables, dated).add_mutually_exclusive_group()
-    analysing.add_argument("--registry", help=registry_help)
+    analysing.add_argument("--registry", help=_REGISTRY_HELP)
     analysing.add_argument("--dam", help="analyse this dam alone, also for the overall row")
     verifying = add(_verify, tables)
     verifying.add_argument("--dam", required=True, help="a dam that must be analysed")
@@ -255,7 +265,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_stream, streamed, tables).add_argument("job", choices=_STREAMS)
     add(_route, streamed).add_argument("--output", required=True)
     exporting = add(_export)
-    exporting.add_argument("--registry", required=True, help=registry_help)
+    exporting.add_argument("--registry", required=True, help=_REGISTRY_HELP)
     exporting.add_argument("--output", required=True)
     add(_compact).add_argument("folder", help="the warehouse")
     querying = add(_query)

@@ -8,6 +8,7 @@ to see a batch twice.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from tailrace.operators.storage import LOW_FILL, falls_below
 from tailrace.schemas import MEASURE_COLUMNS, TableSpec
 from tailrace.series import DAM_SERIES, MEASURE_TYPE, READING_KEY, today
 from tailrace.sources.scratch import materialized
-from tailrace.sources.warehouse import Warehouse
+from tailrace.sources.warehouse import Table, Warehouse
 from tailrace.streaming.runner import StreamRun
 
 CURRENT_READINGS = TableSpec(
@@ -38,6 +39,10 @@ CURRENT_READINGS = TableSpec(
     date_column="date",
 )
 
+# Each stream keeps its own copy, so that they can run side by side and at their own pace.
+ALERTED_READINGS = replace(CURRENT_READINGS, name="alerted_readings")
+ANALYSED_READINGS = replace(CURRENT_READINGS, name="analysed_readings")
+
 NEWEST_READINGS = TableSpec(
     "newest_readings",
     {
@@ -77,16 +82,16 @@ DAM_TOTALS = TableSpec(
 )
 
 
-def apply_corrections(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Bring ``current_readings`` up to date with a batch, and return the rows that it wrote."""
-    table = warehouse.table(CURRENT_READINGS)
+def apply_corrections(batch: DataFrame, table: Table) -> DataFrame:
+    """Bring a table of current readings up to date with a batch; return the rows that it wrote."""
     recent = from_earliest(table.read(), batch, "snapshot_id")
     return table.upsert(not_superseded(winners(batch), recent, READING_KEY, DELIVERY_ORDER))
 
 
 def start_corrections(staged: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:
     """Keep one current reading per dam and day in ``current_readings``."""
-    return run.each_batch(staged, lambda batch: apply_corrections(batch, warehouse))
+    current = warehouse.table(CURRENT_READINGS)
+    return run.each_batch(staged, lambda batch: apply_corrections(batch, current))
 
 
 def start_newest_readings(
@@ -98,8 +103,8 @@ def start_newest_readings(
 
 def update_alerts(batch: DataFrame, warehouse: Warehouse, threshold: Decimal = LOW_FILL) -> None:
     """Apply a batch, then raise, amend and withdraw the alerts of the dams that it touched."""
-    applied, alerts = apply_corrections(batch, warehouse), warehouse.table(LOW_STORAGE_ALERTS)
-    current = warehouse.table(CURRENT_READINGS)
+    current, alerts = warehouse.table(ALERTED_READINGS), warehouse.table(LOW_STORAGE_ALERTS)
+    applied = apply_corrections(batch, current)
     falls = current.read_dams(applied, lambda rows: falls_below(rows, threshold))
     standing = alerts.read_dams(applied).where(~F.col("withdrawn"))
     details = F.struct("percentage_full", "previous_date", "previous_percentage_full")
@@ -137,7 +142,7 @@ def refresh_analyses(batch: DataFrame, warehouse: Warehouse, as_of: dt.date) ->
     def total(rows: DataFrame) -> DataFrame:
         return horizon_totals(rows, as_of, ["dam_id"]).withColumn("analysis_date", F.lit(as_of))
 
-    applied = apply_corrections(batch, warehouse)
+    applied = apply_corrections(batch, warehouse.table(ANALYSED_READINGS))
     warehouse.history.upsert(applied)
 
     totals = warehouse.table(DAM_TOTALS)

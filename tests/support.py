@@ -69,9 +69,11 @@ def add_file(data_dir, spec, rows):
     folder = Path(data_dir) / f"{spec.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    path = folder / f"part-{number}.parquet"
-    pq.write_table(arrow_table(spec, rows), path)
-    os.utime(path, (NOON.timestamp() + number,) * 2)
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    draft = folder / "_draft"
+    pq.write_table(arrow_table(spec, rows), draft)
+    os.utime(draft, (NOON.timestamp() + number,) * 2)
+    draft.rename(folder / f"part-{number}.parquet")
 
 
 def write_dataset(data_dir, rows_by_table):

@@ -160,3 +160,28 @@ def test_a_lateness_limit_bounds_the_state(spark, tmp_path, warehouse):
     query.awaitTermination()
     assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
     assert rows_of(warehouse.table(monitoring.REPLY_HEALTH).read(), "n_ok") == [(1,)] * 3
+
+
+def test_running_streams_can_share_a_warehouse(spark, tmp_path, warehouse):
+    def deliver(number, fill):
+        row = (number, number, NOON, "d", "D", days_ago(9 - number).isoformat(), fill, fill)
+        add_file(tmp_path, schemas.STAGED_READINGS, [row])
+
+    deliver(1, 40)
+    staged = stream_table(spark, str(tmp_path), schemas.STAGED_READINGS)
+    starts = readings.start_corrections, readings.start_alerts, readings.start_analysis_refresh
+    queries = [
+        start(staged, warehouse, StreamRun(str(tmp_path / start.__name__), "1 second"))
+        for start in starts
+    ]
+    try:
+        for number, fill in ((2, 50), (3, 15)):
+            deliver(number, fill)
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert warehouse.table(readings.CURRENT_READINGS).read().count() == 3
+    assert rows_of(readings.standing_alerts(warehouse), "percentage_full") == [(15,)]
+    assert rows_of(warehouse.history.read(), "percentage_full") == [(15,), (40,), (50,)]
