@@ -154,10 +154,10 @@ def _route(spark: SparkSession, options: Options) -> None:
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite the Parquet output tables for fast reads; print the folders no longer needed."""
     warehouse = ParquetWarehouse(spark, options.folder)
-    for table in map(warehouse.table, OUTPUT_TABLES):
-        table.compact()
-        for folder in table.unlisted_folders():
-            print(folder)
+    for spec in OUTPUT_TABLES:
+        warehouse.table(spec).compact()
+    for folder in warehouse.unlisted_folders():
+        print(folder)
 
 
 def _query(spark: SparkSession, options: Options) -> None:

@@ -92,16 +92,21 @@ def _gauge(measure: str) -> Column:
         F.col(measure).alias("value"),
         quantile_of(F.col(f"around_{measure}"), 0.5).alias("expected"),
         (F.col(f"step_{measure}") * F.sqrt(days_apart)).alias("normal_step"),
-        # A flow is excused as far as the change in volume bears it out.
-        F.when(F.lit(measure in _FLOWS), F.col("imbalance")).alias("unexplained"),
+        F.lit(measure in _FLOWS).alias("is_flow"),
         F.lit(float(MAX_FILL) if measure == "percentage_full" else math.inf).alias("ceiling"),
     )
 
 
 def _finding(gauge: Column, fault_score: float) -> Column:
     value, expected = gauge["value"], gauge["expected"]
-    deviation = F.least(F.abs(value - expected), gauge["unexplained"])
     least_step = F.greatest(_MIN_RELATIVE_STEP * F.abs(expected), F.lit(_MIN_STEP))
+    # A level can fall no further than to zero, so a fall also counts by its ratio.
+    collapse = expected * F.log(expected / F.greatest(value, least_step))
+    deviation = F.abs(value - expected)
+    # A flow is excused as far as the change in volume bears it out.
+    deviation = F.when(gauge["is_flow"], F.least(deviation, "imbalance")).otherwise(
+        F.greatest(deviation, collapse)
+    )
     score = deviation / F.greatest(gauge["normal_step"], least_step)
     impossible = ~value.between(0, gauge["ceiling"])
     finding = F.struct(

@@ -95,7 +95,8 @@ class ParquetTable(Table):
     def unlisted_folders(self) -> list[str]:
         """Name the layers that are superseded or were never published.
 
-        They can be deleted when no reader or writer that started earlier is still running.
+        They can be deleted when no reader or writer that started earlier is still running, and no
+        table that was seeded from this one is still in use.
         """
         listed = {layer.path for layer in self._current_layers()}
         names = (name for name in self._folder.child_names() if name.startswith(_LAYER_PREFIX))
@@ -190,3 +191,10 @@ class ParquetWarehouse(Warehouse):
     def table(self, spec: TableSpec) -> ParquetTable:
         seed = self._seeds.table(spec) if self._seeds and spec in OUTPUT_TABLES else None
         return ParquetTable(self.spark, spec, f"{self.folder}/{spec.name}", seed)
+
+    def unlisted_folders(self) -> list[str]:
+        """Gather :meth:`ParquetTable.unlisted_folders` over every table here, side tables too."""
+        root = StorePath(self.spark, self.folder)
+        names = (name for name in root.child_names() if (root / f"{name}/manifests").exists())
+        tables = (self.table(TableSpec(name, columns={})) for name in names)
+        return [folder for table in tables for folder in table.unlisted_folders()]

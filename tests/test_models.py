@@ -183,6 +183,13 @@ def test_a_flood_is_no_fault(spark):
     ]
 
 
+def test_a_false_zero_stands_out_among_monthly_swings_but_running_dry_does_not(spark):
+    rows = wave("dry", level=20, peak_month=1) + wave("faulty", level=50, peak_month=1)
+    rows[17] = (*rows[17][:3], 0)
+    scored = faults.score_readings(frame(spark, HISTORY, rows)).where("fault IS NOT NULL")
+    assert rows_of(scored, "dam_id", "date", "fault") == [("faulty", day("2023-06-01"), "dropout")]
+
+
 def test_faults_planted_in_real_series_are_found(spark, data_root):
     history = read_table(spark, str(data_root / "sf0.01"), HISTORY)
     volume = F.col("storage_volume")

@@ -117,6 +117,7 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, warehouse):
     table.compact()
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     assert len(table.unlisted_folders()) == 2
+    assert warehouse.unlisted_folders() == table.unlisted_folders()
     assert rows_of(table.read()) == rows_of(earlier_reader)
 
 
