@@ -27,6 +27,13 @@ _TYPE_BY_FIRST_CHARACTER = {
     "f": "boolean",
     "n": "null",
 }
+_TYPE_BY_SQL_TYPE = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
 _END_MARK = uuid.uuid4().hex
 
 
@@ -55,10 +62,12 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
 def json_type(valid_text: Column) -> Column:
     """Name the type of a valid JSON text: object, array, string, number, boolean or null."""
     first = F.substring(F.ltrim(valid_text, F.lit(_WHITE_SPACE)), 1, 1)
-    types = F.create_map(
-        *(F.lit(part) for entry in _TYPE_BY_FIRST_CHARACTER.items() for part in entry)
-    )
-    return F.coalesce(F.try_element_at(types, first), F.lit("number"))
+    return _type_name(first, _TYPE_BY_FIRST_CHARACTER)
+
+
+def variant_type(value: Column) -> Column:
+    """Name the JSON type of a VARIANT, as :func:`json_type` does for a text."""
+    return _type_name(F.substring_index(F.schema_of_variant(value), "<", 1), _TYPE_BY_SQL_TYPE)
 
 
 def is_empty_value(valid_text: Column) -> Column:
@@ -84,3 +93,8 @@ def elements(value: Column) -> Column:
 def string_of(value: Column) -> Column:
     """Return the text of a JSON string; null for any other value, numbers included."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+
+
+def _type_name(clue: Column, names: dict[str, str]) -> Column:
+    lookup = F.create_map(*(F.lit(part) for entry in names.items() for part in entry))
+    return F.coalesce(F.try_element_at(lookup, clue), F.lit("number"))

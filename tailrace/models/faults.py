@@ -24,8 +24,10 @@ FAULT_SCORE = 8.0
 
 _FLOWS = ("storage_inflow", "storage_release")
 _NEIGHBOURS = ("lag({}, 2)", "lag({}, 1)", "lead({}, 1)", "lead({}, 2)")
-# The step that counts as normal. Each fault makes two large steps, so this bears one in twenty.
-_NORMAL_STEP_QUANTILE = 0.9
+# The step that counts as normal. Each fault makes two large steps, so a level bears one fault in
+# eight readings. Flows come in bursts and need a wider allowance.
+_LEVEL_STEP_QUANTILE = 0.75
+_FLOW_STEP_QUANTILE = 0.9
 # A gauge that hardly ever moves is still allowed this much, relative and absolute.
 _MIN_RELATIVE_STEP = 0.01
 _MIN_STEP = 0.01
@@ -66,7 +68,8 @@ def _with_normal_behaviour(history: DataFrame) -> DataFrame:
 
     def daily_step(measure: str) -> Column:
         step = F.try_divide(F.abs(f"change_{measure}"), F.sqrt("days_before"))
-        return F.percentile(step, _NORMAL_STEP_QUANTILE).over(whole_dam)
+        quantile = _FLOW_STEP_QUANTILE if measure in _FLOWS else _LEVEL_STEP_QUANTILE
+        return F.percentile(step, quantile).over(whole_dam)
 
     daily_gain = F.try_divide("change_storage_volume", "days_before")
     imbalance = F.abs(daily_gain - F.col("storage_inflow") + F.col("storage_release"))

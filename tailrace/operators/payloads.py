@@ -15,7 +15,7 @@ from tailrace.functions.documents import (
     is_empty_value,
     json_type,
     member,
-    members,
+    variant_type,
     with_document,
 )
 from tailrace.functions.responses import (
@@ -151,20 +151,26 @@ def unnest_readings(responses: DataFrame) -> DataFrame:
 def field_census(files: DataFrame) -> DataFrame:
     """Count which members occur at each level of the feed, with which JSON types, and when."""
 
-    def children(parents: Column, name: str) -> Column:
-        lists = F.transform(parents, lambda parent: elements(member(parent, name)))
+    def joined(lists: Column) -> Column:
         return F.flatten(F.array_compact(lists))
 
-    levels = with_document(files, F.col("content"))
-    levels = with_costly_column(levels, "response", elements(F.col("document")))
-    levels = with_costly_column(levels, "dam", children(F.col("response"), "dams"))
-    levels = levels.withColumn("reading", children(F.col("dam"), "resources"))
+    # Whatever has another shape than the cast asks for becomes null, and so is not entered.
+    document, objects = F.col("document"), "array<map<string,variant>>"
+    to_entries = document.try_cast(f"array<struct<dams:{objects}>>")
+    to_readings = document.try_cast(f"array<struct<dams:array<struct<resources:{objects}>>>>")
+    levels = {
+        "response": document.try_cast(objects),
+        "dam": joined(to_entries["dams"]),
+        "reading": joined(joined(to_readings["dams"])["resources"]),
+    }
     file = ["object_key", "landed_at"]
     found = (
-        levels.unpivot(file, ["response", "dam", "reading"], "level", "objects")
+        with_document(files, F.col("content"))
+        .withColumns(levels)
+        .unpivot(file, list(levels), "level", "objects")
         .select(*file, "level", F.explode("objects").alias("object"))
-        .select(*file, "level", F.explode(members(F.col("object"))).alias("field", "value"))
-        .withColumn("json_type", json_type(F.to_json("value")))
+        .select(*file, "level", F.explode("object").alias("field", "value"))
+        .withColumn("json_type", variant_type(F.col("value")))
     )
     per_file = found.groupBy("level", "field", "json_type", *file).count()
     return per_file.groupBy("level", "field", "json_type").agg(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tailrace.frames import literal_frame
 from tailrace.functions.dates import day_of
 from tailrace.operators import payloads
-from tests.support import canonical_json, day, reading, response, rows_of, snapshot
+from tailrace.schemas import LANDING_OBJECTS
+from tests.support import NOON, canonical_json, day, frame, reading, response, rows_of, snapshot
 
 GOOD = response("d", reading("2024-11-15"))
 
@@ -118,3 +119,9 @@ def test_days(spark):
     texts = literal_frame(spark, [(text,) for text in real + unreal], "text string")
     found = dict(rows_of(texts.select("text", day_of(F.col("text")))))
     assert found == {**{text: day(text[:10]) for text in real}, **dict.fromkeys(unreal)}
+
+
+def test_the_census_names_every_kind_of_number(spark):
+    content = '[{"n": 1}, {"n": -0.5}, {"n": 1e400}, {"n": 99999999999999999999}, {"n": "1"}, 7]'
+    census = payloads.field_census(frame(spark, LANDING_OBJECTS, [("k", "b", NOON, content)]))
+    assert rows_of(census, "json_type", "n_values") == [("number", 4), ("string", 1)]
