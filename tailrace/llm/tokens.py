@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -9,26 +10,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tailrace.llm.batches import bounds_of, from_bytes, to_bytes
-from tailrace.llm.words import byte_classes, positions_in
+from tailrace.llm.batches import from_bytes, to_bytes
+from tailrace.llm.words import byte_classes, classify, positions_in
 
 # Token ids travel between operators as binary values of little-endian unsigned 32-bit integers.
 TOKEN_ID = np.dtype("<u4")
 
-_MEMO_BYTES = 16 * 2**20
+_MEMO_BYTES = 32 * 2**20
 
-# First bytes of characters that cannot be white space in UTF-8.
-_SURELY_VISIBLE = np.frombuffer(byte_classes(rb"[^\x00-\x20\xC2\xE1-\xE3]"), bool)
+# The last class holds the first bytes of all other characters that cannot be white space.
+_CLASSES = byte_classes(rb"[ \n]", rb"[A-Za-z]", rb"[.,;:!?]", rb"[^\x00-\x20\xC2\xE1-\xE3]")
+_GAP, _LETTER, _PUNCTUATION = 1, 2, 3
 
-_PROBE = "It's one of  the 12 345\n\n best, isn't it ?\tNew York   é 中 文 . . end "
+# The Latin, Greek and Cyrillic letters, none of which normalization joins to a neighbouring letter.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
+_TRIAL = "It's one of  the 12 345\n\nBest,\n isn't it?!\tNew York   é ΟΣ 中 文 . . end. "
 
 
 class Encoder:
     """Turns texts into token ids and closes each with ``end_id``.
 
-    Most tokenizers never merge across the space before a word, so a text's ids are those of its
-    words in a row, and these are remembered. A tokenizer that fails a trial of this rule gets whole
-    texts. The vocabulary travels with the encoder: executors do not need the file.
+    Most tokenizers never merge across the gap before a word or the punctuation after it, so a
+    text's ids are those of its words in a row, and these are remembered. A word of plain letters
+    also needs no splitting and goes straight to the tokenizer's model. A tokenizer that fails a
+    trial of these shortcuts gets whole texts. Executors do not need the vocabulary file.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int = 0) -> None:
@@ -37,31 +42,47 @@ class Encoder:
         self._tokenizer.no_padding()
         self.end_id = end_id
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self._spellings = self._learn_spellings()
         self._forget()
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([" x ".join([*added, _PROBE])])
-        data, bounds = to_bytes(probe)
-        by_word = self._tokenize(from_bytes(data, _word_cuts(data, bounds)))
-        self._by_word = np.array_equal(to_bytes(by_word)[0], to_bytes(self._tokenize(probe))[0])
+        trial = " x ".join([_TRIAL, _LETTERS, *added])
+        data, bounds = to_bytes(pa.array([trial]))
+        self._by_word = True
+        ids, _ = to_bytes(self._tokenize(from_bytes(data, _word_cuts(data, bounds))))
+        self._by_word = ids.view(TOKEN_ID).tolist() == self._encode_whole(trial)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the bounds of each text's ids."""
         data, bounds = to_bytes(texts)
-        cuts = _word_cuts(data, bounds) if self._by_word else bounds
+        cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
         words = pc.dictionary_encode(from_bytes(data, cuts))
         flat, word_bounds = to_bytes(self._recall(words.dictionary).take(words.indices))
         text_bounds = word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
         ids = np.insert(flat.view(TOKEN_ID), text_bounds[1:], self.end_id)
         return ids, text_bounds + np.arange(len(text_bounds))
 
+    def _learn_spellings(self) -> dict[int, str]:
+        """Find how each letter inside a word, and a space before one, reach the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def prepared(text: str) -> list[str]:
+            text = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+        words = {letter: prepared(f"a{letter}a") for letter in _LETTERS}
+        spellings = {ord(letter): word[0][1:-1] for letter, word in words.items() if len(word) == 1}
+        return spellings | {ord(" "): "".join(prepared(" a"))[:-1]}
+
     def _forget(self) -> None:
         self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def _recall(self, words: pa.Array) -> pa.Array:
         if self._known_words.nbytes + self._known_ids.nbytes > _MEMO_BYTES:
             self._forget()
-        places = positions_in(words, self._known_words)
+        asked_as = positions_in(self._known_words, words)
+        places = np.full(len(words), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._known_words) + np.arange(len(unknown))
         fresh = words.take(unknown)
@@ -70,15 +91,28 @@ class Encoder:
         return self._known_ids.take(places)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.large_string()).to_pylist()
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-        return from_bytes(np.array(encoding.ids, TOKEN_ID), bounds_of(lengths))
+        words = words.cast(pa.large_string())
+        letters = "".join(map(chr, self._spellings)).strip() or "a"
+        plain = pc.and_(pc.match_substring_regex(words, f"^ ?[{letters}]+$"), self._by_word)
+        merge, spellings = self._tokenizer.model.tokenize, self._spellings
+        ids, bounds = array("I"), [0]
+        for word, is_plain in zip(words.to_numpy(False), plain.to_numpy(False), strict=True):
+            if is_plain:
+                ids.extend([token.id for token in merge(word.translate(spellings))])
+            else:
+                ids.extend(self._encode_whole(word))
+            bounds.append(len(ids))
+        return from_bytes(np.array(ids, TOKEN_ID), np.array(bounds))
+
+    def _encode_whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    kinds = classify(data, _CLASSES)
+    this, following = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = _SURELY_VISIBLE[data[spaces + 1]]
+    is_cut[: len(this)] = (this == _GAP) & (following > _GAP)
+    is_cut[1:-1] |= (this == _LETTER) & (following == _PUNCTUATION)
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)

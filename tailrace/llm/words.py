@@ -22,13 +22,18 @@ def byte_classes(*patterns: bytes) -> bytes:
     )
 
 
+def classify(data: np.ndarray, classes: bytes) -> np.ndarray:
+    """Look up every byte in a table of :func:`byte_classes`."""
+    return np.frombuffer(data.tobytes().translate(classes), np.uint8)
+
+
 def split_words(texts: pa.Array, classes: bytes) -> tuple[pa.LargeStringArray, np.ndarray]:
     """Return the words of all texts, with A-Z lower-cased, and the bounds of each text's words.
 
     A word is a run of bytes of one of the :func:`byte_classes`.
     """
     data, bounds = to_bytes(pc.ascii_lower(texts))
-    kinds = np.frombuffer(data.tobytes().translate(classes), np.uint8)
+    kinds = classify(data, classes)
     is_cut = np.empty(len(data) + 1, bool)
     is_cut[1:-1] = kinds[1:] != kinds[:-1]
     is_cut[bounds] = True
