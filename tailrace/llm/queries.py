@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.llm import decontamination, line_dedup, packing, quality, simhash
+from tailrace.llm import decontamination, language, line_dedup, packing, quality, simhash, toxicity
 from tailrace.llm.token_files import TokenFiles
 from tailrace.llm.tokens import Encoder
 from tailrace.sources.filesystem import StorePath
@@ -69,6 +69,17 @@ def token_file_contents(
     return _with_checksum(files.read())
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's languages, under a model that never saw the third marked ``held_out``."""
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
+    docs = read_corpus(spark, data_dir).withColumn("held_out", third.eqNullSafe(1))
+    model = language.train_languages(docs.where(~F.col("held_out")))
+    identified = language.identify_languages(docs, model)
+    return identified.select(
+        "doc_id", "held_out", "lang_pred", "score", F.size("mixture").alias("n_languages")
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it fails the two basic rules, and the verdict."""
     report = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -87,6 +98,16 @@ def packed_pieces(
     return packing.pack_pieces(_with_checksum(pieces))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, by a chain over the two labelled categories: spam, toxic."""
+    docs = read_corpus(spark, data_dir)
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labels = labels.withColumn("spam", F.col("quality") == 0)
+    chain = toxicity.train_chain(docs, labels, ["spam", "toxic"])
+    scored = toxicity.score_toxicity(docs, chain)
+    return scored.select("doc_id", "toxic", "toxic_score", "spam_score")
+
+
 def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document loses to line deduplication, and a digest of the rest."""
     trimmed = line_dedup.trim_shared_lines(read_corpus(spark, data_dir))
