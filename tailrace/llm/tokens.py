@@ -46,16 +46,19 @@ class Encoder:
         self._forget()
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        trial = " x ".join([_TRIAL, _LETTERS, *added])
+        # An added token ends the text before it, and with that a run of white space.
+        initials = {token.encode()[0] for token in added}
+        self._classes = bytes(0 if byte in initials else kind for byte, kind in enumerate(_CLASSES))
+        trial = " x\n\n".join([_TRIAL, _LETTERS, *added])
         data, bounds = to_bytes(pa.array([trial]))
         self._by_word = True
-        ids, _ = to_bytes(self._tokenize(from_bytes(data, _word_cuts(data, bounds))))
+        ids, _ = to_bytes(self._tokenize(from_bytes(data, self._word_cuts(data, bounds))))
         self._by_word = ids.view(TOKEN_ID).tolist() == self._encode_whole(trial)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the bounds of each text's ids."""
         data, bounds = to_bytes(texts)
-        cuts = _word_cuts(data, bounds) if self._by_word else np.unique(bounds)
+        cuts = self._word_cuts(data, bounds) if self._by_word else np.unique(bounds)
         words = pc.dictionary_encode(from_bytes(data, cuts))
         flat, word_bounds = to_bytes(self._recall(words.dictionary).take(words.indices))
         text_bounds = word_bounds[np.searchsorted(cuts, bounds)] // TOKEN_ID.itemsize
@@ -107,12 +110,11 @@ class Encoder:
     def _encode_whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    kinds = classify(data, _CLASSES)
-    this, following = kinds[:-1], kinds[1:]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(this)] = (this == _GAP) & (following > _GAP)
-    is_cut[1:-1] |= (this == _LETTER) & (following == _PUNCTUATION)
-    is_cut[bounds] = True
-    return np.flatnonzero(is_cut)
+    def _word_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        kinds = classify(data, self._classes)
+        following = np.append(kinds, np.uint8(0))
+        following[bounds] = 0
+        is_cut = np.append((kinds == _GAP) & (following[1:] > _GAP), True)
+        is_cut[1:] |= (kinds == _LETTER) & (following[1:] == _PUNCTUATION)
+        is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
