@@ -1,4 +1,4 @@
-"""Strict JSON on top of Spark's VARIANT type.
+"""Reading the VARIANTs that :mod:`tailrace.functions.parsing` makes of strict JSON.
 
 ``from_json`` reads an absent member, a null and a value of the wrong type all as null, and accepts
 single quotes. A VARIANT keeps these apart: an absent member is SQL null, a JSON null is a value.
@@ -6,20 +6,14 @@ single quotes. A VARIANT keeps these apart: an absent member is SQL null, a JSON
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.frames import with_costly_column
-
-# The largest VARIANT that Spark builds.
-MAX_DOCUMENT_BYTES = 128 * 2**20
+from tailrace.functions.parsing import DEEP_MARK, NAME_MARK, NUMBER_MARK, STRING, bind
 
 _WHITE_SPACE = " \t\r\n"
 _EMPTY_VALUE = r'\A\s*(?:null|false|-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?|""|\[\s*\]|\{\s*\})\s*\z'
-_TYPE_BY_FIRST_CHARACTER = {
+_TYPE_BY_INITIAL = {
     "{": "object",
     "[": "array",
     '"': "string",
@@ -27,47 +21,37 @@ _TYPE_BY_FIRST_CHARACTER = {
     "f": "boolean",
     "n": "null",
 }
-_TYPE_BY_SQL_TYPE = {
-    "OBJECT": "object",
-    "ARRAY": "array",
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "VOID": "null",
-}
-_END_MARK = uuid.uuid4().hex
-
-
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and build an expression that mentions it several times."""
-    return F.transform(F.array(value), use)[0]
-
-
-def with_document(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``document``: ``text`` as a VARIANT, or null unless it is exactly one strict JSON value.
-
-    Spark's parser stops after the first value and ignores the rest, so the text is parsed as the
-    first element of an array whose second element must be a mark that no input can know.
-    """
-    # Of a member name that occurs twice the last one counts, as with most JSON parsers.
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-    def first_if_alone(framed: Column) -> Column:
-        alone = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
-        return F.when(alone, F.try_variant_get(framed, "$[0]", "variant"))
-
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return with_costly_column(rows, "document", bind(framed, first_if_alone))
+_MARKED = rf'"{NUMBER_MARK}([^"]++)"|"{NAME_MARK}\w++":({STRING}),"{NAME_MARK}\w++="'
 
 
 def json_type(valid_text: Column) -> Column:
     """Name the type of a valid JSON text: object, array, string, number, boolean or null."""
     first = F.substring(F.ltrim(valid_text, F.lit(_WHITE_SPACE)), 1, 1)
-    return _type_name(first, _TYPE_BY_FIRST_CHARACTER)
+    lookup = F.create_map(*(F.lit(part) for pair in _TYPE_BY_INITIAL.items() for part in pair))
+    return F.coalesce(F.try_element_at(lookup, first), F.lit("number"))
 
 
 def variant_type(value: Column) -> Column:
     """Name the JSON type of a VARIANT, as :func:`json_type` does for a text."""
-    return _type_name(F.substring_index(F.schema_of_variant(value), "<", 1), _TYPE_BY_SQL_TYPE)
+    return (
+        F.when(elements(value).isNotNull(), "array")
+        .when(members(value).isNotNull(), "object")
+        .otherwise(json_type(F.replace(F.to_json(value), F.lit(f'"{NUMBER_MARK}'))))
+    )
+
+
+def json_text(value: Column) -> Column:
+    """Write a VARIANT as JSON text, with every digit of its numbers."""
+
+    def spelled_out(stretch: Column, n: Column) -> Column:
+        return F.when(n % 2 == 0, stretch).otherwise(F.unhex(stretch).cast("string"))
+
+    def unmarked(text: Column) -> Column:
+        whole = F.array_join(F.transform(F.split(text, f'"?{DEEP_MARK}"?'), spelled_out), "")
+        is_marked = text.contains(NUMBER_MARK) | text.contains(NAME_MARK) | text.contains(DEEP_MARK)
+        return F.when(is_marked, F.regexp_replace(whole, _MARKED, "$1$2")).otherwise(text)
+
+    return bind(F.to_json(value), unmarked)
 
 
 def is_empty_value(valid_text: Column) -> Column:
@@ -80,6 +64,18 @@ def members(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def each_member(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a column of :func:`members` by one row per member, with ``field`` and ``value``."""
+    key, is_marked = F.col("field"), F.col("field").startswith(NAME_MARK)
+    long_name = F.col(column)[F.rtrim(key, F.lit("="))].cast("string")
+    return (
+        rows.select("*", F.explode(column).alias("field", "value"))
+        .where(~is_marked | key.endswith("="))
+        .withColumn("field", F.when(is_marked, long_name).otherwise(key))
+        .drop(column)
+    )
+
+
 def member(value: Column, name: str) -> Column:
     """Return one member of an object; null if it is absent or the value is no object."""
     return F.try_variant_get(value, f'$["{name}"]', "variant")
@@ -92,9 +88,5 @@ def elements(value: Column) -> Column:
 
 def string_of(value: Column) -> Column:
     """Return the text of a JSON string; null for any other value, numbers included."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def _type_name(clue: Column, names: dict[str, str]) -> Column:
-    lookup = F.create_map(*(F.lit(part) for entry in names.items() for part in entry))
-    return F.coalesce(F.try_element_at(lookup, clue), F.lit("number"))
+    text = value.try_cast("string")
+    return F.when(F.to_json(value).startswith('"') & ~text.startswith(NUMBER_MARK), text)

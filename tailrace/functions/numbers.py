@@ -5,22 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tailrace.functions.parsing import NUMBER_MARK
 from tailrace.series import MEASURE_TYPE
 
 # The JSON number grammar, without and with an exponent.
 _PLAIN_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?\z"
-_SCIENTIFIC_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?[eE][+-]?[0-9]+\z"
+_ANY_NUMBER = r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _ROUNDS_TO_ZERO = 1e-5
 
 
 def measure_of(text: Column) -> Column:
     """Read a JSON number as a measure, rounded half away from zero; null if it does not fit."""
-    value = text.try_cast(MEASURE_TYPE)
+    number = F.replace(text, F.lit(NUMBER_MARK))
     # Rescaling a value such as 1e-999999999 would take a decimal library minutes.
-    negligible = F.abs(text.try_cast("double")) < _ROUNDS_TO_ZERO
-    return F.when(text.rlike(_PLAIN_NUMBER), value).when(
-        text.rlike(_SCIENTIFIC_NUMBER),
-        F.when(negligible, F.lit(0).cast(MEASURE_TYPE)).otherwise(value),
+    negligible = F.abs(number.try_cast("double")) < _ROUNDS_TO_ZERO
+    return F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MEASURE_TYPE)).when(
+        number.rlike(_ANY_NUMBER), F.when(negligible, "0").otherwise(number).try_cast(MEASURE_TYPE)
     )
 
 
@@ -45,6 +45,15 @@ def sorted_values(value: Column) -> Column:
     return F.sort_array(F.collect_list(value))
 
 
+def rank_in(ascending: Column, value: Column) -> Column:
+    """Count the elements of an ascending array that do not exceed ``value``, by binary search."""
+
+    def advance(count: Column, stride: Column) -> Column:
+        return count + F.when(F.get(ascending, count + stride - 1) <= value, stride).otherwise(0)
+
+    return F.aggregate(F.lit([2**power for power in reversed(range(31))]), F.lit(0), advance)
+
+
 def quantile_of(ascending: Column, share: float) -> Column:
     """Interpolate the exact quantile of an ascending array; null for an empty one."""
     position = (F.array_size(ascending) - 1) * share

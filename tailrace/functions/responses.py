@@ -25,8 +25,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tailrace.functions.dates import day_of
-from tailrace.functions.documents import bind, string_of
+from tailrace.functions.documents import string_of
 from tailrace.functions.numbers import measure_of
+from tailrace.functions.parsing import bind
 from tailrace.series import MEASURES
 
 _RAW_RESPONSE = "struct<dams:variant>"

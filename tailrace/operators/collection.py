@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.functions.documents import is_empty_value, with_document
+from tailrace.functions.documents import is_empty_value
+from tailrace.functions.parsing import with_document
 
 REQUEST_KEY = ("run_id", "dam_id")
 REPLY_KEY = (*REQUEST_KEY, "attempt")

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.functions.documents import member, members, string_of, with_document
+from tailrace.functions.documents import json_text, member, members, string_of
+from tailrace.functions.parsing import with_document
 
 # Allowed strings per member name; a nested mapping describes a nested object.
 Pattern = Mapping[str, "Sequence[str] | Pattern"]
@@ -90,7 +91,7 @@ def normalize_envelopes(events: DataFrame) -> DataFrame:
             readable.alias("readable"),
             text("top", "source", DEFAULT_SOURCE).alias("source"),
             text("top", "detail-type", DEFAULT_DETAIL_TYPE).alias("detail_type"),
-            F.when(F.col("inner").isNotNull(), F.to_json("detail")).alias("detail"),
+            F.when(F.col("inner").isNotNull(), json_text(F.col("detail"))).alias("detail"),
             text("inner", "message", DEFAULT_MESSAGE).alias("message"),
         )
     )

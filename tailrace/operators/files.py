@@ -1,16 +1,16 @@
 """Facts about whole files, put together from the pieces in which they were read.
 
 A piece with a null ``first_seq`` is a whole file. Any other is a stretch of a large array, whose
-elements are numbered from there.
+elements are numbered from there. A piece with a ``part`` holds a stretch of one large response,
+and repeats whatever of that response stands around the stretch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.functions.documents import with_document
-from tailrace.operators.payloads import ACCEPTED, admitted_readings, describe_contents
+from tailrace.operators.payloads import ACCEPTED, admitted_readings, describe_contents, split_arrays
 
 _WORST_FIRST = ("unreadable", "empty", "malformed", ACCEPTED)
 
@@ -23,14 +23,10 @@ def inventory(files: DataFrame) -> DataFrame:
     return files.select(key, folder.alias("folder"), name.alias("file_name"), "n_bytes")
 
 
-def as_pieces(files: DataFrame) -> DataFrame:
-    """Treat rows that each hold a whole file as pieces."""
-    return files.withColumn("first_seq", F.lit(None).cast("bigint"))
-
-
 def describe_files(pieces: DataFrame) -> DataFrame:
     """Call each file ``json``, ``text`` or ``no_content``, with its JSON type and its length."""
     is_json = F.every(F.col("kind") == "json")
+    n_chars = F.when(~_repeats_response(), F.coalesce("part.n_chars", "n_chars"))
     return (
         describe_contents(pieces)
         .groupBy("object_key")
@@ -38,7 +34,7 @@ def describe_files(pieces: DataFrame) -> DataFrame:
             F.coalesce(F.max(F.nullif("kind", F.lit("json"))), F.lit("json")).alias("kind"),
             F.when(is_json, F.max("json_type")).alias("json_type"),
             # Each cut took away a comma and added two brackets.
-            (F.sum("n_chars") - F.count("*") + 1).alias("n_chars"),
+            (F.sum(n_chars) - F.count(n_chars) + 1).alias("n_chars"),
         )
     )
 
@@ -47,7 +43,8 @@ def file_verdicts(admitted: DataFrame) -> DataFrame:
     """Give each file the worst verdict of its pieces and, if accepted, their summed counts."""
     verdicts = F.lit(list(_WORST_FIRST))
     worst = F.element_at(verdicts, F.min(F.array_position(verdicts, F.col("verdict"))).cast("int"))
-    return admitted.groupBy("bucket", "object_key", "landed_at").agg(
+    counted = admitted.withColumn("n_responses", F.when(~_repeats_response(), F.col("n_responses")))
+    return counted.groupBy("bucket", "object_key", "landed_at").agg(
         worst.alias("verdict"),
         *(F.when(worst == ACCEPTED, F.sum(n)).alias(n) for n in ("n_responses", "n_readings")),
     )
@@ -60,16 +57,38 @@ def without_cut_files(rows: DataFrame, spoiled: DataFrame) -> DataFrame:
     return rows.where(F.col("first_seq").isNull()).unionByName(cut)
 
 
-def without_broken_arrays(pieces: DataFrame) -> DataFrame:
-    """Drop all pieces of a cut file if any one shows that the file is not valid JSON."""
-    parsed = with_document(_cut(pieces), F.col("content"))
-    return without_cut_files(pieces, parsed.where(F.col("document").isNull()))
+def array_elements(pieces: DataFrame) -> DataFrame:
+    """Do :func:`split_arrays` on pieces, of which a response's first part has its ``whole`` text."""
+    split = split_arrays(pieces)
+    return split.withColumns(
+        {
+            "n_entries": F.col("n_entries") + _part_start("dam_pos"),
+            "response": F.when(F.col("part").isNull(), F.col("response")).otherwise(F.col("whole")),
+        }
+    ).drop("whole")
+
+
+def joined_parts(elements: DataFrame) -> DataFrame:
+    """Make one row of the :func:`array_elements` that are parts of the same response."""
+    in_parts = elements.where(F.col("part").isNotNull()).drop("part")
+    merged = ["n_entries", "response"]
+    joined = in_parts.groupBy(*in_parts.drop(*merged).columns)
+    joined = joined.agg(*(F.max(name).alias(name) for name in merged))
+    return elements.where(F.col("part").isNull()).drop("part").unionByName(joined)
+
+
+def without_repeats(rows: DataFrame, of_response: Column, of_entry: Column) -> DataFrame:
+    """Drop what later parts say again about their response, or about their entry."""
+    repeats_entry = _part_start("resource_pos") > 0
+    return rows.where(~(of_response & _repeats_response() | of_entry & repeats_entry))
 
 
 def renumbered(rows: DataFrame) -> DataFrame:
-    """Count ``seq`` from the start of each file instead of each piece."""
-    seq = F.col("seq") + F.coalesce("first_seq", F.lit(0))
-    return rows.withColumn("seq", seq).drop("first_seq")
+    """Count ``seq``, ``dam_pos`` and ``resource_pos`` as in the file instead of the piece."""
+    starts = {name: _part_start(name) for name in ("dam_pos", "resource_pos")}
+    starts["seq"] = F.coalesce("first_seq", F.lit(0))
+    places = {name: F.col(name) + start for name, start in starts.items() if name in rows.columns}
+    return rows.withColumns(places).drop("first_seq", "part")
 
 
 def accepted_readings(admitted: DataFrame) -> DataFrame:
@@ -78,5 +97,13 @@ def accepted_readings(admitted: DataFrame) -> DataFrame:
     return renumbered(admitted_readings(without_cut_files(admitted, spoiled)))
 
 
+def _part_start(name: str) -> Column:
+    return F.coalesce(F.col("part")[name], F.lit(0))
+
+
+def _repeats_response() -> Column:
+    return (_part_start("dam_pos") > 0) | (_part_start("resource_pos") > 0)
+
+
 def _cut(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("first_seq").isNotNull())

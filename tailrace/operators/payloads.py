@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tailrace.frames import with_costly_column
 from tailrace.functions.documents import (
+    each_member,
     elements,
     is_empty_value,
+    json_text,
     json_type,
     member,
     variant_type,
-    with_document,
 )
+from tailrace.functions.parsing import with_document
 from tailrace.functions.responses import (
     decode_response,
     decode_responses,
@@ -53,7 +55,7 @@ def split_arrays(files: DataFrame) -> DataFrame:
         *_carried(files), F.posexplode(items).alias("seq", "element")
     )
     is_element = F.col("element").isNotNull()
-    return split.withColumn("response", F.to_json("element")).select(
+    return split.withColumn("response", json_text(F.col("element"))).select(
         *_carried(files),
         F.when(is_element, F.col("seq")).alias("seq"),
         F.when(is_element, json_type(F.col("response"))).alias("json_type"),
@@ -148,8 +150,8 @@ def unnest_readings(responses: DataFrame) -> DataFrame:
     )
 
 
-def field_census(files: DataFrame) -> DataFrame:
-    """Count which members occur at each level of the feed, with which JSON types, and when."""
+def feed_objects(files: DataFrame) -> DataFrame:
+    """List each file's ``objects`` by ``level``: its responses, dam entries and readings."""
 
     def joined(lists: Column) -> Column:
         return F.flatten(F.array_compact(lists))
@@ -163,15 +165,15 @@ def field_census(files: DataFrame) -> DataFrame:
         "dam": joined(to_entries["dams"]),
         "reading": joined(joined(to_readings["dams"])["resources"]),
     }
+    parsed = with_document(files, F.col("content")).withColumns(levels)
+    return parsed.unpivot(_carried(files), list(levels), "level", "objects")
+
+
+def field_census(objects: DataFrame) -> DataFrame:
+    """Count which members occur in the :func:`feed_objects`, with which JSON types, and when."""
     file = ["object_key", "landed_at"]
-    found = (
-        with_document(files, F.col("content"))
-        .withColumns(levels)
-        .unpivot(file, list(levels), "level", "objects")
-        .select(*file, "level", F.explode("objects").alias("object"))
-        .select(*file, "level", F.explode("object").alias("field", "value"))
-        .withColumn("json_type", variant_type(F.col("value")))
-    )
+    single = objects.select(*file, "level", F.explode("objects").alias("object"))
+    found = each_member(single, "object").withColumn("json_type", variant_type(F.col("value")))
     per_file = found.groupBy("level", "field", "json_type", *file).count()
     return per_file.groupBy("level", "field", "json_type").agg(
         F.sum("count").alias("n_values"),

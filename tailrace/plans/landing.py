@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from tailrace.jobs.archive import compact_landing, take_inventory
 from tailrace.operators import payloads
-from tailrace.operators.files import (
-    describe_files,
-    file_verdicts,
-    renumbered,
-    without_broken_arrays,
-)
+from tailrace.operators.files import describe_files, file_verdicts, renumbered, without_repeats
 from tailrace.plans.trial import landed_pieces, trial_landing, trial_warehouse
 
 
@@ -39,21 +34,19 @@ def snapshot_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every defect that keeps a file from loading, with its place and reason."""
-    return _by_place(payloads.list_defects(_arrays(spark, data_dir)))
+    defects = payloads.list_defects(landed_pieces(spark, data_dir))
+    return _by_place(without_repeats(defects, F.isnull("dam_pos"), F.isnull("resource_pos")))
 
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one typed row per reading of each well-formed response, also in rejected files."""
-    return _by_place(payloads.salvage_readings(_arrays(spark, data_dir)))
+    return _by_place(payloads.salvage_readings(landed_pieces(spark, data_dir)))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal drift in the feed: which members occur, with which JSON types, and since when."""
-    return payloads.field_census(_arrays(spark, data_dir))
-
-
-def _arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return without_broken_arrays(landed_pieces(spark, data_dir))
+    objects, level = payloads.feed_objects(landed_pieces(spark, data_dir)), F.col("level")
+    return payloads.field_census(without_repeats(objects, level == "response", level == "dam"))
 
 
 def _by_place(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tailrace.plans.trial import ANALYSIS_DATE, landed_pieces
 from tailrace.schemas import DAM_ANALYSIS, HISTORY, LANDING_OBJECTS, LATEST, REGISTRY
 from tailrace.series import DAM_SERIES, HORIZONS, Horizon
 from tailrace.sources.dataset import read_table
+from tailrace.sources.scratch import materialize
 
 
 def scan_registry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def reject_empty_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the readings of all accepted files in the columns of the snapshot table."""
-    return LATEST.conform(accepted_readings(admit_files(landed_pieces(spark, data_dir))))
+    admitted = materialize(admit_files(landed_pieces(spark, data_dir)))
+    return LATEST.conform(accepted_readings(admitted))
 
 
 def project_history(spark: SparkSession, data_dir: str) -> DataFrame:

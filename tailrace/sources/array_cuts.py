@@ -73,6 +73,19 @@ def element_ranges(uri: str, files: DataFrame, total_bytes: int, chunk_bytes: in
     )
 
 
+def structural_marks(file: pa.NativeFile, offset: int, n_bytes: int) -> tuple[np.ndarray, ...]:
+    """Find a chunk's quotes, brackets and commas: places, bytes, and if quotes so far are odd."""
+    codes = np.frombuffer(_without_escapes(file, offset, n_bytes), np.uint8)
+    places = np.flatnonzero(np.isin(codes, list(b'"[]{},')))
+    marks = codes[places]
+    return offset + places, marks, np.logical_xor.accumulate(marks == ord('"'))
+
+
+def depth_steps(marks: np.ndarray) -> np.ndarray:
+    """Give 1 for an opening bracket, -1 for a closing one and 0 for any other mark."""
+    return np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))
+
+
 def _start(byte: Column, position: Column) -> Column:
     return F.struct(byte.cast("bigint").alias("start"), position.cast("bigint").alias("first_seq"))
 
@@ -84,14 +97,11 @@ def _summarise(uri: str, chunk_bytes: int, chunks: Batches) -> Batches:
         for chunk in batch.to_pylist():
             offset = chunk["offset"]
             with store.open_input_file(f"{root}/{chunk['path']}") as file:
-                text = _without_escapes(file, offset, chunk_bytes)
-            codes = np.frombuffer(text, np.uint8)
-            places = np.flatnonzero(np.isin(codes, list(b'"[]{},')))
-            marks = codes[places]
-            flipped = np.logical_xor.accumulate(marks == ord('"'))
-            chunk |= {"opens_array": text.lstrip().startswith(b"["), "n_quotes": text.count(b'"')}
+                places, marks, flipped = structural_marks(file, offset, chunk_bytes)
+                opens_array = not offset and file.read_at(chunk_bytes, 0).lstrip().startswith(b"[")
+            chunk |= {"opens_array": opens_array, "n_quotes": np.count_nonzero(marks == ord('"'))}
             both = [
-                {**chunk, "starts_in_string": guess, **_nesting(marks[bare], offset + places[bare])}
+                {**chunk, "starts_in_string": guess, **_nesting(marks[bare], places[bare])}
                 for guess, bare in ((False, ~flipped), (True, flipped))
             ]
             yield pa.RecordBatch.from_pylist(both, _SUMMARY)
@@ -108,7 +118,7 @@ def _without_escapes(file: pa.NativeFile, offset: int, n_bytes: int) -> bytes:
 
 def _nesting(marks: np.ndarray, places: np.ndarray) -> dict[str, int]:
     """Sum up brackets and commas: the change in depth, and the commas that lie least deep."""
-    steps = np.isin(marks, list(b"[{")).astype(np.int64) - np.isin(marks, list(b"]}"))
+    steps = depth_steps(marks)
     is_comma = marks == ord(",")
     depths = np.cumsum(steps)[is_comma]
     if not len(depths):

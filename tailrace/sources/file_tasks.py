@@ -6,19 +6,22 @@ Each function takes the folder's URI and batches of rows whose ``path`` is relat
 from __future__ import annotations
 
 import errno
+import os
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
 
-ENTRY = "path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
+ENTRY = "path string, unvisited boolean, n_bytes bigint, modified_micros bigint"
 
 _READ_BATCH_BYTES = 32 * 2**20
+_LARGEST_VALUE = 2**30
 
 
 def connect(uri: str) -> tuple[fs.FileSystem, str]:
@@ -28,18 +31,16 @@ def connect(uri: str) -> tuple[fs.FileSystem, str]:
     return store, root.rstrip("/")
 
 
-def walk(uri: str, budget: int, folders: Batches) -> Batches:
-    """List the files below each folder. After ``budget`` entries, list the folders still to do."""
+def walk(uri: str, budget: int, paths: Batches) -> Batches:
+    """List the files at or below each path, in batches of at most ``budget`` rows.
+
+    After that many entries, what is still to be looked at is listed as ``unvisited``.
+    """
     store, root = connect(uri)
-    for batch in folders:
-        for start in batch["path"].to_pylist():
-            waiting, seen = deque([fs.FileInfo(f"{root}/{start}".rstrip("/"))]), 0
-            while waiting and seen < budget:
-                entries = store.get_file_info(fs.FileSelector(waiting.popleft().path))
-                waiting.extend(entry for entry in entries if entry.type == fs.FileType.Directory)
-                seen += len(entries)
-                yield _entries(root, (entry for entry in entries if entry.is_file))
-            yield _entries(root, waiting)
+    for batch in paths:
+        starts = store.get_file_info([f"{root}/{p}".rstrip("/") for p in batch["path"].to_pylist()])
+        found = (entry for start in starts for entry in _below(store, start, budget))
+        yield from (_entries(root, page) for page in batched(found, budget))
 
 
 def look_up(uri: str, paths: Batches) -> Batches:
@@ -62,27 +63,39 @@ def look_up(uri: str, paths: Batches) -> Batches:
 
 
 def read_ranges(uri: str, ranges: Batches) -> Batches:
-    """Add ``data``, the bytes from ``start`` up to ``end``; null without a file or an ``end``."""
+    """Add ``data``, the bytes from ``start`` to ``end`` less the ``gaps``, or null without a file.
+
+    Also add ``whole``, the same bytes with the gaps, for the rows that have ``wants_whole``.
+    """
     store, root = connect(uri)
 
-    def read(path: str, start: int, end: int | None) -> bytes | None:
-        if end is None:
-            return None
+    def read(path: str, start: int, end: int, gaps: Sequence[int] | None) -> bytes | None:
+        gaps = gaps or ()
+        if end - start + sum(gaps[::2]) - sum(gaps[1::2]) > _LARGEST_VALUE:
+            raise ValueError(f"{path} holds a JSON value that is too large to be read")
         try:
             with store.open_input_file(f"{root}/{path}") as file:
-                return file.read_at(end - start, start)
+                return read_around(file, start, end, gaps)
         except FileNotFoundError:
             return None
 
     for batch in ranges:
-        held, n_bytes = [], 0
-        for n_done, wanted in enumerate(batch.select(["path", "start", "end"]).to_pylist(), 1):
-            held.append(read(**wanted))
-            n_bytes += len(held[-1] or b"")
+        wanted = batch.select(["path", "start", "end", "gaps", "wants_whole"]).to_pydict().values()
+        data, whole, n_bytes = [], [], 0
+        for n_done, (*span, gaps, wants_whole) in enumerate(zip(*wanted, strict=True), 1):
+            data.append(read(*span, gaps))
+            whole.append(read(*span, None) if wants_whole else None)
+            n_bytes += len(data[-1] or b"") + len(whole[-1] or b"")
             if n_bytes >= _READ_BATCH_BYTES or n_done == len(batch):
-                rows = batch.slice(n_done - len(held), len(held))
-                yield rows.append_column("data", pa.array(held, pa.binary()))
-                held, n_bytes = [], 0
+                rows = batch.slice(n_done - len(data), len(data))
+                rows = rows.append_column("data", pa.array(data, pa.binary()))
+                yield rows.append_column("whole", pa.array(whole, pa.binary()))
+                data, whole, n_bytes = [], [], 0
+
+
+def read_around(file: pa.NativeFile, start: int, end: int, gaps: Sequence[int]) -> bytes:
+    """Read a range of an open file without its ``gaps``, which alternate starts and ends."""
+    return b"".join(file.read_at(high - low, low) for low, high in batched([start, *gaps, end], 2))
 
 
 def write_files(uri: str, drafts_uri: str, files: Batches) -> Batches:
@@ -101,12 +114,37 @@ def write_files(uri: str, drafts_uri: str, files: Batches) -> Batches:
         yield batch.drop_columns(["content"])
 
 
+def _below(store: fs.FileSystem, start: fs.FileInfo, budget: int) -> Iterator[fs.FileInfo]:
+    if start.is_file:
+        yield start
+    waiting, seen = deque([start] if start.type == fs.FileType.Directory else []), 0
+    while waiting and seen < budget:
+        for entry in _children(store, waiting.popleft().path):
+            seen += 1
+            if entry.type == fs.FileType.Unknown and seen <= budget:
+                entry = store.get_file_info(entry.path)
+            if entry.type == fs.FileType.Directory and seen <= budget:
+                waiting.append(entry)
+            else:
+                yield entry
+    yield from waiting
+
+
+def _children(store: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """Stream the bare names of a mounted folder. Arrow lists a remote one only as a whole."""
+    if isinstance(store, fs.LocalFileSystem):
+        with os.scandir(folder) as names:
+            yield from (fs.FileInfo(name.path) for name in names)
+    else:
+        yield from store.get_file_info(fs.FileSelector(folder))
+
+
 def _entries(root: str, found: Iterable[fs.FileInfo]) -> pa.RecordBatch:
     found = list(found)
     return pa.record_batch(
         {
             "path": pa.array([entry.path[len(root) + 1 :] for entry in found], pa.string()),
-            "is_folder": pa.array([not entry.is_file for entry in found], pa.bool_()),
+            "unvisited": pa.array([not entry.is_file for entry in found], pa.bool_()),
             "n_bytes": pa.array([entry.size for entry in found], pa.int64()),
             "modified_micros": pa.array([(e.mtime_ns or 0) // 1000 for e in found], pa.int64()),
         }

@@ -10,18 +10,20 @@ from __future__ import annotations
 import posixpath
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tailrace.frames import share_out, spread, union_all
-from tailrace.functions.documents import MAX_DOCUMENT_BYTES, is_empty_value
-from tailrace.operators.files import as_pieces
+from tailrace.functions.documents import is_empty_value
 from tailrace.sources import file_tasks
 from tailrace.sources.array_cuts import element_ranges
 from tailrace.sources.filesystem import StorePath
-from tailrace.sources.scratch import materialize, new_folder
+from tailrace.sources.response_cuts import CUT, NOT_JSON, PART, cut_content, cut_further
+from tailrace.sources.scratch import materialize
 
-# A task that has seen this many entries hands its unvisited folders back to be shared out.
+# A task that has seen this many entries hands what it has not visited back to be shared out.
 LISTING_BUDGET = 50_000
 PIECE_BYTES = 4 * 2**20
 
@@ -61,14 +63,14 @@ class LandingArea:
     def list_files(self, budget: int = LISTING_BUDGET) -> DataFrame:
         """List every file as ``(path, object_key, bucket, landed_at, n_bytes)``."""
         walk = partial(file_tasks.walk, self._folder.existing().uri, budget)
-        folders = self._spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+        paths = self._spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
         passes = []
         while True:
-            passes.append(materialize(folders.mapInArrow(walk, file_tasks.ENTRY)))
-            folders = passes[-1].where("is_folder").select("path")
-            if folders.isEmpty():
-                return self._identify(union_all(passes).where(~F.col("is_folder")))
-            folders = share_out(folders)
+            passes.append(materialize(paths.mapInArrow(walk, file_tasks.ENTRY)))
+            paths = passes[-1].where("unvisited").select("path")
+            if paths.isEmpty():
+                return self._identify(union_all(passes).where(~F.col("unvisited")))
+            paths = share_out(paths)
 
     def find_files(self, names: DataFrame) -> DataFrame:
         """Like :meth:`list_files`, but look up only the given ``(bucket, object_key)`` rows."""
@@ -76,40 +78,44 @@ class LandingArea:
         look_up = partial(file_tasks.look_up, self._folder.existing().uri)
         return self._identify(materialize(paths.mapInArrow(look_up, file_tasks.ENTRY)))
 
-    def read_pieces(self, files: DataFrame | None = None) -> DataFrame:
-        """Read listed files, or all, as ``(object_key, bucket, landed_at, first_seq, content)``.
+    def read_pieces(self, files: DataFrame | None = None, with_whole: bool = False) -> DataFrame:
+        """Read listed files, or all: key, bucket, landing time, ``first_seq``, ``part``, content.
 
         Most files come whole, with a null ``first_seq``. A JSON array above ``piece_bytes`` comes
-        as several shorter arrays, each with the position of its first element; the file is valid
-        exactly if all of them are. ``content`` is null if it has vanished, is not UTF-8, or can
-        be neither cut nor parsed whole.
+        as several shorter arrays, each with the position of its first element, and a response of
+        twice that size in parts; the file is valid exactly if all of them are. A large stretch that
+        is plainly not JSON is only counted. ``content`` is null if it has vanished or is not UTF-8.
+        ``with_whole`` adds the text of a response in parts to its first part, as ``whole``.
         """
         files = self.list_files() if files is None else files
         is_large = F.col("n_bytes") > self._piece_bytes
         start, end, size = F.col("start"), F.col("end"), F.col("n_bytes")
-        ranges = files.where(~is_large).withColumns(
-            {"start": F.lit(0), "end": size, "first_seq": F.lit(None).cast("bigint")}
-        )
+        cut_schema = from_arrow_schema(CUT)
+        uncut = {field.name: F.lit(None).cast(field.dataType) for field in cut_schema[1:]}
+        ranges = files.where(~is_large).withColumns(uncut | {"start": F.lit(0), "end": size})
         all_bytes, large_bytes = files.agg(F.sum(size), F.sum(F.when(is_large, size))).first()
         if large_bytes:
-            large = files.where(is_large)
-            cut = element_ranges(self._folder.uri, large, large_bytes, self._piece_bytes)
+            large, uri = files.where(is_large), self._folder.uri
+            cut = share_out(element_ranges(uri, large, large_bytes, self._piece_bytes))
+            cut = cut.mapInArrow(partial(cut_further, uri, self._piece_bytes), cut_schema)
             ranges = ranges.unionByName(large.join(cut, "path"))
 
-        wanted = ranges.withColumn("end", F.when(end - start <= MAX_DOCUMENT_BYTES, end))
+        is_counted = F.col("part.n_chars").isNotNull()
+        wanted = ranges.withColumn("wants_whole", F.lit(with_whole) & is_counted & ~F.col("refuted"))
         read = share_out(wanted, all_bytes or 0).mapInArrow(
             partial(file_tasks.read_ranges, self._folder.uri),
-            wanted.withColumn("data", F.lit(None).cast("binary")).schema,
-        )
-        text = F.concat(
-            F.when(start > 0, "[").otherwise(""),
-            F.try_validate_utf8(F.col("data").cast("string")),
-            F.when(end < size, "]").otherwise(""),
+            wanted.withColumns(dict.fromkeys(["data", "whole"], F.lit(None).cast("binary"))).schema,
         )
+        text = _as_array("data")
         # Nothing beside a comma is a syntax error, which the added brackets must not hide.
         is_hollow = (end - start < size) & is_empty_value(text)
-        content = F.when(is_hollow, F.translate(text, "[]", "  ")).otherwise(text)
-        return read.select(*_IDENTITY, "first_seq", content.alias("content"))
+        content = (
+            F.when(F.col("refuted"), F.when(is_counted, NOT_JSON))
+            .when(is_hollow, F.translate(text, "[]", "  "))
+            .otherwise(text)
+        )
+        whole = [F.btrim(_as_array("whole"), F.lit("[] \t\r\n")).alias("whole")] * with_whole
+        return read.select(*_IDENTITY, "first_seq", "part", content.alias("content"), *whole)
 
     def _locate(self, names: DataFrame) -> DataFrame:
         key = F.col("object_key")
@@ -160,11 +166,26 @@ class RestoredLandingArea(LandingArea):
 def pieces_of(objects: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """Give the rows of :meth:`LandingArea.read_pieces` for a table that holds each file's content.
 
-    Files of ordinary size stay as they are. Any larger ones are written out to be cut.
+    The table is scanned once. Files of ordinary size never leave the JVM. A larger one is cut in
+    the task that holds it, and only if it is valid JSON, so no piece is spoiled by another.
     """
-    is_large = F.coalesce(F.octet_length("content") > piece_bytes, F.lit(False))
-    if not objects.agg(F.max(is_large)).first()[0]:
-        return as_pieces(spread(objects))
-    folder = new_folder(objects.sparkSession, "large-files")
-    cut = RestoredLandingArea(objects.where(is_large), folder, piece_bytes).read_pieces()
-    return as_pieces(spread(objects.where(~is_large))).unionByName(cut)
+    piece = pa.struct([("first_seq", pa.int64()), ("part", PART), ("content", pa.string())])
+
+    def cut_each(contents: pa.Array) -> pa.Array:
+        cuts = (cut_content(c.as_buffer(), piece_bytes) if c.is_valid else None for c in contents)
+        return pa.array(cuts, pa.list_(piece))
+
+    large = F.when(F.octet_length("content") > piece_bytes, F.col("content"))
+    cut = F.arrow_udf(cut_each, from_arrow_type(pa.list_(piece)))(large)
+    pieces = spread(objects).withColumn("piece", F.explode_outer(cut))
+    content = F.coalesce("piece.content", "content").alias("content")
+    return pieces.select(*_IDENTITY, "piece.first_seq", "piece.part", content)
+
+
+def _as_array(data: str) -> Column:
+    """Read a range's bytes as text, with a bracket on each side where it was cut."""
+    return F.concat(
+        F.when(F.col("start") > 0, "[").otherwise(""),
+        F.try_validate_utf8(F.col(data).cast("string")),
+        F.when(F.col("end") < F.col("n_bytes"), "]").otherwise(""),
+    )

@@ -17,6 +17,14 @@ def events(spark, envelopes):
     return frame(spark, BUS_EVENTS, [(n, NOON, text) for n, text in enumerate(envelopes)])
 
 
+def test_long_messages_and_numbers_are_kept(spark):
+    message = "x" * 21_000_000
+    detail = f'{{"limit":1e400,"message":"{message}"}}'
+    found = normalize_envelopes(events(spark, [f'{{"source": 1e5, "detail": {detail}}}']))
+    ((*first, found_detail, found_message),) = rows_of(found.drop("detail_type"))
+    assert (*first, found_detail == detail, found_message == message) == (0, True, None, True, True)
+
+
 def test_defaults_stand_in_for_absent_members_only(spark):
     envelopes = [
         {},

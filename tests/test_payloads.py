@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tailrace.frames import literal_frame
 from tailrace.functions.dates import day_of
+from tailrace.functions.parsing import MAX_DEPTH
 from tailrace.operators import payloads
 from tailrace.schemas import LANDING_OBJECTS
 from tests.support import NOON, canonical_json, day, frame, reading, response, rows_of, snapshot
@@ -29,6 +30,7 @@ def test_only_one_strict_value_is_json(files):
     valid = {" \n[1]\t\r": "array", "-0.5e3": "number", '"]"': "string", "null": "null"}
     valid |= {"true": "boolean", '{"a": 1, "a": 2}': "object", '{"": []}': "object"}
     invalid = ["1 2", "1,2", "1]", "1],[2", "{} x", "{}}", "[1,]", "{'a': 1}", "NaN", "[Infinity]"]
+    invalid += ["01e5", "{1e5: 1}", "[1e5e5]", "[--1e5]", "[1.e5]", "1e", '[""1e5]']
     invalid += ["01", "1.", "+1", '"a\tb"', "﻿{}", "{}\x00", "{}\x0c", "{} // note", " ", "TRUE"]
     found = rows_of(payloads.describe_contents(files([*valid, *invalid])), "key", "json_type")
     assert dict(found) == {**valid, **dict.fromkeys(invalid)}
@@ -55,6 +57,10 @@ def test_measures_round_half_away_from_zero(files):
         "5e-05": "0.0001",
         '"-2.5E+3"': "-2500",
         "99999999999999.99994": "99999999999999.9999",
+        "9.99999999999999999e13": "99999999999999.9999",
+        "1.23456789012345678e13": "12345678901234.5678",
+        "0.00004" + "9" * 40: "0",
+        "-0.00005" + "0" * 2000: "-0.0001",
         '"0e999"': "0",
         '"1e-999999999"': "0",
         '"0.' + "0" * 60 + '1"': "0",
@@ -112,6 +118,45 @@ def test_splitting_keeps_every_element_and_its_value(files):
     assert canonical_json(found[5][2]) == '{"dams": null}'
 
 
+def test_splitting_keeps_every_digit(files):
+    numbers = ["1e400", "-1.5E-400", "1" * 60, '"1e5,"', '{"a\\" 1e5]":[2e0]}']
+    split = payloads.split_arrays(files([f"[{' , '.join(numbers)}]"]))
+    assert rows_of(split, "seq", "response") == list(enumerate(numbers))
+    assert rows_of(split.where("seq < 3"), "json_type") == [("number",)] * 3
+    numeric_id = snapshot(GOOD).replace('"d"', "1e5")
+    assert rows_of(payloads.list_defects(files([numeric_id])), "field") == [("dam_id",)]
+
+
+@pytest.mark.parametrize(
+    ("name", "value"),
+    [
+        pytest.param("note", f'"{"x" * 21_000_000}"', id="long string"),
+        pytest.param("n" * 60_000, "1e5", id="long name"),
+        pytest.param("deep", "[" * 1100 + "]" * 1100, id="deep"),
+        pytest.param("deep", '[{"é]":' * 20_000 + "1e400" + "},[[2]]]" * 20_000, id="deeper"),
+        *(pytest.param("edge", "[" * n + "]" * n, id=str(n)) for n in (MAX_DEPTH - 3, MAX_DEPTH - 2)),
+    ],
+)
+def test_a_limit_of_the_parser_is_no_syntax_error(spark, name, value):
+    extra = f'{{"{name}":{value}}}'
+    rows = [("sound", "b", NOON, f"[{extra}, {json.dumps(GOOD)}]")]
+    rows += [("lax", "b", NOON, f"[{extra}, 'a']"), ("short", "b", NOON, f"[{extra}")]
+    landed = frame(spark, LANDING_OBJECTS, rows)
+    verdicts = rows_of(payloads.admit_files(landed), "object_key", "verdict")
+    assert verdicts == [("lax", "unreadable"), ("short", "unreadable"), ("sound", "accepted")]
+    landed = frame(spark, LANDING_OBJECTS, rows[:1])
+    ((kept,),) = rows_of(payloads.split_arrays(landed).where("seq = 0"), "response")
+    fields = rows_of(payloads.field_census(payloads.feed_objects(landed)), "level", "field")
+    assert (kept == extra, ("response", name) in fields, len(fields)) == (True, True, 10)
+
+
+def test_a_value_that_cannot_be_held_fails_the_job_by_name(spark):
+    huge = F.concat(F.lit('["'), F.repeat("bucket", 2**27), F.lit('"]'))
+    landed = frame(spark, LANDING_OBJECTS, [("huge.json", "b")]).withColumn("content", huge)
+    with pytest.raises(Exception, match="too large to be read.*huge.json"):
+        rows_of(payloads.admit_files(landed), "verdict")
+
+
 def test_days(spark):
     real = ["0001-01-01", "1582-10-10", "2024-02-29T23:59:59-12:00", "9999-12-31", "2024-11-1599"]
     unreal = ["0000-01-01", "2023-02-29", "2024-13-01", "2024-1-1", "2024", " 2024-11-15", "", None]
@@ -123,5 +168,6 @@ def test_days(spark):
 
 def test_the_census_names_every_kind_of_number(spark):
     content = '[{"n": 1}, {"n": -0.5}, {"n": 1e400}, {"n": 99999999999999999999}, {"n": "1"}, 7]'
-    census = payloads.field_census(frame(spark, LANDING_OBJECTS, [("k", "b", NOON, content)]))
+    landed = frame(spark, LANDING_OBJECTS, [("k", "b", NOON, content)])
+    census = payloads.field_census(payloads.feed_objects(landed))
     assert rows_of(census, "json_type", "n_values") == [("number", 4), ("string", 1)]
