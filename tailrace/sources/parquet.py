@@ -6,9 +6,9 @@ new layer. An upsert adds a layer with just its own rows, and a read lets later
 earlier ones by key. A day's load, whose corrections reach into every year of the history, thus
 writes one day's rows instead of rewriting the table.
 
-When layers pile up they are folded into one that is bucketed by dam. From then on a read shuffles
-only the later layers, never the bulk of the table, and each dam's rows lie together, which lets
-per-dam aggregates shrink before their shuffle.
+A table of readings is bucketed by dam once, when its first rows meet their first upsert, and layers
+that pile up are folded into a bucketed one. A read thus shuffles only the later layers, never the
+bulk of the table, and each dam's rows lie together, so per-dam aggregates shrink before a shuffle.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tailrace.frames import union_all
 from tailrace.operators.merge import last_by, overlay
 from tailrace.schemas import OUTPUT_TABLES, TableSpec
+from tailrace.series import READING_KEY
 from tailrace.sources.filesystem import StorePath
 from tailrace.sources.manifests import Manifest, Manifests
 from tailrace.sources.warehouse import Table, Warehouse
@@ -35,6 +36,7 @@ _REWRITE_SHARE = 0.25
 _BUCKET_BYTES = 256 * 2**20
 _MAX_BUCKETS = 100_000
 _LAYER_PREFIX = "layer-"
+_BUCKET_IN_FILE_NAME = r"_(\d+)\."
 
 
 class _Layer(NamedTuple):
@@ -65,7 +67,7 @@ class ParquetTable(Table):
 
     def read(self, since: dt.date | None = None, dam_id: str | None = None) -> DataFrame:
         layers = self._current_layers()
-        return self._narrow(self._merge(layers) if layers else self._no_rows(), since, dam_id)
+        return self._narrow(self._merge(list(map(self._scan, layers))), since, dam_id)
 
     def replace(self, rows: DataFrame) -> None:
         self._manifests.publish(self._manifests.newest(), [self._write(rows)])
@@ -75,11 +77,16 @@ class ParquetTable(Table):
         previous = self._manifests.newest()
         added = self._write(rows)
         layers = [*self._layers(previous), added]
-        if len(layers) > MAX_LAYERS:
+        if len(layers) > 1 and self.spec.keys == READING_KEY and not layers[0].buckets:
+            layers = [self._rewrite(layers)]
+        elif len(layers) > MAX_LAYERS:
             layers = self._fold_newest(layers)
         self._manifests.publish(previous, layers)
         return self._scan(added)
 
+    def version(self) -> int:
+        return self._manifests.newest().number
+
     def existing(self) -> ParquetTable:
         """Return this table, or raise if it has never been written."""
         if not self._current_layers():
@@ -102,6 +109,16 @@ class ParquetTable(Table):
         names = (name for name in self._folder.child_names() if name.startswith(_LAYER_PREFIX))
         return [f"{self._folder}/{name}" for name in names if name not in listed]
 
+    def _read_around(self, dam_ids: DataFrame) -> DataFrame:
+        def touched_part(layer: _Layer) -> DataFrame:
+            if not layer.buckets:
+                return self._scan(layer)
+            buckets = dam_ids.select(F.pmod(F.hash("dam_id"), F.lit(layer.buckets))).distinct()
+            bucket = F.regexp_extract("_metadata.file_name", _BUCKET_IN_FILE_NAME, 1).cast("int")
+            return self._scan(layer).where(bucket.isin([row[0] for row in buckets.collect()]))
+
+        return self._merge(list(map(touched_part, self._current_layers())))
+
     def _layers(self, manifest: Manifest) -> list[_Layer]:
         if manifest.number:
             return [_Layer(*entry) for entry in manifest.content]
@@ -125,6 +142,8 @@ class ParquetTable(Table):
     def _scan(self, layer: _Layer) -> DataFrame:
         if not layer.buckets:
             return self.spark.read.schema(self.spec.ddl).parquet(self._locate(layer))
+        # Without this, buckets by dam do not serve a join on dam and day.
+        self.spark.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
         with self._catalog_name() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.spec.ddl}) USING parquet"
@@ -139,16 +158,16 @@ class ParquetTable(Table):
         self.spec.conform(rows).write.parquet(self._locate(layer))
         return layer
 
-    def _merge(self, layers: Sequence[_Layer]) -> DataFrame:
-        base, *later = map(self._scan, layers)
+    def _merge(self, scans: Sequence[DataFrame]) -> DataFrame:
+        base, *later = scans or [self._no_rows()]
         if not later:
             return base
-        changes = later[0]
-        if len(later) > 1:
-            numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(later))
-            changes = last_by(union_all(numbered), self.spec.keys, ["_layer"]).drop("_layer")
+        changes = later[0] if len(later) == 1 else self._newest_rows(_numbered(later))
         return overlay(base, changes, self.spec.keys)
 
+    def _newest_rows(self, numbered: DataFrame) -> DataFrame:
+        return last_by(numbered, self.spec.keys, ["_layer"]).drop("_layer")
+
     def _fold_newest(self, layers: list[_Layer]) -> list[_Layer]:
         sizes = list(map(self._n_bytes, layers))
         kept = len(layers) - 2
@@ -160,7 +179,8 @@ class ParquetTable(Table):
         by_size = sum(map(self._n_bytes, layers)) // _BUCKET_BYTES
         buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
         layer = _Layer(_LAYER_PREFIX + uuid.uuid4().hex, buckets)
-        rows = self._merge(layers).repartition(buckets, *self._bucket_by)
+        numbered = _numbered(list(map(self._scan, layers)))
+        rows = self._newest_rows(numbered.repartition(buckets, *self._bucket_by))
         writer = rows.write.bucketBy(buckets, self._bucket_by).sortBy(*self.spec.keys)
         with self._catalog_name() as name:
             writer.saveAsTable(name, "parquet", path=self._locate(layer))
@@ -198,3 +218,7 @@ class ParquetWarehouse(Warehouse):
         names = (name for name in root.child_names() if (root / f"{name}/manifests").exists())
         tables = (self.table(TableSpec(name, columns={})) for name in names)
         return [folder for table in tables for folder in table.unlisted_folders()]
+
+
+def _numbered(scans: Sequence[DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(scans))

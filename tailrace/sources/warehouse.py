@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,21 +33,27 @@ class Table(ABC):
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Insert or overwrite ``rows``, which must be unique by key, and return a fixed copy."""
 
-    def read_dams(
-        self, rows: DataFrame, per_dam: Callable[[DataFrame], DataFrame] = lambda stored: stored
-    ) -> DataFrame:
-        """Read the dams that occur in ``rows``, through a step that treats each dam on its own.
+    def version(self) -> int | None:
+        """Return a number that grows with every write, or None if the store keeps none."""
+        return None
 
-        A few ids go to the source as a filter, which skips buckets or uses an index, so that a
-        small batch costs no scan of the table. Many ids are joined after ``per_dam``, so that the
-        join shuffles its result and not the table.
+    def read_dams(self, rows: DataFrame) -> DataFrame:
+        """Read the dams that occur in ``rows``, so that later steps see no other.
+
+        The source skips what it can tell to hold none of them; how much changes no result.
         """
         # Stored, the ids have a known size, by which Spark decides once whether to broadcast them.
-        dam_ids, stored = materialize(rows.select("dam_id").distinct()), self.read()
+        dam_ids = materialize(rows.select("dam_id").distinct())
         some = [row.dam_id for row in dam_ids.take(MAX_FILTER_IDS + 1)]
         if len(some) <= MAX_FILTER_IDS:
-            stored = stored.where(F.col("dam_id").isin(some))
-        return per_dam(stored).join(dam_ids, "dam_id", "left_semi")
+            stored = self.read().where(F.col("dam_id").isin(some))
+        else:
+            stored = self._read_around(dam_ids)
+        return stored.join(dam_ids, "dam_id", "left_semi")
+
+    def _read_around(self, dam_ids: DataFrame) -> DataFrame:
+        """Read at least the given dams, which are too many to name in a filter."""
+        return self.read()
 
     def _no_rows(self) -> DataFrame:
         columns = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items())

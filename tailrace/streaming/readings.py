@@ -75,6 +75,7 @@ DAM_TOTALS = TableSpec(
     {
         "dam_id": "string",
         "analysis_date": "date",
+        "history_version": "bigint",
         **dict.fromkeys(total_columns(), "bigint"),
         **dict.fromkeys(DAM_SERIES.columns("sum"), "decimal(28,4)"),
     },
@@ -105,7 +106,7 @@ def update_alerts(batch: DataFrame, warehouse: Warehouse, threshold: Decimal = L
     """Apply a batch, then raise, amend and withdraw the alerts of the dams that it touched."""
     current, alerts = warehouse.table(ALERTED_READINGS), warehouse.table(LOW_STORAGE_ALERTS)
     applied = apply_corrections(batch, current)
-    falls = current.read_dams(applied, lambda rows: falls_below(rows, threshold))
+    falls = falls_below(current.read_dams(applied), threshold)
     standing = alerts.read_dams(applied).where(~F.col("withdrawn"))
     details = F.struct("percentage_full", "previous_date", "previous_percentage_full")
     now = falls.select(*READING_KEY, details.alias("now"))
@@ -134,24 +135,26 @@ def standing_alerts(warehouse: Warehouse) -> DataFrame:
 def refresh_analyses(batch: DataFrame, warehouse: Warehouse, as_of: dt.date) -> None:
     """Upsert a batch into the history and publish both analyses again.
 
-    The first batch of an analysis date totals every dam. Later ones total only the dams they touch
-    and take the rest from ``dam_totals``. That table is written last: until then, a repeated batch
-    starts from the same place.
+    ``dam_totals`` notes which version of the history it reflects. If that is the version which
+    this batch changes, and the date is the same, only the touched dams are totalled again. After
+    any other writer, a repeated batch or midnight, and in a store without versions, all are.
     """
-
-    def total(rows: DataFrame) -> DataFrame:
-        return horizon_totals(rows, as_of, ["dam_id"]).withColumn("analysis_date", F.lit(as_of))
-
+    history, totals = warehouse.history, warehouse.table(DAM_TOTALS)
     applied = apply_corrections(batch, warehouse.table(ANALYSED_READINGS))
-    warehouse.history.upsert(applied)
+    before = history.version()
+    history.upsert(applied)
+    stamp = {"analysis_date": F.lit(as_of), "history_version": F.lit(history.version()).cast("long")}
 
-    totals = warehouse.table(DAM_TOTALS)
     known = totals.read().where(F.col("analysis_date") == F.lit(as_of))
-    history = warehouse.history
-    fresh = total(history.read()) if known.isEmpty() else history.read_dams(applied, total)
-    with materialized(fresh) as changed:
-        publish_totals(warehouse, as_of, changed, overlay(known, changed, DAM_TOTALS.keys))
-        totals.upsert(changed)
+    is_current = before is not None and known.agg(F.max("history_version")).first()[0] == before
+    rows = history.read_dams(applied) if is_current else history.read()
+    with materialized(horizon_totals(rows, as_of, ["dam_id"]).withColumns(stamp)) as changed:
+        if is_current:
+            publish_totals(warehouse, as_of, changed, overlay(known, changed, DAM_TOTALS.keys))
+            totals.upsert(changed)
+        else:
+            publish_totals(warehouse, as_of, changed, changed)
+            totals.replace(changed)
 
 
 def start_analysis_refresh(

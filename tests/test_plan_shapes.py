@@ -1,16 +1,20 @@
 """The properties of the physical plans on which speed at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tailrace.operators import horizons
 from tailrace.operators.deliveries import winners
+from tailrace.operators.storage import falls_below
 from tailrace.plans.catalog import QUERIES
 from tailrace.schemas import HISTORY, STAGED_READINGS
 from tailrace.sources.dataset import read_table
-from tests.support import TODAY, plan_of, rows_of
+from tailrace.sources.parquet import ParquetWarehouse
+from tailrace.sources.warehouse import MAX_FILTER_IDS
+from tests.support import TODAY, frame, plan_of, rows_of
 
 # Per query: the most table scans and shuffles that it may take.
 BUDGETS = {
@@ -67,7 +71,8 @@ def test_scans_and_shuffles_stay_in_budget_and_in_the_jvm(spark, sample, name):
     ],
 )
 def test_each_document_is_parsed_once(spark, sample, name):
-    assert plan_of(QUERIES[name](spark, sample)).count("parseJson(") == 1
+    # A text is framed in brackets wherever it is about to be parsed.
+    assert plan_of(QUERIES[name](spark, sample)).count("concat([, ") == 1
 
 
 def test_the_horizon_and_the_columns_reach_the_scan(spark, sample):
@@ -81,22 +86,40 @@ def test_resent_readings_are_reduced_before_the_shuffle(spark, sample):
     assert found[found.index("Exchange") - 1].endswith("Aggregate")
 
 
-def test_a_compacted_table_meets_large_upserts_without_being_shuffled(spark, sample, warehouse):
-    history = read_table(spark, sample, HISTORY)
-    is_recent = F.year("date") == 2024
+def test_upserts_never_make_a_read_shuffle_the_history(spark, sample, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    history, year = read_table(plain, sample, HISTORY), F.year("date")
+    is_recent = year.isin(2023, 2024)
     corrected = history.withColumn("storage_volume", F.when(~is_recent, F.col("storage_volume")))
-    warehouse.history.replace(history)
-    warehouse.history.compact()
-    warehouse.history.upsert(corrected.where(is_recent))
-
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        stored = warehouse.history.read()
-        assert steps(stored).count("Exchange") == 1
-        assert "Bucketed: true" in plan_of(stored)
-        assert "SelectedBucketsCount: 1 out of" in plan_of(warehouse.history.read(dam_id="203042"))
-        assert rows_of(stored) == rows_of(corrected)
-        averages = (rows_of(horizons.averages_per_key(rows, TODAY)) for rows in (stored, corrected))
-        assert next(averages) == next(averages)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    table = ParquetWarehouse(plain, str(tmp_path), seed_dir=sample).history
+    for number in (2023, 2024):
+        table.upsert(corrected.where(year == number))
+
+    stored = table.read()
+    found = steps(stored)
+    # The bucketed base comes first; the only shuffle follows the scan of the changes.
+    assert found[: found.index("Exchange")].count("Scan parquet") == 2
+    assert found.count("Exchange") == 1 and "Bucketed: true" in plan_of(stored)
+    assert "SelectedBucketsCount: 1 out of" in plan_of(table.read(dam_id="203042"))
+    assert rows_of(stored) == rows_of(corrected)
+    averages = (rows_of(horizons.averages_per_key(rows, TODAY)) for rows in (stored, corrected))
+    assert next(averages) == next(averages)
+
+
+def test_many_touched_dams_skip_other_buckets_and_are_narrowed_before_a_window(spark, warehouse):
+    table, n_buckets = warehouse.history, spark.sparkContext.defaultParallelism
+    rows = frame(spark, HISTORY, [(str(n), TODAY, 1, 1) for n in range(700 * n_buckets)])
+    table.replace(rows)
+    table.compact()
+    # Deliberately damaged, so that reading any bucket but the first fails.
+    for file in table.read().inputFiles():
+        if "_00000." not in file:
+            Path(file.removeprefix("file://")).write_text("damaged")
+
+    touched = rows.where(F.hash("dam_id") % n_buckets == 0).limit(MAX_FILTER_IDS + 1)
+    stored = table.read_dams(touched)
+    assert rows_of(stored) == rows_of(touched)
+    found = steps(falls_below(stored))
+    assert found.index("BroadcastHashJoin") < found.index("Window")

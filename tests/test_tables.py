@@ -76,18 +76,20 @@ def test_a_table_can_be_written_from_its_own_rows(spark, any_warehouse):
     assert volumes(table.read()) == [("d", TODAY, 3)]
 
 
-def test_small_upserts_never_rewrite_a_large_parquet_table(spark, tmp_path):
+def test_a_large_parquet_table_is_bucketed_once_and_then_left_alone(spark, tmp_path):
     expected = {(str(n), days_ago(n % 500)): n for n in range(30_000)}
     add_file(tmp_path, HISTORY, [(*key, volume) for key, volume in expected.items()])
     table = ParquetWarehouse(spark, str(tmp_path / "tables"), seed_dir=str(tmp_path)).history
-    for turn in range(MAX_LAYERS + 2):
+    files_by_turn = []
+    for turn in range(MAX_LAYERS + 3):
         updates = {("0", TODAY): -turn, ("new", days_ago(turn)): turn}
         table.upsert(frame(spark, HISTORY, [(*k, v) for k, v in updates.items()]).coalesce(1))
         expected |= updates
+        files_by_turn.append(set(table.read().inputFiles()))
 
     reopened = ParquetWarehouse(spark, str(tmp_path / "tables")).history
     layers = {Path(file).parent.name for file in reopened.read().inputFiles()}
-    assert "dam_resources.parquet" in layers and len(layers) <= MAX_LAYERS
+    assert files_by_turn[0] < files_by_turn[-1] and len(layers) <= MAX_LAYERS
     assert volumes(reopened.read()) == sorted((*key, volume) for key, volume in expected.items())
 
 
@@ -116,7 +118,8 @@ def test_compaction_keeps_the_rows_and_deletes_nothing(spark, warehouse):
     earlier_reader = table.read()
     table.compact()
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
-    assert len(table.unlisted_folders()) == 2
+    # The two upserts, and the bucketed layer that the second one made of them.
+    assert len(table.unlisted_folders()) == 3
     assert warehouse.unlisted_folders() == table.unlisted_folders()
     assert rows_of(table.read()) == rows_of(earlier_reader)
 
