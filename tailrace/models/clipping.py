@@ -4,19 +4,27 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from bisect import bisect_left, bisect_right
-from operator import mul
+from collections.abc import Iterator
+from functools import partial
+from itertools import combinations_with_replacement
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.functions.numbers import sorted_values
 from tailrace.operators.horizons import in_horizon
-from tailrace.series import DAM_SERIES, MEASURES, READING_KEY, Horizon
+from tailrace.series import DAM_SERIES, HORIZONS, MEASURES
 
 # Measures have four decimals, so in these units they are whole numbers.
 _UNITS = 10_000
+# Split into three limbs of this size, values and their squares add up exactly in 64 bits.
+_LIMB_BITS = 20
+_CLIPPED = (
+    "dam_id string, horizon string, measure string, "
+    "n_values bigint, n_kept bigint, rounds int, clipped_average double"
+)
 
 
 def clipped_averages(history: DataFrame, as_of: dt.date, deviations: int = 3) -> DataFrame:
@@ -26,44 +34,78 @@ def clipped_averages(history: DataFrame, as_of: dt.date, deviations: int = 3) ->
     those still kept. One shuffle gathers each dam's values, at most one per calendar day, and the
     passes then run in the task, so a dam that needs many holds up no other.
     """
-
-    @F.pandas_udf("n_kept bigint, rounds int, clipped_average double")
-    def clip_each(samples: pd.Series) -> pd.DataFrame:
-        results = [_clip(sample.tolist(), deviations) for sample in samples]
-        return pd.DataFrame(results, columns=["n_kept", "rounds", "clipped_average"])
-
-    def sample(measure: str, horizon: Horizon) -> Column:
-        return F.struct(
-            F.lit(horizon.name).alias("horizon"),
-            F.lit(measure).alias("measure"),
-            sorted_values(F.when(in_horizon(horizon, as_of), F.col(measure))).alias("values"),
-        )
-
+    units = ((F.col(measure) * _UNITS).cast("bigint").alias(measure) for measure in MEASURES)
+    reading = F.struct(F.datediff(F.lit(as_of), "date").alias("age"), *units)
     return (
         history.where(in_horizon(DAM_SERIES.longest, as_of))
-        .select(*READING_KEY, *((F.col(m) * _UNITS).cast("bigint").alias(m) for m in MEASURES))
         .groupBy("dam_id")
-        .agg(F.array(*(sample(*pair) for pair in DAM_SERIES.pairs())).alias("samples"))
-        .select("dam_id", F.inline("samples"))
-        .withColumn("n_values", F.array_size("values").cast("bigint"))
-        .where(F.col("n_values") > 0)
-        .withColumn("clipped", clip_each("values"))
-        .select("dam_id", "horizon", "measure", "n_values", "clipped.*")
+        .agg(F.collect_list(reading).alias("readings"))
+        .mapInArrow(partial(_clip_dams, deviations), _CLIPPED)
     )
 
 
-def _clip(ascending: list[int], deviations: int) -> tuple[int, int, float]:
-    """Trim both ends of a sample, in integers so that a value right on the limit always stays."""
-    kept, passes = ascending, 0
-    total, squares = sum(kept), sum(map(mul, kept, kept))
-    while (n := len(kept)) > 1:
+def _clip_dams(deviations: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for dams in batches:
+        readings = pa.RecordBatch.from_struct_array(dams["readings"].flatten())
+        readings = readings.append_column("dam", pc.list_parent_indices(dams["readings"]))
+        for measure in MEASURES:
+            known = readings.select(["dam", measure, "age"]).drop_null()
+            known = known.sort_by([("dam", "ascending"), (measure, "ascending")])
+            dam, values, age = (column.to_numpy() for column in known.columns)
+            for horizon in HORIZONS:
+                inside = age <= horizon.days
+                present, n_values = np.unique(dam[inside], return_counts=True)
+                n_kept, passes, average = _clip(values[inside], n_values, deviations)
+                yield pa.record_batch(
+                    {
+                        "dam_id": dams["dam_id"].take(present),
+                        "horizon": pa.repeat(horizon.name, len(present)),
+                        "measure": pa.repeat(measure, len(present)),
+                        "n_values": n_values,
+                        "n_kept": n_kept,
+                        "rounds": passes,
+                        "clipped_average": average,
+                    }
+                )
+
+
+def _clip(values: np.ndarray, sizes: np.ndarray, deviations: int) -> tuple[np.ndarray, ...]:
+    """Trim both ends of many ascending samples at once, exactly: a value on the limit stays."""
+    mask = (1 << _LIMB_BITS) - 1
+    limbs = [values & mask, values >> _LIMB_BITS & mask, values >> 2 * _LIMB_BITS]
+    sums = [(_running(limb), _LIMB_BITS * n) for n, limb in enumerate(limbs)]
+    squares = [
+        (_running(limbs[i] * limbs[j]), _LIMB_BITS * (i + j) + (i != j))
+        for i, j in combinations_with_replacement(range(len(limbs)), 2)
+    ]
+    ends = np.cumsum(sizes)
+    kept, passes = np.stack([ends - sizes, ends]), np.zeros(len(sizes), np.int32)
+    open_ = np.arange(len(sizes))
+    while len(open_ := open_[kept[1, open_] - kept[0, open_] > 1]):
+        spans = kept[:, open_]
+        n, total = (spans[1] - spans[0]).astype(object), _total(sums, spans)
         # A value x stays if |n * x - total| is at most this.
-        reach = math.isqrt(deviations**2 * n * (n * squares - total**2) // (n - 1))
-        start = bisect_left(kept, -((reach - total) // n))
-        end = bisect_right(kept, (total + reach) // n)
-        dropped = kept[:start] + kept[end:]
-        if not dropped:
-            break
-        total, squares = total - sum(dropped), squares - sum(map(mul, dropped, dropped))
-        kept, passes = kept[start:end], passes + 1
-    return len(kept), passes, total / (len(kept) * _UNITS)
+        spread = deviations**2 * n * (n * _total(squares, spans) - total**2) // (n - 1)
+        reach = np.frompyfunc(math.isqrt, 1, 1)(spread)
+        limits = np.stack([-((reach - total) // n), (total + reach) // n + 1])
+        kept[:, open_] = _first_at_least(values, spans, limits.clip(-(2**62), 2**62).astype(np.int64))
+        open_ = open_[(kept[:, open_] != spans).any(axis=0)]
+        passes[open_] += 1
+    n_kept = kept[1] - kept[0]
+    return n_kept, passes, (_total(sums, kept) / (n_kept * _UNITS)).astype(np.float64)
+
+
+def _running(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(values)])
+
+
+def _total(parts: list[tuple[np.ndarray, int]], spans: np.ndarray) -> np.ndarray:
+    return sum((part[spans[1]] - part[spans[0]]).astype(object) << shift for part, shift in parts)
+
+
+def _first_at_least(values: np.ndarray, spans: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    found = np.broadcast_to(spans[0], limits.shape)
+    for power in reversed(range(len(values).bit_length())):
+        ahead = np.minimum(found + (1 << power), spans[1])
+        found = np.where(values[ahead - 1] < limits, ahead, found)
+    return found

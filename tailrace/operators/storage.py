@@ -13,8 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.frames import labelled, union_all
-from tailrace.functions.numbers import exact_mean, quantile_of, sorted_values
+from tailrace.frames import union_all
+from tailrace.functions.numbers import exact_mean, quantile_of, rank_in, sorted_values
 from tailrace.operators.horizons import averages_per_key, in_horizon
 from tailrace.operators.quality import TOTAL_TYPE
 from tailrace.operators.sketches import QUANTILES
@@ -140,25 +140,14 @@ def compare_with_usual(latest: DataFrame, history: DataFrame, as_of: dt.date) ->
     """Put each current reading beside its dam's averages, and rank its fill among the dam's own.
 
     ``fill_percentile`` is the share of the longest horizon's fills that do not exceed the current
-    one. Current fills are sorted in among the past ones, each distinct value once, so readings are
-    never paired with each other.
+    one. A dam's past fills, one per day at most, are one sorted array that each of its current
+    readings searches, so any number of those can be spread over tasks.
     """
     recent = history.where(in_horizon(DAM_SERIES.longest, as_of))
-    value = ["dam_id", "percentage_full"]
-    ascending = Window.partitionBy("dam_id").orderBy("percentage_full")
-    whole_dam = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    share = F.try_divide(F.sum("n_past").over(ascending), F.sum("n_past").over(whole_dam))
-    is_current = F.col("origin") == "current"
-    ranks = (
-        labelled("origin", past=recent.select(*value), current=latest.select(*value))
-        .dropna()
-        .groupBy(*value)
-        .agg(F.count_if(~is_current).alias("n_past"), F.max(is_current).alias("is_current"))
-        .withColumn("fill_percentile", share)
-        .where("is_current")
-    )
-    return (
-        latest.join(averages_per_key(recent, as_of), "dam_id", "left")
-        .join(ranks, value, "left")
-        .select(*latest.columns, *AVERAGES, "fill_percentile")
+    fills = recent.groupBy("dam_id").agg(sorted_values(F.col("percentage_full")).alias("fills"))
+    n_lower = rank_in(F.col("fills"), F.col("percentage_full"))
+    share = F.when(F.col("percentage_full").isNotNull(), F.try_divide(n_lower, F.size("fills")))
+    usual = averages_per_key(recent, as_of).join(fills, "dam_id")
+    return latest.join(usual, "dam_id", "left").select(
+        *latest.columns, *AVERAGES, share.alias("fill_percentile")
     )
