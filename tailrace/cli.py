@@ -34,7 +34,7 @@ from tailrace.sources.parquet import ParquetWarehouse
 from tailrace.sources.service import Credentials, HttpTransport, RecordedTransport, Transport
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming import monitoring, readings
-from tailrace.streaming.files import start_load
+from tailrace.streaming.files import start_announced_load, start_load
 from tailrace.streaming.runner import StreamRun
 
 Options = argparse.Namespace
@@ -42,6 +42,7 @@ Command = Callable[[SparkSession, Options], int | None]
 
 _DATABASE_VARIABLES = {"user": "TAILRACE_DB_USER", "password": "TAILRACE_DB_PASSWORD"}
 _SERVICE_VARIABLES = ("TAILRACE_API_KEY", "TAILRACE_ACCESS_TOKEN")
+_LANDING_HELP = "a folder of JSON array files, named like its bucket"
 _REGISTRY_HELP = "a Parquet table, or the jdbc: address of a database with a dams table"
 
 # Each streaming job with the tables that it follows.
@@ -85,8 +86,12 @@ def _run(spark: SparkSession, options: Options) -> None:
 
 
 def _load(spark: SparkSession, options: Options) -> None:
-    """Load the JSON array files of a landing area: all, the new or the announced ones."""
-    landing, warehouse = LandingArea(spark, options.landing), _warehouse(spark, options)
+    """Load what collect has landed, or all, the new or the announced files of a landing area."""
+    warehouse = _warehouse(spark, options)
+    if options.snapshots is not None:
+        load.load_collected(options.snapshots, warehouse, options.runs).show()
+        return
+    landing = LandingArea(spark, options.landing)
     if options.notices is None:
         job = incremental.load_new_files if options.new else load.load_files
         job(landing, warehouse).groupBy("verdict").count().show()
@@ -102,6 +107,17 @@ def _merge(spark: SparkSession, options: Options) -> None:
     merge.replace_with_newest(staged, warehouse)
 
 
+def _archive(spark: SparkSession, options: Options) -> None:
+    """Write staged readings as JSON snapshots in the service's format."""
+    staged = _read(spark, options.staged, STAGED_READINGS)
+    archive.archive_deliveries(staged, options.archive, options.files)
+
+
+def _replay(spark: SparkSession, options: Options) -> None:
+    """Recover the snapshot table and the history from an archive."""
+    archive.replay_archive(options.archive, _warehouse(spark, options))
+
+
 def _analyse(spark: SparkSession, options: Options) -> None:
     """Publish the horizon averages of all dams, or of one."""
     warehouse = _warehouse(spark, options)
@@ -144,6 +160,17 @@ def _stream(spark: SparkSession, options: Options) -> None:
     start(*sources, _warehouse(spark, options), run).awaitTermination()
 
 
+def _follow(spark: SparkSession, options: Options) -> None:
+    """Follow the arrival notices: load the files they name and publish after each batch."""
+    start_announced_load(
+        stream_table(spark, options.dataset, FILE_EVENTS),
+        LandingArea(spark, options.landing),
+        _warehouse(spark, options),
+        StreamRun(options.checkpoint, options.interval),
+        options.as_of,
+    ).awaitTermination()
+
+
 def _route(spark: SparkSession, options: Options) -> None:
     """Route the stream of bus events to one folder per target."""
     events = stream_table(spark, options.dataset, BUS_EVENTS)
@@ -250,11 +277,19 @@ def _parser() -> argparse.ArgumentParser:
     add(_run, service, tables, dated)
     add(_collect, service)
     loading = add(_load, tables)
-    loading.add_argument("--landing", required=True, help="the folder, named like its bucket")
+    source = loading.add_mutually_exclusive_group(required=True)
+    source.add_argument("--snapshots", help="the folder in which collect has landed its runs")
+    source.add_argument("--landing", help=_LANDING_HELP)
     which = loading.add_mutually_exclusive_group()
+    which.add_argument("--runs", type=int, nargs="+", help="only these runs of --snapshots")
     which.add_argument("--new", action="store_true", help="skip what an earlier --new has handled")
     which.add_argument("--notices", help="a Parquet table of arrival notices")
     add(_merge, tables).add_argument("--staged", required=True, help="a Parquet table of readings")
+    archiving = add(_archive)
+    archiving.add_argument("--staged", required=True, help="a Parquet table of readings")
+    archiving.add_argument("--archive", required=True, help="the archive's folder")
+    archiving.add_argument("--files", type=int, help="per snapshot; by default one per core")
+    add(_replay, tables).add_argument("--archive", required=True, help="the archive's folder")
     analysing = add(_analyse, tables, dated).add_mutually_exclusive_group()
     analysing.add_argument("--registry", help=_REGISTRY_HELP)
     analysing.add_argument("--dam", help="analyse this dam alone, also for the overall row")
@@ -263,6 +298,9 @@ def _parser() -> argparse.ArgumentParser:
     verifying.add_argument("--rows", type=int, help="also show this many of the newest rows")
     add(_inspect).add_argument("landing", help="the landing area's folder")
     add(_stream, streamed, tables).add_argument("job", choices=_STREAMS)
+    following = add(_follow, streamed, tables)
+    following.add_argument("--landing", required=True, help=_LANDING_HELP)
+    following.add_argument("--as-of", type=dt.date.fromisoformat, help="else each batch's day")
     add(_route, streamed).add_argument("--output", required=True)
     exporting = add(_export)
     exporting.add_argument("--registry", required=True, help=_REGISTRY_HELP)

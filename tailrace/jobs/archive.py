@@ -8,21 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.frames import cached
-from tailrace.jobs.load import load_responses
-from tailrace.operators.files import inventory, renumbered, without_cut_files
-from tailrace.operators.payloads import split_arrays
-from tailrace.operators.serialise import (
-    PAGE_SIZE,
-    as_documents,
-    decimals_as_doubles,
-    nest_responses,
-    page_offsets,
-    unnest_responses,
+from tailrace.operators.deliveries import unusable, usable
+from tailrace.operators.files import (
+    array_elements,
+    inventory,
+    joined_parts,
+    renumbered,
+    without_cut_files,
 )
+from tailrace.operators.merge import last_by
+from tailrace.operators.serialise import as_documents, decimals_as_doubles
 from tailrace.schemas import TableSpec
+from tailrace.series import READING_KEY
+from tailrace.sources.filesystem import StorePath
 from tailrace.sources.landing import LandingArea
 from tailrace.sources.scratch import materialized
-from tailrace.sources.snapshots import ARCHIVED_LINE, SnapshotStore
+from tailrace.sources.snapshots import ARCHIVED_READINGS, ArchivedSnapshots
 from tailrace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,6 +42,12 @@ LANDED_RESPONSES = TableSpec(
 
 NON_ARRAY_FILES = TableSpec("non_array_files", {"object_key": "string", "landed_at": "timestamp"})
 
+UNREPLAYED_READINGS = TableSpec(
+    "unreplayed_readings", {**ARCHIVED_READINGS.columns, "reason": "string"}
+)
+
+_ARCHIVE_ORDER = ("snapshot_id", "dam_name", "resource_pos")
+
 
 def export_documents(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows of any columns to a new folder as JSON Lines, and return them as read back.
@@ -53,29 +60,30 @@ def export_documents(rows: DataFrame, folder: str) -> DataFrame:
     return lines.select(F.inline(F.array(fields)), F.col("value").alias("document"))
 
 
-def archive_deliveries(staged: DataFrame, folder: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Write staged readings as snapshots in the service's format; return the archive's readings.
+def archive_deliveries(staged: DataFrame, folder: str, n_files: int | None = None) -> None:
+    """Write staged readings as snapshots in the service's format, in one scan and one shuffle.
 
     Nothing is validated, merged or dropped. A snapshot that is in the archive already is replaced.
+    Each is dealt into ``n_files`` files by dam, by default one per core.
+    """
+    spark = staged.sparkSession
+    ArchivedSnapshots(spark, folder).write(staged, n_files or spark.sparkContext.defaultParallelism)
+
+
+def replay_archive(folder: str, warehouse: Warehouse) -> None:
+    """Recover the snapshot table and the history from the complete snapshots of an archive.
+
+    Readings rank by snapshot, dam name and position. Those without a dam id or a real day go to
+    ``unreplayed_readings`` first and hold up no other. Replaying again changes nothing.
     """
-    store = SnapshotStore(staged.sparkSession, folder, ARCHIVED_LINE)
-    # Once stored, the offsets have a known size, so the readings need no shuffle to meet them.
-    with materialized(page_offsets(staged, page_size)) as offsets:
-        store.write(nest_responses(staged, offsets, page_size))
-    return unnest_responses(store.read())
-
-
-def replay_archive(folder: str, warehouse: Warehouse) -> DataFrame:
-    """Load an archive's snapshots as if the service had just sent them; return their verdicts."""
-    store = SnapshotStore(warehouse.spark, folder, ARCHIVED_LINE)
-    entry = F.col("dams")[0]
-    seq = F.struct(entry["dam_id"].alias("id"), entry["dam_name"].alias("name"), "offset")
-    responses = store.read().select(
-        "snapshot_id",
-        seq.alias("seq"),
-        F.to_json(F.struct("dams"), {"ignoreNullFields": "false"}).alias("body"),
-    )
-    return load_responses(responses, list(store.paths()), warehouse)
+    store = ArchivedSnapshots(warehouse.spark, str(StorePath(warehouse.spark, folder).existing()))
+    if not (snapshot_ids := store.paths()):
+        return
+    with materialized(store.read()) as archived:
+        warehouse.table(UNREPLAYED_READINGS).replace(unusable(archived))
+        readings = usable(archived)
+        warehouse.latest.replace(readings.where(F.col("snapshot_id") == max(snapshot_ids)))
+        warehouse.history.upsert(last_by(readings, READING_KEY, _ARCHIVE_ORDER))
 
 
 def compact_landing(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
@@ -85,9 +93,10 @@ def compact_landing(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """
     responses, others = warehouse.table(LANDED_RESPONSES), warehouse.table(NON_ARRAY_FILES)
     is_element = F.col("seq").isNotNull()
-    with cached(split_arrays(landing.read_pieces())) as parts:
-        others.replace(parts.where(~is_element).select(*NON_ARRAY_FILES.columns).distinct())
-        responses.replace(renumbered(without_cut_files(parts.where(is_element), others.read())))
+    with cached(array_elements(landing.read_pieces(with_whole=True))) as split:
+        others.replace(split.where(~is_element).select(*NON_ARRAY_FILES.columns).distinct())
+        sound = without_cut_files(joined_parts(split.where(is_element)), others.read())
+        responses.replace(renumbered(sound))
     return responses.read()
 
 

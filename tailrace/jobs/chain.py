@@ -6,11 +6,10 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailrace.jobs.analyse import Published, analyse_all
 from tailrace.jobs.collect import collect
-from tailrace.jobs.load import load_responses
+from tailrace.jobs.load import load_collected
 from tailrace.operators.collection import DEFAULT_POLICY, RetryPolicy
 from tailrace.sources.service import Transport
 from tailrace.sources.warehouse import Warehouse
@@ -31,11 +30,6 @@ def run_chain(
     ``failed_dams`` and rejected runs in ``snapshot_verdicts``. Every stage can be repeated, so
     after a stop the chain is simply rerun.
     """
-    dam_ids = registry.select("dam_id").distinct()
-    responses = collect(dam_ids, transport, landing_folder, run_ids, policy, warehouse).select(
-        F.col("run_id").alias("snapshot_id"),
-        F.col("dam_id").alias("seq"),
-        F.col("response").alias("body"),
-    )
-    load_responses(responses, run_ids, warehouse)
+    collect(registry, transport, landing_folder, run_ids, policy, warehouse, once_per_id=True)
+    load_collected(landing_folder, warehouse, run_ids)
     return analyse_all(warehouse, as_of, registry)

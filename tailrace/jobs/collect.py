@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.frames import cached
+from tailrace.frames import cached, literal_frame
 from tailrace.operators.collection import (
     DEFAULT_POLICY,
     REQUEST_KEY,
@@ -18,8 +18,9 @@ from tailrace.operators.collection import (
     settle,
 )
 from tailrace.schemas import TableSpec
+from tailrace.sources.scratch import materialized
 from tailrace.sources.service import Transport
-from tailrace.sources.snapshots import COLLECTED_LINE, SnapshotStore
+from tailrace.sources.snapshots import CollectedSnapshots
 from tailrace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -60,34 +61,38 @@ def collect(
     run_ids: Sequence[int],
     policy: RetryPolicy = DEFAULT_POLICY,
     warehouse: Warehouse | None = None,
+    once_per_id: bool = False,
 ) -> DataFrame:
     """Land one snapshot per run, and return ``(run_id, dam_id, attempt, response)`` as landed.
 
-    A response lands once per registry row of its id, unvalidated. A run without a success lands an
-    empty snapshot. A run that has landed is not fetched again, so a rerun changes no snapshot.
-    Each run's successes are logged; with a ``warehouse`` its failures go to ``failed_dams``.
+    A response lands unvalidated, once per registry row of its id unless ``once_per_id``. A run
+    without a success lands an empty snapshot. A run that has landed is not fetched again, so a
+    rerun changes no snapshot. Each run's successes are logged against the registry's rows; with a
+    ``warehouse`` its failures go to ``failed_dams``.
     """
-    store = SnapshotStore(registry.sparkSession, landing_folder, COLLECTED_LINE)
-    if pending := sorted(set(run_ids) - set(store.paths())):
-        outcomes = fetch(registry, transport, pending, policy)
-        if warehouse is not None:
-            warehouse.table(FAILED_DAMS).upsert(outcomes.where(~F.col("lands")))
-        successes = outcomes.where("lands")
-        lines = successes.join(registry.select("dam_id"), "dam_id").select(
-            F.col("run_id").alias("snapshot_id"),
-            "dam_id",
-            F.col("attempts").alias("attempt"),
-            F.col("body").alias("response"),
-        )
-        store.write(lines, expected=pending)
-
-    landed = store.read(run_ids).select(
-        F.col("snapshot_id").alias("run_id"), "dam_id", "attempt", "response"
-    )
-    successes, n_registry = dict(landed.groupBy("run_id").count().collect()), registry.count()
-    for run_id in sorted(set(run_ids)):
-        _log_run(run_id, successes.get(run_id, 0), n_registry)
-    return landed
+    store = CollectedSnapshots(registry.sparkSession, landing_folder)
+
+    def landed(some: Sequence[int]) -> DataFrame:
+        lines = store.read(some).withColumnRenamed("snapshot_id", "run_id")
+        return lines.select(*REQUEST_KEY, "attempt", "response")
+
+    if earlier := sorted(set(run_ids) & set(store.paths())):
+        _log_successes(registry, earlier, landed(earlier).select(*REQUEST_KEY).distinct())
+    if pending := sorted(set(run_ids) - set(earlier)):
+        with materialized(fetch(registry, transport, pending, policy)) as outcomes:
+            if warehouse is not None:
+                warehouse.table(FAILED_DAMS).upsert(outcomes.where(~F.col("lands")))
+            successes = outcomes.where("lands")
+            copies = successes if once_per_id else successes.join(registry[["dam_id"]], "dam_id")
+            lines = copies.select(
+                F.col("run_id").alias("snapshot_id"),
+                "dam_id",
+                F.col("attempts").alias("attempt"),
+                F.col("body").alias("response"),
+            )
+            store.write(lines, expected=pending)
+            _log_successes(registry, pending, successes.select(*REQUEST_KEY))
+    return landed(run_ids)
 
 
 def report_completeness(
@@ -101,11 +106,16 @@ def report_completeness(
         warehouse.table(FAILED_DAMS).upsert(settled.where(~F.col("lands")))
         report = completeness(registry, runs, settled.where("lands").select(*REQUEST_KEY))
         stored = warehouse.table(RUN_REPORTS).upsert(report)
-    for run in sorted(stored.select("run_id", "n_succeeded", "n_registry").collect()):
-        _log_run(*run)
+    _log_report(stored)
     return stored
 
 
-def _log_run(run_id: int, n_succeeded: int, n_registry: int) -> None:
-    level = logging.INFO if n_succeeded == n_registry else logging.WARNING
-    logger.log(level, "run %d: %d of %d registry rows succeeded", run_id, n_succeeded, n_registry)
+def _log_successes(registry: DataFrame, run_ids: Sequence[int], successes: DataFrame) -> None:
+    runs = literal_frame(registry.sparkSession, [(run_id,) for run_id in run_ids], "run_id bigint")
+    _log_report(completeness(registry, runs, successes))
+
+
+def _log_report(report: DataFrame) -> None:
+    for run in sorted(report.select("run_id", "n_succeeded", "n_registry").collect()):
+        level = logging.INFO if run.n_succeeded == run.n_registry else logging.WARNING
+        logger.log(level, "run %d: %d of %d registry rows succeeded", *run)

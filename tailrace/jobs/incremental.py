@@ -1,22 +1,28 @@
 """Loading files a few at a time, when an older file may turn up after a newer one.
 
-Files rank by landing time and key. The result is that of loading all of them at once in that order,
-however they are grouped and whenever they come.
+Files rank by landing time and key, or by the notices that name them. The result is that of loading
+all of them at once in that order, however they are grouped and whenever they come.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.jobs.load import (
     FILE_ORDER,
     FILE_VERDICTS,
+    FINISHED_LOADS,
+    UNLOADED_RECORDS,
+    announcing,
     last_readings,
     last_snapshot,
     readings_of,
     validating,
 )
+from tailrace.operators.arrivals import HANDLING_ORDER, LOADED
 from tailrace.operators.merge import from_earliest, not_superseded
 from tailrace.operators.payloads import ACCEPTED
 from tailrace.schemas import HISTORY, TableSpec
@@ -33,6 +39,13 @@ READING_ORIGINS = TableSpec(
     date_column="date",
 )
 
+NOTICE_ORIGINS = TableSpec(
+    "notice_origins",
+    {**HISTORY.columns, "emitted_at": "timestamp", "event_id": "bigint", "record_pos": "int"},
+    keys=READING_KEY,
+    date_column="date",
+)
+
 HANDLED_FILES = TableSpec(
     "handled_files", {"landed_at": "timestamp", "object_key": "string"}, keys=FILE_ORDER
 )
@@ -41,21 +54,27 @@ HANDLED_FILES = TableSpec(
 def load_batch(pieces: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load files without undoing any newer one, and return their verdicts. Safe to repeat."""
     with validating(pieces, warehouse) as files:
-        last = last_snapshot(files.accepted, FILE_ORDER)
-        if last is None:
-            return files.verdicts
-        rivals = warehouse.table(FILE_VERDICTS).read().where(F.col("verdict") == ACCEPTED)
-        if last == last_snapshot(rivals.where(F.col("landed_at") >= last["landed_at"]), FILE_ORDER):
-            warehouse.latest.replace(readings_of(files.readings, last))
-
-        origins = warehouse.table(READING_ORIGINS)
-        recent = from_earliest(origins.read(), files.accepted, "landed_at")
-        readings = last_readings(files.readings, FILE_ORDER)
-        applied = origins.upsert(not_superseded(readings, recent, READING_KEY, FILE_ORDER))
-    warehouse.history.upsert(applied)
+        earlier = warehouse.table(FILE_VERDICTS).read().where(F.col("verdict") == ACCEPTED)
+        _apply_among(earlier, files.accepted, files.readings, FILE_ORDER, READING_ORIGINS, warehouse)
     return files.verdicts
 
 
+def load_notices(notices: DataFrame, landing: LandingArea, warehouse: Warehouse) -> bool:
+    """Load the files that notices name without undoing a later notice; tell whether any loaded.
+
+    A notice stops at its first file that does not load. Every record ends up in ``finished_loads``
+    or ``unloaded_records``. Safe to repeat.
+    """
+    finished = warehouse.table(FINISHED_LOADS)
+    with announcing(notices, landing, warehouse) as (outcomes, readings):
+        is_loaded = F.col("outcome") == LOADED
+        warehouse.table(UNLOADED_RECORDS).upsert(outcomes.where(~is_loaded))
+        loads = outcomes.where(is_loaded)
+        done = _apply_among(finished.read(), loads, readings, HANDLING_ORDER, NOTICE_ORIGINS, warehouse)
+    finished.upsert(loads)
+    return done
+
+
 def load_new_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Load the files that have landed or changed since the last call, and return their verdicts.
 
@@ -67,3 +86,26 @@ def load_new_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
         verdicts = load_batch(landing.read_pieces(new), warehouse)
     handled.upsert(verdicts)
     return verdicts
+
+
+def _apply_among(
+    earlier: DataFrame,
+    loads: DataFrame,
+    readings: DataFrame,
+    order: Sequence[str],
+    origins_spec: TableSpec,
+    warehouse: Warehouse,
+) -> bool:
+    """Write what no ``earlier`` load outranks in ``order``, whose first column is a time."""
+    last = last_snapshot(loads, order)
+    if last is None:
+        return False
+    rivals = earlier.where(F.col(order[0]) >= last[order[0]]).select(*order)
+    if last == last_snapshot(rivals.union(loads.select(*order)), order):
+        warehouse.latest.replace(readings_of(readings, last))
+
+    origins = warehouse.table(origins_spec)
+    recent = from_earliest(origins.read(), loads, order[0])
+    fresh = not_superseded(last_readings(readings, order), recent, READING_KEY, order)
+    warehouse.history.upsert(origins.upsert(fresh))
+    return True

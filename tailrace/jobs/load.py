@@ -34,8 +34,10 @@ from tailrace.operators.payloads import (
 )
 from tailrace.schemas import TableSpec
 from tailrace.series import MEASURES, READING_KEY
+from tailrace.sources.filesystem import StorePath
 from tailrace.sources.landing import LandingArea
 from tailrace.sources.scratch import materialize, materialized
+from tailrace.sources.snapshots import CollectedSnapshots
 from tailrace.sources.warehouse import Warehouse
 
 FILE_ORDER = ("landed_at", "object_key")
@@ -57,10 +59,19 @@ SNAPSHOT_VERDICTS = TableSpec(
     "snapshot_verdicts", {"snapshot_id": "bigint", "verdict": "string"}, keys=("snapshot_id",)
 )
 
+_HANDLED_RECORD = {
+    "event_id": "bigint",
+    "record_pos": "int",
+    "emitted_at": "timestamp",
+    "object_key": "string",
+}
+
 FINISHED_LOADS = TableSpec(
-    "finished_loads",
-    {"event_id": "bigint", "record_pos": "int", "object_key": "string", "n_readings": "bigint"},
-    keys=("event_id", "record_pos"),
+    "finished_loads", {**_HANDLED_RECORD, "n_readings": "bigint"}, keys=("event_id", "record_pos")
+)
+
+UNLOADED_RECORDS = TableSpec(
+    "unloaded_records", {**_HANDLED_RECORD, "outcome": "string"}, keys=FINISHED_LOADS.keys
 )
 
 
@@ -76,6 +87,18 @@ class Validated(NamedTuple):
         return self.verdicts.where(F.col("verdict") == ACCEPTED)
 
 
+class Announced(NamedTuple):
+    """Each record's outcome, and the readings of each file under the last record that loads it."""
+
+    outcomes: DataFrame
+    readings: DataFrame
+
+    @property
+    def loaded(self) -> DataFrame:
+        """The outcomes of the records whose file is loaded."""
+        return self.outcomes.where(F.col("outcome") == LOADED)
+
+
 @contextmanager
 def validating(pieces: DataFrame, warehouse: Warehouse) -> Iterator[Validated]:
     """Parse files once for the length of the block, and record them in ``file_verdicts``."""
@@ -84,6 +107,21 @@ def validating(pieces: DataFrame, warehouse: Warehouse) -> Iterator[Validated]:
         yield Validated(verdicts, accepted_readings(admitted))
 
 
+@contextmanager
+def announcing(
+    notices: DataFrame, landing: LandingArea, warehouse: Warehouse
+) -> Iterator[Announced]:
+    """Validate the files that notices name, each once, without listing the area."""
+    with (
+        materialized(manifest(notices)) as records,
+        validating(landing.read_pieces(landing.find_files(records)), warehouse) as files,
+    ):
+        handled = Announced(materialize(handling_outcomes(records, files.verdicts)), files.readings)
+        # Loading a file again overwrites all that its earlier turns wrote.
+        turns = last_by(handled.loaded.select(*FILE_KEY, *HANDLING_ORDER), FILE_KEY, HANDLING_ORDER)
+        yield handled._replace(readings=files.readings.join(turns, list(FILE_KEY)))
+
+
 def load_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Load the landing area's acceptable files in order of landing; return every file's verdict."""
     with validating(landing.read_pieces(), warehouse) as files:
@@ -94,28 +132,28 @@ def load_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
 def load_announced(notices: DataFrame, landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     """Load the files that notices name, in the order of the notices; return each record's outcome.
 
-    The area is not listed, and a file named many times is parsed once. The loaded records are added
-    to ``finished_loads`` last, as the signal that the analysis can start.
+    The loaded records are added to ``finished_loads`` last.
     """
-    records = manifest(notices)
-    with validating(landing.read_pieces(landing.find_files(records)), warehouse) as files:
-        outcomes = materialize(handling_outcomes(records, files.verdicts))
-        loaded = outcomes.where(F.col("outcome") == LOADED)
-        # Loading a file again overwrites all that its earlier turns wrote.
-        turns = last_by(loaded.select(*FILE_KEY, *HANDLING_ORDER), FILE_KEY, HANDLING_ORDER)
-        _apply(loaded, files.readings.join(turns, list(FILE_KEY)), HANDLING_ORDER, warehouse)
-    warehouse.table(FINISHED_LOADS).upsert(loaded)
-    return outcomes.select("event_id", "record_pos", "object_key", "outcome", "n_readings")
+    with announcing(notices, landing, warehouse) as handled:
+        _apply(handled.loaded, handled.readings, HANDLING_ORDER, warehouse)
+    warehouse.table(FINISHED_LOADS).upsert(handled.loaded)
+    return handled.outcomes.select("event_id", "record_pos", "object_key", "outcome", "n_readings")
 
 
-def load_responses(
-    responses: DataFrame, snapshot_ids: Sequence[int], warehouse: Warehouse
+def load_collected(
+    landing_folder: str, warehouse: Warehouse, run_ids: Sequence[int] | None = None
 ) -> DataFrame:
-    """Load numbered snapshots given as rows of ``(snapshot_id, seq, body)``; return their verdicts.
+    """Load the complete snapshots that collection has landed, or some; return their verdicts.
 
-    ``seq`` orders the responses of a snapshot, which may be spread over any number of tasks. A
-    snapshot is ``empty`` without responses and ``malformed`` if any of them is.
+    Responses count in the order of the ids asked for, and may be spread over any number of tasks.
+    A snapshot is ``empty`` without responses and ``malformed`` if any of them is.
     """
+    folder = StorePath(warehouse.spark, landing_folder)
+    store = CollectedSnapshots(warehouse.spark, str(folder.existing() if run_ids is None else folder))
+    snapshot_ids = list(store.paths() if run_ids is None else run_ids)
+    responses = store.read(snapshot_ids).select(
+        "snapshot_id", F.col("dam_id").alias("seq"), F.col("response").alias("body")
+    )
     with materialized(decode_bodies(responses).drop("kind")) as decoded:
         sound = F.every(is_well_formed(F.col("response")))
         found = decoded.groupBy("snapshot_id").agg(F.when(sound, ACCEPTED).otherwise("malformed"))

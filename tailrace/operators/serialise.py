@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from tailrace.series import MEASURES
+from tailrace.series import MEASURE_TYPE, MEASURES
 
-# About 15 MB of JSON.
-PAGE_SIZE = 100_000
-
-_RESPONSE_KEY = ("snapshot_id", "dam_id", "dam_name")
+_WITH_NULLS = {"ignoreNullFields": "false"}
+_READING = ",".join(["date:string", *(f"{measure}:{MEASURE_TYPE}" for measure in MEASURES)])
+_ENTRY = f"dam_id:string,dam_name:string,resources:array<struct<{_READING}>>"
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:
@@ -24,65 +23,44 @@ def decimals_as_doubles(rows: DataFrame) -> DataFrame:
 
 def as_documents(rows: DataFrame) -> DataFrame:
     """Turn each row into one JSON object, ``document``, with explicit nulls and plain numbers."""
-    document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    document = F.to_json(F.struct("*"), _WITH_NULLS)
     return decimals_as_doubles(rows).select(document.alias("document"))
 
 
-def page_offsets(staged: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Plan further responses for dams with more than ``page_size`` readings in one snapshot.
+def response_lines(staged: DataFrame, n_files: int) -> DataFrame:
+    """Spell deliveries out in the service's format, as one ``line`` per reading.
 
-    Readings are counted in blocks of neighbouring ids, and the blocks are packed into pages of
-    under twice that size. Each block beyond a first page is listed with its page's ``offset``, the
-    number of readings before it. Usually there is none.
+    The lines of each ``snapshot_id`` and ``file``, in the order given, are a JSON array with one
+    response per dam id and name. A response's first line opens it and its last line closes it, so
+    a response of any size streams through one sort and is never held in memory.
     """
-    per_response = Window.partitionBy(*_RESPONSE_KEY)
-    before = F.sum("count").over(per_response.orderBy("first_id")) - F.col("count")
-    same_page = per_response.orderBy(F.floor(F.col("before") / page_size)).rangeBetween(0, 0)
-    return (
-        staged.groupBy(*_RESPONSE_KEY, _first_id(page_size))
-        .count()
-        .withColumn("before", before)
-        .where(F.col("before") >= page_size)
-        .select(
-            F.struct(*_RESPONSE_KEY, "first_id").alias("block"),
-            F.min("before").over(same_page).alias("offset"),
-        )
+    dam = F.struct("dam_id", "dam_name")
+    order = ["dam_id", "dam_name", "reading_id"]
+    in_file = Window.partitionBy("snapshot_id", "file").orderBy(*order)
+    before, after = F.lag(dam).over(in_file), F.lead(dam).over(in_file)
+    names = F.rtrim(F.to_json(dam, _WITH_NULLS), F.lit("}"))
+    line = F.concat_ws(
+        "",
+        F.when(before.isNull(), "["),
+        F.when(~before.eqNullSafe(dam), F.concat(F.lit('{"dams":['), names, F.lit(',"resources":['))),
+        F.to_json(F.struct("date", *MEASURES), _WITH_NULLS),
+        F.when(after.isNull(), "]}]}]").when(after != dam, "]}]},").otherwise(","),
     )
-
-
-def nest_responses(staged: DataFrame, offsets: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Nest deliveries in the service's format: one response per snapshot, dam id and name.
-
-    Readings keep their order and values. So that no row can outgrow a task, those that
-    :func:`page_offsets` lists go into further responses, marked by a positive ``offset``.
-    """
-    reading = F.struct("reading_id", F.struct("date", *MEASURES).alias("values"))
     return (
-        staged.withColumn("block", F.struct(*_RESPONSE_KEY, _first_id(page_size)))
-        .join(offsets, "block", "left")
-        .groupBy(*_RESPONSE_KEY, F.coalesce("offset", F.lit(0)).alias("offset"))
-        .agg(F.sort_array(F.collect_list(reading))["values"].alias("resources"))
-        .select(
-            "snapshot_id",
-            F.array(F.struct("dam_id", "dam_name", "resources")).alias("dams"),
-            "offset",
-        )
+        staged.withColumn("file", F.pmod(F.xxhash64(dam), F.lit(n_files)))
+        .withColumn("line", line)
+        .sortWithinPartitions("snapshot_id", "file", *order)
+        .select("snapshot_id", "file", "line")
     )
 
 
-def unnest_responses(responses: DataFrame) -> DataFrame:
-    """Undo :func:`nest_responses`; ``resource_pos`` counts a dam's readings in its snapshot."""
+def archived_readings(files: DataFrame) -> DataFrame:
+    """Replace ``content`` that :func:`response_lines` wrote by its readings, exactly as they were."""
+    options = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+    responses = F.from_json("content", f"array<struct<dams:array<struct<{_ENTRY}>>>>", options)
+    carried = files.drop("content").columns
     return (
-        responses.select("snapshot_id", "offset", F.inline("dams"))
-        .select(*_RESPONSE_KEY, "offset", F.posexplode("resources").alias("position", "reading"))
-        .select(
-            *_RESPONSE_KEY,
-            (F.col("offset") + F.col("position")).cast("int").alias("resource_pos"),
-            "reading.*",
-        )
+        files.select(*carried, F.inline(F.flatten(responses["dams"])))
+        .select("*", F.posexplode("resources").alias("resource_pos", "reading"))
+        .select(*carried, "dam_id", "dam_name", "resource_pos", "reading.*")
     )
-
-
-def _first_id(page_size: int) -> Column:
-    """Name a reading's block. Ids are unique, so a block holds at most ``page_size`` readings."""
-    return (F.col("reading_id") - F.pmod("reading_id", F.lit(page_size))).alias("first_id")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tailrace.jobs.chain import run_chain
 from tailrace.jobs.collect import collect, fetch, report_completeness
+from tailrace.jobs.load import load_collected
 from tailrace.operators.collection import OK, REPLY_KEY, failure_streaks, identified, request_url
 from tailrace.operators.payloads import summarise_bodies
-from tailrace.plans.trial import ANALYSIS_DATE, recorded_runs, trial_warehouse
+from tailrace.plans.trial import ANALYSIS_DATE, read_together, recorded_runs, trial_warehouse
 from tailrace.schemas import API_REPLIES, COLLECTION_RUNS, REGISTRY
 from tailrace.sources.dataset import read_table
 from tailrace.sources.scratch import new_folder
@@ -55,6 +56,16 @@ def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_collected_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect, then load the landed folder as a job of its own; show the two tables afterwards."""
+    folder, warehouse = new_folder(spark, "snapshots"), trial_warehouse(spark, data_dir)
+    registry = read_table(spark, data_dir, REGISTRY)
+    if run_ids := recorded_runs(spark, data_dir):
+        collect(registry, _recording(spark, data_dir), folder, run_ids)
+        load_collected(folder, warehouse)
+    return read_together(warehouse.latest, warehouse.history)
+
+
 def collection_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each run's successes with the registry's size, and store the dams that failed."""
     return report_completeness(

@@ -3,6 +3,7 @@
 from tailrace.plans.shared_sql import (
     READINGS_AND_DEFECTS,
     both_scopes,
+    both_tables,
     is_empty,
     last_per_day,
     parsed,
@@ -78,12 +79,23 @@ COLLECTION_FAILURE_STREAKS = f"""
         FROM outcomes)
     WHERE NOT lands GROUP BY dam_id, stretch HAVING count(*) >= 2"""
 
-COLLECT_LOAD_ANALYSE = f"""
-    WITH {_OUTCOMES},
+_LOADED_RUNS = f"""
+    {_OUTCOMES},
     responses AS (
         SELECT run_id AS source, dam_id AS seq, body::JSON AS response FROM outcomes WHERE lands),
     {READINGS_AND_DEFECTS},
     loaded AS (SELECT * FROM readings WHERE source NOT IN (SELECT source FROM defects)),
-    winners AS ({last_per_day("loaded", "source, seq, dam_pos, resource_pos")}),
+    winners AS ({last_per_day("loaded", "source, seq, dam_pos, resource_pos")})"""
+
+LOAD_COLLECTED_SNAPSHOTS = f"""
+    WITH {_LOADED_RUNS},
+    loads AS (SELECT source FROM responses EXCEPT SELECT source FROM defects),
+    last_run AS (
+        SELECT loaded.* FROM loaded JOIN dams ON seq = dams.dam_id
+        WHERE source = (SELECT max(source) FROM loads))
+    {both_tables("last_run", "loads", "winners")}"""
+
+COLLECT_LOAD_ANALYSE = f"""
+    WITH {_LOADED_RUNS},
     history AS ({upserted("winners")})
     {both_scopes("history", "SELECT dam_id FROM dams UNION SELECT dam_id FROM history")}"""

@@ -1,23 +1,42 @@
-"""Writing tables out as JSON."""
+"""Writing tables out as JSON, and recovering them from it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrace.jobs.archive import archive_deliveries, export_documents
+from tailrace.jobs import archive
+from tailrace.plans.trial import read_together, trial_warehouse
 from tailrace.schemas import REGISTRY, STAGED_READINGS
 from tailrace.sources.dataset import read_table, table_path
+from tailrace.sources.filesystem import StorePath
 from tailrace.sources.scratch import new_folder
+from tailrace.sources.snapshots import ArchivedSnapshots
+
+_STAGED_BYTES_PER_FILE = 256 * 2**20
 
 
 def export_registry_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each registry row, with whatever columns it has, as a JSON document; read them back."""
     registry = spark.read.parquet(table_path(data_dir, REGISTRY))
-    exported = export_documents(registry, new_folder(spark, "registry"))
+    exported = archive.export_documents(registry, new_folder(spark, "registry"))
     return exported.select(*REGISTRY.columns, "document")
 
 
 def write_json_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the staged readings as snapshots in the service's format, and read them back."""
-    staged = read_table(spark, data_dir, STAGED_READINGS)
-    return archive_deliveries(staged, new_folder(spark, "archive"))
+    return ArchivedSnapshots(spark, _archived(spark, data_dir)).read()
+
+
+def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the staged readings, and show the two tables as recovered from those files alone."""
+    warehouse = trial_warehouse(spark, data_dir)
+    archive.replay_archive(_archived(spark, data_dir), warehouse)
+    return read_together(warehouse.latest, warehouse.history)
+
+
+def _archived(spark: SparkSession, data_dir: str) -> str:
+    staged, folder = read_table(spark, data_dir, STAGED_READINGS), new_folder(spark, "archive")
+    n_bytes = StorePath(spark, table_path(data_dir, STAGED_READINGS)).n_bytes()
+    n_files = min(n_bytes // _STAGED_BYTES_PER_FILE + 1, spark.sparkContext.defaultParallelism)
+    archive.archive_deliveries(staged, folder, n_files)
+    return folder

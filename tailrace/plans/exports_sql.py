@@ -1,6 +1,6 @@
 """The results of :mod:`tailrace.plans.exports` in DuckDB SQL."""
 
-from tailrace.plans.shared_sql import MEASURES
+from tailrace.plans.shared_sql import DELIVERIES, MEASURES, both_tables, last_per_day
 
 EXPORT_REGISTRY_JSON = """
     SELECT *, to_json(d)::VARCHAR AS document FROM (
@@ -13,3 +13,7 @@ WRITE_JSON_SNAPSHOT = f"""
         (row_number() OVER response - 1)::INT AS resource_pos, date, {MEASURES}
     FROM staged_readings
     WINDOW response AS (PARTITION BY snapshot_id, dam_id, dam_name ORDER BY reading_id)"""
+
+REPLAY_ARCHIVE = f"""
+    WITH {DELIVERIES}, replayed AS ({last_per_day("usable", "snapshot_id, dam_name, reading_id")})
+    {both_tables("newest", "staged_readings", "replayed")}"""

@@ -2,9 +2,9 @@
 
 from tailrace.plans.shared_sql import (
     DELIVERIES,
+    HANDLED_RECORDS,
     LANDED_FILES,
     MEASURES,
-    NOTICE_RECORDS,
     last_per_day,
     upserted,
 )
@@ -12,19 +12,10 @@ from tailrace.plans.shared_sql import (
 LOAD_SNAPSHOT_FILES = f"WITH {LANDED_FILES} {upserted('file_winners')}"
 
 LOAD_ON_ARRIVAL = f"""
-    WITH {LANDED_FILES}, {NOTICE_RECORDS},
-    tried AS (
-        SELECT event_id, record_pos, object_key, CASE WHEN verdict IS NULL THEN 'missing'
-            WHEN verdict = 'accepted' THEN 'loaded' ELSE 'rejected' END AS alone
-        FROM notice_records LEFT JOIN verdicts USING (bucket, object_key)),
-    handled AS (
-        SELECT event_id, record_pos, object_key, if(EXISTS (
-            SELECT * FROM tried e
-            WHERE e.event_id = t.event_id AND e.record_pos < t.record_pos AND e.alone <> 'loaded'
-        ), 'skipped', alone) AS outcome
-        FROM tried t)
-    SELECT *, if(outcome = 'loaded', (SELECT count(*) FROM readings WHERE source = object_key), 0)
-        AS n_readings
+    WITH {HANDLED_RECORDS}
+    SELECT * EXCLUDE (emitted_at),
+        if(outcome = 'loaded', (SELECT count(*) FROM readings WHERE source = object_key), 0)
+            AS n_readings
     FROM handled"""
 
 REPLACE_LATEST = f"""

@@ -76,6 +76,15 @@ def last_per_day(rows: str, order: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY dam_id, date ORDER BY {descending}) = 1"""
 
 
+def both_tables(latest: str, loads: str, updates: str) -> str:
+    """Select the snapshot table, replaced if there are ``loads``, and the upserted history."""
+    return f"""
+        SELECT 'latest_data' AS table_name, dam_id, dam_name, date, {MEASURES} FROM {latest}
+        UNION ALL SELECT 'latest_data', * FROM latest_data WHERE NOT EXISTS (SELECT * FROM {loads})
+        UNION ALL SELECT 'dam_resources', dam_id, NULL, date, {MEASURES}
+        FROM ({upserted(updates)})"""
+
+
 def both_scopes(history: str, dam_ids: str) -> str:
     """Select the averages of each of ``dam_ids`` and the overall ones, under a ``scope``."""
     return f"""
@@ -177,6 +186,19 @@ NOTICE_RECORDS = f"""
             SELECT *, {each("records", "record_pos", "item")}
             FROM (SELECT DISTINCT * FROM file_events)))"""
 
+HANDLED_RECORDS = f"""
+    {LANDED_FILES}, {NOTICE_RECORDS},
+    tried AS (
+        SELECT emitted_at, event_id, record_pos, object_key, CASE WHEN verdict IS NULL THEN 'missing'
+            WHEN verdict = 'accepted' THEN 'loaded' ELSE 'rejected' END AS alone
+        FROM notice_records LEFT JOIN verdicts USING (bucket, object_key)),
+    handled AS (
+        SELECT emitted_at, event_id, record_pos, object_key, if(EXISTS (
+            SELECT * FROM tried e
+            WHERE e.event_id = t.event_id AND e.record_pos < t.record_pos AND e.alone <> 'loaded'
+        ), 'skipped', alone) AS outcome
+        FROM tried t)"""
+
 MARKED_EVENTS = f"""
     marked_events AS (
         SELECT *,

@@ -8,8 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.operators.events import DEFAULT_RULES, Rule
-from tailrace.plans.trial import ANALYSIS_DATE, read_together, trial_run, trial_warehouse
-from tailrace.schemas import API_REPLIES, BUS_EVENTS, FILE_EVENTS, LANDING_OBJECTS, STAGED_READINGS
+from tailrace.plans.trial import (
+    ANALYSIS_DATE,
+    read_together,
+    trial_landing,
+    trial_run,
+    trial_warehouse,
+)
+from tailrace.schemas import (
+    API_REPLIES,
+    BUS_EVENTS,
+    FILE_EVENTS,
+    LANDING_OBJECTS,
+    OUTPUT_TABLES,
+    STAGED_READINGS,
+)
 from tailrace.sources.dataset import stream_table
 from tailrace.sources.scratch import new_folder
 from tailrace.streaming import files, monitoring, readings
@@ -23,6 +36,16 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_together(warehouse.latest, warehouse.history)
 
 
+def stream_load_on_arrival(
+    spark: SparkSession, data_dir: str, as_of: dt.date = ANALYSIS_DATE
+) -> DataFrame:
+    """Load files as their notices come and publish after each batch; show all four tables."""
+    notices, landing = stream_table(spark, data_dir, FILE_EVENTS), trial_landing(spark, data_dir)
+    warehouse, run = trial_warehouse(spark, data_dir), trial_run(spark)
+    files.start_announced_load(notices, landing, warehouse, run, as_of).awaitTermination()
+    return read_together(*map(warehouse.table, OUTPUT_TABLES))
+
+
 def stream_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current reading per dam and day under corrections of any age."""
     staged = stream_table(spark, data_dir, STAGED_READINGS)

@@ -2,11 +2,16 @@
 
 from tailrace.plans.shared_sql import (
     DELIVERIES,
+    HANDLED_RECORDS,
     LANDED_FILES,
     MARKED_EVENTS,
     MEASURES,
     NOTICE_RECORDS,
+    TODAY,
+    averages,
     both_scopes,
+    both_tables,
+    last_per_day,
     upserted,
 )
 
@@ -15,11 +20,30 @@ STREAM_LOAD = f"""
     last_file AS (
         SELECT object_key FROM verdicts WHERE verdict = 'accepted'
         ORDER BY landed_at DESC, object_key DESC LIMIT 1)
-    SELECT 'latest_data' AS table_name, dam_id, dam_name, date, {MEASURES}
-    FROM accepted_readings JOIN last_file USING (object_key)
-    UNION ALL SELECT 'latest_data', * FROM latest_data WHERE NOT EXISTS (SELECT * FROM last_file)
-    UNION ALL SELECT 'dam_resources', dam_id, NULL, date, {MEASURES}
-    FROM ({upserted("file_winners")})"""
+    {both_tables("accepted_readings JOIN last_file USING (object_key)", "last_file", "file_winners")}
+"""
+
+STREAM_LOAD_ON_ARRIVAL = f"""
+    WITH {HANDLED_RECORDS},
+    loads AS (
+        SELECT object_key, row_number() OVER (ORDER BY emitted_at, event_id, record_pos) AS turn
+        FROM handled WHERE outcome = 'loaded'),
+    loaded AS (SELECT * FROM accepted_readings JOIN loads USING (object_key)),
+    winners AS ({last_per_day("loaded", "turn, seq, dam_pos, resource_pos")}),
+    history AS ({upserted("winners")}),
+    per_dam AS (
+        SELECT dam_id, {TODAY} AS analysis_date, {averages()} FROM history h
+        GROUP BY dam_id HAVING EXISTS (SELECT * FROM loads)),
+    overall AS (
+        SELECT {TODAY} AS analysis_date, {averages()} FROM history h
+        HAVING EXISTS (SELECT * FROM loads))
+    ({both_tables("loaded WHERE turn = (SELECT max(turn) FROM loads)", "loads", "winners")})
+    UNION ALL BY NAME SELECT 'specific_dam_analysis' AS table_name, * FROM (
+        SELECT * FROM specific_dam_analysis ANTI JOIN per_dam USING (dam_id, analysis_date)
+        UNION ALL SELECT * FROM per_dam)
+    UNION ALL BY NAME SELECT 'overall_dam_analysis' AS table_name, * FROM (
+        SELECT * FROM overall_dam_analysis ANTI JOIN overall USING (analysis_date)
+        UNION ALL SELECT * FROM overall)"""
 
 STREAM_LATE_CORRECTIONS = f"""
     WITH {DELIVERIES} SELECT dam_id, date, snapshot_id, reading_id, {MEASURES} FROM winners"""

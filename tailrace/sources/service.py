@@ -13,12 +13,19 @@ from time import sleep
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.frames import union_all
-from tailrace.operators.collection import REQUEST_KEY, RetryPolicy, mark_final, request_url
+from tailrace.frames import labelled, literal_frame, union_all
+from tailrace.operators.collection import (
+    REPLY_KEY,
+    REQUEST_KEY,
+    RetryPolicy,
+    mark_final,
+    request_url,
+)
 from tailrace.schemas import API_REPLIES
+from tailrace.sources.filesystem import StorePath
 from tailrace.sources.scratch import materialize
 
 Client = urllib.request.OpenerDirector
@@ -69,7 +76,8 @@ class HttpTransport:
     """Sends one GET per dam and attempt from the executors, ``concurrency`` at a time.
 
     ``open_client`` builds each task's HTTP client; supply one to add a proxy or certificates. With
-    ``record_to`` all replies are appended to that Parquet folder, to be monitored or replayed.
+    ``record_to`` all replies are appended to that Parquet folder, to be monitored or replayed. A
+    request that it holds already is answered from there, so a rerun records nothing twice.
     """
 
     url_template: str
@@ -88,20 +96,29 @@ class HttpTransport:
         path_segment = F.replace(F.url_encode("dam_id"), F.lit("+"), F.lit("%20"))
         url = request_url(self.url_template, path_segment).alias("url")
         send = partial(_send, self.open_client, self.credentials.headers(), self.timeout_seconds)
-        waves, pending = [], requests
+        waves, pending, recorded = [], requests, self._recorded(requests.sparkSession)
         for attempt in range(1, policy.max_attempts + 1):
             if attempt > 1:
                 if pending.isEmpty():
                     break
                 sleep(policy.delay_seconds)
-            wave = pending.select(*REQUEST_KEY, F.lit(attempt).alias("attempt"), url)
-            replies = wave.repartition(self.concurrency).mapInPandas(send, API_REPLIES.ddl)
+            asked = pending.select(*REQUEST_KEY, F.lit(attempt).alias("attempt"), url)
+            wave = asked.join(recorded, list(REPLY_KEY), "left_anti")
+            sent = wave.repartition(self.concurrency).mapInPandas(send, API_REPLIES.ddl)
+            known = recorded.join(asked, list(REPLY_KEY), "left_semi")
+            replies = labelled("origin", sent=sent, known=known)
             waves.append(materialize(mark_final(replies, policy)))
             pending = waves[-1].where(~F.col("final"))
-        received = union_all(waves).drop("final")
+        received = union_all(waves)
         if self.record_to is not None:
-            received.write.mode("append").parquet(self.record_to)
-        return received
+            fresh = API_REPLIES.conform(received.where(F.col("origin") == "sent"))
+            fresh.write.mode("append").parquet(self.record_to)
+        return API_REPLIES.conform(received)
+
+    def _recorded(self, spark: SparkSession) -> DataFrame:
+        if self.record_to is None or not StorePath(spark, self.record_to).exists():
+            return literal_frame(spark, [], API_REPLIES.ddl)
+        return spark.read.schema(API_REPLIES.ddl).parquet(self.record_to)
 
 
 def _send(

@@ -1,42 +1,50 @@
-"""Numbered JSON snapshots, each a folder of JSON Lines files that many tasks write and read."""
+"""Numbered JSON snapshots, each a folder of files that many tasks write and read."""
 
 from __future__ import annotations
 
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailrace.frames import literal_frame, union_all
-from tailrace.series import MEASURE_TYPE, MEASURES
+from tailrace.operators.files import renumbered
+from tailrace.operators.serialise import archived_readings, response_lines
+from tailrace.schemas import MEASURE_COLUMNS, TableSpec
 from tailrace.sources.filesystem import StorePath
+from tailrace.sources.landing import LandingArea
 from tailrace.sources.manifests import Manifests
 
-# A collected line holds the id asked for, the attempt that succeeded and the body, as it was sent.
-COLLECTED_LINE = "dam_id string, attempt int, response string"
-
-# An archived line is itself a response in the service's format.
-_READING = ",".join(["date:string", *(f"{measure}:{MEASURE_TYPE}" for measure in MEASURES)])
-_ENTRY = f"dam_id:string,dam_name:string,resources:array<struct<{_READING}>>"
-ARCHIVED_LINE = f"dams array<struct<{_ENTRY}>>, offset bigint"
+ARCHIVED_READINGS = TableSpec(
+    "archived_readings",
+    {
+        "snapshot_id": "bigint",
+        "dam_id": "string",
+        "dam_name": "string",
+        "resource_pos": "int",
+        "date": "string",
+        **MEASURE_COLUMNS,
+    },
+)
 
+_COLLECTED_LINE = "dam_id string, attempt int, response string, snapshot_id bigint"
 _FOLDER_PREFIX = "snapshot_id="
 _LONGEST_TEXT = 2**31 - 1
 
 
 class SnapshotStore:
-    """The snapshots under ``folder``, whose lines all have the schema ``line``.
+    """The snapshots under ``folder``.
 
     A manifest maps each snapshot to the write that holds it. A snapshot is thus visible only when
     complete, and writing it again replaces it without touching the others.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, line: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = StorePath(spark, folder)
         self._manifests = Manifests(self._folder / "manifests")
-        self._schema = f"{line}, snapshot_id bigint"
 
     def paths(self) -> dict[int, str]:
         """Map each complete snapshot to its folder."""
@@ -46,14 +54,17 @@ class SnapshotStore:
             for number, write in listed.items()
         }
 
-    def write(self, lines: DataFrame, expected: Iterable[int] = ()) -> None:
-        """Store ``lines`` by ``snapshot_id``; an ``expected`` id without lines is stored empty."""
+    def _by_write(self, snapshot_ids: Iterable[int] | None) -> dict[str, list[int]]:
+        paths, by_write = self.paths(), defaultdict(list)
+        for number in paths if snapshot_ids is None else set(snapshot_ids):
+            by_write[paths[number].rpartition("/")[0]].append(number)
+        return by_write
+
+    def _publish(self, save: Callable[[str], None], expected: Iterable[int] = ()) -> None:
         previous = self._manifests.newest()
         write = f"write-{uuid.uuid4().hex}"
         target = self._folder / write
-        # Rebalancing gives a small snapshot one file and splits a large one over many tasks.
-        writer = lines.hint("rebalance", "snapshot_id").write.partitionBy("snapshot_id")
-        writer.json(str(target), ignoreNullFields=False)
+        save(str(target))
         written = {
             int(name.removeprefix(_FOLDER_PREFIX))
             for name in target.child_names()
@@ -65,17 +76,41 @@ class SnapshotStore:
         added = {str(number): write for number in sorted(written | empty)}
         self._manifests.publish(previous, {**(previous.content or {}), **added})
 
+
+class CollectedSnapshots(SnapshotStore):
+    """JSON Lines of the id asked for, the attempt that succeeded and the body as it was sent."""
+
+    def write(self, lines: DataFrame, expected: Iterable[int] = ()) -> None:
+        """Store ``lines`` by ``snapshot_id``; an ``expected`` id without lines is stored empty."""
+        # Rebalancing gives a small snapshot one file and splits a large one over many tasks.
+        writer = lines.hint("rebalance", "snapshot_id").write.partitionBy("snapshot_id")
+        self._publish(writer.option("ignoreNullFields", False).json, expected)
+
     def read(self, snapshot_ids: Iterable[int] | None = None) -> DataFrame:
         """Read the lines of the given snapshots, or of all, each with its ``snapshot_id``."""
-        paths = self.paths()
-        by_write = defaultdict(list)
-        for number in paths if snapshot_ids is None else set(snapshot_ids):
-            by_write[paths[number].rpartition("/")[0]].append(paths[number])
-        if not by_write:
-            return literal_frame(self._spark, [], self._schema)
-        return union_all(
-            self._spark.read.schema(self._schema)
+        scans = [
+            self._spark.read.schema(_COLLECTED_LINE)
             .options(basePath=write, mode="FAILFAST", maxStringLen=_LONGEST_TEXT)
-            .json(folders)
-            for write, folders in by_write.items()
-        )
+            .json([f"{write}/{_FOLDER_PREFIX}{number}" for number in numbers])
+            for write, numbers in self._by_write(snapshot_ids).items()
+        ]
+        return union_all(scans) if scans else literal_frame(self._spark, [], _COLLECTED_LINE)
+
+
+class ArchivedSnapshots(SnapshotStore):
+    """Files in the service's own format: JSON arrays with one response per dam id and name."""
+
+    def write(self, staged: DataFrame, n_files: int) -> None:
+        """Store staged readings by ``snapshot_id``, each snapshot in up to ``n_files`` files."""
+        self._publish(response_lines(staged, n_files).write.partitionBy("snapshot_id", "file").text)
+
+    def read(self) -> DataFrame:
+        """Read the readings of all complete snapshots; a large response by many tasks."""
+        in_name = F.regexp_extract("object_key", rf"\A{_FOLDER_PREFIX}(-?\d+)/file=\d+/part-", 1)
+        snapshot_id, scans = in_name.try_cast("bigint"), []
+        for write, numbers in self._by_write(None).items():
+            area = LandingArea(self._spark, write)
+            pieces = area.read_pieces(area.list_files().where(snapshot_id.isin(numbers)))
+            readings = renumbered(archived_readings(pieces.withColumn("snapshot_id", snapshot_id)))
+            scans.append(ARCHIVED_READINGS.conform(readings))
+        return union_all(scans) if scans else literal_frame(self._spark, [], ARCHIVED_READINGS.ddl)

@@ -6,13 +6,14 @@ overrides a newer one, and a repeated batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tailrace.jobs.incremental import load_batch
-from tailrace.operators.arrivals import notice_records
+from tailrace.jobs.analyse import analyse_all
+from tailrace.jobs.incremental import load_batch, load_notices
+from tailrace.series import today
 from tailrace.sources.landing import LandingArea, pieces_of
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.runner import StreamRun
@@ -28,16 +29,16 @@ def start_announced_load(
     landing: LandingArea,
     warehouse: Warehouse,
     run: StreamRun,
-    after_each: Callable[[], object] | None = None,
+    as_of: dt.date | None = None,
 ) -> StreamingQuery:
-    """Do as :func:`start_load` for the files of a landing area, as a stream of notices names them.
+    """Follow arrival notices: load the files that they name, then publish both analyses.
 
-    ``after_each`` is called when a batch has been loaded, for example to publish the analyses.
+    The analysis date is ``as_of`` or else each batch's day. A batch that loads nothing publishes
+    nothing. One that is stopped after its load is repeated whole, so its analysis is never lost.
     """
 
-    def load_named(batch: DataFrame) -> None:
-        load_batch(landing.read_pieces(landing.find_files(batch)), warehouse)
-        if after_each is not None:
-            after_each()
+    def load_and_publish(batch: DataFrame) -> None:
+        if load_notices(batch, landing, warehouse):
+            analyse_all(warehouse, as_of or today())
 
-    return run.each_batch(notice_records(notices), load_named)
+    return run.each_batch(notices, load_and_publish)

@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from tailrace.frames import literal_frame
 from tailrace.jobs import archive
-from tailrace.schemas import STAGED_READINGS
-from tailrace.sources.snapshots import ARCHIVED_LINE, SnapshotStore
-from tests.support import NOON, TODAY, frame, rows_of, volumes
+from tailrace.operators.serialise import response_lines
+from tailrace.schemas import LATEST, STAGED_READINGS
+from tailrace.sources.snapshots import ArchivedSnapshots
+from tests.support import NOON, TODAY, frame, plan_of, rows_of, volumes
 
 DAY = TODAY.isoformat()
 
 
 def stored_responses(spark, folder, snapshot_id):
-    path = SnapshotStore(spark, str(folder), ARCHIVED_LINE).paths()[snapshot_id]
-    parts = Path(path.removeprefix("file:")).glob("*.json")
-    lines = [line for part in parts for line in part.read_bytes().splitlines()]
-    return [json.loads(line, parse_float=Decimal) for line in lines]
+    path = ArchivedSnapshots(spark, str(folder)).paths()[snapshot_id]
+    parts = Path(path.removeprefix("file:")).glob("*/part-*")
+    return [one for part in parts for one in json.loads(part.read_bytes(), parse_float=Decimal)]
 
 
 def test_an_export_takes_any_columns(spark, tmp_path):
@@ -35,7 +35,7 @@ def test_an_export_takes_any_columns(spark, tmp_path):
     ]
 
 
-def test_an_archived_line_is_a_response_with_every_digit(spark, tmp_path):
+def test_an_archived_file_holds_responses_with_every_digit(spark, tmp_path):
     exact = Decimal("99999999999999.9999")
     rows = [(10**12, 1, NOON, "d", None, "soon", exact), (-3, 1, NOON, "d", None, None, None, 0)]
     archive.archive_deliveries(frame(spark, STAGED_READINGS, rows), str(tmp_path))
@@ -48,16 +48,23 @@ def test_an_archived_line_is_a_response_with_every_digit(spark, tmp_path):
     assert stored["dams"] == [{"dam_id": "d", "dam_name": None, "resources": resources}]
 
 
-def test_a_flooding_dam_is_paged_without_loss(spark, tmp_path):
-    ids = [*range(-20, 30), *range(100, 2000, 37)]
-    rows = [(n, 1, NOON, "hot", None, DAY, n) for n in ids]
-    rows += [(n, 1, NOON, "calm", "Calm", DAY, n) for n in (31, 5000, 9000)]
-    read_back = archive.archive_deliveries(frame(spark, STAGED_READINGS, rows), str(tmp_path), 10)
-    hot = read_back.where("dam_id = 'hot'")
-    assert rows_of(hot, "resource_pos", "storage_volume") == list(enumerate(ids))
-    entries = [stored["dams"][0] for stored in stored_responses(spark, tmp_path, 1)]
-    assert max(len(entry["resources"]) for entry in entries) < 20
-    assert [entry["dam_id"] for entry in entries].count("calm") == 1
+def test_a_flooding_dam_is_one_response_and_is_read_back_exactly(spark, tmp_path):
+    calm = frame(spark, STAGED_READINGS, [(-n, 1, NOON, "calm", "}", DAY, n) for n in (1, 2)])
+    many = F.explode(F.sequence(F.lit(249_999), F.lit(0)))
+    hot = frame(spark, STAGED_READINGS, [(0, 1, NOON, "hot")]).withColumn("reading_id", many)
+    hot = hot.withColumn("storage_volume", F.col("reading_id"))
+    staged = STAGED_READINGS.conform(hot.union(calm))
+    archive.archive_deliveries(staged, str(tmp_path), n_files=1)
+
+    first, second = stored_responses(spark, tmp_path, 1)
+    assert list(first) == list(second) == ["dams"]
+    assert [len(stored["dams"][0]["resources"]) for stored in (first, second)] == [2, 250_000]
+    read_back = ArchivedSnapshots(spark, str(tmp_path)).read()
+    in_place = F.count_if(F.col("resource_pos") == F.col("storage_volume"))
+    tally = read_back.groupBy("dam_id").agg(F.count_distinct("resource_pos"), F.count("*"), in_place)
+    assert rows_of(tally) == [("calm", 2, 2, 1), ("hot", *[250_000] * 3)]
+    plan = plan_of(response_lines(staged, 2))
+    assert (plan.count(") Exchange"), plan.count(") Sort"), "collect" in plan) == (1, 1, False)
 
 
 def test_writing_again_replaces_that_snapshot_only_and_only_when_complete(spark, tmp_path):
@@ -69,15 +76,23 @@ def test_writing_again_replaces_that_snapshot_only_and_only_when_complete(spark,
     failing = staged((1, 0), (3, 1)).withColumn("date", F.raise_error(F.lit("lost")).cast("string"))
     with pytest.raises(Exception, match="lost"):
         archive.archive_deliveries(failing, str(tmp_path))
-    read_back = archive.archive_deliveries(staged((2, 22)), str(tmp_path))
+    archive.archive_deliveries(staged((2, 22)), str(tmp_path))
+    read_back = ArchivedSnapshots(spark, str(tmp_path)).read()
     assert rows_of(read_back, "snapshot_id", "storage_volume") == [(1, 10), (2, 22)]
 
 
-def test_an_archive_replays_in_order(spark, tmp_path, warehouse):
-    rows = [(n, 1, NOON, "a", "A", DAY, n) for n in range(25)]
-    rows += [(30, 2, NOON, "b", "B", DAY, 30), (31, 3, NOON, "a", "A", "no day", 31)]
-    archive.archive_deliveries(frame(spark, STAGED_READINGS, rows), str(tmp_path / "archive"), 2)
-    verdicts = archive.replay_archive(str(tmp_path / "archive"), warehouse)
-    assert rows_of(verdicts) == [(1, "accepted"), (2, "accepted"), (3, "malformed")]
+def test_an_archive_replays_by_snapshot_name_and_position(spark, tmp_path, warehouse):
+    def replay(rows):
+        archive.archive_deliveries(frame(spark, STAGED_READINGS, rows), str(tmp_path / "archive"))
+        archive.replay_archive(str(tmp_path / "archive"), warehouse)
+        return volumes(warehouse.latest.read())
+
+    warehouse.latest.replace(frame(spark, LATEST, [("kept", "Kept", TODAY, 0)]))
+    assert replay([]) == [("kept", TODAY, 0)]
+    rows = [(n, 1, NOON, "a", "A", DAY, n) for n in range(25)] + [(29, 1, NOON, "a", None, DAY, 29)]
+    rows += [(30, 2, NOON, "b", None, DAY, 30), (31, 2, NOON, None, "B", DAY, 31)]
+    assert replay(rows) == [("b", TODAY, 30)]
+    assert replay([(32, 3, NOON, "a", "A", "no day", 32)]) == []
     assert volumes(warehouse.history.read()) == [("a", TODAY, 24), ("b", TODAY, 30)]
-    assert volumes(warehouse.latest.read()) == [("b", TODAY, 30)]
+    aside = warehouse.table(archive.UNREPLAYED_READINGS).read()
+    assert rows_of(aside, "storage_volume", "reason") == [(31, "no_dam_id"), (32, "no_day")]

@@ -4,11 +4,11 @@ import pytest
 
 from tailrace.cli import main
 from tailrace.plans import analysis
-from tailrace.schemas import REGISTRY
+from tailrace.schemas import FILE_EVENTS, OUTPUT_TABLES, REGISTRY
 from tailrace.sources.database import Database
 from tailrace.sources.dataset import read_table
 from tailrace.sources.parquet import ParquetWarehouse
-from tests.support import TODAY, rows_of
+from tests.support import NOON, TODAY, add_file, reading, record, response, rows_of, snapshot
 
 
 def run(command):
@@ -34,8 +34,35 @@ def test_a_day_of_work(spark, data_root, tmp_path, capsys):
 
     capsys.readouterr()
     assert run(f"compact {tmp_path}/tables") == 0
-    # The chain, the merge and the load each wrote one layer.
-    assert capsys.readouterr().out.count("/dam_resources/layer-") == 3
+    # The chain, the merge and the load each wrote one layer, and the merge bucketed the first two.
+    assert capsys.readouterr().out.count("/dam_resources/layer-") == 4
+
+
+def test_collect_load_and_analyse_in_turn_equal_the_chain(spark, data_root, tmp_path):
+    data, registry = data_root / "sf0.001", f"--registry {tmp_path}/ids"
+    read_table(spark, str(data), REGISTRY)[["dam_id"]].distinct().write.parquet(f"{tmp_path}/ids")
+    service = f"{registry} --replies {data}/api_replies.parquet --runs 701 702 703"
+    run(f"run {service} --snapshots {tmp_path}/a --warehouse {tmp_path}/chain --as-of {TODAY}")
+    run(f"collect {service} --snapshots {tmp_path}/b")
+    run(f"load --snapshots {tmp_path}/b --warehouse {tmp_path}/steps")
+    run(f"analyse {registry} --warehouse {tmp_path}/steps --as-of {TODAY}")
+    for spec in OUTPUT_TABLES:
+        chain, steps = (read_table(spark, f"{tmp_path}/{way}", spec) for way in ("chain", "steps"))
+        assert rows_of(chain) == rows_of(steps) != []
+
+
+def test_recovering_from_an_archive_and_following_notices(spark, data_root, tmp_path):
+    tables, folder = f"--warehouse {tmp_path}/tables", f"--archive {tmp_path}/archive"
+    run(f"archive {folder} --staged {data_root}/sf0.001/staged_readings.parquet --files 1")
+    run(f"replay {folder} {tables}")
+    assert run(f"verify {tables} --dam 203042") == 1
+
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/day.json").write_text(snapshot(response("d", reading(str(TODAY)))))
+    add_file(tmp_path, FILE_EVENTS, [(1, NOON, [record("day.json")])])
+    streamed = f"--dataset {tmp_path} --checkpoint {tmp_path}/progress"
+    run(f"follow {streamed} {tables} --landing {tmp_path}/landing")
+    assert run(f"verify {tables} --dam 203042") == 0
 
 
 def test_a_seeded_warehouse_gives_the_ready_made_result(spark, data_root, tmp_path):

@@ -19,7 +19,7 @@ from tailrace.operators.collection import RetryPolicy
 from tailrace.schemas import API_REPLIES, COLLECTION_RUNS, REGISTRY
 from tailrace.series import AVERAGES
 from tailrace.sources.service import Credentials, HttpTransport, RecordedTransport
-from tailrace.sources.snapshots import COLLECTED_LINE, SnapshotStore
+from tailrace.sources.snapshots import CollectedSnapshots
 from tests.support import NOON, TODAY, frame, reading, response, rows_of, volumes
 
 # Made up for the tests.
@@ -120,6 +120,37 @@ def test_live_replies_can_be_recorded_and_replayed(spark, registry, tmp_path):
     assert rows_of(collect.fetch(registry, RecordedTransport(recorded), [1])) == rows_of(outcomes)
 
 
+def test_a_rerun_neither_asks_nor_records_anything_twice(spark, registry, tmp_path):
+    live = replace(scripted_service(tmp_path / "journal"), record_to=str(tmp_path / "replies"))
+    collect.fetch(registry, live, [1], RetryPolicy(max_attempts=1))
+    assert rows_of(collect.fetch(registry, live, [1], NO_DELAY).drop("run_id", "body")) == OUTCOMES
+    n_recorded = spark.read.parquet(str(tmp_path / "replies")).count()
+    assert n_recorded == requests_seen(tmp_path / "journal") == sum(map(len, SCRIPT.values()))
+
+
+def test_a_reply_with_a_very_long_string_is_final(spark):
+    body = json.dumps({"dams": [], "note": "x" * 21_000_000})
+    replies = recording(spark, {1: {"d": [(200, body)]}})
+    outcomes = collect.fetch(frame(spark, REGISTRY, [("d",)]), replies, [1])
+    assert rows_of(outcomes, "attempts", "outcome") == [(1, "ok")]
+
+
+def test_the_chain_reads_the_replies_once_and_logs_registry_rows(
+    spark, registry, warehouse, tmp_path, caplog
+):
+    n_read, replies = spark.sparkContext.accumulator(0), recording(spark, {7: SCRIPT}).replies
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    transport = RecordedTransport(replies.mapInArrow(counting, replies.schema))
+    run_chain(registry, transport, str(tmp_path / "runs"), warehouse, [7], TODAY)
+    assert n_read.value == replies.count()
+    assert caplog.messages == ["run 7: 5 of 11 registry rows succeeded"]
+
+
 def test_the_retry_rules_are_parameters(spark, registry):
     replies = recording(spark, {1: {**SCRIPT, "broken": [(500, ""), (200, BODY)]}})
     outcomes = collect.fetch(registry, replies, [1], RetryPolicy(2, 0, (204, 408, 500)))
@@ -151,7 +182,7 @@ def test_a_landed_run_is_not_fetched_again(registry, tmp_path, caplog):
 
 def test_a_run_without_a_success_lands_an_empty_snapshot(spark, registry, tmp_path):
     assert collect.collect(registry, recording(spark, {}), str(tmp_path), [3]).isEmpty()
-    assert list(SnapshotStore(spark, str(tmp_path), COLLECTED_LINE).paths()) == [3]
+    assert list(CollectedSnapshots(spark, str(tmp_path)).paths()) == [3]
 
 
 def test_the_report_names_the_failed_dams(spark, registry, any_warehouse):

@@ -5,11 +5,14 @@ import os
 from decimal import Decimal
 from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from tailrace.jobs import archive, incremental, load
 from tailrace.operators.files import describe_files
 from tailrace.schemas import FILE_EVENTS, HISTORY, LANDING_OBJECTS, LATEST
+from tailrace.series import AVERAGES
+from tailrace.sources import file_tasks
 from tailrace.sources.dataset import stream_table
 from tailrace.sources.landing import LandingArea, RestoredLandingArea, pieces_of
 from tailrace.sources.parquet import ParquetWarehouse
@@ -21,6 +24,7 @@ from tests.support import (
     NOON,
     TODAY,
     add_file,
+    canonical_json,
     days_ago,
     frame,
     minutes,
@@ -65,7 +69,7 @@ def test_hidden_empty_and_undecodable_files_are_seen(land):
         ("_retry.json", "", "_retry.json", 2),
         ("a b/.x", "a b", ".x", 0),
     ]
-    assert rows_of(landing.read_pieces().drop("first_seq")) == [
+    assert rows_of(landing.read_pieces().drop("first_seq", "part")) == [
         ("_hidden/år/z.gz", "landing", minutes(2), None),
         ("_retry.json", "landing", minutes(0), "é"),
         ("a b/.x", "landing", minutes(1), ""),
@@ -78,10 +82,22 @@ def test_a_large_tree_is_listed_by_many_tasks_without_loss(land):
     assert rows_of(listed, "object_key") == sorted((key,) for key in keys)
 
 
+def test_a_flat_folder_is_listed_in_bounded_batches_and_shared_out(land, tmp_path):
+    landing = land({f"{n}.json": "x" for n in range(25)})
+    uri = (tmp_path / "å b%20" / "landing").as_uri()
+    pages = list(file_tasks.walk(uri, 10, [pa.record_batch({"path": [""]})]))
+    assert [page["unvisited"].to_pylist() for page in pages] == [
+        [False] * 10,
+        [True] * 10,
+        [True] * 5,
+    ]
+    assert rows_of(landing.list_files(budget=10), "n_bytes") == [(1,)] * 25
+
+
 def test_restoring_stays_inside_its_folder(spark, tmp_path):
     objects = [(key, "bucket", minutes(n), key) for n, key in enumerate(ODD_KEYS)]
     landing = RestoredLandingArea(frame(spark, LANDING_OBJECTS, objects), str(tmp_path / "area"))
-    assert rows_of(landing.read_pieces().drop("first_seq")) == sorted(objects)
+    assert rows_of(landing.read_pieces().drop("first_seq", "part")) == sorted(objects)
     assert sum(path.is_file() for path in (tmp_path / "area/files").rglob("*")) == len(objects)
     assert (tmp_path / "area/files/_a/.b").read_text() == "_a/.b"
 
@@ -177,19 +193,29 @@ def test_a_notice_cannot_reach_outside_the_landing_area(spark, land):
     assert rows_of(landing.find_files(names), "object_key") == [("in/a.json",)]
 
 
-def test_a_stream_of_notices_loads_from_the_folder(spark, tmp_path, land, stocked):
-    landing = land({f"_{n}.json": snapshot(response("a", reading(DAY, n))) for n in (1, 2)})
-    for event_id, key in enumerate(["_2.json", "_1.json"]):
-        add_file(tmp_path, FILE_EVENTS, [(event_id, NOON, [record(key)])])
-    seen = []
-    start_announced_load(
-        stream_table(spark, str(tmp_path), FILE_EVENTS, files_per_batch=1),
-        landing,
-        stocked,
-        StreamRun(str(tmp_path / "progress")),
-        after_each=lambda: seen.extend(volumes(stocked.history.read(since=TODAY))),
-    ).awaitTermination()
-    assert seen == [("a", TODAY, 2)] * 2
+def test_a_stream_of_notices_publishes_even_if_stopped_after_a_load(
+    spark, tmp_path, land, stocked, monkeypatch
+):
+    landing = land({f"_{n}.json": snapshot(response("a", reading(DAY, n))) for n in (2, 1)})
+
+    def follow(*notices):
+        for event_id, key in notices:
+            add_file(tmp_path, FILE_EVENTS, [(event_id, NOON, [record(key)])])
+        stream = stream_table(spark, str(tmp_path), FILE_EVENTS, files_per_batch=1)
+        run = StreamRun(str(tmp_path / "progress"))
+        start_announced_load(stream, landing, stocked, run, TODAY).awaitTermination()
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        patch.setattr("tailrace.streaming.files.analyse_all", lambda *_: 1 / 0)
+        follow((1, "lost.json"), (9, "_2.json"))
+    assert rows_of(stocked.overall_analysis.read()) == []
+    follow((8, "_1.json"))
+
+    assert volumes(stocked.latest.read()) == [("a", TODAY, 2)]
+    assert volumes(stocked.history.read()) == [("a", days_ago(1), 6), ("a", TODAY, 2)]
+    for table in (stocked.dam_analysis, stocked.overall_analysis):
+        assert rows_of(table.read(), "analysis_date", AVERAGES[0]) == [(TODAY, 4)]
+    assert rows_of(stocked.table(load.UNLOADED_RECORDS).read(), "outcome") == [("missing",)]
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 7, 64])
@@ -217,6 +243,14 @@ def files_hard_to_cut():
     traps += ['{"a": 1, "b": 2}', '"[a,b]"']
     good = snapshot(*[response("a", reading(DAY))] * 4)
     traps += [good[:-9], good[:-1] + ", 7]"]
+    # Large responses whose ids come last, whose lists are named twice, or whose faults repeat.
+    many = json.dumps([reading(f"2024-11-0{n}", n) for n in range(1, 9)], indent=1)
+    entry = f'{{"resources": 1, "r\\u0065sources" : {many}, "dam_id": "é", "dam_name": "]"}}'
+    entries = [f"{entry}, {{}}, {entry}", f"{entry},, {entry}", f"{entry}, {entry},"]
+    entries += [f'7, {{"resources": {many}}}', entry.replace("}\n]", "},]")]
+    entries += [entry.replace("}\n]", '}], "resources": []'), entry.replace("-08", "-80")]
+    traps += [f' [{{}}, {{"dams": [{some}], "note": [1, 2]}}] ' for some in entries]
+    traps += [f'{{"dams": [{entry}]}}', f'[{{"dams": [{entry}', f"the text of {many}"]
     rows = awkward_tables(seed=5)["landing_objects"][:40]
     return rows + [(text, "landing", NOON, text) for text in traps]
 
@@ -230,12 +264,32 @@ def test_reading_in_pieces_changes_no_result(spark, tmp_path, piece_bytes):
         tables = ParquetWarehouse(spark, str(tmp_path / name / "tables"))
         verdicts = load.load_files(landing, tables)
         outputs = [verdicts, tables.latest.read(), tables.history.read()]
-        outputs += [describe_files(landing.read_pieces()), archive.compact_landing(landing, tables)]
-        return list(map(rows_of, outputs))
+        outputs += [describe_files(landing.read_pieces())]
+        # A response that was read in parts keeps the white space of its file.
+        compacted = rows_of(archive.compact_landing(landing, tables))
+        return [*map(rows_of, outputs), [(*row, canonical_json(text)) for *row, text in compacted]]
 
     assert results("cut", piece_bytes=piece_bytes) == results("whole")
 
 
+def test_no_file_is_too_large(land, warehouse):
+    one = json.dumps(reading(DAY, "@", note="x" * 5000))
+    readings = ",".join(one.replace('"@"', str(n)) for n in range(28_000))
+    huge = snapshot(response("a", "@")).replace('"@"', readings)
+    assert len(huge) > 2**27
+    landing = land({"huge.json": huge, "text": "thé " * 2**25})
+    assert rows_of(describe_files(landing.read_pieces())) == [
+        ("huge.json", "json", "array", len(huge)),
+        ("text", "text", None, 2**27),
+    ]
+    verdicts = load.load_files(landing, warehouse)
+    assert rows_of(verdicts, "verdict", "n_responses", "n_readings") == [
+        ("accepted", 1, 28_000),
+        ("unreadable", None, None),
+    ]
+    assert volumes(warehouse.history.read()) == [("a", TODAY, 27_999)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

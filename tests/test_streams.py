@@ -1,16 +1,18 @@
 """Streams over several batches, in scrambled order, with restarts and repeated batches."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from tailrace import schemas
 from tailrace.jobs.incremental import load_batch
-from tailrace.operators.files import as_pieces
+from tailrace.jobs.merge import merge_history
 from tailrace.plans import streams_sql
-from tailrace.plans.trial import read_together
+from tailrace.plans.trial import read_together, trial_landing
 from tailrace.series import AVERAGES
 from tailrace.sources.dataset import stream_table
+from tailrace.sources.landing import pieces_of
 from tailrace.sources.parquet import ParquetWarehouse
 from tailrace.streaming import files, monitoring, readings
 from tailrace.streaming.runner import StreamRun
@@ -32,6 +34,12 @@ from tests.support import (
     volumes,
 )
 
+
+def start_following(notices, tables, run):
+    landing = trial_landing(tables.spark, str(Path(tables.folder).with_name("data")))
+    return files.start_announced_load(notices, landing, tables, run, TODAY)
+
+
 # Per job: the streamed tables, how it starts, and how its stored result is read.
 JOBS = {
     "STREAM_LOAD": (
@@ -39,6 +47,11 @@ JOBS = {
         files.start_load,
         lambda tables: read_together(tables.latest, tables.history),
     ),
+    "STREAM_LOAD_ON_ARRIVAL": (
+        [schemas.FILE_EVENTS],
+        start_following,
+        lambda tables: read_together(*map(tables.table, schemas.OUTPUT_TABLES)),
+    ),
     "STREAM_LATE_CORRECTIONS": (
         [schemas.STAGED_READINGS],
         readings.start_corrections,
@@ -120,7 +133,7 @@ def delivery(spark, snapshot_id, dam_id, fills_by_age):
 def test_a_late_older_file_undoes_nothing(spark, any_warehouse):
     def arrive(minute, *responses):
         row = (f"{minute}.json", "landing", minutes(minute), snapshot(*responses))
-        load_batch(as_pieces(frame(spark, schemas.LANDING_OBJECTS, [row])), any_warehouse)
+        load_batch(pieces_of(frame(spark, schemas.LANDING_OBJECTS, [row])), any_warehouse)
 
     arrive(2, response("a", reading("2024-11-15", None)))
     arrive(3, {"dams": []})
@@ -151,6 +164,21 @@ def test_a_new_day_publishes_the_untouched_dams_too(spark, warehouse):
     assert rows_of(warehouse.overall_analysis.read(), AVERAGES[0]) == [(15,), (30,)]
 
 
+def test_another_writer_of_the_history_is_not_overlooked(spark, any_warehouse):
+    readings.refresh_analyses(delivery(spark, 1, "a", {0: 10}), any_warehouse, TODAY)
+    merge_history(delivery(spark, 2, "b", {0: 1000}), any_warehouse)
+    readings.refresh_analyses(delivery(spark, 3, "c", {0: 10}), any_warehouse, TODAY)
+    assert rows_of(any_warehouse.overall_analysis.read(), AVERAGES[0]) == [(340,)]
+    assert rows_of(any_warehouse.dam_analysis.read(), AVERAGES[0]) == [(10,), (10,), (1000,)]
+
+
+def test_an_undisturbed_stream_totals_only_the_touched_dams(spark, warehouse):
+    for number, dam_id in enumerate("ab"):
+        readings.refresh_analyses(delivery(spark, number, dam_id, {0: 10}), warehouse, TODAY)
+    totals = warehouse.table(readings.DAM_TOTALS).read()
+    assert rows_of(totals, "dam_id", "history_version") == [("a", 1), ("b", 2)]
+
+
 def test_a_lateness_limit_bounds_the_state(spark, tmp_path, warehouse):
     for minute in (0, 600, 1200):
         add_file(tmp_path, schemas.API_REPLIES, [(minute, "d", 1, minutes(minute), 200)])
