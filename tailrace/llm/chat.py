@@ -35,8 +35,8 @@ from tailrace.llm.batches import (
     struct_of,
     to_bytes,
     whole_groups,
-    whole_text,
 )
+from tailrace.llm.columns import whole_text
 
 PART_TURNS = 1024
 

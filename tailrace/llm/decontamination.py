@@ -24,16 +24,14 @@ from tailrace.llm.batches import (
     CHUNK_BYTES,
     Batches,
     chunked,
-    document_id,
     lists_of,
     owners,
     per_text,
     ranges,
     row_counts,
     struct_of,
-    whole_text,
-    with_fields,
 )
+from tailrace.llm.columns import document_id, whole_text, with_fields
 from tailrace.llm.suffix_array import Matches, QuerySearch, SuffixArray
 from tailrace.llm.words import byte_classes, positions_in, split_words
 from tailrace.sources.file_tasks import connect

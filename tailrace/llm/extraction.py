@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.llm.batches import lists_of, per_text, struct_of, whole_text, with_fields
+from tailrace.llm.batches import lists_of, per_text, struct_of
+from tailrace.llm.columns import whole_text, with_fields
 from tailrace.llm.dom import ARTICLE, KINDS, Forest
 from tailrace.llm.tree_crf import TreeModel, Trees, fit_tree_model
 

@@ -28,9 +28,8 @@ from tailrace.llm.batches import (
     per_text,
     struct_of,
     to_bytes,
-    whole_text,
-    with_fields,
 )
+from tailrace.llm.columns import whole_text, with_fields
 from tailrace.llm.words import byte_classes, split_words, surround
 
 UNDETERMINED = "und"
@@ -201,9 +200,10 @@ def _predict(model: LanguageModel, settings: MixtureSettings, texts: pa.Array) -
     width = max(1, min(settings.max_mixed, len(model.languages)))
     numbers = np.full((len(texts), width), len(model.languages))
     shares = np.zeros((len(texts), width))
-    readable = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}"))
-    if len(readable) and model.languages:
-        numbers[readable], shares[readable] = _ranked_mixtures(model, settings, texts.take(readable))
+    lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}"))
+    if len(lettered) and model.languages:
+        found = _ranked_mixtures(model, settings, texts.take(lettered))
+        numbers[lettered], shares[lettered] = found
     chosen = shares > 0
     entries = struct_of(lang=labels.take(numbers[chosen]), share=shares[chosen])
     return struct_of(

@@ -25,16 +25,13 @@ from tailrace.llm.batches import (
     Batches,
     bounds_of,
     chunked,
-    document_id,
     lists_of,
     owners,
     per_text,
     row_counts,
-    spare_name,
     struct_of,
-    whole_text,
-    with_fields,
 )
+from tailrace.llm.columns import document_id, spare_name, whole_text, with_fields
 from tailrace.llm.perfect_hash import PerfectHash
 from tailrace.sources.scratch import materialize, materialized
 
@@ -267,7 +264,8 @@ def _answer(min_documents: int, batches: Batches) -> Batches:
             if rows["words"][0].is_valid:
                 loaded, shard = number, _Shard(rows[:1].to_pylist()[0])
             if loaded == number:
-                probes = rows.select(["line_hash", "fingerprint", "doc_id", "text_hash"]).drop_null()
+                probes = rows.select(["line_hash", "fingerprint", "doc_id", "text_hash"])
+                probes = probes.drop_null()
                 holders = probes["doc_id"].to_numpy()
                 yield probes.filter(shard.loses(_keys_of(probes), holders, min_documents))
 

@@ -17,15 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.frames import literal_frame
-from tailrace.llm.batches import (
-    Batches,
-    bounds_of,
-    chunked,
-    document_id,
-    from_bytes,
-    owners,
-    whole_text,
-)
+from tailrace.llm.batches import Batches, bounds_of, chunked, from_bytes, owners
+from tailrace.llm.columns import document_id, whole_text
 from tailrace.llm.tokens import Encoder
 from tailrace.sources.scratch import materialize
 

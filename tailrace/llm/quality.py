@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.frames import cached
-from tailrace.llm.batches import whole_text, with_fields
+from tailrace.functions.parsing import bind
+from tailrace.llm.columns import whole_text, with_fields
 
 SAMPLE_ROWS = 1000
 
@@ -142,7 +143,7 @@ def text_measures(text: Column, words: Column) -> dict[str, Column]:
         "n_capitals": _n_outside(text, r"\P{Lu}"),
         "n_non_letters": _n_outside(text, rf"[\p{{L}}\p{{M}}{_WHITE_SPACE}]"),
         "n_lines": F.size(lines),
-        "n_dup_lines": _let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
+        "n_dup_lines": bind(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))),
         "n_repeat_words": _n_repeat_words(words),
     }
     return {name: count.cast("long") for name, count in counts.items()}
@@ -162,11 +163,11 @@ def _verdict(rules: Sequence[Rule], report: Sequence[str]) -> Column:
 
         if not report:
             return F.struct(first_failed(measures))
-        return _let(F.struct(*(measures[name].alias(name) for name in report)), with_known)
+        return bind(F.struct(*(measures[name].alias(name) for name in report)), with_known)
 
-    return _let(
+    return bind(
         whole_text(),
-        lambda text: _let(_words(text), lambda words: judge(text_measures(text, words))),
+        lambda text: bind(_words(text), lambda words: judge(text_measures(text, words))),
     )
 
 
@@ -177,11 +178,6 @@ def _seconds(rows: DataFrame, test: Column) -> float:
     return time.perf_counter() - started
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(f"[^{_WHITE_SPACE}]+"), 0)
 
@@ -211,4 +207,4 @@ def _n_repeat_words(words: Column) -> Column:
         return F.aggregate(fresh, F.lit(0), lambda total, n: total + n)
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    return _let(_let(F.sort_array(F.transform(firsts, window)), repeated_starts), n_covered)
+    return bind(bind(F.sort_array(F.transform(firsts, window)), repeated_starts), n_covered)

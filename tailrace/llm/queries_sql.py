@@ -6,7 +6,8 @@ BENCHMARK_OVERLAP = r"""
         UNION ALL SELECT 'item', item_id, text FROM benchmark),
     split AS (
         SELECT origin, id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM texts),
     placed AS (
@@ -25,7 +26,8 @@ BENCHMARK_OVERLAP = r"""
         FROM ahead, (SELECT DISTINCT len(run) AS width FROM item_windows)
         WHERE origin = 'document'),
     hits AS (
-        SELECT id, count(DISTINCT covered) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+        SELECT id, count(DISTINCT covered) AS n_hit,
+            list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
         FROM (
             SELECT id, item_id, unnest(range(place, place + len(run))) AS covered
             FROM document_windows JOIN item_windows USING (run))
@@ -45,12 +47,16 @@ QUALITY_VERDICTS = r"""
     ahead AS (
         SELECT doc_id, place, list(word) OVER (
             PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS run
-        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)),
+        FROM (
+            SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+            FROM split)),
     repeated AS (
-        SELECT * FROM ahead WHERE len(run) = 3 QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+        SELECT * FROM ahead WHERE len(run) = 3
+        QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
     covered AS (
         SELECT doc_id, count(DISTINCT place) AS n
-        FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated) GROUP BY doc_id)
+        FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated)
+        GROUP BY doc_id)
     SELECT doc_id, len(words) AS n_words, length(visible) AS word_chars,
         len(regexp_extract_all(visible, '[#*$%&|<>]')) AS n_symbols,
         len(lines) - len(list_distinct(lines)) AS n_dup_lines,

@@ -21,15 +21,13 @@ from tailrace.llm import golay
 from tailrace.llm.batches import (
     Batches,
     bounds_of,
-    document_id,
     owners,
     per_text,
     ranges,
-    spare_name,
     to_bytes,
     whole_groups,
-    whole_text,
 )
+from tailrace.llm.columns import document_id, spare_name, whole_text
 from tailrace.llm.components import connected_components, spanning_stars
 from tailrace.llm.words import byte_classes, split_words, surround
 from tailrace.sources.scratch import materialize

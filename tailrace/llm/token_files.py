@@ -20,15 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailrace.frames import share_out
-from tailrace.llm.batches import (
-    Batches,
-    bounds_of,
-    chunked,
-    chunks,
-    document_id,
-    from_bytes,
-    whole_text,
-)
+from tailrace.llm.batches import Batches, bounds_of, chunked, chunks, from_bytes
+from tailrace.llm.columns import document_id, whole_text
 from tailrace.llm.seekable import SeekableReader, SeekableWriter
 from tailrace.llm.tokens import TOKEN_ID, Encoder
 from tailrace.sources.file_tasks import connect

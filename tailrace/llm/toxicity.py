@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.llm.batches import lists_of, owners, per_text, whole_text, with_fields
+from tailrace.llm.batches import lists_of, owners, per_text
+from tailrace.llm.columns import whole_text, with_fields
 from tailrace.llm.logistic import Feature, fit_lasso, sigmoid
 from tailrace.llm.words import byte_classes, positions_in, split_words
 from tailrace.sources.scratch import materialized

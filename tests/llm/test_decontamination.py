@@ -48,7 +48,8 @@ def test_suffixes_are_sorted_and_matched_to_the_end(n_symbols):
 @pytest.mark.parametrize("shard_bytes", [300, 2**20])
 def test_overlap_matches_brute_force(spark, shard_bytes):
     draw = random.Random(0)
-    items = list(enumerate([None, "...", "NEXT line", *("a b " + babble(draw, 25) for _ in "x" * 9)]))
+    babbled = [f"a b {babble(draw, 25)}" for _ in range(9)]
+    items = list(enumerate([None, "...", "NEXT line", *babbled]))
     texts = [*AWKWARD_TEXTS, *(babble(draw, 80) for _ in range(60)), items[-1][1] * 2]
     docs = with_clashing(documents(spark, enumerate(texts)), "n_words", "item_ids")
     found = find_contamination(docs, benchmark(spark, items * 2), shard_bytes=shard_bytes)

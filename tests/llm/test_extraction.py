@@ -45,7 +45,7 @@ def model(spark):
     [
         ("<p>a <b>b</b>c\n\t d&nbsp;&amp;lt;&#233;<br>e<P>f", ["a bc d &lt;é", "e", "f"]),
         ('<title>t</title><script>"</p>"</script ><style>p{}</style><!-- <p>x -->y', ["y"]),
-        ('<p title="a > b">1 < 2 <svg/>or <svg><text>no</text></svg>3<![bad[ x ]]>', ["1 < 2 or 3"]),
+        ('<p title="a > b">1 < 2 <svg/>or <svg><text>no</text></svg>3<![bad[]]>', ["1 < 2 or 3"]),
         ("</div></p>a<table><tr><td>b<td>c<tr><td>d</table>e<p class='open", list("abcde")),
         ("a<!-- never closed <p>b", ["a"]),
         ("&#" + "9" * 5000 + ";", ["�"]),

@@ -43,7 +43,8 @@ def test_proportions_are_recovered_from_the_whole_text(spark, model):
     mixes = [{"bb": 70, "aa": 30}, {"cc": 500, "ee": 300, "dd": 200}, {"aa": 300_000, "cc": 90_000}]
     texts = [" ".join(speech(*part, 9) for part in reversed(mix.items())) for mix in mixes]
     texts.append(f"{speech('aa', 300, 9)} {speech('dd', 1, 9)}")
-    found = records(language.identify_languages(documents(spark, enumerate(texts)), model), "doc_id")
+    docs = documents(spark, enumerate(texts))
+    found = records(language.identify_languages(docs, model), "doc_id")
     for n, mix in enumerate([*mixes, {"aa": 1}]):
         assert [entry["lang"] for entry in found[n]["mixture"]] == list(mix)
         shares = [count / sum(mix.values()) for count in mix.values()]
