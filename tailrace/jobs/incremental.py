@@ -55,7 +55,7 @@ def load_batch(pieces: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Load files without undoing any newer one, and return their verdicts. Safe to repeat."""
     with validating(pieces, warehouse) as files:
         earlier = warehouse.table(FILE_VERDICTS).read().where(F.col("verdict") == ACCEPTED)
-        _apply_among(earlier, files.accepted, files.readings, FILE_ORDER, READING_ORIGINS, warehouse)
+        _apply(earlier, files.accepted, files.readings, FILE_ORDER, READING_ORIGINS, warehouse)
     return files.verdicts
 
 
@@ -70,7 +70,7 @@ def load_notices(notices: DataFrame, landing: LandingArea, warehouse: Warehouse)
         is_loaded = F.col("outcome") == LOADED
         warehouse.table(UNLOADED_RECORDS).upsert(outcomes.where(~is_loaded))
         loads = outcomes.where(is_loaded)
-        done = _apply_among(finished.read(), loads, readings, HANDLING_ORDER, NOTICE_ORIGINS, warehouse)
+        done = _apply(finished.read(), loads, readings, HANDLING_ORDER, NOTICE_ORIGINS, warehouse)
     finished.upsert(loads)
     return done
 
@@ -88,7 +88,7 @@ def load_new_files(landing: LandingArea, warehouse: Warehouse) -> DataFrame:
     return verdicts
 
 
-def _apply_among(
+def _apply(
     earlier: DataFrame,
     loads: DataFrame,
     readings: DataFrame,

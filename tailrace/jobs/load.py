@@ -148,8 +148,9 @@ def load_collected(
     Responses count in the order of the ids asked for, and may be spread over any number of tasks.
     A snapshot is ``empty`` without responses and ``malformed`` if any of them is.
     """
-    folder = StorePath(warehouse.spark, landing_folder)
-    store = CollectedSnapshots(warehouse.spark, str(folder.existing() if run_ids is None else folder))
+    if run_ids is None:
+        StorePath(warehouse.spark, landing_folder).existing()
+    store = CollectedSnapshots(warehouse.spark, landing_folder)
     snapshot_ids = list(store.paths() if run_ids is None else run_ids)
     responses = store.read(snapshot_ids).select(
         "snapshot_id", F.col("dam_id").alias("seq"), F.col("response").alias("body")

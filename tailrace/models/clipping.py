@@ -88,7 +88,8 @@ def _clip(values: np.ndarray, sizes: np.ndarray, deviations: int) -> tuple[np.nd
         spread = deviations**2 * n * (n * _total(squares, spans) - total**2) // (n - 1)
         reach = np.frompyfunc(math.isqrt, 1, 1)(spread)
         limits = np.stack([-((reach - total) // n), (total + reach) // n + 1])
-        kept[:, open_] = _first_at_least(values, spans, limits.clip(-(2**62), 2**62).astype(np.int64))
+        limits = limits.clip(-(2**62), 2**62).astype(np.int64)
+        kept[:, open_] = _first_at_least(values, spans, limits)
         open_ = open_[(kept[:, open_] != spans).any(axis=0)]
         passes[open_] += 1
     n_kept = kept[1] - kept[0]

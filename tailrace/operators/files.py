@@ -58,7 +58,7 @@ def without_cut_files(rows: DataFrame, spoiled: DataFrame) -> DataFrame:
 
 
 def array_elements(pieces: DataFrame) -> DataFrame:
-    """Do :func:`split_arrays` on pieces, of which a response's first part has its ``whole`` text."""
+    """Do :func:`split_arrays` on pieces; a response's first part brings its ``whole`` text."""
     split = split_arrays(pieces)
     return split.withColumns(
         {

@@ -39,10 +39,11 @@ def response_lines(staged: DataFrame, n_files: int) -> DataFrame:
     in_file = Window.partitionBy("snapshot_id", "file").orderBy(*order)
     before, after = F.lag(dam).over(in_file), F.lead(dam).over(in_file)
     names = F.rtrim(F.to_json(dam, _WITH_NULLS), F.lit("}"))
+    opening = F.concat(F.lit('{"dams":['), names, F.lit(',"resources":['))
     line = F.concat_ws(
         "",
         F.when(before.isNull(), "["),
-        F.when(~before.eqNullSafe(dam), F.concat(F.lit('{"dams":['), names, F.lit(',"resources":['))),
+        F.when(~before.eqNullSafe(dam), opening),
         F.to_json(F.struct("date", *MEASURES), _WITH_NULLS),
         F.when(after.isNull(), "]}]}]").when(after != dam, "]}]},").otherwise(","),
     )
@@ -55,7 +56,7 @@ def response_lines(staged: DataFrame, n_files: int) -> DataFrame:
 
 
 def archived_readings(files: DataFrame) -> DataFrame:
-    """Replace ``content`` that :func:`response_lines` wrote by its readings, exactly as they were."""
+    """Replace ``content`` that :func:`response_lines` wrote by its readings, unchanged."""
     options = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
     responses = F.from_json("content", f"array<struct<dams:array<struct<{_ENTRY}>>>>", options)
     carried = files.drop("content").columns

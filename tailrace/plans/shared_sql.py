@@ -189,8 +189,9 @@ NOTICE_RECORDS = f"""
 HANDLED_RECORDS = f"""
     {LANDED_FILES}, {NOTICE_RECORDS},
     tried AS (
-        SELECT emitted_at, event_id, record_pos, object_key, CASE WHEN verdict IS NULL THEN 'missing'
-            WHEN verdict = 'accepted' THEN 'loaded' ELSE 'rejected' END AS alone
+        SELECT emitted_at, event_id, record_pos, object_key,
+            CASE WHEN verdict IS NULL THEN 'missing'
+                WHEN verdict = 'accepted' THEN 'loaded' ELSE 'rejected' END AS alone
         FROM notice_records LEFT JOIN verdicts USING (bucket, object_key)),
     handled AS (
         SELECT emitted_at, event_id, record_pos, object_key, if(EXISTS (

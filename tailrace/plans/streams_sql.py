@@ -19,9 +19,9 @@ STREAM_LOAD = f"""
     WITH {LANDED_FILES},
     last_file AS (
         SELECT object_key FROM verdicts WHERE verdict = 'accepted'
-        ORDER BY landed_at DESC, object_key DESC LIMIT 1)
-    {both_tables("accepted_readings JOIN last_file USING (object_key)", "last_file", "file_winners")}
-"""
+        ORDER BY landed_at DESC, object_key DESC LIMIT 1),
+    last_readings AS (SELECT * FROM accepted_readings JOIN last_file USING (object_key))
+    {both_tables("last_readings", "last_file", "file_winners")}"""
 
 STREAM_LOAD_ON_ARRIVAL = f"""
     WITH {HANDLED_RECORDS},

@@ -101,7 +101,8 @@ class LandingArea:
             ranges = ranges.unionByName(large.join(cut, "path"))
 
         is_counted = F.col("part.n_chars").isNotNull()
-        wanted = ranges.withColumn("wants_whole", F.lit(with_whole) & is_counted & ~F.col("refuted"))
+        is_first_part = is_counted & ~F.col("refuted")
+        wanted = ranges.withColumn("wants_whole", is_first_part & F.lit(with_whole))
         read = share_out(wanted, all_bytes or 0).mapInArrow(
             partial(file_tasks.read_ranges, self._folder.uri),
             wanted.withColumns(dict.fromkeys(["data", "whole"], F.lit(None).cast("binary"))).schema,

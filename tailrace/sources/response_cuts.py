@@ -11,7 +11,7 @@ import codecs
 import json
 import re
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -71,7 +71,7 @@ def cut_further(uri: str, piece_bytes: int, ranges: Batches) -> Batches:
 
 
 def cut_content(content: pa.Buffer, piece_bytes: int) -> list[tuple]:
-    """Cut a file that is in memory into ``(first_seq, part, content)``; into one if it is broken."""
+    """Cut a file held in memory into ``(first_seq, part, content)``; into one if it is broken."""
     file = pa.BufferReader(content)
     cutter, pieces = Cutter(file, piece_bytes), []
     for cut in cutter.cut(Cut(0, len(content), 0)):
@@ -114,7 +114,7 @@ class Cutter:
 
     def n_chars(self, start: int, end: int) -> int | None:
         """Count a range's characters with the brackets that a piece adds; None if not UTF-8."""
-        blocks = (self._read(at, min(at + _SCAN_BYTES, end)) for at in range(start, end, _SCAN_BYTES))
+        blocks = starmap(self._read, pairwise([*range(start, end, _SCAN_BYTES), end]))
         try:
             n_own = sum(map(len, codecs.iterdecode(blocks, "utf-8")))
         except UnicodeDecodeError:
@@ -219,7 +219,7 @@ def _syntax_error(text: str) -> json.JSONDecodeError | None:
         raise json.JSONDecodeError(f"{constant} is not JSON", "", 0)
 
     try:
-        json.loads(text, parse_constant=refuse, parse_int=len, parse_float=len, object_pairs_hook=len)
+        json.loads(text, parse_constant=refuse, parse_int=len, object_pairs_hook=len)
     except json.JSONDecodeError as error:
         return error
     except RecursionError:

@@ -143,7 +143,8 @@ def refresh_analyses(batch: DataFrame, warehouse: Warehouse, as_of: dt.date) ->
     applied = apply_corrections(batch, warehouse.table(ANALYSED_READINGS))
     before = history.version()
     history.upsert(applied)
-    stamp = {"analysis_date": F.lit(as_of), "history_version": F.lit(history.version()).cast("long")}
+    version = F.lit(history.version()).cast("long")
+    stamp = {"analysis_date": F.lit(as_of), "history_version": version}
 
     known = totals.read().where(F.col("analysis_date") == F.lit(as_of))
     is_current = before is not None and known.agg(F.max("history_version")).first()[0] == before

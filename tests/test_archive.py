@@ -61,7 +61,8 @@ def test_a_flooding_dam_is_one_response_and_is_read_back_exactly(spark, tmp_path
     assert [len(stored["dams"][0]["resources"]) for stored in (first, second)] == [2, 250_000]
     read_back = ArchivedSnapshots(spark, str(tmp_path)).read()
     in_place = F.count_if(F.col("resource_pos") == F.col("storage_volume"))
-    tally = read_back.groupBy("dam_id").agg(F.count_distinct("resource_pos"), F.count("*"), in_place)
+    n_places = F.count_distinct("resource_pos")
+    tally = read_back.groupBy("dam_id").agg(n_places, F.count("*"), in_place)
     assert rows_of(tally) == [("calm", 2, 2, 1), ("hot", *[250_000] * 3)]
     plan = plan_of(response_lines(staged, 2))
     assert (plan.count(") Exchange"), plan.count(") Sort"), "collect" in plan) == (1, 1, False)

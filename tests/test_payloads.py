@@ -134,7 +134,7 @@ def test_splitting_keeps_every_digit(files):
         pytest.param("n" * 60_000, "1e5", id="long name"),
         pytest.param("deep", "[" * 1100 + "]" * 1100, id="deep"),
         pytest.param("deep", '[{"é]":' * 20_000 + "1e400" + "},[[2]]]" * 20_000, id="deeper"),
-        *(pytest.param("edge", "[" * n + "]" * n, id=str(n)) for n in (MAX_DEPTH - 3, MAX_DEPTH - 2)),
+        *(pytest.param("n", "[" * n + "]" * n, id=str(n)) for n in (MAX_DEPTH - 3, MAX_DEPTH - 2)),
     ],
 )
 def test_a_limit_of_the_parser_is_no_syntax_error(spark, name, value):

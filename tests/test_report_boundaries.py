@@ -81,12 +81,12 @@ def test_dams_change_between_neighbouring_snapshots(report):
 
 
 def test_a_streak_takes_two_runs(report):
-    good_runs = {"once": [1, 2, 8, 9], "twice": [1, 8, 9], "still": [2, 7]}
+    landing = {"once": [1, 2, 8, 9], "twice": [1, 8, 9], "still": [2, 7]}
     found = report(
         "collection_failure_streaks",
-        dams=[(dam_id,) for dam_id in good_runs],
+        dams=[(dam_id,) for dam_id in landing],
         collection_runs=[(run_id, NOON) for run_id in (1, 2, 7, 8, 9)],
-        api_replies=[(n, dam, 1, NOON, 200, "[1]") for dam, runs in good_runs.items() for n in runs],
+        api_replies=[(n, dam, 1, NOON, 200, "[1]") for dam, runs in landing.items() for n in runs],
     )
     assert rows_of(found) == [("still", 8, 9, 2, True), ("twice", 2, 7, 2, False)]
 
