@@ -7,73 +7,29 @@ are counts and markup alone, and so do not depend on a page's language.
 
 from __future__ import annotations
 
-import html
-import re
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from operator import attrgetter
 
 import numpy as np
 
-TEXT, BOX, ARTICLE, MAIN, TITLE, PARAGRAPH, LIST, CELL, FURNITURE = KINDS = range(9)
-
-# Block elements by the part that they play in a page. All other elements are inline.
-_ELEMENTS = {
-    BOX: "div section center details figure",
-    ARTICLE: "article",
-    MAIN: "main",
-    TITLE: "h1",
-    PARAGRAPH: "p h2 h3 h4 h5 h6 hgroup pre blockquote figcaption caption summary address",
-    LIST: "ul ol dl li dt dd table thead tbody tfoot tr",
-    CELL: "td th",
-    FURNITURE: "nav menu header footer aside form fieldset dialog button select video audio",
-}
-_KIND_OF = {name: kind for kind, names in _ELEMENTS.items() for name in names.split()}
-
-# The open elements that a start tag ends without saying so, besides a paragraph.
-_ENDED_BY = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-
-# Words that class names, ids and roles commonly use for page furniture and for the main text.
-_FURNITURE_WORDS = re.compile(
-    r"(?<![a-z])(?:ads?|nav|menu|side|foot|tags|share|reply|replies|login|search|modal|alert)"
-    r"(?![a-z])|advert|adsby|sponsor|promo|banner|navbar|navigation|breadcrumb|pagination|masthead"
-    r"|topbar|header|footer|copyright|contentinfo|sidebar|widget|complementary|related|recommend"
-    r"|cookie|consent|gdpr|notice|popup|dialog|newsletter|subscri|signup|social|comment(?!ary)"
-    r"|discussion|display: *none"
-)
-_CONTENT_WORDS = re.compile(r"article|content|entry|(?<![a-z])(?:main|post|story)(?![a-z])")
-
-_MARKUP = re.compile(
-    r"""<(?:
-        (script|style|title|textarea|noscript|template|iframe|svg(?![^>]*+(?<=/)>))
-            (?=[\s/>]).*?(?:</\1\s*+>|\Z)
-        | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
-        | !--(?:-?>|.*?(?:--!?>|\Z))
-        | [!?/][^>]*+>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_NAMING = re.compile(r"""\s(?:class|id|role|itemprop|style)\s*+=\s*+("[^"]*+|'[^']*+|\S*+)""")
-_OVERLONG_REFERENCE = re.compile(r"&#\d{99,};?")
+from tailrace.llm.html_blocks import ARTICLE, FURNITURE, KINDS, MAIN, TEXT, TITLE, Node, PageReader
 
 
 class Forest:
     """Some pages. Node ``i`` spans ``i`` to ``end[i]``, and a page's root has parent -1."""
 
     def __init__(self, pages: Iterable[str]) -> None:
-        rows: list[list[int]] = []
+        nodes: list[Node] = []
         self.texts: list[str] = []
         for page in pages:
-            _parse(page, rows, self.texts)
-        columns = np.array(rows, np.int64).reshape(-1, 8).T.copy()
-        self.parent, self.end, self.depth, self.kind = columns[:4]
-        self._holder, self._naming, self._chars, self._link_chars = columns[4:]
+            PageReader(nodes, self.texts).read(page)
+
+        def columns(*names: str) -> list[np.ndarray]:
+            return [np.fromiter(map(attrgetter(name), nodes), np.int64) for name in names]
+
+        self.parent, self.end, self.depth, self.kind = columns("parent", "end", "depth", "kind")
+        self._holder, self._naming = columns("holder", "naming")
+        self._chars, self._link_chars = columns("n_chars", "n_link_chars")
         self.roots = np.flatnonzero(self.parent < 0)
         self.leaves = np.flatnonzero(self.kind == TEXT)
         self.page = np.cumsum(self.parent < 0) - 1
@@ -106,17 +62,6 @@ class Forest:
         chars, is_text = self.below(self._chars), self.kind == TEXT
         prose = (self._chars - self._link_chars) * free
         title = self._best_per_page(self.below(prose) * (self.kind == TITLE))
-
-        held = np.bincount(self._holder, prose, len(prose))
-        held_deeper = np.bincount(self._holder, held * (self.depth > 0), len(held))
-        beyond_title = self.below(prose * ~self.within(title))
-        around_title = (self.below(title) > 0) & (10 * beyond_title > self.on_page(prose))
-        regions = [
-            (self.kind == ARTICLE) & free,
-            ((self.kind == MAIN) | (self._naming > 0)) & free,
-            self._best_per_page(held + held_deeper / 2),
-            self._best_per_page(around_title * (self.depth + 1)),
-        ]
         columns = [
             *(self.kind == kind for kind in KINDS),
             furniture,
@@ -128,79 +73,36 @@ class Forest:
             self.below(prose) / np.maximum(self.on_page(prose), 1),
             self.end <= self.on_page(title * np.arange(len(title))),
         ]
-        for region in regions:
+        for region in self._likely_regions(prose, title):
             inside, around = self.within(region), self.below(region) > 0
             outside = (self.on_page(region) > 0) & ~inside & ~around
             columns += [inside & free, region[self._holder] & free, around, outside]
         table = np.array(columns, np.float32)
         return np.vstack([table * is_text, table * ~is_text]).T
 
+    def _likely_regions(self, prose: np.ndarray, title: np.ndarray) -> Iterator[np.ndarray]:
+        """Mark where the main text may lie, going by markup, by mass of prose and by the title."""
+        mass, n_nodes = self.below(prose), len(prose)
+        article, has_title = (self.kind == ARTICLE) & (mass > 0), self.below(title) > 0
+        yield article
+        yield self._best_per_page(article * (mass + has_title * self.on_page(prose)))
+        yield ((self.kind == MAIN) | (self._naming > 0)) & (mass > 0)
+
+        held = np.bincount(self._holder, prose, n_nodes)
+        passed_up = held * (self.depth > 0)
+        yield self._best_per_page(held + np.bincount(self._holder, passed_up, n_nodes) / 2)
+        # Several boxes that each hold nothing but text stand in for paragraphs.
+        is_line = (self.end == np.arange(n_nodes) + 2) & (passed_up > 0)
+        n_lines = np.bincount(self._holder, is_line, n_nodes)
+        in_lines = np.bincount(self._holder, passed_up * is_line, n_nodes)
+        yield self._best_per_page(held + in_lines) & (in_lines > held) & (n_lines > 1)
+
+        beyond_title = self.below(prose * ~self.within(title))
+        for least in (0, self.on_page(prose) / 10):
+            yield self._best_per_page((has_title & (beyond_title > least)) * (self.depth + 1))
+
     def _best_per_page(self, scores: np.ndarray) -> np.ndarray:
         """Mark each page's first node of the highest score, if that is positive."""
         best = np.zeros(len(scores), bool)
         best[np.lexsort((-scores, self.page))[self.roots]] = True
         return best & (scores > 0)
-
-
-def _naming(name: str, attributes: str) -> int:
-    """Tell whether an element's names suggest main text (1), furniture (-1) or neither."""
-    names = " ".join(_NAMING.findall(attributes.lower())) + f" {name}" * ("-" in name)
-    if _CONTENT_WORDS.search(names):
-        return -1 if _FURNITURE_WORDS.search(names.replace("header", "")) else 1
-    return -1 if _FURNITURE_WORDS.search(names) else 0
-
-
-def _parse(page: str, rows: list[list[int]], texts: list[str]) -> None:
-    """Append a page's nodes: parent, end, depth, kind, holder, naming, characters, link characters.
-
-    A node's holder is the nearest container above it that is no paragraph, heading or list.
-    """
-    stack, n_open = [("", len(rows), len(rows))], Counter()
-    rows.append([-1, 0, 0, BOX, len(rows), 0, 0, 0])
-    run, link_chars, link_depth = [], 0, None
-
-    def close() -> str:
-        name, node, _ = stack.pop()
-        rows[node][1] = len(rows)
-        n_open[name] -= 1
-        return name
-
-    pieces = [*_MARKUP.split(page.removeprefix("﻿")), None, "", "br", ""]
-    for text, _, slash, name, attributes in zip(*[iter(pieces)] * 5, strict=True):
-        if text:
-            if "&" in text:
-                text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
-            run.append(text)
-            link_chars += len(text) if link_depth else 0
-        name = name.lower() if name else ""
-        kind = _KIND_OF.get(name, BOX if "-" in name and "@" not in name else None)
-        if name == "a":
-            link_depth = None if slash else len(stack)
-        if kind is None and name not in ("br", "hr"):
-            continue
-
-        if run and (block := " ".join("".join(run).split())):
-            _, parent, holder = stack[-1]
-            sizes = len(block), min(link_chars, len(block))
-            rows.append([parent, len(rows) + 1, len(stack), TEXT, holder, 0, *sizes])
-            texts.append(block)
-        run, link_chars = [], 0
-
-        if slash:
-            while n_open[name] and close() != name:
-                pass
-        elif kind is not None:
-            while stack[-1][0] == "p" or stack[-1][0] in _ENDED_BY.get(name, ()):
-                close()
-        if link_depth and len(stack) < link_depth:
-            link_depth = None
-        if kind is not None and not slash:
-            _, parent, holder = stack[-1]
-            kind = PARAGRAPH if name == "header" and n_open["article"] else kind
-            naming = _naming(name, attributes) if attributes or "-" in name else 0
-            holds = kind not in (TITLE, PARAGRAPH, LIST)
-            stack.append((name, len(rows), len(rows) if holds else holder))
-            rows.append([parent, 0, len(stack) - 1, kind, holder, naming, 0, 0])
-            n_open[name] += 1
-    while stack:
-        close()

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tailrace.llm.batches import lists_of, per_text, struct_of
 from tailrace.llm.columns import whole_text, with_fields
-from tailrace.llm.dom import ARTICLE, KINDS, Forest
+from tailrace.llm.dom import Forest
+from tailrace.llm.html_blocks import ARTICLE, KINDS
 from tailrace.llm.tree_crf import TreeModel, Trees, fit_tree_model
 
 MAX_TRAINING_PAGES = 2000

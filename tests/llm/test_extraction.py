@@ -95,6 +95,7 @@ def test_only_a_single_article_is_a_label(spark):
     expected = {
         "<nav>m</nav><article><header>t</header><p>a<div class='ad'>x</div></article>": "t\na",
         "<article>a</article><div id=comments><article>c</article></div>": "a",
+        "<article class='tag-social'>a<p hidden>x<p title='a hidden b'>b</article>": "a\nb",
         "<article>a</article><article>b</article>": None,
         None: None,
     }
