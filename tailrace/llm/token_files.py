@@ -55,10 +55,9 @@ class TokenFiles:
 
         A null or empty text is the end id alone, and a long one gets a frame as long as it needs.
         Rows that share an id are all stored, ordered by a hash of their text; rows without an id
-        come last. An empty table gives a manifest without files. A finished folder is never
-        written again, while one left by a stopped job may be.
+        come last. An empty table gives a manifest without files. The folder must be new or empty.
         """
-        if (self._manifest / "_SUCCESS").exists():
+        if self._folder.child_names():
             raise FileExistsError(str(self._folder))
         self._folder.make_folder()
         order = [F.asc_nulls_last("doc_id"), "tie"]
@@ -71,12 +70,12 @@ class TokenFiles:
         )
         # This window holds one row per file.
         start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-        files.withColumn("start", start).write.mode("append").parquet(str(self._manifest))
+        files.withColumn("start", start).write.parquet(str(self._manifest))
 
     def manifest(self) -> DataFrame:
         """List the files with their id ranges and sizes, and the ids before each as ``start``."""
-        reader = self._spark.read.schema(f"{_FILE}, start long")
-        return reader.parquet(str(self._manifest.existing()))
+        (self._manifest / "_SUCCESS").existing()
+        return self._spark.read.schema(f"{_FILE}, start long").parquet(str(self._manifest))
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """Return ``doc_id``, ``start``, ``n_tokens`` and ``ids`` of the stored documents.

@@ -6,11 +6,13 @@ import os
 import random
 from itertools import accumulate
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from tailrace.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -106,6 +108,23 @@ def test_damage_is_noticed_in_the_frames_that_are_read_and_no_others(stored):
             doc_ids(cut_short)
 
 
+def test_repeated_tasks_store_every_document_once(spark, encoder, ids_of, tmp_path):
+    def encode_but_fail_once(texts):
+        if TaskContext.get().attemptNumber() == 0 and "last" in texts.to_pylist():
+            raise ConnectionError("executor lost")
+        return encoder.encode(texts)
+
+    # The failure comes in the second chunk of texts, after files have been written.
+    texts = ["word " * 30_000] * 20 + ["last"]
+    fickle = SimpleNamespace(encode=encode_but_fail_once, largest_id=encoder.largest_id)
+    files = TokenFiles(spark, str(tmp_path))
+    files.write(documents(spark, enumerate(texts)), fickle, Layout(file_docs=3))
+    assert rows_of(files.read(), "doc_id", "n_tokens") == [
+        *((n, len(ids_of(texts[0]))) for n in range(20)),
+        (20, 2),
+    ]
+
+
 def test_large_ids_take_four_bytes(spark, tmp_path):
     files = TokenFiles(spark, str(tmp_path))
     files.write(documents(spark, [(1, "")]), Encoder(str(vocabulary(BYTE_TOKENIZER)), 2**16))
