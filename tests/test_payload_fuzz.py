@@ -5,9 +5,13 @@ import json
 import re
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow as pa
+import pytest
+
 from tailrace.frames import literal_frame
 from tailrace.operators.payloads import admit_files, admitted_readings
 from tailrace.series import MEASURES
+from tailrace.sources import response_cuts
 from tests.awkward_data import Inventor
 from tests.support import ordered, rows_of
 
@@ -72,3 +76,22 @@ def test_damaged_snapshots(spark, seed=0, count=4000):
     assert [text for text, (verdict, _) in expected.items() if verdicts[text] != verdict] == []
     readings = [(text, *row) for text, (_, rows) in expected.items() for row in rows]
     assert rows_of(admitted_readings(admitted)) == ordered(readings)
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 250])
+def test_cutting_changes_no_verdict_and_no_reading(monkeypatch, piece_bytes):
+    monkeypatch.setattr(response_cuts, "_SCAN_BYTES", 211)
+    monkeypatch.setattr(response_cuts, "_HEAD_BYTES", 97)
+    for text in map(damaged_snapshot, [Inventor(piece_bytes)] * 800):
+        verdicts, readings = set(), []
+        content = pa.py_buffer(text.encode())
+        for first_seq, part, piece in response_cuts.cut_content(content, piece_bytes):
+            verdict, rows = verdict_and_readings(piece)
+            verdicts.add(verdict)
+            first_dam, first_reading, _ = part or (0, 0, None)
+            readings += [
+                (first_seq + seq, first_dam + dam_pos, first_reading + pos, *values)
+                for seq, dam_pos, pos, *values in rows
+            ]
+        worst = min(verdicts, key=["unreadable", "empty", "malformed", "accepted"].index)
+        assert (worst, readings if worst == "accepted" else []) == verdict_and_readings(text)
