@@ -1,6 +1,6 @@
 """Toxicity categories predicted one after another by a chain of linear classifiers.
 
-Each link sees which telling words a document holds and the probabilities of all earlier links. In
+Each link sees which telling words and stems a document holds, and all earlier probabilities. In
 training these probabilities are out-of-fold, from models whose words and weights were both chosen
 without the row, so a later link trusts them only as far as they hold on new text. Words count by
 presence and are not diluted by length: a few insults weigh the same in a long document.
@@ -18,14 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.llm.batches import lists_of, owners, per_text
+from tailrace.llm.batches import Batches, chunked, lists_of, owners, per_text
 from tailrace.llm.columns import whole_text, with_fields
 from tailrace.llm.logistic import Feature, fit_lasso, sigmoid
-from tailrace.llm.words import byte_classes, positions_in, split_words
+from tailrace.llm.words import byte_classes, positions_in, split_words, surround
 from tailrace.sources.scratch import materialized
 
 # Runs of punctuation are words too, since spam and masked insults are made of them.
 _WORD = byte_classes(rb"[0-9a-z\x80-\xFF]", rb"[!-~]")
+# A word also counts by its first characters, so that its rare forms share their evidence.
+_STEM_CHARS = (4, 6)
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class ChainSettings:
     min_lift: float = 4.0
     min_chi_square: float = 10.0
     n_folds: int = 4
-    penalty: float = 0.3
+    penalty: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -168,7 +170,8 @@ def _telling_words(examples: DataFrame, n_links: int, settings: ChainSettings) -
     )
     ranking = Window.partitionBy("link", "left_out").orderBy(chi_square.desc(), "word")
     return (
-        examples.withColumn("word", F.explode(per_text(_distinct_words, "array<string>")("text")))
+        examples.mapInArrow(_with_words, "fold long, labels array<int>, words array<string>")
+        .withColumn("word", F.explode("words"))
         .groupBy("word")
         .agg(*tallies.values())
         .where(F.array_max("positive") >= 2)
@@ -187,16 +190,25 @@ def _held_words(
     words, bounds = split_words(texts, _WORD)
     coded = pc.dictionary_encode(words)
     folded = pc.utf8_lower(coded.dictionary).cast(pa.string())
-    vocabulary = pc.unique(folded) if vocabulary is None else vocabulary
-    word = positions_in(folded, vocabulary)[coded.indices.to_numpy()]
+    stems = [_stems(folded, n_chars) for n_chars in _STEM_CHARS]
+    forms = pa.concat_arrays([folded, *stems])
+    vocabulary = pc.unique(forms) if vocabulary is None else vocabulary
+    word = positions_in(forms, vocabulary).reshape(1 + len(stems), -1)[:, coded.indices.to_numpy()]
     pairs = np.sort((owners(bounds) << 32 | word)[word >= 0])
     doc, word = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 2**32)
     return vocabulary, word, np.searchsorted(doc, np.arange(len(texts) + 1))
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    vocabulary, word, bounds = _held_words(texts)
-    return lists_of(vocabulary.take(word), bounds)
+def _stems(words: pa.Array, n_chars: int) -> pa.Array:
+    shortened = surround(pc.utf8_slice_codeunits(words, 0, n_chars), "", " …")
+    return pc.if_else(pc.greater(pc.utf8_length(words), n_chars), shortened, words)
+
+
+def _with_words(batches: Batches) -> Batches:
+    for rows in chunked(batches, "text"):
+        vocabulary, word, bounds = _held_words(rows["text"])
+        held = lists_of(vocabulary.take(word), bounds)
+        yield rows.select(["fold", "labels"]).append_column("words", held)
 
 
 def _present(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:
