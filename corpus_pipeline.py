@@ -7,6 +7,8 @@ included, and an empty table passes through every stage as an empty table.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from tailrace.llm.packing import cut_pieces, pack_pieces
 from tailrace.llm.quality import drop_low_quality
 from tailrace.llm.queries import WORD_TOKENIZER, load_encoder, read_benchmark, read_corpus
 from tailrace.llm.simhash import drop_near_duplicates
-from tailrace.sources.scratch import materialize
+from tailrace.sources.scratch import materialized, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     trimmed = drop_shared_lines(docs)
     if "n_chars" not in docs.columns:
         return trimmed
-    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
+    return trimmed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,9 +69,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``; each reads the Parquet that the one before it wrote."""
+    """Apply the stages to ``documents``; each reads the Parquet that the one before it wrote.
+
+    A stage's output is removed once the next has stored its own, as packing does with its pieces.
+    """
     *cleaning, (_, last) = STAGES
     docs = read_corpus(spark, sf_dir)
-    for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    with ExitStack() as stored:
+        for _, stage in cleaning:
+            with stored.pop_all(), scratch_scope():
+                docs = stored.enter_context(materialized(stage(spark, docs, sf_dir)))
+        return last(spark, docs, sf_dir)

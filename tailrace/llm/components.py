@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             if n_idle == 2:
                 break
             if not n_idle:
-                edges = steps.enter_context(materialized(rewired.drop("moved").distinct()))
+                with steps.pop_all():
+                    edges = steps.enter_context(materialized(rewired.drop("moved").distinct()))
         return materialize(edges.withColumnRenamed("parent", "root"))
 
 

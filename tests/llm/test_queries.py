@@ -23,6 +23,22 @@ def test_query_matches_its_sql(spark, data_root, name):
         assert_same_rows(rows_of(result), stated.fetchall())
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.near_duplicates,
+        queries.quality_verdicts,
+        queries.packed_pieces,
+        queries.toxicity_scores,
+        queries.shared_lines,
+    ],
+)
+def test_empty_tables_give_no_rows(spark, data_root, tmp_path, query):
+    for name in ("documents.parquet", "labels.parquet"):
+        pq.write_table(pq.read_schema(data_root / "sf0.001" / name).empty_table(), tmp_path / name)
+    assert rows_of(query(spark, str(tmp_path))) == []
+
+
 def test_held_out_languages(spark, data_root):
     docs = pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist()
     found = records(queries.document_languages(spark, str(data_root / "sf0.01")), "doc_id")
