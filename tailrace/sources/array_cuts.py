@@ -19,6 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tailrace.frames import share_out
 from tailrace.sources.file_tasks import Batches, connect
 
+_IS_MARK = bytes(code in b'"[]{},' for code in range(256))
+
 _SUMMARY = pa.schema(
     [
         ("path", pa.string()),
@@ -75,9 +77,9 @@ def element_ranges(uri: str, files: DataFrame, total_bytes: int, chunk_bytes: in
 
 def structural_marks(file: pa.NativeFile, offset: int, n_bytes: int) -> tuple[np.ndarray, ...]:
     """Find a chunk's quotes, brackets and commas: places, bytes, and if quotes so far are odd."""
-    codes = np.frombuffer(_without_escapes(file, offset, n_bytes), np.uint8)
-    places = np.flatnonzero(np.isin(codes, list(b'"[]{},')))
-    marks = codes[places]
+    text = _without_escapes(file, offset, n_bytes)
+    places = np.flatnonzero(np.frombuffer(text.translate(_IS_MARK), bool))
+    marks = np.frombuffer(text, np.uint8)[places]
     return offset + places, marks, np.logical_xor.accumulate(marks == ord('"'))
 
 
