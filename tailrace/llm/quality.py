@@ -179,7 +179,8 @@ def _seconds(rows: DataFrame, test: Column) -> float:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"[^{_WHITE_SPACE}]+"), 0)
+    # Splitting at one plain character bypasses the regular expression engine.
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
 
 
 def _n_outside(text: Column, characters: str) -> Column:
@@ -187,18 +188,17 @@ def _n_outside(text: Column, characters: str) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Sort the windows so that equal ones are neighbours, then add up what those cover."""
+    """Find equal windows by sorting, first as 32-bit hashes and then the few twins as text."""
 
-    def window(_: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + n] for n in range(_WINDOW_WORDS)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window_at(start: Column) -> list[Column]:
+        return [words[start + n] for n in range(_WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["phrase"] for step in (-1, 1))
-            return (own["phrase"] == before) | (own["phrase"] == after)
+    def hash_and_start(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def phrase_and_start(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("phrase"), start.alias("start"))
 
     def n_covered(starts: Column) -> Column:
         fresh = F.transform(
@@ -207,4 +207,18 @@ def _n_repeat_words(words: Column) -> Column:
         return F.aggregate(fresh, F.lit(0), lambda total, n: total + n)
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (_WINDOW_WORDS - 1), F.lit(0)))
-    return bind(bind(F.sort_array(F.transform(firsts, window)), repeated_starts), n_covered)
+    suspects = _twins(F.transform(firsts, hash_and_start), lambda packed: F.shiftright(packed, 32))
+    repeated = _twins(F.transform(suspects, phrase_and_start), lambda window: window["phrase"])
+    return bind(F.sort_array(repeated["start"]), n_covered)
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """Keep the items that share their ``key``, by which they sort first, with another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return key(own).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), among)
