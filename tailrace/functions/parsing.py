@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,14 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
     """
     # Of a member name that occurs twice the last one counts, as with most JSON parsers.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    ids = F.to_json(F.struct(*(name for name in _NAMING_COLUMNS if name in rows.columns)))
+    document = _document(*(name for name in _NAMING_COLUMNS if name in rows.columns))
+    return with_costly_column(rows.withColumn("_text", text), "document", document).drop("_text")
+
+
+@cache
+def _document(*id_columns: str) -> Column:
+    """Parse ``_text``. The expression is slow to build, so it is kept."""
+    ids = F.to_json(F.struct(*id_columns))
     too_large = F.raise_error(F.concat(F.lit("a JSON value is too large to be read: "), ids))
 
     def parse_if_valid(named: Column) -> Column:
@@ -71,8 +79,8 @@ def with_document(rows: DataFrame, text: Column) -> DataFrame:
         alone = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
         return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
-    framed = bind(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), _mark_numbers)
-    return with_costly_column(rows, "document", bind(bind(framed, parse), first_if_alone))
+    framed = bind(F.concat(F.lit("["), "_text", F.lit(f',"{_END_MARK}"]')), _mark_numbers)
+    return bind(bind(framed, parse), first_if_alone)
 
 
 def _parse(text: Column) -> Column:
