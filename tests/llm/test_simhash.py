@@ -12,7 +12,7 @@ from tailrace.frames import literal_frame
 from tailrace.llm import golay, simhash
 from tailrace.llm.components import connected_components
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashing
-from tests.support import ordered, rows_of
+from tests.support import ordered, plan_of, rows_of
 
 
 def plain_fingerprint(text):
@@ -77,6 +77,22 @@ def test_a_crowded_key_is_tiled_without_losing_a_link(spark):
     assert 1 < len(set(expected.values())) < len(cloud)
 
 
+def test_a_third_of_all_rows_as_copies_is_split_over_tasks(spark):
+    scaled_down = spark.newSession()
+    for name, value in {
+        "shuffle.partitions": "40",
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }.items():
+        scaled_down.conf.set(f"spark.sql.{name}", value)
+    rows = [(n, prose(5, n) if n % 3 else "a copy") for n in range(9000)]
+    groups = simhash.near_duplicate_groups(documents(scaled_down, rows, partitions=4))
+    assert [component for *_, component in rows_of(groups)] == [n * (n % 3 > 0) for n, _ in rows]
+    assert "SortMergeJoin(skew=true)" in plan_of(groups)
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((9999, n) for n in range(100, 600)), (70, 70), (81, 80)]
