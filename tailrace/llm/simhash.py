@@ -38,6 +38,10 @@ MAX_DISTANCE = 3
 # A key with more fingerprints than this is cut into slices, and each pair of slices is one tile.
 SLICE_ROWS = 2048
 
+# Up to so many of the largest groups, of at least so many rows, are labelled without a shuffle.
+_HOT_GROUPS = 100_000
+_HOT_ROWS = 1000
+
 _SEED = 42
 _WORD = byte_classes(rb"[^\x20\x09-\x0D]")
 _CHUNK_BYTES = 2**19
@@ -54,10 +58,11 @@ def near_duplicate_groups(
     and link like any other. Repeated rows each get a row. A row without an id takes its group's
     id, which is null only if no member has one.
     """
-    members, leaders = _groups(docs, shingle_words, max_distance)
-    return members.join(leaders, "root").select(
-        "row.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
-    )
+    signed, rooted, leaders = _groups(docs, shingle_words, max_distance)
+    by_root = leaders.withColumn("component_id", F.col("first.doc_id"))
+    by_fingerprint = materialize(_labelled(rooted.drop("first"), by_root, "root"))
+    members = _labelled(signed, by_fingerprint, "fingerprint")
+    return members.select("row.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -68,12 +73,12 @@ def drop_near_duplicates(
     The smallest id stays, a null id ranking last. Rows that share it rank by a hash of their text,
     and rows equal in both count as copies.
     """
-    _, leaders = _groups(docs, shingle_words, max_distance)
+    *_, leaders = _groups(docs, shingle_words, max_distance)
     key = spare_name()
     return (
         docs.withColumn(key, _row_key())
         .dropDuplicates([key])
-        .join(leaders.select(F.col("leader").alias(key)), key, "left_semi")
+        .join(leaders.select(F.col("first").alias(key)), key, "left_semi")
         .drop(key)
     )
 
@@ -137,16 +142,29 @@ def _row_key() -> Column:
     )
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """Return every row with its group's ``root``, and each root with its first row."""
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, ...]:
+    """Return the rows, their distinct fingerprints with a ``root`` each, and the roots.
+
+    The last two have their ``first`` row, and the ``size`` of what they sum up.
+    """
     signature = fingerprint(whole_text(), shingle_words)
     signed = materialize(docs.select(_row_key().alias("row"), signature.alias("fingerprint")))
+    size = F.count("*").alias("size")
     # Copies, however many, are one fingerprint from here on.
-    distinct = materialize(signed.select("fingerprint").distinct())
-    roots = connected_components(close_links(distinct, max_distance))
-    members = signed.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    members = members.withColumn("root", F.coalesce("root", "fingerprint"))
-    return members, materialize(members.groupBy("root").agg(F.min("row").alias("leader")))
+    distinct = materialize(signed.groupBy("fingerprint").agg(F.min("row").alias("first"), size))
+    roots = connected_components(close_links(distinct.select("fingerprint"), max_distance))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    leaders = materialize(rooted.groupBy("root").agg(F.min("first").alias("first"), size))
+    return signed, rooted, leaders
+
+
+def _labelled(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Give rows the ``component_id`` of their group, without sending a large group to one task."""
+    largest = groups.where(F.col("size") >= _HOT_ROWS).orderBy(F.desc("size"), key)
+    hot = F.broadcast(largest.limit(_HOT_GROUPS).select(key, "component_id"))
+    others = rows.join(hot, key, "left_anti").join(groups.select(key, "component_id"), key)
+    return rows.join(hot, key).unionByName(others)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

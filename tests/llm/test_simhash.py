@@ -7,12 +7,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tailrace.frames import literal_frame
 from tailrace.llm import golay, simhash
 from tailrace.llm.components import connected_components
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashing
-from tests.support import ordered, plan_of, rows_of
+from tests.support import ordered, rows_of
 
 
 def plain_fingerprint(text):
@@ -78,19 +79,14 @@ def test_a_crowded_key_is_tiled_without_losing_a_link(spark):
 
 
 def test_a_third_of_all_rows_as_copies_is_split_over_tasks(spark):
-    scaled_down = spark.newSession()
-    for name, value in {
-        "shuffle.partitions": "40",
-        "autoBroadcastJoinThreshold": "-1",
-        "adaptive.advisoryPartitionSizeInBytes": "1k",
-        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "adaptive.skewJoin.skewedPartitionFactor": "1.5",
-    }.items():
-        scaled_down.conf.set(f"spark.sql.{name}", value)
-    rows = [(n, prose(5, n) if n % 3 else "a copy") for n in range(9000)]
-    groups = simhash.near_duplicate_groups(documents(scaled_down, rows, partitions=4))
-    assert [component for *_, component in rows_of(groups)] == [n * (n % 3 > 0) for n, _ in rows]
-    assert "SortMergeJoin(skew=true)" in plan_of(groups)
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unaided.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = [(n, prose(5, n) if n % 3 else "a copy") for n in range(6000)]
+    groups = simhash.near_duplicate_groups(documents(unaided, rows, partitions=4))
+    found = rows_of(groups, "doc_id", "component_id", F.spark_partition_id())
+    assert [component for _, component, _ in found] == [n if n % 3 else 0 for n, _ in rows]
+    assert len({task for _, component, task in found if component == 0}) > 1
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
@@ -104,7 +100,7 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(None, prose(99)), (5, prose(99)), (5, prose(99)), (6, prose(99).upper())]
     rows += [(None, prose(99, 1))] * 2 + [(5, prose(99, 2)), (8, None), (9, "")]
-    docs = with_clashing(documents(spark, rows), "leader", "fingerprint")
+    docs = with_clashing(documents(spark, rows), "first", "fingerprint")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept) == ordered((*rows[n], "mine", "mine", "mine") for n in (1, 4, 6, 7))
