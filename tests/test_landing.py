@@ -237,7 +237,7 @@ def test_arrays_are_cut_between_elements_only(spark, tmp_path, piece_bytes):
     assert len(found) == 2 * len(items) if piece_bytes == 1 else len(found) > 10
 
 
-def files_hard_to_cut():
+def files_hard_to_cut(before="resources", after="resources"):
     # Deliberately corrupted arrays whose pieces look sound, and large values that are no arrays.
     traps = ["[{},]", "[,{}]", "[{}, ,{}]", "[{},{}", "[{},{}] [{},{}]"]
     traps += ['{"a": 1, "b": 2}', '"[a,b]"']
@@ -245,10 +245,10 @@ def files_hard_to_cut():
     traps += [good[:-9], good[:-1] + ", 7]"]
     # Large responses whose ids come last, whose lists are named twice, or whose faults repeat.
     many = json.dumps([reading(f"2024-11-0{n}", n) for n in range(1, 9)], indent=1)
-    entry = f'{{"resources": 1, "r\\u0065sources" : {many}, "dam_id": "é", "dam_name": "]"}}'
+    entry = f'{{"{before}": 1, "r\\u0065sources" : {many}, "dam_id": "é", "dam_name": "]"}}'
     entries = [f"{entry}, {{}}, {entry}", f"{entry},, {entry}", f"{entry}, {entry},"]
     entries += [f'7, {{"resources": {many}}}', entry.replace("}\n]", "},]")]
-    entries += [entry.replace("}\n]", '}], "resources": []'), entry.replace("-08", "-80")]
+    entries += [entry.replace("}\n]", f'}}], "{after}": []'), entry.replace("-08", "-80")]
     traps += [f' [{{}}, {{"dams": [{some}], "note": [1, 2]}}] ' for some in entries]
     traps += [f'{{"dams": [{entry}]}}', f'[{{"dams": [{entry}', f"the text of {many}"]
     rows = awkward_tables(seed=5)["landing_objects"][:40]
@@ -304,4 +304,6 @@ def test_no_file_is_too_large(land, warehouse):
 def test_large_files_in_a_table_are_cut_too(spark, tmp_path, monkeypatch, query):
     for module in ("tailrace.plans.trial", "tailrace.streaming.files"):
         monkeypatch.setattr(f"{module}.pieces_of", partial(pieces_of, piece_bytes=200))
-    compare(spark, write_dataset(tmp_path, {"landing_objects": files_hard_to_cut()}), query)
+    # DuckDB takes the first of a repeated member name, where the last one counts.
+    landed = files_hard_to_cut(before="one", after="another")
+    compare(spark, write_dataset(tmp_path, {"landing_objects": landed}), query)
