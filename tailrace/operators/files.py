@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.operators.payloads import ACCEPTED, admitted_readings, describe_contents, split_arrays
+from tailrace.functions.responses import is_well_formed
+from tailrace.operators.payloads import (
+    ACCEPTED,
+    admitted_readings,
+    describe_contents,
+    split_arrays,
+    unnest_readings,
+)
 
 _WORST_FIRST = ("unreadable", "empty", "malformed", ACCEPTED)
 
@@ -97,6 +104,15 @@ def accepted_readings(admitted: DataFrame) -> DataFrame:
     return renumbered(admitted_readings(without_cut_files(admitted, spoiled)))
 
 
+def sound_readings(decoded: DataFrame) -> DataFrame:
+    """Flatten the well-formed responses of decoded pieces; one bad part spoils its response."""
+    is_sound, is_part = is_well_formed(F.col("response")), F.col("part").isNotNull()
+    response = ["object_key", "landed_at", "first_seq"]
+    spoiled = decoded.where(is_part & ~is_sound).select(*response).distinct()
+    parts = decoded.where(is_part).join(spoiled, response, "left_anti")
+    return unnest_readings(decoded.where(~is_part & is_sound).unionByName(parts))
+
+
 def _part_start(name: str) -> Column:
     return F.coalesce(F.col("part")[name], F.lit(0))
 

@@ -95,14 +95,22 @@ def admitted_readings(admitted: DataFrame) -> DataFrame:
     return unnest_readings(responses.drop("verdict", "n_responses", "n_readings", "responses"))
 
 
+def decode_elements(files: DataFrame) -> DataFrame:
+    """Give one row per element of each JSON array: its position ``seq`` and its ``response``."""
+    split = with_document(files, F.col("content")).select(
+        *_carried(files), F.posexplode(elements(F.col("document"))).alias("seq", "element")
+    )
+    return with_costly_column(split, "response", decode_response("element")).drop("element")
+
+
 def salvage_readings(files: DataFrame) -> DataFrame:
-    """Flatten every well-formed response to readings, even in a file that holds bad ones too."""
-    return unnest_readings(_decode_elements(files).where(is_well_formed(F.col("response"))))
+    """Flatten the well-formed responses of whole files, even of those that hold bad ones too."""
+    return unnest_readings(decode_elements(files).where(is_well_formed(F.col("response"))))
 
 
 def list_defects(files: DataFrame) -> DataFrame:
     """List every fault in the files that are JSON arrays, with its place and reason."""
-    decoded = _decode_elements(files)
+    decoded = decode_elements(files)
     return decoded.select(*_carried(files), "seq", F.inline(defects(F.col("response"))))
 
 
@@ -185,10 +193,3 @@ def field_census(objects: DataFrame) -> DataFrame:
 
 def _carried(files: DataFrame) -> list[str]:
     return [name for name in files.columns if name != "content"]
-
-
-def _decode_elements(files: DataFrame) -> DataFrame:
-    split = with_document(files, F.col("content")).select(
-        *_carried(files), F.posexplode(elements(F.col("document"))).alias("seq", "element")
-    )
-    return with_costly_column(split, "response", decode_response("element")).drop("element")

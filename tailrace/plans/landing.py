@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from tailrace.jobs.archive import compact_landing, take_inventory
 from tailrace.operators import payloads
-from tailrace.operators.files import describe_files, file_verdicts, renumbered, without_repeats
+from tailrace.operators.files import (
+    describe_files,
+    file_verdicts,
+    renumbered,
+    sound_readings,
+    without_repeats,
+)
 from tailrace.plans.trial import landed_pieces, trial_landing, trial_warehouse
+from tailrace.sources.scratch import materialize
 
 
 def landing_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +47,8 @@ def validate_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one typed row per reading of each well-formed response, also in rejected files."""
-    return _by_place(payloads.salvage_readings(landed_pieces(spark, data_dir)))
+    decoded = materialize(payloads.decode_elements(landed_pieces(spark, data_dir)))
+    return _by_place(sound_readings(decoded))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from tailrace.plans.catalog import QUERIES
 from tailrace.schemas import HISTORY, STAGED_READINGS
 from tailrace.sources.dataset import read_table
 from tailrace.sources.parquet import ParquetWarehouse
+from tailrace.sources.scratch import materialize
 from tailrace.sources.warehouse import MAX_FILTER_IDS
 from tests.support import TODAY, frame, plan_of, rows_of
 
@@ -70,9 +71,14 @@ def test_scans_and_shuffles_stay_in_budget_and_in_the_jvm(spark, sample, name):
         "filter_event_pattern",
     ],
 )
-def test_each_document_is_parsed_once(spark, sample, name):
+def test_each_document_is_parsed_once(spark, sample, monkeypatch, name):
+    stored = []
+    monkeypatch.setattr(
+        "tailrace.plans.landing.materialize", lambda rows: stored.append(rows) or materialize(rows)
+    )
+    result = QUERIES[name](spark, sample)
     # A text is framed in brackets wherever it is about to be parsed.
-    assert plan_of(QUERIES[name](spark, sample)).count("concat([, ") == 1
+    assert sum(plan_of(rows).count("concat([, ") for rows in (*stored, result)) == 1
 
 
 def test_the_horizon_and_the_columns_reach_the_scan(spark, sample):
