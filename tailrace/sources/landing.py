@@ -178,9 +178,9 @@ def pieces_of(objects: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
 
     large = F.when(F.octet_length("content") > piece_bytes, F.col("content"))
     cut = F.arrow_udf(cut_each, from_arrow_type(pa.list_(piece)))(large)
-    pieces = spread(objects).withColumn("piece", F.explode_outer(cut))
+    pieces = objects.withColumn("piece", F.explode_outer(cut))
     content = F.coalesce("piece.content", "content").alias("content")
-    return pieces.select(*_IDENTITY, "piece.first_seq", "piece.part", content)
+    return spread(pieces.select(*_IDENTITY, "piece.first_seq", "piece.part", content))
 
 
 def _as_array(data: str) -> Column:
