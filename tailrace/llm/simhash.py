@@ -74,11 +74,12 @@ def drop_near_duplicates(
     and rows equal in both count as copies.
     """
     *_, leaders = _groups(docs, shingle_words, max_distance)
+    # As text the key needs no cast, so the join reuses the shuffle that drops the copies.
     key = spare_name()
     return (
-        docs.withColumn(key, _row_key())
+        docs.withColumn(key, _row_key().cast("string"))
         .dropDuplicates([key])
-        .join(leaders.select(F.col("first").alias(key)), key, "left_semi")
+        .join(leaders.select(F.col("first").cast("string").alias(key)), key, "left_semi")
         .drop(key)
     )
 

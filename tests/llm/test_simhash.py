@@ -13,7 +13,7 @@ from tailrace.frames import literal_frame
 from tailrace.llm import golay, simhash
 from tailrace.llm.components import connected_components
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, with_clashing
-from tests.support import ordered, rows_of
+from tests.support import ordered, plan_of, rows_of
 
 
 def plain_fingerprint(text):
@@ -78,10 +78,16 @@ def test_a_crowded_key_is_tiled_without_losing_a_link(spark):
     assert 1 < len(set(expected.values())) < len(cloud)
 
 
-def test_a_third_of_all_rows_as_copies_is_split_over_tasks(spark):
-    unaided = spark.newSession()
-    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    unaided.conf.set("spark.sql.adaptive.enabled", "false")
+@pytest.fixture
+def unaided(spark):
+    """A session that plans as if every table were large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_a_third_of_all_rows_as_copies_is_split_over_tasks(unaided):
     rows = [(n, prose(5, n) if n % 3 else "a copy") for n in range(6000)]
     groups = simhash.near_duplicate_groups(documents(unaided, rows, partitions=4))
     found = rows_of(groups, "doc_id", "component_id", F.spark_partition_id())
@@ -97,12 +103,14 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     assert rows_of(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(unaided):
     rows = [(None, prose(99)), (5, prose(99)), (5, prose(99)), (6, prose(99).upper())]
     rows += [(None, prose(99, 1))] * 2 + [(5, prose(99, 2)), (8, None), (9, "")]
-    docs = with_clashing(documents(spark, rows), "first", "fingerprint")
+    docs = with_clashing(documents(unaided, rows), "first", "fingerprint")
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    # One shuffle of the documents, and one of the rows to keep.
+    assert plan_of(kept).count("hashpartitioning(") == 2
     assert rows_of(kept) == ordered((*rows[n], "mine", "mine", "mine") for n in (1, 4, 6, 7))
 
 
