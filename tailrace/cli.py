@@ -87,6 +87,9 @@ def _run(spark: SparkSession, options: Options) -> None:
 
 def _load(spark: SparkSession, options: Options) -> None:
     """Load what collect has landed, or all, the new or the announced files of a landing area."""
+    misplaced = options.runs if options.landing else (options.new or options.notices)
+    if misplaced:
+        raise SystemExit("--runs goes with --snapshots; --new and --notices go with --landing")
     warehouse = _warehouse(spark, options)
     if options.snapshots is not None:
         load.load_collected(options.snapshots, warehouse, options.runs).show()

@@ -89,6 +89,12 @@ def test_the_live_service_needs_credentials(spark, data_root, tmp_path, monkeypa
         run(f"collect {service} --snapshots {tmp_path} --runs 1")
 
 
+@pytest.mark.parametrize("choice", ["--landing a --runs 1", "--snapshots a --new"])
+def test_a_choice_that_does_not_fit_the_source_is_refused(spark, tmp_path, choice):
+    with pytest.raises(SystemExit, match="goes with"):
+        run(f"load --warehouse {tmp_path} {choice}")
+
+
 def test_streams_work_off_their_input(spark, data_root, tmp_path):
     streamed = f"--dataset {data_root}/sf0.001 --checkpoint {tmp_path}/progress"
     run(f"stream load {streamed}/load --warehouse {tmp_path}/tables")
