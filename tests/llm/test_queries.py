@@ -1,8 +1,10 @@
 """The ready-made corpus queries on sample data, against SQL or held-out labels."""
 
 import zlib
+from itertools import accumulate
 
 import duckdb
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -39,6 +41,15 @@ def test_empty_tables_give_no_rows(spark, data_root, tmp_path, query):
     assert rows_of(query(spark, str(tmp_path))) == []
 
 
+def test_token_files_hold_every_document_in_order(spark, data_root, ids_of):
+    docs = pq.read_table(data_root / "sf0.001/documents.parquet").sort_by("doc_id").to_pydict()
+    ids = [np.array(ids_of(text), "<u4") for text in docs["text"]]
+    lengths = list(map(len, ids))
+    starts = accumulate(lengths[:-1], initial=0)
+    expected = zip(docs["doc_id"], starts, lengths, map(zlib.crc32, ids), strict=True)
+    assert rows_of(queries.token_file_contents(spark, str(data_root / "sf0.001"))) == [*expected]
+
+
 def test_held_out_languages(spark, data_root):
     docs = pq.read_table(data_root / "sf0.01/documents.parquet").to_pylist()
     found = records(queries.document_languages(spark, str(data_root / "sf0.01")), "doc_id")
