@@ -3,6 +3,7 @@
 Each task cuts its documents into shards, builds a suffix array over a shard's words and
 binary-searches every suffix of every benchmark item in it. The corpus is never shuffled. The
 benchmark is stored in the shared folder and read in blocks, so its size is not limited either.
+Since it is searched once a shard, shards grow with it by default, up to ``MAX_SHARD_BYTES``.
 
 Words are runs of digits, ASCII letters and non-ASCII characters, with A-Z lower-cased.
 """
@@ -39,6 +40,10 @@ from tailrace.sources.filesystem import StorePath
 from tailrace.sources.scratch import new_folder
 
 WINDOW_WORDS = 10
+MAX_SHARD_BYTES = 8 * 2**20
+
+# A task keeps a benchmark up to this size for all its shards, and reads a larger one for each.
+KEPT_BYTES = 64 * 2**20
 
 _WORD = byte_classes(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _BLOCK_BYTES = 2**20
@@ -53,14 +58,14 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    shard_bytes: int = CHUNK_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``item_ids`` and ``hit_spans`` to every row.
 
     ``benchmark`` has ``item_id`` and ``text``. A window is ``window_words`` consecutive words of an
     item, or all of a shorter item, and a word inside any occurrence of a window is hit.
     ``item_ids`` names the items found, as sorted distinct strings, and ``hit_spans`` locates the
-    runs of hit words. Raise ``shard_bytes`` for a large benchmark, which is searched once a shard.
+    runs of hit words. ``shard_bytes`` trades memory for time and never changes the result.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     named. Each row is judged by its text alone, so null ids and repeated rows make no difference.
@@ -72,14 +77,14 @@ def drop_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     window_words: int = WINDOW_WORDS,
-    shard_bytes: int = CHUNK_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Keep the rows in which :func:`find_contamination` hits no word."""
     return docs.where(_overlap(benchmark, window_words, shard_bytes)["n_hit"] == 0)
 
 
 def longest_matches(
-    docs: DataFrame, benchmark: DataFrame, shard_bytes: int = CHUNK_BYTES
+    docs: DataFrame, benchmark: DataFrame, shard_bytes: int | None = None
 ) -> DataFrame:
     """Locate each item's longest verbatim passage in the whole corpus, however short it is.
 
@@ -88,12 +93,62 @@ def longest_matches(
     with the corpus has no row.
     """
     texts = docs.select(document_id().alias("doc_id"), whole_text().alias("text"))
-    found = texts.mapInArrow(partial(_longest_by_shard, _store(benchmark), shard_bytes), _MATCH)
+    stored = store_benchmark(benchmark)
+    search = partial(_longest_by_shard, stored, shard_bytes or stored.shard_bytes)
+    found = texts.mapInArrow(search, _MATCH)
     place = ["item_word", "doc_id", "doc_word"]
     best = F.min_by(F.struct("n_words", *place), F.struct(-F.col("n_words"), *place))
     return found.groupBy("item_id").agg(best.alias("best")).select("item_id", "best.*")
 
 
+def store_benchmark(benchmark: DataFrame, kept_bytes: int = KEPT_BYTES) -> StoredBenchmark:
+    """Write the items to the shared folder, in few files."""
+    spark = benchmark.sparkSession
+    folder = StorePath(spark, new_folder(spark, "benchmark"))
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
+    items.hint("rebalance").write.parquet(str(folder))
+    files = [(folder / name).uri for name in folder.child_names() if name.endswith(".parquet")]
+    return StoredBenchmark(files, folder.n_bytes(), kept_bytes)
+
+
+class Items(NamedTuple):
+    """Some benchmark items, split into words."""
+
+    item_ids: pa.Array
+    words: pa.DictionaryArray
+    bounds: np.ndarray
+
+
+class StoredBenchmark:
+    """Benchmark items in the shared folder, from where every task reads them for itself."""
+
+    def __init__(self, files: list[str], n_bytes: int, kept_bytes: int) -> None:
+        self._files = files
+        self._kept_bytes = kept_bytes
+        self._kept: list[Items] | None = None
+        self.shard_bytes = min(max(n_bytes, CHUNK_BYTES), MAX_SHARD_BYTES)
+
+    def blocks(self) -> Iterator[Items]:
+        """Yield all items, a block at a time."""
+        if self._kept is not None:
+            yield from self._kept
+            return
+        kept, n_bytes = [], 0
+        for rows in chunked(self._read(), "text", _BLOCK_BYTES):
+            words, bounds = split_words(rows["text"], _WORD)
+            items = Items(rows["item_id"], pc.dictionary_encode(words), bounds)
+            n_bytes += rows.nbytes
+            kept = [*kept, items] if n_bytes <= self._kept_bytes else None
+            yield items
+        self._kept = kept
+
+    def _read(self) -> Batches:
+        for uri in self._files:
+            store, path = connect(uri)
+            with store.open_input_file(path) as file:
+                yield from pq.ParquetFile(file).iter_batches(batch_size=4096, use_threads=False)
+
+
 class _Block(NamedTuple):
     """Some items, searched in a shard. ``item`` and ``longest`` have an entry per suffix."""
 
@@ -118,33 +173,19 @@ class _Shard:
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
-    def search(self, benchmark_files: list[str]) -> Iterator[_Block]:
-        for items in chunked(_read_items(benchmark_files), "text", _BLOCK_BYTES):
-            words, bounds = split_words(items["text"], _WORD)
-            query, bounds = _closed(positions_in(words, self._vocabulary), bounds, -1)
+    def search(self, benchmark: StoredBenchmark) -> Iterator[_Block]:
+        for item_ids, words, bounds in benchmark.blocks():
+            symbols = positions_in(words.dictionary, self._vocabulary)[words.indices.to_numpy()]
+            query, bounds = _closed(symbols, bounds, -1)
             search, item, every = self.suffixes.search(query), owners(bounds), np.arange(len(query))
             longest = search.longest(every, bounds[1:][item] - every)
-            yield _Block(items["item_id"], bounds, item, search, longest)
-
-
-def _overlap(benchmark: DataFrame, window_words: int, shard_bytes: int) -> Column:
-    compute = partial(_shard_overlap, _store(benchmark), window_words)
-    return per_text(compute, _OVERLAP, shard_bytes)(whole_text())
-
-
-def _store(benchmark: DataFrame) -> list[str]:
-    spark = benchmark.sparkSession
-    folder = StorePath(spark, new_folder(spark, "benchmark"))
-    items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
-    items.write.parquet(str(folder))
-    return [(folder / name).uri for name in folder.child_names() if name.endswith(".parquet")]
+            yield _Block(item_ids, bounds, item, search, longest)
 
 
-def _read_items(files: list[str]) -> Batches:
-    for uri in files:
-        store, path = connect(uri)
-        with store.open_input_file(path) as file:
-            yield from pq.ParquetFile(file).iter_batches(batch_size=4096, use_threads=False)
+def _overlap(benchmark: DataFrame, window_words: int, shard_bytes: int | None) -> Column:
+    stored = store_benchmark(benchmark)
+    compute = partial(_shard_overlap, stored, window_words)
+    return per_text(compute, _OVERLAP, shard_bytes or stored.shard_bytes)(whole_text())
 
 
 def _closed(
@@ -153,11 +194,11 @@ def _closed(
     return np.insert(symbols, bounds[1:], closers), bounds + np.arange(len(bounds))
 
 
-def _shard_overlap(benchmark_files: list[str], window_words: int, texts: pa.Array) -> pa.Array:
+def _shard_overlap(benchmark: StoredBenchmark, window_words: int, texts: pa.Array) -> pa.Array:
     shard = _Shard(texts)
     cover = np.zeros(shard.bounds[-1], np.int64)
     named = [pa.table({"doc": np.empty(0, np.int64), "item_id": pa.array([], pa.string())})]
-    for block in shard.search(benchmark_files):
+    for block in shard.search(benchmark):
         needed = np.clip(np.diff(block.bounds) - 1, 1, window_words)[block.item]
         leaked = np.flatnonzero(block.longest.length >= needed)
         if not len(leaked):
@@ -195,11 +236,11 @@ def _distinct(rows: pa.Table) -> pa.Table:
     return rows.group_by(rows.column_names, use_threads=False).aggregate([])
 
 
-def _longest_by_shard(benchmark_files: list[str], shard_bytes: int, batches: Batches) -> Batches:
+def _longest_by_shard(benchmark: StoredBenchmark, shard_bytes: int, batches: Batches) -> Batches:
     for chunk in chunked(batches, "text", shard_bytes):
         docs = chunk.sort_by("doc_id", null_placement="at_start")
         shard = _Shard(docs["text"])
-        for block in shard.search(benchmark_files):
+        for block in shard.search(benchmark):
             length, low, high = block.longest
             best = np.lexsort((-length, block.item))[block.bounds[:-1]]
             best = best[length[best] > 0]

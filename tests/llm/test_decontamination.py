@@ -2,11 +2,13 @@
 
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tailrace.frames import literal_frame
+from tailrace.llm import decontamination
 from tailrace.llm.decontamination import drop_contaminated, find_contamination, longest_matches
 from tailrace.llm.suffix_array import SuffixArray
 from tests.llm.support import AWKWARD_TEXTS, documents, prose, records, with_clashing
@@ -89,6 +91,21 @@ def test_the_longest_match_is_found_across_shards(spark):
     assert found == [("1", 3990, 10, 3, 3), ("2", 1, 1, 2, 2)]
 
 
+@pytest.mark.parametrize(("kept_bytes", "is_kept"), [(2**30, True), (3 * 2**19, False)])
+def test_only_a_large_benchmark_is_read_again(spark, kept_bytes, is_kept):
+    items = benchmark(spark, [(n, "seven.. " * 2**16) for n in range(6)])
+    stored = decontamination.store_benchmark(items, kept_bytes)
+
+    def listed():
+        return [(block.item_ids.to_pylist(), len(block.words)) for block in stored.blocks()]
+
+    first = listed()
+    with patch.object(decontamination, "connect", wraps=decontamination.connect) as connect:
+        assert listed() == first
+    assert connect.called != is_kept
+    assert [n_words for _, n_words in first] == [2**17] * 3
+
+
 def test_empty_tables(spark):
     assert records(find_contamination(documents(spark, []), benchmark(spark, [(1, "a")]))) == []
     assert rows_of(drop_contaminated(documents(spark, [(1, "a")]), benchmark(spark, []))) == [
