@@ -12,7 +12,21 @@ from operator import attrgetter
 
 import numpy as np
 
-from tailrace.llm.html_blocks import ARTICLE, FURNITURE, KINDS, MAIN, TEXT, TITLE, Node, PageReader
+from tailrace.llm.html_blocks import (
+    ARTICLE,
+    BOX,
+    FURNITURE,
+    KINDS,
+    LIST,
+    MAIN,
+    TEXT,
+    TITLE,
+    Node,
+    PageReader,
+)
+
+_BYLINE_CHARS = 40
+_ENTRY_BLOCKS = 5
 
 
 class Forest:
@@ -49,10 +63,15 @@ class Forest:
         return self.below(values)[self.roots][self.page]
 
     def furniture(self) -> np.ndarray:
-        """Mark elements that call themselves furniture, unless they wrap the body of the page."""
+        """Mark elements that call themselves furniture, unless they wrap the body of the page.
+
+        That is a title with most of the prose, or an article with every title.
+        """
         prose = self._chars - self._link_chars
         landmark = np.isin(self.kind, (TITLE, MAIN))
         wraps = (self.below(landmark) > 0) & (2 * self.below(prose) > self.on_page(prose))
+        titles = self.kind == TITLE
+        wraps |= (self.kind == ARTICLE) & (self.below(titles) == self.on_page(titles).clip(1))
         return ((self.kind == FURNITURE) | (self._naming < 0)) & ~wraps
 
     def features(self) -> np.ndarray:
@@ -73,6 +92,8 @@ class Forest:
             self.below(prose) / np.maximum(self.on_page(prose), 1),
             self.end <= self.on_page(title * np.arange(len(title))),
         ]
+        for group in self._repeated_groups():
+            columns += [group & free, self.within(group) & free]
         for region in self._likely_regions(prose, title):
             inside, around = self.within(region), self.below(region) > 0
             outside = (self.on_page(region) > 0) & ~inside & ~around
@@ -80,6 +101,23 @@ class Forest:
         table = np.array(columns, np.float32)
         return np.vstack([table * is_text, table * ~is_text]).T
 
+    def _repeated_groups(self) -> Iterator[np.ndarray]:
+        """Mark what has the shape of a comment or a teaser, and the boxes that are rows of such.
+
+        An entry opens with a byline: a short block in a box of its own, or a link.
+        """
+        n_nodes, chars = len(self.kind), self.below(self._chars)
+        first = np.append(self.leaves, 0)[np.searchsorted(self.leaves, np.arange(n_nodes))]
+        is_short = self._chars[first] <= _BYLINE_CHARS
+        is_boxed = self.kind[self.parent[first]] == BOX
+        is_byline = is_short & is_boxed | (self._link_chars[first] == self._chars[first])
+        untitled = np.isin(self.kind, (BOX, LIST, ARTICLE)) & (self.below(self.kind == TITLE) == 0)
+        n_blocks, nested = self.below(self.kind == TEXT), self.parent >= 0
+        entry = untitled & nested & is_byline & (n_blocks > 1) & (n_blocks <= _ENTRY_BLOCKS)
+        yield entry
+        in_entries = np.bincount(self.parent[entry], chars[entry], n_nodes)
+        yield untitled & (in_entries > 0) & (chars - in_entries <= _BYLINE_CHARS)
+
     def _likely_regions(self, prose: np.ndarray, title: np.ndarray) -> Iterator[np.ndarray]:
         """Mark where the main text may lie, going by markup, by mass of prose and by the title."""
         mass, n_nodes = self.below(prose), len(prose)

@@ -26,6 +26,9 @@ _ELEMENTS = {
 }
 _KIND_OF = {name: kind for kind, names in _ELEMENTS.items() for name in names.split()}
 
+# Inline elements that sites use to hide text, or to hold an advert between two blocks.
+_WRAPPERS = ("span", "a", "ins", "small", "label")
+
 # The open elements that a start tag ends without saying so, besides a paragraph.
 _ENDED_BY = {
     "li": ("li",),
@@ -39,15 +42,19 @@ _ENDED_BY = {
 # Words that class names, ids and roles commonly use for page furniture and for the main text.
 _FURNITURE_WORDS = re.compile(
     r"(?<![a-z])(?:ads?|nav|menu|side|foot|tags|share|reply|replies|login|search|modal|alert)"
-    r"(?![a-z])|advert|adsby|sponsor|promo|banner|navbar|navigation|breadcrumb|pagination|masthead"
-    r"|topbar|header|footer|copyright|contentinfo|sidebar|widget|complementary|related|recommend"
-    r"|cookie|consent|gdpr|notice|popup|dialog|newsletter|subscri|signup|social|comment(?!ary)"
-    r"|discussion|display: *none"
+    r"(?![a-z])|advert|adsby|sponsor|promo|banner|navbar|navigation|crumb|pagination|masthead"
+    r"|top-?bar|header|footer|copyright|contentinfo|sidebar|widget|complementary|related|recommend"
+    r"|cookie|consent|gdpr|notice|pop-?up|dialog|newsletter|subscri|sign-?up|social|comment(?!ary)"
+    r"|discussion|disqus|responses"
 )
 _CONTENT_WORDS = re.compile(r"article|content|entry|(?<![a-z])(?:main|post|story)(?![a-z])")
 
-# Names such as "has-sidebar" or "tag-social" describe a state or a topic, not the element.
-_QUALIFIERS = re.compile(r"(?<![\w-])(?:has|no|with|is|tag|category)-[\w-]+")
+# Names such as "has-sidebar", "comments-open" or "tag-social" describe a state or a topic.
+_QUALIFIERS = re.compile(
+    r"(?<![\w-])(?:(?:has|no|with|is|tag|category)-[\w-]+"
+    r"|[\w-]+-(?:open|closed|enabled|disabled|allowed|free)(?![\w-]))"
+)
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -59,8 +66,15 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMING = re.compile(r"""\s(?:class|id|role|itemprop|style)\s*+=\s*+("[^"]*+|'[^']*+|\S*+)""")
-_HIDDEN = re.compile(r"""(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![\w-])""")
+# A label of more than two words is a title, whose words say nothing about the element's part.
+_NAMING = re.compile(
+    r"""\s(?:class|id|role|itemprop|aria-label(?==["']\w++ ?\w*+["']))"""
+    r"""\s*+=\s*+("[^"]*+|'[^']*+|\S*+)"""
+)
+_HIDDEN = re.compile(
+    r"""(?:[^"']|"[^"]*+"|'[^']*+')*?\s(?:hidden(?![\w-])|style=["'][^"']*?display: *none)""",
+    re.IGNORECASE,
+)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{99,};?")
 
 
@@ -92,6 +106,7 @@ class PageReader:
         self._n_open: Counter[str] = Counter()
         self._run: list[str] = []
         self._n_link_chars = self._link_depth = 0
+        self._hiding: list[str] = []
         nodes.append(Node(parent=-1, holder=len(nodes), depth=0, kind=BOX))
 
     def read(self, page: str) -> None:
@@ -101,7 +116,7 @@ class PageReader:
         for _, slash, name, attributes, text in batched(rest, 5):
             if name:
                 self._add_tag(name.lower(), bool(slash), attributes)
-            if text:
+            if text and not self._hiding:
                 self._add_text(text)
         self._end_run()
         while self._open:
@@ -110,25 +125,52 @@ class PageReader:
     def _add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text))
-        self._run.append(text)
-        self._n_link_chars += len(text) if self._link_depth else 0
+        if self._run or text.strip():
+            self._run.append(text)
+            self._n_link_chars += len(text) if self._link_depth else 0
 
     def _add_tag(self, name: str, is_end: bool, attributes: str) -> None:
         is_custom = "-" in name and "@" not in name
         kind = _KIND_OF.get(name, BOX if is_custom else None)
+        if name in _WRAPPERS:
+            self._add_wrapper(name, is_end, attributes)
+        elif kind is not None:
+            self._hiding.clear()
+
         if name == "a":
             self._link_depth = 0 if is_end else len(self._open)
         elif name in ("br", "hr"):
             self._end_run()
         elif kind is not None and is_end:
-            self._end_run()
-            while self._n_open[name] and self._close() != name:
-                pass
+            self._end(name)
         elif kind is not None:
-            self._end_run()
             self._start(name, kind, attributes)
 
+    def _add_wrapper(self, name: str, is_end: bool, attributes: str) -> None:
+        """Skip hidden text, at most to the next block, and make a box of loose furniture."""
+        if self._hiding:
+            if name == self._hiding[-1] and is_end:
+                self._hiding.pop()
+            elif name == self._hiding[-1]:
+                self._hiding.append(name)
+        elif self._n_open[name] and is_end:
+            self._end(name)
+        elif not is_end and _HIDDEN.match(attributes):
+            self._hiding.append(name)
+        elif not is_end and (self._n_open[name] or self._is_loose_furniture(name, attributes)):
+            self._start(name, BOX, attributes)
+
+    def _is_loose_furniture(self, name: str, attributes: str) -> bool:
+        between_blocks = self._nodes[self._open[-1][1]].kind in (BOX, ARTICLE, MAIN)
+        return between_blocks and not self._run and _naming(name, attributes, True) < 0
+
+    def _end(self, name: str) -> None:
+        self._end_run()
+        while self._n_open[name] and self._close() != name:
+            pass
+
     def _start(self, name: str, kind: int, attributes: str) -> None:
+        self._end_run()
         while self._open[-1][0] in ("p", *_ENDED_BY.get(name, ())):
             self._close()
         node = self._add_node(kind)
@@ -166,7 +208,7 @@ class PageReader:
 
 def _naming(name: str, attributes: str, in_article: bool) -> int:
     """Tell whether an element's names suggest main text (1), furniture (-1) or neither."""
-    attributes = attributes.lower()
+    attributes = _CAMEL_HUMP.sub("-", attributes).lower()
     names = _QUALIFIERS.sub("", " ".join([*_NAMING.findall(attributes), name * ("-" in name)]))
     suggests_content = _CONTENT_WORDS.search(names) is not None
     if suggests_content or in_article:

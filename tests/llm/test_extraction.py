@@ -50,8 +50,11 @@ def model(spark):
         ("a<!-- never closed <p>b", ["a"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
         ("<a<a<a" * 100_000, []),
+        ("<p>a <span hidden>x<span>y</span>z</span>b<a style='DISPLAY:none'>x<p>c", ["a b", "c"]),
+        ("<p><a class=sponsored>a</a> b</p>c <ins class=ad>d</ins>", ["a b", "c d"]),
+        ("<div> <span class=ad>a <span>b</span></span>c</div>", ["a", "b", "c"]),
     ],
-    ids=range(7),
+    ids=range(10),
 )
 def test_blocks(html, blocks):
     assert Forest([html]).texts == blocks
@@ -62,6 +65,44 @@ def test_omitted_end_tags_make_siblings():
     assert forest.depth[forest.leaves].tolist() == [4, 3, 2, 2, 1]
 
 
+@pytest.mark.parametrize(
+    ("part", "is_furniture"),
+    [
+        ("<div class='adBox'>x</div>", True),
+        ("<div class='addBox hasSidebar'>x</div>", False),
+        ("<div class='post comments-open'>x</div>", False),
+        ("<div class='comments comments-open'>x</div>", True),
+        ("<div style='color: red; display: none'>x</div>", True),
+        ("<div style='background: url(banner.png)'>x</div>", False),
+        ("<section aria-label='Reader comments'>x</section>", True),
+        ("<section aria-label='The search for water'>x</section>", False),
+        ("<ins class='advert'>x</ins>", True),
+        ("<article class='sponsored'>x</article>", True),
+        ("<article class='sponsored'><h1>x</h1></article>", False),
+    ],
+)
+def test_names_that_mark_furniture(part, is_furniture):
+    forest = Forest([f"{part}<p>{prose(50)}"])
+    assert forest.within(forest.furniture())[forest.leaves].tolist() == [is_furniture, False]
+
+
+def test_bylines_tell_a_thread_from_the_sections_beside_it(spark):
+    def threaded(seed):
+        draw = random.Random(seed)
+        lines, boxes = [prose(5, seed)], []
+        for is_thread in draw.sample([True, False, False], 3):
+            texts = [prose(draw.randint(20, 60), draw.random()) for _ in range(draw.randint(1, 3))]
+            byline = f"<div>{prose(2, seed)}</div>" * is_thread
+            boxes.append(f"<div>{''.join(f'<div>{byline}<p>{text}</div>' for text in texts)}</div>")
+            lines += [] if is_thread else texts
+        return f"<h1>{lines[0]}</h1>{''.join(boxes)}", "\n".join(lines)
+
+    model = extraction.train_extractor(pages(spark, map(threaded, range(100))))
+    held_out = pages(spark, map(threaded, range(100, 200)))
+    found = records(extraction.extract_main_text(held_out, model))
+    assert all(row["text"] == row["main_text"] for row in found)
+
+
 def test_sum_product_equals_enumeration():
     parent, depth = np.array([-1, 0, 1, 1, 0, 4, 5, -1, 7]), np.array([0, 1, 2, 2, 1, 2, 3, 0, 1])
     scores, couplings = np.random.default_rng(0).normal(0, 2, (2, 9))
