@@ -11,6 +11,7 @@ import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from tailrace.functions.parsing import bind
 from tailrace.llm.columns import whole_text, with_fields
 
 SAMPLE_ROWS = 1000
+SAMPLE_FILES = 64
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
@@ -90,11 +92,17 @@ def plan_cascade(
     rules: Sequence[Rule] = RULES,
     report: Sequence[str] = (),
     sample_rows: int = SAMPLE_ROWS,
+    sample_files: int = SAMPLE_FILES,
 ) -> list[Step]:
-    """Time every rule on about ``sample_rows`` random rows, and :func:`order_rules` by that."""
-    share = min(1.0, sample_rows / max(docs.count(), 1))
+    """Time every rule on about ``sample_rows`` random rows, and :func:`order_rules` by that.
+
+    A stored table gives those rows from about ``sample_files`` random files, so that planning does
+    not cost a pass over the corpus.
+    """
+    pool = _from_random_files(docs, sample_files)
+    share = min(1.0, sample_rows / max(pool.count(), 1))
     sample = (
-        docs.sample(share, seed=0)
+        pool.sample(share, seed=0)
         .select(whole_text().alias("text"))
         .repartition(min(docs.sparkSession.sparkContext.defaultParallelism, 8))
         .withColumn("words", _words(F.col("text")))
@@ -171,6 +179,18 @@ def _verdict(rules: Sequence[Rule], report: Sequence[str]) -> Column:
     )
 
 
+def _from_random_files(docs: DataFrame, n_files: int) -> DataFrame:
+    """Keep the rows of about ``n_files`` files, or all if a row cannot be traced to its file."""
+    n_stored = len(docs.inputFiles())
+    if n_stored <= n_files:
+        return docs
+    try:
+        path = docs.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return docs
+    return docs.where(F.pmod(F.xxhash64(path), F.lit(n_stored)) < n_files)
+
+
 def _seconds(rows: DataFrame, test: Column) -> float:
     job = rows.select(F.size("words"), F.isnull("text"), test).write.format("noop").mode("append")
     started = time.perf_counter()

@@ -88,3 +88,24 @@ def test_the_sample_puts_the_only_rule_that_rejects_first(spark):
     docs = documents(spark, [(n, prose(80, n).upper()) for n in range(40)])
     first, *others = quality.plan_cascade(docs)
     assert (first.rule.name, first.n_rejected, len(others)) == ("shouting", 40, 6)
+
+
+def test_planning_opens_only_some_files_of_a_stored_table(spark, tmp_path):
+    folder = str(tmp_path / "docs")
+    shorts = spark.range(80, numPartitions=40).selectExpr("'short' AS text", "id AS _metadata")
+    shorts.write.parquet(folder)
+    docs = spark.read.parquet(folder)
+
+    def n_sampled(rows):
+        return quality.plan_cascade(rows, [quality.TOO_SHORT], sample_files=20)[0].n_rejected
+
+    n_before = n_sampled(docs)
+    assert 0 < n_before < 80 == n_sampled(docs.groupBy(*docs.columns).count())
+
+    name = docs.metadataColumn("_metadata")["file_name"]
+    chosen = {row[0] for row in quality._from_random_files(docs, 20).select(name).collect()}
+    for file in (tmp_path / "docs").glob("*.parquet"):
+        if file.name not in chosen:
+            # Corrupted for this test, so that opening the file fails.
+            file.write_bytes(bytes(file.stat().st_size))
+    assert n_sampled(docs.repartition(3)) == n_before
