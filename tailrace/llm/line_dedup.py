@@ -3,7 +3,8 @@
 A line's key is the line without white space at its ends and with A-Z lower-cased. Keys are counted
 by their 128-bit hashes, which are dealt into shards. A shard's perfect hash indexes three arrays: a
 fingerprint that tells members from foreign keys, the number of documents, and the largest id among
-them. That is under 21 bytes a key. No line's text is ever shuffled or joined on.
+them. That is under 21 bytes a key. Lines are never joined on. Only an index too large to broadcast
+makes the documents go through one shuffle, to meet the answers to their probes.
 """
 
 from __future__ import annotations
