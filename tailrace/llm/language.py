@@ -75,7 +75,8 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
 
     More than ``MAX_LANGUAGES`` labels raise ``ValueError``. A label without words is not learned.
     """
-    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
+    rows = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    rows = rows.where(F.col("lang").isNotNull())
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     totals = (
