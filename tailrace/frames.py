@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _TASK_BYTES = 256 * 2**20
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_SHORT_SPLIT_BYTES = 32 * 2**20
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -59,6 +61,25 @@ def share_out(work: DataFrame, n_bytes: int = 0) -> DataFrame:
     return work.repartition(max(cores, n_bytes // _TASK_BYTES))
 
 
+@contextmanager
+def short_splits(spark: SparkSession) -> Iterator[None]:
+    """Deal the block's file scans into more tasks, so that each can sort its rows in memory.
+
+    In a sort, Parquet rows take about ten times their stored size. A session that asks for still
+    shorter splits keeps them.
+    """
+    usual = spark.conf.get(_SPLIT_SETTING)
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    if sizes.byteStringAsBytes(usual) <= _SHORT_SPLIT_BYTES:
+        yield
+        return
+    spark.conf.set(_SPLIT_SETTING, _SHORT_SPLIT_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SPLIT_SETTING, usual)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for several actions. Blocks lost with an executor are recomputed."""

@@ -14,6 +14,7 @@ bulk of the table, and each dam's rows lie together, so per-dam aggregates shrin
 from __future__ import annotations
 
 import datetime as dt
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.frames import union_all
+from tailrace.frames import short_splits, union_all
 from tailrace.operators.merge import last_by, overlay
 from tailrace.schemas import OUTPUT_TABLES, TableSpec
 from tailrace.series import READING_KEY
@@ -34,6 +35,8 @@ MAX_LAYERS = 8
 # A layer is rewritten only once the layers after it have reached this share of its size.
 _REWRITE_SHARE = 0.25
 _BUCKET_BYTES = 256 * 2**20
+# One task sorts a whole bucket, in memory that follows the rows however well they compress.
+_BUCKET_ROWS = 1_000_000
 _MAX_BUCKETS = 100_000
 _LAYER_PREFIX = "layer-"
 _BUCKET_IN_FILE_NAME = r"_(\d+)\."
@@ -75,7 +78,9 @@ class ParquetTable(Table):
     def upsert(self, rows: DataFrame) -> DataFrame:
         self._require_keys()
         previous = self._manifests.newest()
-        added = self._write(rows)
+        # Making the rows unique by key sorts all that a task reads, and happens in this write.
+        with short_splits(rows.sparkSession):
+            added = self._write(rows)
         layers = [*self._layers(previous), added]
         if len(layers) > 1 and self.spec.keys == READING_KEY and not layers[0].buckets:
             layers = [self._rewrite(layers)]
@@ -176,10 +181,12 @@ class ParquetTable(Table):
         return [*layers[:kept], self._rewrite(layers[kept:])]
 
     def _rewrite(self, layers: Sequence[_Layer]) -> _Layer:
+        numbered = _numbered(list(map(self._scan, layers)))
+        by_rows = math.ceil(numbered.count() / _BUCKET_ROWS)
         by_size = sum(map(self._n_bytes, layers)) // _BUCKET_BYTES
-        buckets = min(max(by_size, self.spark.sparkContext.defaultParallelism), _MAX_BUCKETS)
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = min(max(by_rows, by_size, cores), _MAX_BUCKETS)
         layer = _Layer(_LAYER_PREFIX + uuid.uuid4().hex, buckets)
-        numbered = _numbered(list(map(self._scan, layers)))
         rows = self._newest_rows(numbered.repartition(buckets, *self._bucket_by))
         writer = rows.write.bucketBy(buckets, self._bucket_by).sortBy(*self.spec.keys)
         with self._catalog_name() as name:

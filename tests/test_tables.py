@@ -93,6 +93,38 @@ def test_a_large_parquet_table_is_bucketed_once_and_then_left_alone(spark, tmp_p
     assert volumes(reopened.read()) == sorted((*key, volume) for key, volume in expected.items())
 
 
+def test_more_rows_make_more_buckets_however_well_they_compress(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tailrace.sources.parquet._BUCKET_ROWS", 100)
+    n_dams = 400 * spark.sparkContext.defaultParallelism
+    stored = [(str(n), TODAY, 1) for n in range(n_dams)]
+    add_file(tmp_path, HISTORY, stored)
+    add_file(tmp_path, STAGED_READINGS, [(1, 1, NOON, "0", "Zero", TODAY.isoformat(), 2)])
+    history = upsert_history(spark, str(tmp_path))
+    assert volumes(history) == sorted([("0", TODAY, 2), *stored[1:]])
+    (fullest,) = max(rows_of(history.groupBy(F.input_file_name()).count(), "count"))
+    assert fullest < 200
+
+
+@pytest.mark.parametrize(("asked", "short"), [("128m", 2**14), ("16k", 2**25)])
+def test_an_upsert_scans_in_short_splits_and_leaves_the_session_as_it_was(
+    spark, tmp_path, monkeypatch, asked, short
+):
+    monkeypatch.setattr("tailrace.frames._SHORT_SPLIT_BYTES", short)
+    session, source = spark.newSession(), str(tmp_path / "source")
+    session.conf.set("spark.sql.files.maxPartitionBytes", asked)
+    rows = frame(session, HISTORY, [(str(n), TODAY, n) for n in range(20_000)])
+    rows.coalesce(1).write.option("parquet.block.size", 2**12).parquet(source)
+    scanned = session.read.parquet(source).withColumn("storage_inflow", F.spark_partition_id())
+    table = ParquetWarehouse(session, str(tmp_path / "tables")).history
+    table.upsert(scanned)
+    assert volumes(table.read()) == volumes(rows)
+    (fullest,) = max(rows_of(table.read().groupBy("storage_inflow").count(), "count"))
+    assert fullest < 5_000
+    with pytest.raises(Exception, match="lost"):
+        table.upsert(scanned.withColumn("storage_volume", F.raise_error(F.lit("lost"))))
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == asked
+
+
 def test_queries_see_a_live_warehouse_and_trials_leave_it_alone(spark, tmp_path):
     add_file(tmp_path, HISTORY, [("a", TODAY, 1), ("b", TODAY, 1)])
     add_file(tmp_path, STAGED_READINGS, [(1, 1, NOON, "c", "C", "2024-11-15", 3)])
