@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tailrace.frames import literal_frame
 from tailrace.jobs import archive
 from tailrace.operators.serialise import response_lines
-from tailrace.schemas import LATEST, STAGED_READINGS
+from tailrace.schemas import HISTORY, LATEST, STAGED_READINGS
 from tailrace.sources.snapshots import ArchivedSnapshots
 from tests.support import NOON, TODAY, frame, plan_of, rows_of, volumes
 
@@ -97,3 +97,18 @@ def test_an_archive_replays_by_snapshot_name_and_position(spark, tmp_path, wareh
     assert volumes(warehouse.history.read()) == [("a", TODAY, 24), ("b", TODAY, 30)]
     aside = warehouse.table(archive.UNREPLAYED_READINGS).read()
     assert rows_of(aside, "storage_volume", "reason") == [(31, "no_dam_id"), (32, "no_day")]
+
+
+def test_a_long_replay_is_merged_in_buckets_of_bounded_rows(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    monkeypatch.setattr("tailrace.sources.parquet._BUCKET_ROWS", 100)
+    numbers = range(400 * spark.sparkContext.defaultParallelism)
+    rows = [(n, n % 2, NOON, str(n), None, DAY, n) for n in numbers]
+    warehouse.history.replace(frame(spark, HISTORY, [("0", TODAY, -1), ("kept", TODAY, -1)]))
+    archive.archive_deliveries(frame(spark, STAGED_READINGS, rows), str(tmp_path / "archive"))
+    archive.replay_archive(str(tmp_path / "archive"), warehouse)
+    history = warehouse.history.read()
+    assert volumes(history) == sorted([("kept", TODAY, -1), *((str(n), TODAY, n) for n in numbers)])
+    (fullest,) = max(rows_of(history.groupBy(F.input_file_name()).count(), "count"))
+    assert fullest < 200
