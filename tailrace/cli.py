@@ -291,7 +291,7 @@ def _parser() -> argparse.ArgumentParser:
     archiving = add(_archive)
     archiving.add_argument("--staged", required=True, help="a Parquet table of readings")
     archiving.add_argument("--archive", required=True, help="the archive's folder")
-    archiving.add_argument("--files", type=int, help="per snapshot; by default one per core")
+    archiving.add_argument("--files", type=int, help="per snapshot; by default as its size needs")
     add(_replay, tables).add_argument("--archive", required=True, help="the archive's folder")
     analysing = add(_analyse, tables, dated).add_mutually_exclusive_group()
     analysing.add_argument("--registry", help=_REGISTRY_HELP)

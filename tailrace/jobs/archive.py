@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.frames import cached
+from tailrace.frames import cached, shuffles_for
 from tailrace.operators.deliveries import unusable, usable
 from tailrace.operators.files import (
     array_elements,
@@ -61,13 +61,12 @@ def export_documents(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def archive_deliveries(staged: DataFrame, folder: str, n_files: int | None = None) -> None:
-    """Write staged readings as snapshots in the service's format, in one scan and one shuffle.
+    """Write staged readings as snapshots in the service's format, shuffling them once.
 
     Nothing is validated, merged or dropped. A snapshot that is in the archive already is replaced.
-    Each is dealt into ``n_files`` files by dam, by default one per core.
+    Each is dealt into ``n_files`` files by dam, by default one per 100,000 of its readings.
     """
-    spark = staged.sparkSession
-    ArchivedSnapshots(spark, folder).write(staged, n_files or spark.sparkContext.defaultParallelism)
+    ArchivedSnapshots(staged.sparkSession, folder).write(staged, n_files)
 
 
 def replay_archive(folder: str, warehouse: Warehouse) -> None:
@@ -83,7 +82,8 @@ def replay_archive(folder: str, warehouse: Warehouse) -> None:
         warehouse.table(UNREPLAYED_READINGS).replace(unusable(archived))
         readings = usable(archived)
         warehouse.latest.replace(readings.where(F.col("snapshot_id") == max(snapshot_ids)))
-        warehouse.history.upsert(last_by(readings, READING_KEY, _ARCHIVE_ORDER))
+        with shuffles_for(warehouse.spark, archived.count()):
+            warehouse.history.upsert(last_by(readings, READING_KEY, _ARCHIVE_ORDER))
 
 
 def compact_landing(landing: LandingArea, warehouse: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -27,12 +27,13 @@ def as_documents(rows: DataFrame) -> DataFrame:
     return decimals_as_doubles(rows).select(document.alias("document"))
 
 
-def response_lines(staged: DataFrame, n_files: int) -> DataFrame:
+def response_lines(staged: DataFrame, n_files: int | Column) -> DataFrame:
     """Spell deliveries out in the service's format, as one ``line`` per reading.
 
     The lines of each ``snapshot_id`` and ``file``, in the order given, are a JSON array with one
     response per dam id and name. A response's first line opens it and its last line closes it, so
-    a response of any size streams through one sort and is never held in memory.
+    a response of any size streams through one sort and is never held in memory. A column given as
+    ``n_files`` must have one value per snapshot.
     """
     dam = F.struct("dam_id", "dam_name")
     order = ["dam_id", "dam_name", "reading_id"]

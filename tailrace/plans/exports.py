@@ -8,12 +8,9 @@ from tailrace.jobs import archive
 from tailrace.plans.trial import read_together, trial_warehouse
 from tailrace.schemas import REGISTRY, STAGED_READINGS
 from tailrace.sources.dataset import read_table, table_path
-from tailrace.sources.filesystem import StorePath
 from tailrace.sources.scratch import new_folder
 from tailrace.sources.snapshots import ArchivedSnapshots
 
-_STAGED_BYTES_PER_FILE = 256 * 2**20
-
 
 def export_registry_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each registry row, with whatever columns it has, as a JSON document; read them back."""
@@ -36,7 +33,5 @@ def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archived(spark: SparkSession, data_dir: str) -> str:
     staged, folder = read_table(spark, data_dir, STAGED_READINGS), new_folder(spark, "archive")
-    n_bytes = StorePath(spark, table_path(data_dir, STAGED_READINGS)).n_bytes()
-    n_files = min(n_bytes // _STAGED_BYTES_PER_FILE + 1, spark.sparkContext.defaultParallelism)
-    archive.archive_deliveries(staged, folder, n_files)
+    archive.archive_deliveries(staged, folder)
     return folder

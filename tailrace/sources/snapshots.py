@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
@@ -9,7 +10,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.frames import literal_frame, union_all
+from tailrace.frames import literal_frame, shuffles_for, union_all
 from tailrace.operators.files import renumbered
 from tailrace.operators.serialise import archived_readings, response_lines
 from tailrace.schemas import MEASURE_COLUMNS, TableSpec
@@ -32,6 +33,8 @@ ARCHIVED_READINGS = TableSpec(
 _COLLECTED_LINE = "dam_id string, attempt int, response string, snapshot_id bigint"
 _FOLDER_PREFIX = "snapshot_id="
 _LONGEST_TEXT = 2**31 - 1
+# One task sorts a whole file, so a larger snapshot needs more of them.
+_FILE_READINGS = 100_000
 
 
 class SnapshotStore:
@@ -100,9 +103,19 @@ class CollectedSnapshots(SnapshotStore):
 class ArchivedSnapshots(SnapshotStore):
     """Files in the service's own format: JSON arrays with one response per dam id and name."""
 
-    def write(self, staged: DataFrame, n_files: int) -> None:
-        """Store staged readings by ``snapshot_id``, each snapshot in up to ``n_files`` files."""
-        self._publish(response_lines(staged, n_files).write.partitionBy("snapshot_id", "file").text)
+    def write(self, staged: DataFrame, n_files: int | None = None) -> None:
+        """Store staged readings by ``snapshot_id``, each snapshot in up to ``n_files`` files.
+
+        By default each snapshot gets as many files as its own number of readings calls for.
+        """
+        # One row per snapshot, as in the manifest.
+        sizes = staged.groupBy("snapshot_id").count().collect()
+        shares = [(number, n_files or math.ceil(size / _FILE_READINGS)) for number, size in sizes]
+        files = literal_frame(self._spark, shares, "snapshot_id bigint, _n_files bigint")
+        dealt = staged.join(F.broadcast(files), "snapshot_id", "left")
+        lines = response_lines(dealt, F.coalesce("_n_files", F.lit(1)))
+        with shuffles_for(staged.sparkSession, sum(size for _, size in sizes)):
+            self._publish(lines.write.partitionBy("snapshot_id", "file").text)
 
     def read(self) -> DataFrame:
         """Read the readings of all complete snapshots; a large response by many tasks."""

@@ -1,6 +1,7 @@
 """JSON exports and archives: exact round trips."""
 
 import json
+from collections import Counter
 from decimal import Decimal
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tailrace.frames import literal_frame
 from tailrace.jobs import archive
+from tailrace.jobs.merge import merge_history
 from tailrace.operators.serialise import response_lines
 from tailrace.schemas import HISTORY, LATEST, STAGED_READINGS
 from tailrace.sources.snapshots import ArchivedSnapshots
@@ -23,6 +25,21 @@ def stored_responses(spark, folder, snapshot_id):
     return [one for part in parts for one in json.loads(part.read_bytes(), parse_float=Decimal)]
 
 
+@pytest.fixture
+def narrow_shuffles(spark):
+    """Two shuffle partitions, and no merging of those that only a test's few rows leave small."""
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+
+
 def test_an_export_takes_any_columns(spark, tmp_path):
     rows = [("007", Decimal("1.250"), TODAY, 'a\n"é"'), (None, None, None, None)]
     columns = "id string, `max.depth` decimal(9,3), built date, value string"
@@ -112,3 +129,41 @@ def test_a_long_replay_is_merged_in_buckets_of_bounded_rows(
     assert volumes(history) == sorted([("kept", TODAY, -1), *((str(n), TODAY, n) for n in numbers)])
     (fullest,) = max(rows_of(history.groupBy(F.input_file_name()).count(), "count"))
     assert fullest < 200
+
+
+def test_a_large_snapshot_is_sorted_by_many_tasks_and_a_small_one_stays_one_file(
+    spark, tmp_path, monkeypatch, narrow_shuffles
+):
+    monkeypatch.setattr("tailrace.sources.snapshots._FILE_READINGS", 50)
+    monkeypatch.setattr("tailrace.frames._PARTITION_ROWS", 200)
+    rows = [(n, 1 if n < 4000 else 2, NOON, str(n // 2), None, DAY, n) for n in range(4040)]
+    archive.archive_deliveries(frame(spark, STAGED_READINGS, rows), str(tmp_path))
+
+    by_task = Counter()
+    for part in tmp_path.rglob("part-*"):
+        by_task[part.name.split("-")[1]] += len(part.read_bytes().splitlines())
+    assert by_task.total() == 4040
+    assert max(by_task.values()) < 800
+    assert [len(list(tmp_path.glob(f"*/snapshot_id={n}/*/part-*"))) for n in (1, 2)] == [80, 1]
+    responses = stored_responses(spark, tmp_path, 1)
+    assert [len(stored["dams"][0]["resources"]) for stored in responses] == [2] * 2000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+@pytest.mark.parametrize("source", ["archive", "staged"])
+def test_more_readings_have_their_last_ones_picked_by_more_tasks(
+    spark, tmp_path, warehouse, monkeypatch, narrow_shuffles, source
+):
+    monkeypatch.setattr("tailrace.frames._PARTITION_ROWS", 200)
+    rows = [(n, n // 1000, NOON, str(n % 1000), None, DAY, n) for n in range(2000)]
+    staged = frame(spark, STAGED_READINGS, rows)
+    if source == "archive":
+        archive.archive_deliveries(staged, str(tmp_path / "archive"))
+        archive.replay_archive(str(tmp_path / "archive"), warehouse)
+    else:
+        merge_history(staged, warehouse)
+    history = warehouse.history.read()
+    assert volumes(history) == sorted((str(n), TODAY, n + 1000) for n in range(1000))
+    (fullest,) = max(rows_of(history.groupBy(F.input_file_name()).count(), "count"))
+    assert fullest < 200
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
